@@ -1,0 +1,18 @@
+"""Every job that SQL can state gives the rows of its SQL definition."""
+
+import pytest
+
+from scanledger.cli import JOBS
+from tests.support import assert_matches_definition, sql_definition
+
+DEFINED = [name for name in JOBS if sql_definition(name)]
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_tables(spark, small, name):
+    assert_matches_definition(name, JOBS[name](spark, small), small)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_odd_rows_spread_over_partitions(spark, odd, like_a_cluster, name):
+    assert assert_matches_definition(name, JOBS[name](spark, odd), odd) > 0
