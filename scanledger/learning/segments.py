@@ -1,10 +1,11 @@
 """Segmenting rows by k-means on the logarithms of a few measures of size."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,6 @@ class Segmentation:
         """The number of the nearest centre, from 1."""
         point = self.point()
         distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres))
-        distances = distances.cast("array<double>")
         return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
@@ -41,14 +41,14 @@ def fit_segments(rows: DataFrame, measures: Sequence[str], segments: int = 4, se
     deviations = [F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in logs]
     count, means, deviations = rows.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*deviations)).first()
     scaling = Segmentation(measures, means, deviations)
-    if not count:
-        return scaling
+    if not any(deviations):
+        return replace(scaling, centres=[[0.0] * len(measures)])
 
     # The first centres are drawn per partition, so a layout that depends only on the data makes them repeatable.
     laid_out = rows.repartition(ceil(count / _POINTS_PER_TASK) + 1, *rows.columns).sortWithinPartitions(*measures)
-    points = laid_out.select(F.array(*scaling.point()).alias("features"))
+    points = laid_out.select(array_to_vector(F.array(*scaling.point())).alias("features"))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
-    return Segmentation(measures, means, deviations, sorted((centre.tolist() for centre in model.clusterCenters()), key=sum))
+    return replace(scaling, centres=sorted((centre.tolist() for centre in model.clusterCenters()), key=sum))
 
 
 def _log_size(measure: str) -> Column:

@@ -13,6 +13,9 @@ from scanledger.schemas import ddl, text_columns
 # The types that inference chooses from. Each can hold all values of those before it.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
+# A quote inside quotes is doubled. Spark's defaults would give backslash and NUL a meaning of their own.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
@@ -21,7 +24,7 @@ def csv_records(lines: DataFrame, fields: Sequence[str], sep: str) -> DataFrame:
 
     Empty and missing fields are null, and surplus fields are ignored.
     """
-    record = F.from_csv("line", ddl(text_columns(*fields)), {"sep": sep, "escape": '"'})
+    record = F.from_csv("line", ddl(text_columns(*fields)), {"sep": sep, **QUOTING})
     # As a generator the record is parsed once, however many filters on its fields follow.
     return lines.where(_is_record()).select("*", F.inline(F.array(record)))
 

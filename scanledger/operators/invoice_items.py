@@ -11,8 +11,9 @@ from scanledger.schemas import ITEM_COLUMNS
 # An item line: product code, description, quantity, unit price, amount and VAT rate.
 ITEM = r"([A-Z0-9-]+)\s+(.+?)\s+(\d+)\s+([\d.,]+)\s+([\d.,]+)\s+(\d+ ?%)"
 
-# ITEM takes quadratic time to fail on a long line. Its four figures alone fail in linear time.
-_FIGURES = r"\s\d+\s+[\d.,]+\s+[\d.,]+\s+\d+ ?%"
+# ITEM takes quadratic time to fail on a long line. This matches the same lines in linear time,
+# by looking for the figures only after the first word that could be a code.
+_HAS_ITEM = r"\A(?>.*?[A-Z0-9-]\s).+?\s\d+\s+[\d.,]+\s+[\d.,]+\s+\d+ ?%"
 
 _TABLE_RULES_AND_SPACES = r"[\s|!\[\]{}]+"
 _MISREAD_DECIMALS = r"\d+[.,][\dCO]+"
@@ -62,11 +63,11 @@ def _strict_item(line: Column) -> Column:
     def typed(groups: Column) -> Column:
         ref, designation, quantity, price, amount, rate = (groups[at] for at in range(len(ITEM_COLUMNS)))
         figures = quantity.try_cast("int"), parse_amount(price), parse_amount(amount)
-        return F.when(F.size(groups) > 1, _item(F.lit(EXACT), ref, null_if_empty(strip(designation)), *figures, rate))
+        return _item(F.lit(EXACT), ref, null_if_empty(strip(designation)), *figures, rate)
 
     # One replacement yields all six groups, where regexp_extract would match six times.
     one_per_line = F.regexp_replace(line, java_pattern(rf"\A.*?{ITEM}.*"), "$1\n$2\n$3\n$4\n$5\n$6")
-    return F.when(line.rlike(java_pattern(_FIGURES)), bind(F.split(one_per_line, "\n"), typed))
+    return F.when(line.rlike(java_pattern(_HAS_ITEM)), bind(F.split(one_per_line, "\n"), typed))
 
 
 def _clean(line: Column) -> Column:

@@ -27,9 +27,10 @@ def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column],
     offsets = _group_offsets(sums, list(weights), by) if by else _table_offsets(sums, list(weights))
 
     so_far = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    renamed = {key: f"_offset_{key}" for key in (*by, _SLICE)}
     return (
         sliced.withColumns({name: F.sum(weight).over(so_far) for name, weight in weights.items()})
-        .join(offsets, [*by, _SLICE])
+        .join(offsets.withColumnsRenamed(renamed), [F.equal_null(*keys) for keys in renamed.items()])
         .withColumns({name: F.col(name) + F.col(f"{name}_before") for name in weights})
         .select(*rows.columns, *weights, *(f"{name}_total" for name in weights))
     )

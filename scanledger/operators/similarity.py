@@ -23,7 +23,7 @@ from scanledger.workspace import checkpoint
 SIGNATURE_PRODUCTS = 3
 MAX_COMBINED_PREFIX = 8
 
-_COPIES_PER_TILE = 256
+COPIES_PER_TILE = 256
 
 
 def similar_invoices(achat: DataFrame, facture: DataFrame, threshold: float = 0.8, min_products: int = 5) -> DataFrame:
@@ -135,7 +135,7 @@ def _verified(candidates: DataFrame, contents: DataFrame, bar: Fraction) -> Data
 
 def _invoice_pairs(basket_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Spell out pairs of baskets as pairs of invoices. A basket with many copies is cut into tiles for this."""
-    tiles = F.ceil(F.col("copies") / _COPIES_PER_TILE)
+    tiles = F.ceil(F.col("copies") / COPIES_PER_TILE)
     right_tiles = members.where(F.col("num_facture") == F.col("basket")).select(
         F.col("basket").alias("right"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
     )

@@ -10,10 +10,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from scanledger.functions.text import flatten_text
+from scanledger.operators.csv_lines import QUOTING
 from scanledger.schemas import Schema, ddl, text_columns
 from scanledger.sources.filesystem import Files
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {**QUOTING, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_DIALECT = {**_DIALECT, "lineSep": "\n"}
 _DOCUMENT_TEXT = text_columns("filename", "extracted_text")
 

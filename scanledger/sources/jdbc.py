@@ -49,8 +49,11 @@ class JdbcStore:
         with self._connection() as connection:
             catalog = connection.getMetaData()
             fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            pattern = fold(table).replace("_", catalog.getSearchStringEscape() + "_")
-            return catalog.getTables(None, fold(schema[-1]) if schema else connection.getSchema(), pattern, None).next()
+            alike = catalog.getTables(None, fold(schema[-1]) if schema else connection.getSchema(), fold(table), None)
+            while alike.next():
+                if alike.getString("TABLE_NAME") == fold(table):
+                    return True
+        return False
 
     def read(self, name: str) -> DataFrame:
         return read_jdbc(self.spark, self.url, name, self.split_on.get(name), **self.options)

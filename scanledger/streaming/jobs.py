@@ -40,8 +40,13 @@ def stream_ocr_daily_counts(
     scans = ocr.select_documents(read_stream(spark, data, "scan_files", pace))
     counts = ocr.daily_counts(ocr.recognize_pages(scans, recognizer))
     table = StreamTable(out.state, "ocr_daily_counts", counts.schema)
+
+    def store_all(rows: DataFrame, _batch: int) -> None:
+        # A batch that comes again must be computed again, or Spark's state would not be saved.
+        out.state.replace(table.name, rows)
+
     # Days times folders is small enough for Spark's own state and for rewriting in full.
-    run_stream(counts, out.path("progress/ocr_daily_counts"), table.replace, pace, mode="complete")
+    run_stream(counts, out.path("progress/ocr_daily_counts"), store_all, pace, mode="complete")
     return table.read()
 
 

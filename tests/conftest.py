@@ -2,16 +2,28 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, settings
 
 from scanledger.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# Every example is a Spark job, so shrinking a failure would take minutes.
+settings.register_profile("spark", deadline=None, derandomize=True, phases=[Phase.generate])
+settings.load_profile("spark")
+
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    # No test runs long enough to repay the optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("scanledger tests", "local[*]", settings)
+    session = build_session("scanledger tests", "local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -37,6 +49,11 @@ def odd(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(params=["medium", "odd"])
+def any_tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -1,15 +1,16 @@
 """Building small tables and comparing results."""
 
-import importlib
+import importlib.util
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from scanledger.cli import JOBS
 from scanledger.schemas import TABLES
@@ -49,6 +50,17 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def evaluate(spark, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
+    """What a column function gives for each text."""
+    frame = spark.createDataFrame(pa.table({"value": pa.array(list(texts), pa.string())}))
+    return [result for (result,) in frame.select(function(frame.value)).collect()]
+
+
+def failing(numbers: DataFrame) -> DataFrame:
+    """A range of numbers whose last task raises "stopped", after the others may have written their part."""
+    return numbers.where(F.assert_true(F.col("id") < numbers.count() - 1, "stopped").isNull())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
