@@ -4,12 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scanledger.functions.expressions import bind
-from scanledger.functions.text import fold, java_pattern, matches
+from scanledger.functions.text import fold, groups, matches
 
-# French month names without their accents, January first.
-FRENCH_MONTHS = "janvier fevrier mars avril mai juin juillet aout septembre octobre novembre decembre".split()
+# French month names as they are printed and without their accents, January first.
+FRENCH_MONTHS = "janvier,février,mars,avril,mai,juin,juillet,août,septembre,octobre,novembre,décembre"
+_FOLDED_MONTHS = FRENCH_MONTHS.replace("é", "e").replace("û", "u")
 
-_FRENCH_DATE = java_pattern(r"\A\s*(\d{1,2})\s*\.?\s*([a-z]+)\s*(\d{4})\s*\z")
+_FRENCH_DATE = r"\s*+(\d{1,2})\s*+\.?\s*+([^\s\d]++)\s*+((?!0000)\d{4})\s*\z"
 
 
 def coerce_date(text: Column) -> Column:
@@ -20,12 +21,13 @@ def coerce_date(text: Column) -> Column:
 def parse_french_date(text: Column) -> Column:
     """A real day written like "5. février 2024", in any case and with or without accents, else null."""
 
-    def read(folded: Column) -> Column:
-        day, month_name, year = (F.regexp_extract(folded, _FRENCH_DATE, group) for group in (1, 2, 3))
-        month = F.find_in_set(month_name, F.lit(",".join(FRENCH_MONTHS)))
-        return F.when(year > "0000", F.concat_ws("-", year, month, day).try_cast("date"))
+    def read(found: Column) -> Column:
+        day, name, year = (found[at] for at in range(3))
+        as_printed = F.find_in_set(name, F.lit(FRENCH_MONTHS))
+        month = F.when(as_printed > 0, as_printed).otherwise(F.find_in_set(fold(name), F.lit(_FOLDED_MONTHS)))
+        return F.when(year != "", F.concat_ws("-", year, month, day).try_cast("date"))
 
-    return bind(fold(text), read)
+    return bind(groups(text, _FRENCH_DATE), read)
 
 
 def month_label(date: Column) -> Column:

@@ -62,7 +62,7 @@ def coerce_number(text: Column, data_type: str) -> Column:
 def parse_amount(text: Column) -> Column:
     """Money as invoices print it: a comma or a dot for decimals, white space between thousands."""
     plain = F.replace(F.regexp_replace(text, java_pattern(r"\s"), ""), F.lit(","), F.lit("."))
-    return F.regexp_substr(plain, F.lit(rf"\A{DECIMAL}\z")).try_cast(MONEY)
+    return F.when(matches(text, r"[+-]?[\d\s]*+[.,]?[\d\s]*+"), plain.try_cast(MONEY))
 
 
 def vat_rate(label: Column) -> Column:

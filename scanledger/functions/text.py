@@ -111,3 +111,17 @@ def line_captures(text: Column, pattern: str, *, ignore_case: bool = False) -> C
     """The non-null `capture` of each line of a text, in order, found in one pass over the text."""
     to_line_end = java_pattern(pattern + ".*", ignore_case=ignore_case, within_line=True)
     return F.array_remove(F.transform(F.regexp_extract_all(text, F.lit(to_line_end), 1), strip), "")
+
+
+def first_line_capture(text: Column, pattern: str, *, ignore_case: bool = False) -> Column:
+    """The first of the `line_captures`, or null."""
+    return F.get(line_captures(text, pattern, ignore_case=ignore_case), 0)
+
+
+def groups(text: Column, pattern: str) -> Column:
+    """All groups of a pattern that matches at the start of the text, as an array; empty texts if it does not.
+
+    This matches once, where ``regexp_extract`` would match once per group. The groups must not span lines.
+    """
+    one_per_line = "\n".join(f"${group + 1}" for group in range(re.compile(pattern.removesuffix(r"\z")).groups))
+    return F.split(F.regexp_replace(text, java_pattern(rf"\A(?:{pattern})?(?s:.*)"), one_per_line), "\n")

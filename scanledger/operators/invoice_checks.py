@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.aggregates import first_by, last_by, money_total
 from scanledger.functions.dates import parse_french_date
 from scanledger.functions.numbers import PRINTED_AMOUNT, parse_amount
-from scanledger.functions.text import line_captures
+from scanledger.functions.text import first_line_capture, line_captures
 from scanledger.operators.invoice_headers import DATE, INVOICE_NUMBER, SUPPLIER, HeaderRule
 from scanledger.operators.invoice_items import EXACT, REJECTED, REPAIRED, page_items
 from scanledger.operators.pages import DOCUMENT, spread
@@ -63,6 +63,7 @@ def extraction_coverage(pages: DataFrame) -> DataFrame:
     """Per supplier, how many documents yield a number, a date and items, and how many lines need repair."""
     statuses = {status: f"{status}_lines" for status in (EXACT, REPAIRED, REJECTED)}
     line_sums = [F.sum(name).alias(name) for name in statuses.values()]
+    dates = line_captures(F.col("text"), DATE.pattern)
 
     def lines_with(status: str) -> Column:
         return F.size(F.filter("items", lambda item: item["status"] == status))
@@ -75,7 +76,7 @@ def extraction_coverage(pages: DataFrame) -> DataFrame:
             "block_no",
             _first_on_page(SUPPLIER),
             _first_on_page(INVOICE_NUMBER),
-            F.exists(DATE.on_page(F.col("text")), lambda date: parse_french_date(date).isNotNull()).alias("dated"),
+            F.exists(dates, lambda date: parse_french_date(date).isNotNull()).alias("dated"),
             *(lines_with(status).alias(name) for status, name in statuses.items()),
         )
     )
@@ -115,4 +116,4 @@ def rescanned_invoices(pages: DataFrame) -> DataFrame:
 
 
 def _first_on_page(rule: HeaderRule) -> Column:
-    return F.get(rule.on_page(F.col("text")), 0).alias(rule.column)
+    return first_line_capture(F.col("text"), rule.pattern).alias(rule.column)

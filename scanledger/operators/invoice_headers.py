@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scanledger.functions.aggregates import first_by, last_by
-from scanledger.functions.text import capture, line_captures
+from scanledger.functions.text import capture
 from scanledger.operators.pages import DOCUMENT, SECTION_PAGES, Scope, work_unit
 
 
@@ -24,10 +24,6 @@ class HeaderRule:
         """The value that a line gives this field, or null."""
         return F.when(line.contains(self.label), capture(line, self.pattern))
 
-    def on_page(self, text: Column) -> Column:
-        """The values that the lines of a page give this field, top down."""
-        return line_captures(text, self.pattern)
-
 
 # The labels printed on invoices and the shape of the value after each.
 SUPPLIER = HeaderRule("fournisseur", "Fournisseur", r"Fournisseur[:\s]+(.*)", first_wins=True)

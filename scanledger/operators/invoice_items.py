@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.expressions import bind
 from scanledger.functions.numbers import parse_amount
-from scanledger.functions.text import java_pattern, matches, null_if_empty, strip
+from scanledger.functions.text import groups, java_pattern, matches, null_if_empty, strip
 from scanledger.schemas import ITEM_COLUMNS
 
 # An item line: product code, description, quantity, unit price, amount and VAT rate.
@@ -16,6 +16,7 @@ ITEM = r"([A-Z0-9-]+)\s+(.+?)\s+(\d+)\s+([\d.,]+)\s+([\d.,]+)\s+(\d+ ?%)"
 _HAS_ITEM = r"\A(?>.*?[A-Z0-9-]\s).+?\s\d+\s+[\d.,]+\s+[\d.,]+\s+\d+ ?%"
 
 _TABLE_RULES_AND_SPACES = r"[\s|!\[\]{}]+"
+_MAY_BE_REPAIRED = rf"\A(?>.*?\d[.,]).*%(?:{_TABLE_RULES_AND_SPACES})?\z"
 _MISREAD_DECIMALS = r"\d+[.,][\dCO]+"
 _PRICE = r"(?:\d{1,3}(?: \d{3})+|\d+)[.,]\d+"
 _QUANTITY = r"\d{1,9}"
@@ -36,7 +37,12 @@ def read_item(line: Column, recover: bool = False) -> Column:
 
 def repaired_item(line: Column) -> Column:
     """The lenient half of `read_item` alone. It takes the whole line to be the item, where the strict rule searches."""
-    return bind(_clean(line), _read_cleaned)
+    return F.when(line.rlike(java_pattern(_MAY_BE_REPAIRED)), bind(_clean(line), _read_cleaned))
+
+
+def looks_like_item(line: Column) -> Column:
+    """A quick test that every line passes in which `read_item` would find or reject an item."""
+    return line.contains("%") & (line.rlike(java_pattern(_MAY_BE_REPAIRED)) | line.rlike(java_pattern(_HAS_ITEM)))
 
 
 def line_items(lines: DataFrame, recover: bool = False) -> DataFrame:
@@ -60,14 +66,12 @@ def _item(status: Column, *values: Column) -> Column:
 
 
 def _strict_item(line: Column) -> Column:
-    def typed(groups: Column) -> Column:
-        ref, designation, quantity, price, amount, rate = (groups[at] for at in range(len(ITEM_COLUMNS)))
+    def typed(found: Column) -> Column:
+        ref, designation, quantity, price, amount, rate = (found[at] for at in range(len(ITEM_COLUMNS)))
         figures = quantity.try_cast("int"), parse_amount(price), parse_amount(amount)
         return _item(F.lit(EXACT), ref, null_if_empty(strip(designation)), *figures, rate)
 
-    # One replacement yields all six groups, where regexp_extract would match six times.
-    one_per_line = F.regexp_replace(line, java_pattern(rf"\A.*?{ITEM}.*"), "$1\n$2\n$3\n$4\n$5\n$6")
-    return F.when(line.rlike(java_pattern(_HAS_ITEM)), bind(F.split(one_per_line, "\n"), typed))
+    return F.when(line.rlike(java_pattern(_HAS_ITEM)), bind(groups(line, f".*?{ITEM}"), typed))
 
 
 def _clean(line: Column) -> Column:
@@ -91,8 +95,8 @@ def _read_cleaned(line: Column) -> Column:
         )
 
     between_ref_and_rate = F.regexp_extract(line, java_pattern(rf"\A[^ ]+ (.*){_FINAL_RATE}"), 1)
-    looks_like_item = line.rlike(_FINAL_RATE) & line.rlike(r"\d[.,]\d")
-    return F.when(looks_like_item, bind(bind(between_ref_and_rate, _best_reading), item))
+    has_figures = line.rlike(_FINAL_RATE) & line.rlike(r"\d[.,]\d")
+    return F.when(has_figures, bind(bind(between_ref_and_rate, _best_reading), item))
 
 
 def _best_reading(body: Column) -> Column:

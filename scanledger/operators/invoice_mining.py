@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanledger.functions.dates import parse_french_date
 from scanledger.functions.expressions import any_of
 from scanledger.functions.numbers import PRINTED_AMOUNT, parse_amount
-from scanledger.functions.text import capture, java_pattern, line_captures
+from scanledger.functions.text import capture, first_line_capture, java_pattern
 from scanledger.operators.invoice_headers import (
     CLIENT_CODE,
     CLIENT_PROFILE,
@@ -38,7 +38,7 @@ SUMMARY_TEXTS = {
 SUMMARY_AMOUNT_LABELS = {
     "montant": r"(?:Soit HT|Montant|Total TTC|Total)\s*:?\s*",
     "tva": r"TVA[:\s]+(?:\d+ ?%[:\s]*)?",
-    "net_a_payer": r"(?m)^(?:.*?Net|.*?Total) [àa] Payer\s*:?\s*",
+    "net_a_payer": r"(?:Net [àa] Payer|Total [àa] Payer(?!.*Net [àa] Payer\s*:?\s*\d))\s*:?\s*",
 }
 
 # A row of the VAT table (base, rate, tax), and a serial number with its warranty.
@@ -80,11 +80,19 @@ def mine_client_invoices(pages: DataFrame, scope: Scope = "page", recover: bool
     return mine_invoices(pages, CLIENT_PROFILE, scope, recover)
 
 
+def stated_headers(pages: DataFrame) -> DataFrame:
+    """One row per header ``field`` and line that states its ``value``, over both profiles."""
+    rules = {rule.column: rule for rule in (*CLIENT_PROFILE, *SUPPLIER_PROFILE)}
+    lines = split_lines(pages).where(any_of(F.col("line").contains(rule.label) for rule in rules.values()))
+    fields = header_fields(lines, list(rules.values())).unpivot(list(LINE_POSITION), list(rules), "field", "value")
+    return fields.where(F.col("value").isNotNull())
+
+
 def summarize_invoices(pages: DataFrame) -> DataFrame:
     """One row per page, each summary field taken from the first line that states it."""
 
     def first(pattern: str) -> Column:
-        return F.get(line_captures(F.col("text"), pattern, ignore_case=True), 0)
+        return first_line_capture(F.col("text"), pattern, ignore_case=True)
 
     amounts = {name: first(f"{label}({PRINTED_AMOUNT})") for name, label in SUMMARY_AMOUNT_LABELS.items()}
     return spread(pages).select(

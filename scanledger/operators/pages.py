@@ -40,7 +40,8 @@ def work_unit(scope: Scope) -> tuple[str, ...]:
     """The columns that name what one task handles at most: a page, or a section of a document."""
     if scope not in ("page", "document"):
         raise ValueError(f"Unknown scope {scope!r}; choose 'page' or 'document'")
-    return PAGE if scope == "page" else (*DOCUMENT, "section")
+    # Paths all start alike, so rows sort faster with a number in front.
+    return ("block_no", "source") if scope == "page" else ("doc_block", "source", "section")
 
 
 def dump_block(doc_id: Column, page_no: Column, text: Column) -> Column:

@@ -49,15 +49,13 @@ def frequent_product_sets(
     )
     longest_grown, set_aside = _long_baskets(baskets, long_basket, allowance=needed // 2)
     is_long = F.size("basket") > longest_grown
-    sets = _grow_sets(baskets.where(~is_long), needed - set_aside, max_size)
+    places = [f"ref_{place}" for place in range(1, max_size + 1)]
+    sets = _grow_sets(baskets.where(~is_long), needed - set_aside, places)
     if set_aside:
-        both = union_all([sets, _search(sets, baskets.where(is_long))])
-        sets = both.groupBy("refs").agg(F.sum("invoice_count").alias("invoice_count"))
-    return sets.where(F.col("invoice_count") >= needed).select(
-        *(F.get("refs", at).alias(f"ref_{at + 1}") for at in range(max_size)),
-        "invoice_count",
-        F.try_divide("invoice_count", F.lit(basket_count)).alias("support"),
-    )
+        both = union_all([sets, _search(sets, baskets.where(is_long), places)])
+        sets = both.groupBy(*places).agg(F.sum("invoice_count").alias("invoice_count"))
+    support = F.try_divide("invoice_count", F.lit(basket_count))
+    return sets.where(F.col("invoice_count") >= needed).select(*places, "invoice_count", support.alias("support"))
 
 
 def _long_baskets(baskets: DataFrame, long_basket: int, allowance: int) -> tuple[int, int]:
@@ -71,31 +69,24 @@ def _long_baskets(baskets: DataFrame, long_basket: int, allowance: int) -> tuple
     return long_basket, set_aside
 
 
-def _grow_sets(baskets: DataFrame, needed: int, max_size: int) -> DataFrame:
-    """``refs`` and ``invoice_count`` of the sets in at least ``needed`` of these baskets."""
-
-    def extended(occurrences: DataFrame) -> DataFrame:
-        return occurrences.select("*", F.posexplode("rest").alias("at", "next")).select(
-            F.array_append("refs", F.col("next")).alias("refs"),
-            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
-            "copies",
-        )
-
-    empty_set = F.array().cast("array<string>")
-    occurrences = extended(baskets.select(empty_set.alias("refs"), F.col("basket").alias("rest"), "copies"))
-    levels = []
-    for _ in range(2, max_size + 1):
-        occurrences = extended(occurrences)
-        counts = occurrences.groupBy("refs").agg(F.sum("copies").alias("invoice_count"))
-        # Stored, the level has a known size, so Spark broadcasts it while it is small.
-        levels.append(stage(counts.where(F.col("invoice_count") >= needed)))
-        occurrences = occurrences.where(F.size("rest") > 0).join(levels[-1], "refs", "left_semi")
+def _grow_sets(baskets: DataFrame, needed: int, places: list[str]) -> DataFrame:
+    """The sets in at least ``needed`` of these baskets, their products in order in the columns ``places``."""
+    occurrences, levels = baskets.select("basket", "copies"), []
+    for size, place in enumerate(places, start=1):
+        occurrences = occurrences.select("*", F.posexplode("basket").alias("at", place))
+        if size > 1:
+            counts = occurrences.groupBy(*places[:size]).agg(F.sum("copies").alias("invoice_count"))
+            # Stored, the level has a known size, so Spark broadcasts it while it is small.
+            levels.append(stage(counts.where(F.col("invoice_count") >= needed)))
+            occurrences = occurrences.join(levels[-1], places[:size], "left_semi")
+        occurrences = occurrences.withColumn("basket", F.slice("basket", F.col("at") + 2, F.size("basket"))).drop("at")
     return union_all(levels)
 
 
-def _search(sets: DataFrame, baskets: DataFrame) -> DataFrame:
+def _search(sets: DataFrame, baskets: DataFrame, places: list[str]) -> DataFrame:
     """One row per set and basket that contains it, with the basket's copies as ``invoice_count``."""
+    members = F.array_compact(F.array(*places))
     stock = baskets.select("basket_id", "copies", F.explode("basket").alias("ref"))
-    hits = sets.select("refs", F.explode("refs").alias("ref")).join(stock, "ref")
-    contained = hits.groupBy("refs", "basket_id", "copies").count().where(F.col("count") == F.size("refs"))
-    return contained.select("refs", F.col("copies").alias("invoice_count"))
+    hits = sets.select(*places, F.explode(members).alias("ref")).join(stock, "ref")
+    contained = hits.groupBy(*places, "basket_id", "copies").count().where(F.col("count") == F.size(members))
+    return contained.select(*places, F.col("copies").alias("invoice_count"))

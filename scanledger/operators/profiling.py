@@ -27,6 +27,17 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def compare_pages(written: DataFrame, read: DataFrame) -> DataFrame:
+    """Per ``doc_id``: its pages in each of two page tables, and whether they are the same (``intact``)."""
+
+    def digest(pages: DataFrame, side: str) -> DataFrame:
+        content = multiset_fingerprint("page_no", "text").alias(side)
+        return pages.groupBy("doc_id").agg(F.count("*").alias(f"pages_{side}"), content)
+
+    both = digest(written, "written").join(digest(read, "read"), "doc_id", "full").fillna(0)
+    return both.select("doc_id", "pages_written", "pages_read", F.equal_null("written", "read").alias("intact"))
+
+
 def _cells(table: DataFrame) -> DataFrame:
     """One row per cell, and one of no weight per column so that an empty table is profiled too."""
     texts = table.select(*(exact_column(name).cast("string").alias(name) for name in table.columns))

@@ -1,5 +1,6 @@
 """Ranks, running totals and medians that never sort a whole table or a whole group in one task."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -11,53 +12,59 @@ from scanledger.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
-_SLICE = "_slice"
+_SLICE, _PART = "_slice", "_part"
 
 
 def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Add, for each weight, its sum up to the row (``<name>``) and over the group (``<name>_total``).
 
     Rows are cut into slices of similar size along ``by`` and ``order``, so a hot group spans many
-    tasks. Each slice is summed on its own and then shifted by the slices before it. ``order`` must
-    tell the rows of a group apart, and weights must not be null.
+    tasks. Each slice is summed on its own, and the few groups that were cut are then shifted by their
+    other parts. ``order`` must tell the rows of a group apart, and weights must not be null.
     """
-    # Range bounds are sampled, so the slices are stored before they are read twice.
-    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    sums = sliced.groupBy(*by, _SLICE).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    offsets = _group_offsets(sums, list(weights), by) if by else _table_offsets(sums, list(weights))
+    part = Window.partitionBy(*by, _SLICE).orderBy(*order)
+    so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {name: F.sum(weight).over(so_far) for name, weight in weights.items()}
+    sums |= {f"{name}_total": F.sum(weight).over(whole) for name, weight in weights.items()}
 
-    so_far = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    renamed = {key: f"_offset_{key}" for key in (*by, _SLICE)}
+    # Range bounds are sampled, so the slices are stored before they are read twice.
+    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()).withColumns(sums))
+    shifts = _shifts_of_cut_groups(sliced, list(weights), by)
+    if not shifts.num_rows:
+        return sliced.drop(_SLICE)
     return (
-        sliced.withColumns({name: F.sum(weight).over(so_far) for name, weight in weights.items()})
-        .join(offsets.withColumnsRenamed(renamed), [F.equal_null(*keys) for keys in renamed.items()])
-        .withColumns({name: F.col(name) + F.col(f"{name}_before") for name in weights})
-        .select(*rows.columns, *weights, *(f"{name}_total" for name in weights))
+        sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), F.struct(*by, _SLICE) == F.col(_PART), "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"{name}_shift") for name in sums})
+        .select(*rows.columns, *sums)
     )
 
 
-def _group_offsets(sums: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """What precedes each slice in its group. A group has at most one row per shuffle partition here."""
-    group = Window.partitionBy(*by).orderBy(_SLICE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sums.select(
-        *by,
-        _SLICE,
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in names),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in names),
-    )
+def _shifts_of_cut_groups(sliced: DataFrame, names: Sequence[str], by: Sequence[str]) -> pa.Table:
+    """For each part of a group that spans slices, what the group's other parts add to its sums.
+
+    Only a slice's first and last group can go on beyond it, so this has at most two rows per shuffle
+    partition, whatever the size of the table.
+    """
+    part = F.struct(F.struct(*by, _SLICE).alias(_PART), *(F.col(f"{name}_total").alias(name) for name in names))
+    ends = F.array_distinct(F.array(F.min(part), F.max(part)))
+    parts = sliced.groupBy(_SLICE).agg(ends.alias("ends")).select(F.inline("ends")).toArrow()
 
+    groups = defaultdict(list)
+    for row in sorted(parts.to_pylist(), key=lambda row: row[_PART][_SLICE]):
+        groups[tuple(row[_PART][key] for key in by)].append(row)
+    cut = [group for group in groups.values() if len(group) > 1]
 
-def _table_offsets(sums: DataFrame, names: Sequence[str]) -> DataFrame:
-    """What precedes each slice in the table: one row per shuffle partition, whatever the table's size."""
-    slices = sums.toArrow().sort_by(_SLICE)
-    offsets = {_SLICE: slices[_SLICE]}
+    shifts = {_PART: pa.array([row[_PART] for group in cut for row in group], parts[_PART].type)}
     for name in names:
-        *before, total = accumulate(slices[name].to_pylist(), initial=0)
-        offsets[f"{name}_before"] = pa.array(before, slices[name].type)
-        offsets[f"{name}_total"] = pa.array([total] * len(before), slices[name].type)
-    return F.broadcast(sums.sparkSession.createDataFrame(pa.table(offsets)))
+        earlier, others = [], []
+        for group in cut:
+            *before, total = accumulate((row[name] for row in group), initial=0)
+            earlier += before
+            others += [total - row[name] for row in group]
+        shifts[f"{name}_shift"] = pa.array(earlier, parts[name].type)
+        shifts[f"{name}_total_shift"] = pa.array(others, parts[name].type)
+    return pa.table(shifts)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:

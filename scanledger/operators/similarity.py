@@ -5,6 +5,7 @@ only through prefix filtering (Bayardo et al., 2007; Wang et al., 2012): with pr
 first, two baskets that each lack at most d of the other's products share k of their first d + k.
 """
 
+import json
 from fractions import Fraction
 from itertools import combinations
 
@@ -36,7 +37,7 @@ def similar_invoices(achat: DataFrame, facture: DataFrame, threshold: float = 0.
     baskets = members.where(F.col("num_facture") == F.col("basket"))
     contents = checkpoint(items.join(baskets, "num_facture").select("fournisseur", "basket", "size", "ref"))
 
-    near = _verified(_candidates(_rarest_first(contents), bar, min_products), contents, bar)
+    near = _verified(_candidates(contents, bar, min_products), contents, bar)
     equal = baskets.where("copies > 1").select(
         F.col("basket").alias("left"), F.col("basket").alias("right"), F.lit(1.0).alias("similarity")
     )
@@ -56,14 +57,7 @@ def _merge_equal_baskets(items: DataFrame, facture: DataFrame, min_products: int
     return lookup(invoices, baskets, identity).select("num_facture", "fournisseur", "size", "basket", "copies")
 
 
-def _rarest_first(contents: DataFrame) -> DataFrame:
-    """Give each product its ``place`` in its basket, starting with the one that the supplier sells least."""
-    popularity = contents.groupBy("fournisseur", "ref").agg(F.count("*").alias("popularity"))
-    rated = lookup(contents, popularity, ["fournisseur", "ref"])
-    return running_totals(rated, ["popularity", "ref"], {"place": F.lit(1)}, by=["basket"])
-
-
-def _candidates(placed: DataFrame, bar: Fraction, min_products: int) -> DataFrame:
+def _candidates(contents: DataFrame, bar: Fraction, min_products: int) -> DataFrame:
     """Pairs of baskets that may be similar, ``left`` being no larger than ``right``. None is missed."""
     size = F.col("size")
     # The share of its products that a basket can have to itself, as the smaller of a pair and as the larger.
@@ -75,14 +69,13 @@ def _candidates(placed: DataFrame, bar: Fraction, min_products: int) -> DataFram
         share = spare["right"]
         return basket_size * share.numerator < (MAX_COMBINED_PREFIX - width + 1) * share.denominator
 
+    popularity = contents.groupBy("fournisseur", "ref").agg(F.count("*").alias("popularity"))
+    rated = lookup(contents, popularity, ["fournisseur", "ref"])
     # The larger basket of a pair decides which kind of signature finds it.
     largest_partner = F.expr(f"size * {bar.denominator} div {bar.numerator}")
-    prefixes = placed.where(F.col("place") <= unshared["right"] + width)
-    combined = _combined_signatures(prefixes.where(is_short(size)), width)
-    single = prefixes.where(~is_short(largest_partner)).withColumns(
-        {"signature": F.xxhash64("ref"), "skipped": F.col("place") - 1}
-    )
-    signatures = checkpoint(combined.unionByName(single.select(*combined.columns)))
+    combined = _combined_signatures(rated.where(is_short(size)), width, unshared["right"])
+    single = _single_signatures(rated.where(~is_short(largest_partner)), unshared["right"])
+    signatures = checkpoint(combined.unionByName(single))
 
     left, right = (
         signatures.where(F.col("skipped") <= unshared[side]).select(
@@ -100,13 +93,23 @@ def _candidates(placed: DataFrame, bar: Fraction, min_products: int) -> DataFram
     )
 
 
-def _combined_signatures(prefixes: DataFrame, width: int) -> DataFrame:
-    """A ``signature`` for every ``width`` products of a prefix, with how many earlier ones it ``skipped``."""
-    choices = F.lit([list(places) for places in combinations(range(MAX_COMBINED_PREFIX), width)])
+def _single_signatures(rated: DataFrame, unshared: Column) -> DataFrame:
+    """A ``signature`` for each of a basket's rarest products, with how many rarer ones it ``skipped``."""
+    placed = running_totals(rated, ["popularity", "ref"], {"place": F.lit(1)}, by=["basket"])
+    signature, skipped = F.xxhash64("ref"), F.col("place") - 1
+    return placed.where(skipped <= unshared).select(
+        "fournisseur", "basket", "size", signature.alias("signature"), skipped.alias("skipped")
+    )
+
+
+def _combined_signatures(rated: DataFrame, width: int, unshared: Column) -> DataFrame:
+    """The same for every ``width`` of a short basket's rarest products."""
+    choices = F.from_json(F.lit(json.dumps(list(combinations(range(MAX_COMBINED_PREFIX), width)))), "array<array<int>>")
     places = F.col("places")
     return (
-        prefixes.groupBy("fournisseur", "basket", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "ref")))["ref"].alias("prefix"))
+        rated.groupBy("fournisseur", "basket", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("popularity", "ref")))["ref"].alias("rarest_first"))
+        .withColumn("prefix", F.slice("rarest_first", 1, (unshared + width).cast("int")))
         .withColumn("places", F.explode(choices))
         .where(places[width - 1] < F.size("prefix"))
         .select(

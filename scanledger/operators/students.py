@@ -37,12 +37,11 @@ def clean_students(lines: DataFrame) -> DataFrame:
 
 def cleaning_outcomes(lines: DataFrame) -> DataFrame:
     """What `clean_students` does with each record: incomplete, unknown_level, repeated or kept."""
-    records = _checked_records(lines)
-    valid, values = records.where(F.col("fault").isNull()), [*DETAILS, *LEVELS]
-    earliest = valid.groupBy(*values).agg(F.min(F.struct(*POSITION)).alias("earliest"))
-    outcome = F.when(F.struct(*POSITION) == F.col("earliest"), "kept").otherwise("repeated")
-    sound = lookup(valid, earliest, values).select(*POSITION, "line", outcome.alias("outcome"))
-    return sound.union(records.where(F.col("fault").isNotNull()).select(*POSITION, "line", "fault"))
+    records, values = _checked_records(lines), [*DETAILS, *LEVELS]
+    position = F.struct(*POSITION)
+    earliest = records.where(F.col("fault").isNull()).groupBy(*values).agg(F.min(position).alias("earliest"))
+    outcome = F.coalesce("fault", F.when(position == F.col("earliest"), "kept").otherwise("repeated"))
+    return lookup(records, earliest, values, "left").select(*POSITION, "line", outcome.alias("outcome"))
 
 
 def first_clean_records(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def correct_ocr_text(spark: SparkSession, data: Data, output: Destination = None
     The corrected pages become the table ``dump_pages``, so the output can be any miner's input.
     The table ``ocr_corrections`` lists every change that was learned.
     """
-    out, pages = open_output(spark, output), spread(read_pages(spark, data))
+    out, pages = open_output(spark, output), stage(spread(read_pages(spark, data)))
     corrections = out.save_table("ocr_corrections", correction.learn_corrections(pages))
     stored = out.save_table(PAGE_TABLE, correction.correct_pages(pages, corrections))
     return stored.select("source", "block_no", "doc_id", "page_no", "text", "correction_count")
@@ -62,6 +62,16 @@ def mine_multipage_invoices(spark: SparkSession, data: Data) -> DataFrame:
     return invoice_mining.mine_supplier_invoices(read_pages(spark, data), scope="document")
 
 
+def mine_recovered_invoices(spark: SparkSession, data: Data) -> DataFrame:
+    """Mine as much as the rules can: repaired items too, each with the header of its whole document."""
+    return invoice_mining.mine_supplier_invoices(read_pages(spark, data), scope="document", recover=True)
+
+
+def invoice_header_fields(spark: SparkSession, data: Data) -> DataFrame:
+    """Index every header value by where it is printed, so that documents without items can be found too."""
+    return invoice_mining.stated_headers(read_pages(spark, data))
+
+
 def summarize_invoices(spark: SparkSession, data: Data, output: Destination = None) -> DataFrame:
     """Reduce each page to its number, supplier, contacts, product and totals, exported to ``invoice_summary``."""
     summary = stage(invoice_mining.summarize_invoices(read_pages(spark, data)))

@@ -13,7 +13,8 @@ from scanledger import engines
 from scanledger.functions.text import excerpt
 from scanledger.operators import images, ocr, ocr_history
 from scanledger.operators.joins import union_all
-from scanledger.operators.pages import dump_block
+from scanledger.operators.pages import dump_block, recognized_page_table
+from scanledger.operators.profiling import compare_pages
 from scanledger.sources.csv_files import read_document_text, write_csv, write_document_text
 from scanledger.sources.inputs import Data, find_table, read_pdfs, read_scan_listing, read_table
 from scanledger.sources.outputs import Destination, Output, open_output
@@ -59,6 +60,19 @@ def ocr_scans_to_dump(
     return pages.select("doc_id", "page_no", dump_block(*map(F.col, ("doc_id", "page_no", "text"))).alias("block"))
 
 
+def verify_text_dump(
+    spark: SparkSession, data: Data, output: Destination = None, recognizer: ocr.Recognizer = ocr.read_text_pages
+) -> DataFrame:
+    """Write the text dump, read the files back as the miners will, and show per document whether it survived.
+
+    The format has no escapes, so a recognized line that looks like a marker cuts its page in two.
+    """
+    out = open_output(spark, output)
+    pages = _recognize_and_list_failures(read_pdfs(spark, data, INVOICE_PREFIX), recognizer, out)
+    write_text_dump(pages, out.path("ocr_dumps"))
+    return compare_pages(recognized_page_table(pages), read_text_dump(spark, out.path("ocr_dumps")))
+
+
 def ocr_scans_to_csv(
     spark: SparkSession,
     data: Data,

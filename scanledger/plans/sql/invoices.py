@@ -86,16 +86,21 @@ _ITEM_COLUMNS = f"""
 """
 
 
+def _with_headers(lines: str, header: Mapping[str, str], reach: str) -> str:
+    def in_force(name: str) -> str:
+        pick = "first_value" if name == "fournisseur" else "last_value"
+        return f"{pick}({capture('line', header[name])} IGNORE NULLS) OVER above AS {name}"
+
+    return f"""(
+        SELECT source, block_no, doc_id, page_no, line_no, line, {', '.join(map(in_force, header))} FROM {lines}
+        WINDOW above AS (PARTITION BY source, {reach} ORDER BY block_no, line_no)
+    )"""
+
+
 def mined_items(lines: str, header: Mapping[str, str], reach: str) -> str:
-    in_force = ", ".join(
-        f"{'first' if name == 'fournisseur' else 'last'}_value({capture('line', pattern)} IGNORE NULLS) OVER above AS {name}"
-        for name, pattern in header.items()
-    )
     return f"""
-        SELECT * EXCLUDE (line), {_ITEM_COLUMNS} FROM (
-            SELECT source, block_no, doc_id, page_no, line_no, line, {in_force} FROM {lines}
-            WINDOW above AS (PARTITION BY source, {reach} ORDER BY block_no, line_no)
-        ) WHERE regexp_matches(line, '{_ITEM}')
+        SELECT * EXCLUDE (line), {_ITEM_COLUMNS}
+        FROM {_with_headers(lines, header, reach)} WHERE regexp_matches(line, '{_ITEM}')
     """
 
 
@@ -171,6 +176,22 @@ UNION ALL BY NAME SELECT source, block_no, line_no, 'rejected' AS status
     FROM candidates ANTI JOIN repaired USING (source, block_no, line_no)
 """
 
+MINE_RECOVERED_INVOICES = f"""
+SELECT * EXCLUDE (line, status)
+FROM {_with_headers(_LINES, SUPPLIER_HEADER, 'doc_block')}
+JOIN ({RECOVER_LINE_ITEMS}) USING (source, block_no, line_no) WHERE status <> 'rejected'
+"""
+
+_ALL_FIELDS = _CLIENT_HEADER | SUPPLIER_HEADER
+
+INVOICE_HEADER_FIELDS = f"""
+SELECT * FROM (
+    SELECT source, block_no, doc_id, page_no, line_no, unnest({list(_ALL_FIELDS)}) AS field,
+        unnest([{', '.join(capture('line', pattern) for pattern in _ALL_FIELDS.values())}]) AS value
+    FROM {_LINES}
+) WHERE value IS NOT NULL
+"""
+
 _VAT_AMOUNT = rf"(\d+(?:{S}\d{{3}})*[.,]\d+)"
 _VAT_ROW = rf"^{S}*{_VAT_AMOUNT}{S}+(\d\d?) ?%{S}+{_VAT_AMOUNT}{S}*$"
 

@@ -24,11 +24,11 @@ def import_staging_csv(spark: SparkSession, data: Data, output: Destination = No
     Each file becomes a batch. The table is replaced unless ``append`` is set.
     """
     tables = open_output(spark, output).tables
-    records = csv_lines.csv_records(read_table(spark, data, "facture_csv"), STAGING_COLUMNS, ";").drop("line")
     extend = append and tables.exists("facture_temp")
     last_batch = tables.read("facture_temp").agg(F.max("batch_id")).first()[0] if extend else None
-    batches = staging.stamp_batches(records, datetime.now(timezone.utc), last_batch or 0)
-    (tables.append if extend else tables.replace)("facture_temp", batches)
+    lines = staging.stamp_batches(read_table(spark, data, "facture_csv"), datetime.now(timezone.utc), last_batch or 0)
+    records = csv_lines.csv_records(lines, STAGING_COLUMNS, CSV_SEPARATORS["facture_csv"]).drop("line")
+    (tables.append if extend else tables.replace)("facture_temp", records)
     return tables.read("facture_temp").select("file_name", *STAGING_COLUMNS)
 
 

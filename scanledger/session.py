@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.checkpoint.compress": "true",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

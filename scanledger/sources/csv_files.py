@@ -65,7 +65,7 @@ def write_document_text(documents: DataFrame, folder: str) -> None:
 
 def read_document_text(spark: SparkSession, folder: str) -> DataFrame:
     """Read what `write_document_text` wrote."""
-    return read_csv(spark, folder, schema=_DOCUMENT_TEXT, multiLine=False, lineSep="\n")
+    return read_csv(spark, folder, schema=_DOCUMENT_TEXT)
 
 
 def snapshot_name(name: str, run_id: str | None = None) -> str:

@@ -8,7 +8,6 @@ from scanledger.operators import ocr
 from scanledger.operators.invoice_mining import mine_supplier_invoices
 from scanledger.operators.joins import union_all
 from scanledger.operators.pages import split_pages
-from scanledger.operators.purchases import invoice_headers
 from scanledger.sources.inputs import read_table
 from scanledger.sources.outputs import Destination, open_output
 from scanledger.streaming.runner import Pace, StreamTable, read_stream, run_stream
@@ -72,7 +71,7 @@ def stream_upsert_invoices(spark: SparkSession, data: str, output: Destination =
 def stream_monthly_spend(spark: SparkSession, data: str, output: Destination = None, pace: Pace = Pace()) -> DataFrame:
     """Keep lines, quantity and spend per supplier and month up to date as purchase lines arrive."""
     out = open_output(spark, output)
-    spend = MonthlySpend(out.state, invoice_headers(read_table(spark, data, "facture")))
+    spend = MonthlySpend(out.state, read_table(spark, data, "facture"))
     run_stream(read_stream(spark, data, "achat", pace), out.path("progress/monthly_spend"), spend.apply, pace)
     return spend.result()
 

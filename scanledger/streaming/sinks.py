@@ -9,17 +9,23 @@ from scanledger.functions.aggregates import first_by, money_total, total
 from scanledger.functions.dates import month_label
 from scanledger.operators.joins import lookup, union_all
 from scanledger.operators.ocr import joined_text
-from scanledger.operators.purchases import invoice_totals, typed_lines
+from scanledger.operators.purchases import invoice_headers, invoice_totals, typed_lines
 from scanledger.schemas import MONEY, MONEY_TOTAL, TABLES, ddl
 from scanledger.sources.stores import ParquetStore
 from scanledger.streaming.runner import StreamTable
+from scanledger.workspace import checkpoint
+
+
+def _touched_by(stored: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows whose key is in a batch. For a small batch, the large table is scanned but not shuffled."""
+    return lookup(stored, arrived.select(*keys).distinct(), keys, "left_semi")
 
 
 class MonthlySpend:
     """Running totals per supplier and month. A batch is summed per invoice before it meets the headers."""
 
-    def __init__(self, store: ParquetStore, headers: DataFrame):
-        self.headers = headers.select("num_facture", "fournisseur", month_label(F.col("date")).alias("mois"))
+    def __init__(self, store: ParquetStore, facture: DataFrame):
+        self.facture = facture
         self.totals = StreamTable(
             store,
             "supplier_monthly_spend",
@@ -28,8 +34,10 @@ class MonthlySpend:
         )
 
     def apply(self, lines: DataFrame, batch: int) -> None:
-        invoices = invoice_totals(lines, F.max("loaded_at").alias("last_loaded_at"))
-        both = union_all([self.totals.read(), invoices.join(self.headers, "num_facture", "left")])
+        invoices = checkpoint(invoice_totals(lines, F.max("loaded_at").alias("last_loaded_at")))
+        headers = invoice_headers(_touched_by(self.facture, invoices, ["num_facture"]))
+        added = invoices.join(headers, "num_facture", "left").withColumn("mois", month_label(F.col("date")))
+        both = union_all([self.totals.read(), added])
         totals = both.groupBy("fournisseur", "mois").agg(
             total("line_count").alias("line_count"),
             total("qte").alias("qte"),
@@ -67,12 +75,15 @@ class ResumeAssembly:
             .where("arrived = page_count")
             .drop("arrived")
         )
-        self.released.append(whole.join(self.released.read(), self.KEY, "left_anti"), batch)
-        self.waiting.replace(in_hand.distinct().join(self.released.read(), self.KEY, "left_anti"), batch)
+        self.released.append(whole.join(self._released_among(in_hand), self.KEY, "left_anti"), batch)
+        self.waiting.replace(in_hand.distinct().join(self._released_among(in_hand), self.KEY, "left_anti"), batch)
 
     def result(self) -> DataFrame:
         return self.released.read()
 
+    def _released_among(self, pages: DataFrame) -> DataFrame:
+        return _touched_by(self.released.read(), pages, self.KEY)
+
 
 class InvoiceDeliveries:
     """Each invoice's latest delivery, a delivery being its distinct rows within one ``batch_id``.
@@ -96,9 +107,9 @@ class InvoiceDeliveries:
         # The range lets Parquet statistics skip the files that hold only other loads.
         lowest, highest = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
         nearby = self.seen.read().where(F.col("batch_id").between(F.lit(lowest), F.lit(highest)))
-        touched = lookup(nearby, rows.select(*self.DELIVERY).distinct(), self.DELIVERY, "left_semi")
         deliveries = (
-            touched.distinct()
+            _touched_by(nearby, rows, self.DELIVERY)
+            .distinct()
             .groupBy(*self.DELIVERY)
             .agg(
                 F.max("loaded_at").alias("loaded_at"),

@@ -54,6 +54,16 @@ def test_a_document_that_fails_midway_loses_all_its_pages(spark):
         ocr.handle_failures(pages, "ignore")
 
 
+def test_verifying_a_dump_shows_the_documents_that_a_false_marker_cuts(spark, tmp_path):
+    contents = {"facture/a.pdf": b" one\r\n\f\ftwo", "facture/b.pdf": b"top\n===== c.pdf - Page 1 =====\nrest"}
+    data = write_tables(tmp_path, scan_files=[{"object_key": key, "content": value} for key, value in contents.items()])
+    assert rows_of(scans.verify_text_dump(spark, data)) == [
+        ("c.pdf", 0, 1, False),
+        ("facture/a.pdf", 3, 3, True),
+        ("facture/b.pdf", 1, 1, False),
+    ]
+
+
 def grey_levels(image: dict) -> list[int] | None:
     pixels, channels = image["pixels"] or b"", image["channels"]
     if min(image["width"], image["height"]) <= 0 or channels not in (1, 3):
