@@ -14,7 +14,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.plans import analysis, dashboard, end_to_end, invoices, models, quality, resumes, scans, students, tables
+from scanledger.plans import (
+    analysis,
+    dashboard,
+    end_to_end,
+    invoices,
+    models,
+    quality,
+    resumes,
+    scans,
+    students,
+    tables,
+)
+from scanledger.schemas import SPLIT_COLUMNS
 from scanledger.session import build_session, object_store_settings
 from scanledger.sources.csv_files import write_csv
 from scanledger.sources.jdbc import JdbcStore
@@ -22,9 +34,11 @@ from scanledger.sources.outputs import Output, open_output
 from scanledger.streaming import jobs as streams
 from scanledger.streaming.runner import Pace
 
+_MODULES = (scans, invoices, tables, dashboard, analysis, quality, resumes, students, models, end_to_end, streams)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (scans, invoices, tables, dashboard, analysis, quality, resumes, students, models, end_to_end, streams)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -96,4 +110,4 @@ def _option(text: str) -> tuple[str, object]:
 
 def _database(spark: SparkSession, url: str) -> JdbcStore:
     login = {"user": os.environ.get("JDBC_USER"), "password": os.environ.get("JDBC_PASSWORD")}
-    return JdbcStore(spark, url, **{name: value for name, value in login.items() if value})
+    return JdbcStore(spark, url, SPLIT_COLUMNS, **{name: value for name, value in login.items() if value})

@@ -69,7 +69,9 @@ class Classifier:
         else:
             scored = model.transform(rows.withColumn("clues", self._clues()))
             name, confidence = F.col("name"), F.array_max(vector_to_array(F.col("probability")))
-        return scored.select(*rows.columns, name.cast(self.label_type).alias(self.prediction), confidence.alias("confidence"))
+        return scored.select(
+            *rows.columns, name.cast(self.label_type).alias(self.prediction), confidence.alias("confidence")
+        )
 
     def accuracy(self, rows: DataFrame, model: PipelineModel | None, weight: str | None = None) -> dict:
         """The number of labelled ``rows``, and the share of them whose label the model predicts."""

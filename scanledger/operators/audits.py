@@ -92,7 +92,9 @@ def double_entered_invoices(achat: DataFrame, facture: DataFrame) -> DataFrame:
         .select("num_facture", *identity)
         .dropna()
     )
-    groups = invoices.groupBy(*identity).agg(F.min("num_facture").alias("first_number"), F.count("*").alias("group_size"))
+    groups = invoices.groupBy(*identity).agg(
+        F.min("num_facture").alias("first_number"), F.count("*").alias("group_size")
+    )
     doubles = lookup(invoices, groups.where("group_size > 1"), identity)
     return doubles.select("num_facture", "first_number", "group_size", "montant")
 
@@ -101,8 +103,8 @@ def misread_product_refs(achat: DataFrame, dominance: int = 5) -> DataFrame:
     """For each rare product code, the commonest one with the same description that is one edit away.
 
     Two codes are one edit apart exactly if they are equal once a wildcard replaces a character of
-    one and a character of, or a gap in, the other. Each such pattern keeps only its commonest code,
-    so codes are never compared in pairs.
+    one and a character of, or a gap in, the other. Each such pattern, hashed to 128 bits, keeps
+    only its commonest code, so codes are never compared in pairs.
     """
     named = achat.where(has_text("ref"))
     described = checkpoint(named.groupBy("ref", "designation").agg(F.count("*").alias("lines")))
@@ -111,16 +113,16 @@ def misread_product_refs(achat: DataFrame, dominance: int = 5) -> DataFrame:
     ref, cut = F.col("ref"), F.col("cut")
     # Even cuts are the gaps between characters, and odd cuts the characters.
     before, after = F.left(ref, F.shiftright(cut, 1)), F.substr(ref, F.shiftright(cut + 1, 1) + 1)
+    digest = {f"pattern_{seed}": F.xxhash64(F.lit(seed), "designation", before, after) for seed in "ab"}
     patterns = (
         lookup(described.where(has_text("designation")), line_counts, "ref")
-        .select("ref", "line_count", F.unhex(F.sha2("designation", 256)).alias("description"))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(ref) * 2)))
-        .select("ref", "line_count", "description", before.alias("before"), after.alias("after"))
+        .withColumns(digest)
+        .select("ref", "line_count", *digest)
     )
-    pattern = ["description", "before", "after"]
     suggested_count = -F.col("best.rarity")
     commonest = (
-        patterns.groupBy(*pattern)
+        patterns.groupBy(*digest)
         .agg(
             F.min(F.struct((-F.col("line_count")).alias("rarity"), "ref")).alias("best"),
             F.min("line_count").alias("fewest_lines"),
@@ -128,7 +130,7 @@ def misread_product_refs(achat: DataFrame, dominance: int = 5) -> DataFrame:
         .where(suggested_count >= F.col("fewest_lines") * dominance)
     )
     return (
-        lookup(patterns, commonest, pattern)
+        lookup(patterns, commonest, list(digest))
         .where((suggested_count >= F.col("line_count") * dominance) & (F.col("best.ref") != ref))
         .groupBy("ref", "line_count")
         .agg(F.min("best").alias("best"))

@@ -82,7 +82,8 @@ def screen_pages(images: DataFrame) -> DataFrame:
         .when(F.col("mean_grey") < DARK_BELOW_MEAN, "dark")
         .otherwise("ok")
     )
-    return _per_page(images, _tone, {"mean_grey": pa.float64(), "contrast": pa.float64()}).withColumn("verdict", verdict)
+    tones = _per_page(images, _tone, {"mean_grey": pa.float64(), "contrast": pa.float64()})
+    return tones.withColumn("verdict", verdict)
 
 
 def recognize_images(images: DataFrame, engine: Engine) -> DataFrame:

@@ -47,7 +47,9 @@ SERIAL = r"SN:([A-Z0-9]+)\W*GARANTIE (\d{1,2}) ?(AN|MOIS)"
 
 
 def mine_invoices(
-    pages: DataFrame, rules: Sequence[HeaderRule], scope: Scope = "page", recover: bool = False, keep: Sequence[str] = ()
+    pages: DataFrame, rules: Sequence[
+        HeaderRule
+    ], scope: Scope = "page", recover: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per item line, with its position and the header values in force at that line.
 

@@ -15,7 +15,9 @@ from scanledger.schemas import CONTACT_COLUMNS, ITEM_COLUMNS
 INVOICE_VALUES = ("date", "code_client", "fournisseur")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str, values: Sequence[str], clock: str | None = None) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, key: str, values: Sequence[str], clock: str | None = None
+) -> DataFrame:
     """Overlay a source's non-null values on a target, both with one row per key, and name each row's ``action``.
 
     With a ``clock`` column, a source row applies only if it is later than the target's.

@@ -52,7 +52,9 @@ def recognize_pages(
     """
     documents = files.withColumnRenamed("object_key", "doc_id")
     kept = documents.drop("content").schema.toDDL()
-    return documents.mapInArrow(partial(_recognize, partial(recognizer, **(settings or {}))), f"{kept}, {_PAGE_COLUMNS}")
+    return documents.mapInArrow(
+        partial(_recognize, partial(recognizer, **(settings or {}))), f"{kept}, {_PAGE_COLUMNS}"
+    )
 
 
 def handle_failures(pages: DataFrame, policy: FailurePolicy) -> DataFrame:

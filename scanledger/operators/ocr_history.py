@@ -27,10 +27,10 @@ def processing_record(attempts: DataFrame) -> DataFrame:
     )
 
 
-def pending_documents(files: DataFrame, record: DataFrame, run: int) -> DataFrame:
+def pending_documents(listing: DataFrame, attempts: DataFrame, run: int) -> DataFrame:
     """The objects that are new, have changed, or failed in a run before this one."""
-    settled = record.where((F.col("status") == "done") | (F.col("last_run") == run))
-    return files.join(settled, ["object_key", "modified_at"], "left_anti")
+    settled = processing_record(attempts).where((F.col("status") == "done") | (F.col("last_run") == run))
+    return listing.join(settled, ["object_key", "modified_at"], "left_anti")
 
 
 def current_pages(attempts: DataFrame) -> DataFrame:

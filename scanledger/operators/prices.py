@@ -44,7 +44,9 @@ def price_changes(achat: DataFrame, facture: DataFrame) -> DataFrame:
 def cheapest_supplier_savings(achat: DataFrame, facture: DataFrame) -> DataFrame:
     """Per product and year with several suppliers: the lowest median price, and what paying it would have saved."""
     lines = with_headers(_priced_lines(achat).where("qte > 0"), facture, "fournisseur", "date")
-    offers = exact_medians(lines.withColumn("annee", F.year("date")), ["ref", "annee", "fournisseur"], "prix_unit", "qte")
+    offers = exact_medians(
+        lines.withColumn("annee", F.year("date")), ["ref", "annee", "fournisseur"], "prix_unit", "qte"
+    )
     best = F.min(F.struct("median", "fournisseur"))
     savings = F.sum(F.col("qte") * F.col("median")) - F.sum("qte") * best["median"]
     return (

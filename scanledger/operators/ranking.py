@@ -29,12 +29,14 @@ def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column],
     sums |= {f"{name}_total": F.sum(weight).over(whole) for name, weight in weights.items()}
 
     # Range bounds are sampled, so the slices are stored before they are read twice.
-    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()).withColumns(sums))
+    in_ranges = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = checkpoint(in_ranges.withColumns(sums))
     shifts = _shifts_of_cut_groups(sliced, list(weights), by)
     if not shifts.num_rows:
         return sliced.drop(_SLICE)
+    same_part = F.struct(*by, _SLICE) == F.col(_PART)
     return (
-        sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), F.struct(*by, _SLICE) == F.col(_PART), "left")
+        sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), same_part, "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"{name}_shift") for name in sums})
         .select(*rows.columns, *sums)
     )

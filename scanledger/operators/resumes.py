@@ -118,12 +118,16 @@ def shortlist(documents: DataFrame, vacancies: Mapping[str, Sequence[str]] = VAC
     """The best CVs for each vacancy: most of its skills first, then most skills of any kind."""
     vocabulary = list(dict.fromkeys([*SKILLS, *(skill for wanted in vacancies.values() for skill in wanted)]))
     scores = [
-        F.struct(F.lit(name).alias("vacancy"), F.size(F.array_intersect("skills", F.lit(list(wanted)))).alias("matched"))
+        F.struct(
+            F.lit(name).alias("vacancy"), F.size(F.array_intersect("skills", F.lit(list(wanted)))).alias("matched")
+        )
         for name, wanted in vacancies.items()
     ]
     text = F.col("text")
     matches = (
-        documents.select("fichier", first_email(text).alias("email"), match_skills(text, vocabulary, True).alias("skills"))
+        documents.select(
+            "fichier", first_email(text).alias("email"), match_skills(text, vocabulary, True).alias("skills")
+        )
         .select("fichier", "email", F.size("skills").alias("skill_count"), F.inline(F.array(*scores)))
         .where("matched > 0")
     )

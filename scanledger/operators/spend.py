@@ -32,7 +32,9 @@ def supplier_totals(lines: DataFrame, invoices: DataFrame) -> DataFrame:
         invoice_totals(lines)
         .join(named, "num_facture")
         .groupBy("fournisseur")
-        .agg(F.count("*").alias("invoice_count"), F.sum("line_count").alias("line_count"), money_total().alias("montant"))
+        .agg(
+            F.count("*").alias("invoice_count"), F.sum("line_count").alias("line_count"), money_total().alias("montant")
+        )
     )
 
 
@@ -115,10 +117,9 @@ def forecast_supplier_spend(achat: DataFrame, facture: DataFrame, horizon: int =
 
 def product_abc_classes(achat: DataFrame) -> DataFrame:
     """Rank the products with positive spend, and class each by the share held by those ranked before it."""
-    products = (
-        typed_lines(achat).where(has_text("ref")).groupBy("ref").agg(money_total().alias("montant")).where("montant > 0")
-    )
-    ranked = running_totals(products, [F.desc("montant"), "ref"], {"rank": F.lit(1), "spent": F.col("montant")})
+    products = typed_lines(achat).where(has_text("ref")).groupBy("ref").agg(money_total().alias("montant"))
+    weights = {"rank": F.lit(1), "spent": F.col("montant")}
+    ranked = running_totals(products.where("montant > 0"), [F.desc("montant"), "ref"], weights)
     spent, all_spend = F.col("spent"), F.col("spent_total")
     before = (spent - F.col("montant")) * 100
     abc_class = F.when(before < all_spend * CLASS_A_SHARE, "A").when(before < all_spend * CLASS_B_SHARE, "B")

@@ -104,7 +104,8 @@ def address_history(staging: DataFrame) -> DataFrame:
         .dropna(subset="valid_from")
     )
     in_time = Window.partitionBy("fournisseur").orderBy("valid_from")
-    moves = daily.withColumn("stayed", F.lag("adresse_f").over(in_time).eqNullSafe(F.col("adresse_f"))).where("NOT stayed")
+    stayed = F.lag("adresse_f").over(in_time).eqNullSafe(F.col("adresse_f"))
+    moves = daily.withColumn("stayed", stayed).where("NOT stayed")
     return moves.select(
         "fournisseur",
         F.row_number().over(in_time).alias("version"),

@@ -1,24 +1,28 @@
 """Jobs that go all the way from scans or dumps to spend figures."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.operators import ocr, staging
+from scanledger.operators.cleaning import conform_schema
 from scanledger.operators.invoice_mining import mine_supplier_invoices
-from scanledger.operators.pages import LINE, LINE_POSITION, Scope, recognized_page_table
+from scanledger.operators.pages import LINE, Scope, recognized_page_table
 from scanledger.operators.ranking import sort_by_measure
 from scanledger.operators.spend import supplier_totals
 from scanledger.plans.scans import INVOICE_PREFIX
-from scanledger.schemas import MINED_FILE_NAMES, STAGING_COLUMNS, text_columns
+from scanledger.schemas import STAGING_COLUMNS, SUPPLIER_ITEMS_FILE, text_columns
 from scanledger.sources.csv_files import read_csv, write_csv
 from scanledger.sources.filesystem import Files
 from scanledger.sources.inputs import Data, read_pages, read_pdfs
-from scanledger.sources.outputs import Destination, Output, log, open_output
+from scanledger.sources.outputs import Destination, Output, open_output
 from scanledger.sources.text_files import write_text_dump
 from scanledger.workspace import stage
 
+log = logging.getLogger(__name__)
+
 
 def dumps_to_supplier_spend(
     spark: SparkSession, data: Data, output: Destination = None, scope: Scope = "page", recover: bool = False
@@ -28,8 +32,8 @@ def dumps_to_supplier_spend(
     flat = stage(mine_supplier_invoices(read_pages(spark, data), scope, recover))
     out.tables.replace("fournisseur", staging.build_suppliers(flat, LINE))
     invoices = out.save_table("facture", staging.build_invoices(flat, LINE))
-    lines = out.save_table("achat", staging.purchase_lines(flat, *LINE).withColumn("id", F.monotonically_increasing_id()))
-    return sort_by_measure(supplier_totals(lines, invoices), "montant", "fournisseur")
+    lines = staging.purchase_lines(flat, *LINE).withColumn("id", F.monotonically_increasing_id())
+    return sort_by_measure(supplier_totals(out.save_table("achat", lines), invoices), "montant", "fournisseur")
 
 
 def scans_to_monthly_spend(
@@ -58,11 +62,12 @@ def scans_to_monthly_spend(
     def mine() -> None:
         # The stored pages are mined rather than the dump, where a line that looks like a marker would cut a document.
         pages = recognized_page_table(ocr.handle_failures(out.state.read("recognized_pages"), "skip"))
-        items = mine_supplier_invoices(pages, scope="document").drop(*LINE_POSITION)
-        write_csv(items.withColumnsRenamed(MINED_FILE_NAMES), out.path("facture_csv"), sep=";")
+        items = mine_supplier_invoices(pages, scope="document")
+        write_csv(conform_schema(items, SUPPLIER_ITEMS_FILE), out.path("facture_csv"), sep=";")
 
     def load_staging() -> None:
-        out.tables.replace("mined_staging", read_csv(spark, out.path("facture_csv"), ";", text_columns(*STAGING_COLUMNS)))
+        records = read_csv(spark, out.path("facture_csv"), ";", text_columns(*STAGING_COLUMNS))
+        out.tables.replace("mined_staging", records)
 
     def sum_months() -> None:
         out.tables.replace("monthly_spend", staging.monthly_totals(out.tables.read("mined_staging")))

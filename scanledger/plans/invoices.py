@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.operators import correction, invoice_checks, invoice_items, invoice_mining
+from scanledger.operators.cleaning import conform_schema
 from scanledger.operators.pages import LINE, LINE_POSITION, Scope, line_count, split_lines, spread
-from scanledger.schemas import ITEM_COLUMNS, MINED_FILE_NAMES
+from scanledger.schemas import CLIENT_ITEMS_FILE, ITEM_COLUMNS, SUPPLIER_ITEMS_FILE
 from scanledger.sources.inputs import PAGE_TABLE, Data, read_pages, read_table
 from scanledger.sources.outputs import Destination, open_output
 from scanledger.workspace import stage
@@ -38,7 +39,7 @@ def mine_supplier_invoices(
     The file is ``facture_csv/factures.csv``, where `scanledger.plans.tables.import_staging_csv` finds it.
     """
     items = stage(invoice_mining.mine_supplier_invoices(read_pages(spark, data), scope, recover))
-    exported = items.drop(*LINE_POSITION).withColumnsRenamed(MINED_FILE_NAMES)
+    exported = conform_schema(items, SUPPLIER_ITEMS_FILE)
     open_output(spark, output).publish_csv("facture_csv/factures.csv", exported, sep=";")
     return items
 
@@ -53,7 +54,7 @@ def mine_client_invoices(
 ) -> DataFrame:
     """Mine the dumps into one row per invoice item with the client's details, exported to ``client_invoices``."""
     items = stage(invoice_mining.mine_client_invoices(read_pages(spark, data), scope, recover))
-    open_output(spark, output).export_csv("client_invoices", items.drop(*LINE_POSITION), sep)
+    open_output(spark, output).export_csv("client_invoices", conform_schema(items, CLIENT_ITEMS_FILE), sep)
     return items
 
 

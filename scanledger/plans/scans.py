@@ -16,10 +16,9 @@ from scanledger.operators.joins import union_all
 from scanledger.operators.pages import dump_block, recognized_page_table
 from scanledger.operators.profiling import compare_pages
 from scanledger.sources.csv_files import read_document_text, write_csv, write_document_text
-from scanledger.sources.inputs import Data, find_table, read_pdfs, read_scan_listing, read_table
+from scanledger.sources.inputs import Data, fetch_scans, find_table, read_pdfs, read_scan_listing, read_table
 from scanledger.sources.outputs import Destination, Output, open_output
-from scanledger.sources.stores import ParquetStore
-from scanledger.sources.text_files import write_text_dump
+from scanledger.sources.text_files import read_text_dump, write_text_dump
 from scanledger.workspace import stage
 
 INVOICE_PREFIX = "facture/"
@@ -128,11 +127,23 @@ def incremental_ocr(
     so that the archive is in the page table before current uploads are started on. A run stores its
     work in ``instalments`` parts, and one that is stopped goes on after the last stored part.
     """
-    store, files = open_output(spark, output).state, read_pdfs(spark, data)
+    store = open_output(spark, output).state
+
+    def run_over(listing: DataFrame) -> None:
+        run = store.version("ocr_record") + 1
+        if store.exists("ocr_pages"):
+            listing = ocr_history.pending_documents(listing, store.read("ocr_pages"), run)
+        pending = stage(listing.withColumn("instalment", F.pmod(F.xxhash64("object_key"), F.lit(instalments))))
+        for instalment in range(instalments):
+            due = fetch_scans(spark, data, pending.where(F.col("instalment") == instalment))
+            # Pages and outcomes are stored by one write, so they cannot disagree after a stop.
+            store.append("ocr_pages", ocr.recognize_pages(due, recognizer).withColumn("run", F.lit(run)))
+        store.replace("ocr_record", ocr_history.processing_record(store.read("ocr_pages")))
+
+    pdfs = ocr.select_documents(read_scan_listing(spark, data, sizes=False))
     if backlog_before and not store.exists("ocr_record"):
-        backlog = files.where(F.col("modified_at") < F.lit(backlog_before).cast("timestamp_ntz"))
-        _run_pending(store, backlog, recognizer, instalments)
-    _run_pending(store, files, recognizer, instalments)
+        run_over(pdfs.where(F.col("modified_at") < F.lit(backlog_before).cast("timestamp_ntz")))
+    run_over(pdfs)
     return store.read("ocr_record").select("object_key", "status", "page_count", "first_run", "attempts")
 
 
@@ -153,14 +164,3 @@ def _recognize_and_list_failures(files: DataFrame, recognizer: ocr.Recognizer, o
     pages = stage(ocr.recognize_pages(files.drop("modified_at"), recognizer))
     write_csv(ocr.failed_documents(pages), out.path("failed_documents"))
     return ocr.handle_failures(pages, "skip")
-
-
-def _run_pending(store: ParquetStore, files: DataFrame, recognizer: ocr.Recognizer, instalments: int) -> None:
-    """One run. Pages and outcomes are stored by the same write, so they cannot disagree after a stop."""
-    run = store.version("ocr_record") + 1
-    if store.exists("ocr_pages"):
-        files = ocr_history.pending_documents(files, ocr_history.processing_record(store.read("ocr_pages")), run)
-    for instalment in range(instalments):
-        due = files.where(F.pmod(F.xxhash64("object_key"), F.lit(instalments)) == instalment)
-        store.append("ocr_pages", ocr.recognize_pages(due, recognizer).withColumn("run", F.lit(run)))
-    store.replace("ocr_record", ocr_history.processing_record(store.read("ocr_pages")))

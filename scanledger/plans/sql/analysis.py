@@ -55,7 +55,8 @@ WITH ranked AS (
     WHERE montant > 0 WINDOW by_spend AS (ORDER BY montant DESC, ref)
 )
 SELECT ref, montant, rank, 100 * so_far / whole AS cumulative_pct,
-    CASE WHEN so_far - montant < 0.8 * whole THEN 'A' WHEN so_far - montant < 0.95 * whole THEN 'B' ELSE 'C' END AS abc_class
+    CASE WHEN so_far - montant < 0.8 * whole THEN 'A'
+        WHEN so_far - montant < 0.95 * whole THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked
 """
 
@@ -106,7 +107,8 @@ WHERE prix_unit <> previous_price
 
 CHEAPEST_SUPPLIER_SAVINGS = f"""
 WITH offers AS (
-    SELECT ref, year(date)::INTEGER AS annee, fournisseur, median(prix_unit::DECIMAL(19,4)) AS price, sum(qte)::BIGINT AS qte
+    SELECT ref, year(date)::INTEGER AS annee, fournisseur,
+        median(prix_unit::DECIMAL(19,4)) AS price, sum(qte)::BIGINT AS qte
     FROM {_PRICED_LINES} WHERE qte > 0 GROUP BY ALL
 )
 SELECT ref, annee, count(*) AS supplier_count, first(fournisseur ORDER BY price, fournisseur) AS best_supplier,
@@ -124,11 +126,13 @@ twos AS (
     QUALIFY count(*) OVER (PARTITION BY a.ref, b.ref) >= (SELECT needed FROM bar)
 ),
 threes AS (
-    SELECT num_facture, list_append(a.refs, ref) AS refs FROM twos a JOIN ones USING (num_facture) WHERE a.refs[2] < ref
+    SELECT num_facture, list_append(a.refs, ref) AS refs
+    FROM twos a JOIN ones USING (num_facture) WHERE a.refs[2] < ref
     QUALIFY count(*) OVER (PARTITION BY a.refs, ref) >= (SELECT needed FROM bar)
 ),
 fours AS (
-    SELECT num_facture, list_append(a.refs, ref) AS refs FROM threes a JOIN ones USING (num_facture) WHERE a.refs[3] < ref
+    SELECT num_facture, list_append(a.refs, ref) AS refs
+    FROM threes a JOIN ones USING (num_facture) WHERE a.refs[3] < ref
     QUALIFY count(*) OVER (PARTITION BY a.refs, ref) >= (SELECT needed FROM bar)
 )
 SELECT refs[1] AS ref_1, refs[2] AS ref_2, refs[3] AS ref_3, refs[4] AS ref_4, count(*) AS invoice_count,

@@ -46,7 +46,8 @@ def rate(label: str) -> str:
 
 
 def iso_date(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001' THEN try_cast({text} AS DATE) END"
+    well_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END"
 
 
 def french_date(text: str) -> str:

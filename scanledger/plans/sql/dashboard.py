@@ -31,7 +31,8 @@ SELECT (SELECT count(DISTINCT num_facture) FROM facture) AS total_factures,
     spend AS total_depense,
     millimes / 1000 / invoices AS moyenne_facture,
     round(spend, 2) || ' TND' AS depense_label,
-    (sign(millimes) * ((abs(millimes) + 5 * invoices) // (10 * invoices)))::DECIMAL(30,0) * 0.01 || ' TND' AS moyenne_label
+    (sign(millimes) * ((abs(millimes) + 5 * invoices) // (10 * invoices)))::DECIMAL(30,0) * 0.01
+        || ' TND' AS moyenne_label
 FROM sums
 """
 

@@ -58,7 +58,8 @@ _PAGES = rf"""(
         FROM numbered WHERE block_no > 0 GROUP BY ALL
     ),
     named AS (
-        SELECT source, written_at, block_no, coalesce(nullif(regexp_extract(marker, '{_MARKER}', 1), ''), source) AS doc_id,
+        SELECT source, written_at, block_no,
+            coalesce(nullif(regexp_extract(marker, '{_MARKER}', 1), ''), source) AS doc_id,
             regexp_extract(marker, '{_MARKER}', 2)::INTEGER AS page_no, {strip('body')} AS text
         FROM blocks
     ),
@@ -105,7 +106,8 @@ def mined_items(lines: str, header: Mapping[str, str], reach: str) -> str:
 
 
 SPLIT_DUMP_PAGES = f"""
-SELECT source, block_no, doc_id, page_no, text, if(text = '', 0, len(string_split(text, chr(10))))::INTEGER AS line_count
+SELECT source, block_no, doc_id, page_no, text,
+    if(text = '', 0, len(string_split(text, chr(10))))::INTEGER AS line_count
 FROM {_PAGES}
 """
 
@@ -210,10 +212,10 @@ _TOTALS = {
 }
 _IN_ORDER = "block_no, line_no"
 
+_LINE_FIELDS = SUPPLIER_HEADER | {name: f"(?i){label}{COLONS}*{AMOUNT}" for name, label in _TOTALS.items()}
+
 _READ_LINES = f"""(
-    SELECT *,
-        {', '.join(f"{capture('line', pattern)} AS {name}" for name, pattern in SUPPLIER_HEADER.items())},
-        {', '.join(f"{capture('line', '(?i)' + label + COLONS + '*' + AMOUNT)} AS {name}" for name, label in _TOTALS.items())}
+    SELECT *, {', '.join(f"{capture('line', pattern)} AS {name}" for name, pattern in _LINE_FIELDS.items())}
     FROM {_LINES} LEFT JOIN ({RECOVER_LINE_ITEMS}) USING (source, block_no, line_no)
 )"""
 
@@ -225,7 +227,8 @@ SELECT source, block_no, line_no, found.serial, found.length::INTEGER * if(found
     (invoice_date + to_months(months))::DATE AS warranty_end
 FROM (
     SELECT source, block_no, line_no, regexp_extract(line, '{_SERIAL}', ['serial', 'length', 'unit']) AS found,
-        lag(if(status IS NULL, NULL, [ref]) IGNORE NULLS) OVER (PARTITION BY source, block_no ORDER BY line_no) AS item_above,
+        lag(if(status IS NULL, NULL, [ref]) IGNORE NULLS)
+            OVER (PARTITION BY source, block_no ORDER BY line_no) AS item_above,
         last_value(date IGNORE NULLS) OVER (PARTITION BY source, doc_block ORDER BY {_IN_ORDER}) AS date_above
     FROM {_READ_LINES}
 )
@@ -263,7 +266,8 @@ RESCANNED_INVOICES = f"""
 SELECT source, doc_block AS block_no, doc_id, fournisseur, num_facture,
     row_number() OVER (same ORDER BY written_at, source, doc_block) AS copy_no, count(*) OVER same AS copies
 FROM (
-    SELECT source, doc_block, doc_id, written_at, {first_of('fournisseur', _IN_ORDER)}, {first_of('num_facture', _IN_ORDER)}
+    SELECT source, doc_block, doc_id, written_at,
+        {first_of('fournisseur', _IN_ORDER)}, {first_of('num_facture', _IN_ORDER)}
     FROM {_READ_LINES} GROUP BY ALL
 )
 WHERE fournisseur IS NOT NULL AND num_facture IS NOT NULL

@@ -70,7 +70,8 @@ WITH items AS (
     FROM (SELECT DISTINCT num_facture, fournisseur, ref FROM {HEADED_LINES} WHERE ref <> '')
     QUALIFY size >= 5
 )
-SELECT a.num_facture AS num_a, b.num_facture AS num_b, fournisseur, count(*) / (a.size + b.size - count(*)) AS similarity
+SELECT a.num_facture AS num_a, b.num_facture AS num_b, fournisseur,
+    count(*) / (a.size + b.size - count(*)) AS similarity
 FROM items a JOIN items b USING (fournisseur, ref) WHERE a.num_facture < b.num_facture
 GROUP BY num_a, num_b, fournisseur, a.size, b.size HAVING 9 * count(*) >= 4 * (a.size + b.size)
 """

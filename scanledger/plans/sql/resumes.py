@@ -40,12 +40,14 @@ PUBLISH_RESUME_PROFILES = f"{_PROFILE} FROM {_DOCUMENTS}"
 ASSEMBLE_RESUMES = f"""
 SELECT fichier, len(present)::INTEGER AS pages_present,
     (expected - len([n FOR n IN present IF n BETWEEN 1 AND expected]))::INTEGER AS pages_missing,
-    CASE WHEN failure IS NOT NULL THEN 'failed' WHEN pages_missing > 0 THEN 'incomplete' ELSE 'complete' END AS status, text
+    CASE WHEN failure IS NOT NULL THEN 'failed' WHEN pages_missing > 0 THEN 'incomplete' ELSE 'complete' END AS status,
+    text
 FROM {_DOCUMENTS}
 """
 
 RESUME_SKILL_MENTIONS = f"""
-SELECT fichier, skill, regexp_matches(' ' || lower(text) || ' ', '{_EDGE}' || regexp_escape(lower(skill)) || '{_EDGE}') AS whole_word
+SELECT fichier, skill,
+    regexp_matches(' ' || lower(text) || ' ', '{_EDGE}' || regexp_escape(lower(skill)) || '{_EDGE}') AS whole_word
 FROM (SELECT *, unnest({list(SKILLS)}) AS skill FROM {_DOCUMENTS}) WHERE contains(lower(text), lower(skill))
 """
 
@@ -60,13 +62,15 @@ _WANTED = ", ".join(str((vacancy, skill)) for vacancy, skills in VACANCIES.items
 
 SHORTLIST_CANDIDATES = f"""
 WITH held AS (
-    SELECT *, (count(*) OVER (PARTITION BY fichier))::INTEGER AS skill_count FROM ({RESUME_SKILL_MENTIONS}) WHERE whole_word
+    SELECT *, (count(*) OVER (PARTITION BY fichier))::INTEGER AS skill_count
+    FROM ({RESUME_SKILL_MENTIONS}) WHERE whole_word
 ),
 scored AS (
     SELECT vacancy, fichier, skill_count, count(*)::INTEGER AS matched
     FROM held JOIN (VALUES {_WANTED}) wanted (vacancy, skill) USING (skill) GROUP BY ALL
 )
-SELECT vacancy, row_number() OVER (PARTITION BY vacancy ORDER BY matched DESC, skill_count DESC, fichier)::INTEGER AS rank,
+SELECT vacancy,
+    row_number() OVER (PARTITION BY vacancy ORDER BY matched DESC, skill_count DESC, fichier)::INTEGER AS rank,
     fichier, matched, skill_count, {_EMAIL} AS email
 FROM scored JOIN {_DOCUMENTS} USING (fichier) QUALIFY rank <= 20
 """

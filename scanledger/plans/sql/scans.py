@@ -5,7 +5,9 @@ PDFS = """(
     FROM scan_files WHERE lower(object_key) LIKE '%.pdf'
 )"""
 
-PDF_PAGES = f"(SELECT object_key AS doc_id, generate_subscripts(pages, 1)::INTEGER AS page_no, unnest(pages) AS text FROM {PDFS})"
+PDF_PAGES = f"""(
+    SELECT object_key AS doc_id, generate_subscripts(pages, 1)::INTEGER AS page_no, unnest(pages) AS text FROM {PDFS}
+)"""
 
 FOLDER = "if(contains(object_key, '/'), split_part(object_key, '/', 1), '')"
 

@@ -101,7 +101,9 @@ def merge_suppliers(spark: SparkSession, data: Data, output: Destination = None)
         suppliers = out.tables.read("fournisseur_merged")
     else:
         suppliers = merges.unique_suppliers(read_table(spark, data, "fournisseur"))
-    return out.save_table("fournisseur_merged", merges.merge_suppliers(suppliers, read_table(spark, data, "facture_temp")))
+    return out.save_table(
+        "fournisseur_merged", merges.merge_suppliers(suppliers, read_table(spark, data, "facture_temp"))
+    )
 
 
 def replace_invoice_lines(spark: SparkSession, data: Data, output: Destination = None) -> DataFrame:

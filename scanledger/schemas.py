@@ -14,18 +14,6 @@ MONEY_TOTAL = "decimal(28,3)"
 
 ITEM_COLUMNS = ("ref", "designation", "qte", "prix_unit", "montant", "tva")
 CONTACT_COLUMNS = ("adresse_f", "tel_fournisseur", "fax_fournisseur")
-STAGING_COLUMNS = (
-    "num_facture",
-    "fournisseur",
-    "date",
-    "code_client",
-    "tel_fournisseur",
-    "adresse_f",
-    "fax_fournisseur",
-    *ITEM_COLUMNS,
-)
-# Where the header of a mined CSV file spells a column differently.
-MINED_FILE_NAMES = {"adresse_f": "adresse_F"}
 
 
 def text_columns(*names: str) -> Schema:
@@ -38,6 +26,21 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+_ITEM = {**text_columns(*ITEM_COLUMNS), "qte": "int", "prix_unit": MONEY, "montant": MONEY}
+
+# The columns of the mined CSV files, as their headers spell them.
+SUPPLIER_ITEMS_FILE = {
+    **text_columns(
+        "num_facture", "fournisseur", "date", "code_client", "tel_fournisseur", "adresse_F", "fax_fournisseur"
+    ),
+    **_ITEM,
+}
+CLIENT_ITEMS_FILE = {
+    **text_columns("num_facture", "date", "code_client", "nom_client", "adresse", "mat_fiscal"),
+    **_ITEM,
+}
+STAGING_COLUMNS = tuple(name.lower() for name in SUPPLIER_ITEMS_FILE)
+
 _FILE_LINES = {"file_name": "string", "line_no": "int", "line": "string"}
 _LOAD_TIME = {"loaded_at": "timestamp_ntz"}
 
@@ -68,3 +71,6 @@ TABLES: Mapping[str, Schema] = {
     "facture": {**text_columns("num_facture", "date", "code_client", "fournisseur"), **_LOAD_TIME},
     "fournisseur": text_columns("fournisseur", *CONTACT_COLUMNS),
 }
+
+# The numeric columns by which the large tables are divided among tasks when read from a database.
+SPLIT_COLUMNS = {"achat": "id", "facture_temp": "batch_id", "line_labels": "line_id"}

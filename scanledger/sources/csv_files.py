@@ -5,6 +5,8 @@ The one thing that CSV cannot keep is the difference between null and empty text
 
 import csv
 import io
+import logging
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,12 @@ from scanledger.operators.csv_lines import QUOTING
 from scanledger.schemas import Schema, ddl, text_columns
 from scanledger.sources.filesystem import Files
 
+log = logging.getLogger(__name__)
+
+# Where the store cannot join files in place, making one file of many means copying them through one stream.
+# Above this size, what was asked for as one file is delivered as a folder of parts under the same name.
+MAX_COPY_BYTES = 8 << 30
+
 _DIALECT = {**QUOTING, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_DIALECT = {**_DIALECT, "lineSep": "\n"}
 _DOCUMENT_TEXT = text_columns("filename", "extracted_text")
@@ -43,19 +51,21 @@ def write_csv(rows: DataFrame, folder: str, sep: str = ",") -> None:
 
 def write_single_csv(rows: DataFrame, folder: str, sep: str = ",") -> None:
     """Overwrite a folder with exactly one CSV file. The old content stays until the new is complete."""
-    files = Files(rows.sparkSession)
-    with files.scratch_beside(folder) as scratch:
-        whole = _write_whole(rows, scratch, sep, files)
+
+    def emptied_folder(files: Files) -> str:
         write_csv(rows.limit(0), folder, sep)
         (header_only,) = _parts(files, folder)
-        files.replace(whole, header_only)
+        return header_only
+
+    _deliver(rows, folder, sep, emptied_folder)
 
 
 def publish_csv(rows: DataFrame, file_path: str, sep: str = ",") -> None:
     """Deliver rows as one named file with one header, replacing any earlier file in a single step."""
-    files = Files(rows.sparkSession)
-    with files.scratch_beside(file_path) as scratch:
-        files.replace(_write_whole(rows, scratch, sep, files), file_path)
+    if Files(rows.sparkSession).is_folder(file_path):
+        write_single_csv(rows, file_path, sep)
+    else:
+        _deliver(rows, file_path, sep, lambda _: file_path)
 
 
 def write_document_text(documents: DataFrame, folder: str) -> None:
@@ -85,15 +95,23 @@ def write_snapshot(rows: DataFrame, base: str, name: str, run_id: str | None = N
     return folder
 
 
-def _write_whole(rows: DataFrame, scratch: str, sep: str, files: Files) -> str:
-    """All tasks write their rows at once, and the finished files are joined behind a header."""
-    rows.write.csv(scratch, sep=sep, header=False, **_WRITE_DIALECT)
-    header = io.StringIO()
-    csv.writer(header, delimiter=sep, lineterminator="\n").writerow(rows.columns)
-    files.write_text(f"{scratch}/header", header.getvalue())
-    files.concatenate([f"{scratch}/header", *_parts(files, scratch)], f"{scratch}/whole")
-    return f"{scratch}/whole"
-
-
-def _parts(files: Files, folder: str) -> list[str]:
-    return [f"{folder}/{name}" for name, size in files.sizes(folder).items() if name.startswith("part-") and size]
+def _deliver(rows: DataFrame, path: str, sep: str, make_target: Callable[[Files], str]) -> None:
+    """All tasks write their rows at once, and the finished parts are joined behind a header."""
+    files = Files(rows.sparkSession)
+    with files.scratch_beside(path) as scratch:
+        rows.write.csv(scratch, sep=sep, header=False, **_WRITE_DIALECT)
+        parts = _parts(files, scratch)
+        if sum(parts.values()) > MAX_COPY_BYTES and not files.joins_in_place(scratch):
+            log.warning("%s is too large for one file on this store, and becomes a folder of parts", path)
+            write_csv(rows, path, sep)
+            return
+        header = io.StringIO()
+        csv.writer(header, delimiter=sep, lineterminator="\n").writerow(rows.columns)
+        files.write_text(f"{scratch}/header", header.getvalue())
+        files.concatenate([f"{scratch}/header", *parts], f"{scratch}/whole")
+        files.replace(f"{scratch}/whole", make_target(files))
+
+
+def _parts(files: Files, folder: str) -> dict[str, int]:
+    """The paths and sizes of the non-empty files that tasks wrote."""
+    return {f"{folder}/{name}": size for name, size in files.sizes(folder).items() if name.startswith("part-") and size}

@@ -22,7 +22,9 @@ _LISTING_BATCH_ROWS = 10_000
 _FETCH_BATCH_BYTES = 32 << 20
 _FETCH_TASK_BYTES = 128 << 20
 
-_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "size": pa.int64()})
+_ENTRIES = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "size": pa.int64()}
+)
 _S3_OPTIONS = {"endpoint": "endpoint_override", "access.key": "access_key", "secret.key": "secret_key"}
 
 

@@ -11,9 +11,6 @@ from pyspark.sql import SparkSession
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 _COPY_BUFFER_BYTES = 1 << 20
 
-# Where the store cannot join files by itself, their bytes go through one stream. This bounds that.
-MAX_COPY_BYTES = 16 << 30
-
 
 class Files:
     """Files in whatever store a path points to."""
@@ -29,6 +26,11 @@ class Files:
         store, location = self._locate(path)
         return store.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether a folder is there."""
+        store, location = self._locate(path)
+        return store.exists(location) and store.getFileStatus(location).isDirectory()
+
     def qualified(self, path: str) -> str:
         """The path in full, with its scheme, as Spark's file sources report it."""
         store, location = self._locate(path)
@@ -49,20 +51,19 @@ class Files:
         finally:
             stream.close()
 
-    def concatenate(self, parts: Sequence[str], target: str, max_copy_bytes: int = MAX_COPY_BYTES) -> None:
-        """Join non-empty files into a new one in the same folder.
+    def joins_in_place(self, path: str) -> bool:
+        """Whether the store can join files by relinking their blocks, as HDFS can."""
+        store, location = self._locate(path)
+        return store.hasPathCapability(location, _CONCAT_CAPABILITY)
 
-        HDFS relinks their blocks and moves no data. Other stores get a byte copy, up to ``max_copy_bytes``.
-        """
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Join non-empty files into a new one in the same folder: in place if possible, else by copying bytes."""
         store, location = self._locate(target)
         sources = [self._path(part) for part in parts]
-        if store.hasPathCapability(location, _CONCAT_CAPABILITY):
+        if self.joins_in_place(target):
             store.create(location).close()
             store.concat(location, self._java_array(self._path, sources))
             return
-        size = sum(store.getFileStatus(source).getLen() for source in sources)
-        if size > max_copy_bytes:
-            raise ValueError(f"{size} bytes are too many for one file on this store; write a folder of parts instead")
         joined = store.create(location)
         try:
             for source in sources:

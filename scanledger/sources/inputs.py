@@ -75,11 +75,22 @@ def read_pdfs(spark: SparkSession, data: Data, prefix: str = "", ignore_case: bo
     return select_documents(read_table(spark, data, "scan_files"), prefix, ignore_case=ignore_case)
 
 
-def read_scan_listing(spark: SparkSession, data: Data) -> DataFrame:
-    """``object_key``, ``modified_at`` and ``size`` of everything in the document store."""
+def read_scan_listing(spark: SparkSession, data: Data, sizes: bool = True) -> DataFrame:
+    """``object_key``, ``modified_at`` and ``size`` of everything in the document store.
+
+    A table of scans has to be read in full to learn their sizes, which ``sizes=False`` avoids.
+    """
     if folder := raw_folder(spark, data, "scan_files"):
         return list_objects(spark, folder)
-    return read_table(spark, data, "scan_files").select("object_key", "modified_at", F.length("content").alias("size"))
+    scans = read_table(spark, data, "scan_files")
+    return (scans.withColumn("size", F.length("content")) if sizes else scans).drop("content")
+
+
+def fetch_scans(spark: SparkSession, data: Data, listing: DataFrame) -> DataFrame:
+    """The objects in a part of `read_scan_listing`, with their content."""
+    if folder := raw_folder(spark, data, "scan_files"):
+        return fetch_objects(listing, folder)
+    return read_table(spark, data, "scan_files").join(listing, "object_key", "left_semi")
 
 
 def raw_folder(spark: SparkSession, data: Data, name: str) -> str | None:

@@ -4,25 +4,25 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from scanledger.workspace import stage
+
+_LOAD_ATTEMPTS = 3
 
 
 def read_jdbc(
     spark: SparkSession, url: str, table: str, split_on: str | None = None, splits: int = 16, **options: str
 ) -> DataFrame:
     """Read a table or view. With ``split_on``, a numeric or date column, ``splits`` tasks read it at once."""
-
-    def reader():
-        return spark.read.format("jdbc").options(url=url, **{"fetchsize": 10_000, **options})
-
     ranges = {}
     if split_on:
         column = _dialect(spark, url).quoteIdentifier(split_on)
         bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-        low, high = reader().load(query=bounds).first()
+        low, high = _first_row(spark, url, bounds, options)
         if low is not None:
             ranges = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high, "numPartitions": splits}
-    return reader().load(dbtable=table, **ranges)
+    return spark.read.load(format="jdbc", url=url, dbtable=table, **{"fetchsize": 10_000, **options, **ranges})
 
 
 def write_jdbc(rows: DataFrame, url: str, table: str, mode: str = "overwrite", **options: str) -> None:
@@ -72,9 +72,19 @@ class JdbcStore:
         self._load(rows, side, [f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {side}", f"DROP TABLE {side}"])
 
     def _load(self, rows: DataFrame, side: str, then: Sequence[str]) -> None:
+        """Fill the side table and run ``then``.
+
+        An executor that is lost just after committing has its rows inserted again by the retry,
+        so a load counts only if the table holds as many rows as there are to send.
+        """
+        rows = stage(rows)
+        expected = rows.count()
         try:
-            write_jdbc(rows, self.url, side, "errorifexists", **self.options)
-            self._transaction(then)
+            for _ in range(_LOAD_ATTEMPTS):
+                write_jdbc(rows, self.url, side, **self.options)
+                if _first_row(self.spark, self.url, f"SELECT COUNT(*) AS n FROM {side}", self.options)[0] == expected:
+                    return self._transaction(then)
+            raise RuntimeError(f"Tasks kept repeating their inserts into {side}")
         finally:
             if self.exists(side):
                 self._transaction([f"DROP TABLE {side}"])
@@ -99,6 +109,10 @@ class JdbcStore:
             connection.close()
 
 
+def _first_row(spark: SparkSession, url: str, query: str, options: Mapping[str, str]) -> Row:
+    return spark.read.load(format="jdbc", url=url, query=query, **options).first()
+
+
 def _side_table(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:12]}"
 

@@ -11,14 +11,14 @@ from scanledger.sources.filesystem import Files
 from scanledger.sources.stores import ParquetStore, TableStore
 from scanledger.workspace import new_folder
 
-log = logging.getLogger("scanledger")
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Output:
     """A folder for files and reports, and a store for tables.
 
-    Turn ``single_files`` off when exports outgrow one file: each is then a folder of CSV parts.
+    With ``single_files`` off, every export is a folder of CSV parts, which is quicker for large ones.
     """
 
     spark: SparkSession

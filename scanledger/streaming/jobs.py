@@ -59,7 +59,9 @@ def stream_assemble_resumes(
     return assembly.result()
 
 
-def stream_upsert_invoices(spark: SparkSession, data: str, output: Destination = None, pace: Pace = Pace()) -> DataFrame:
+def stream_upsert_invoices(
+    spark: SparkSession, data: str, output: Destination = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each invoice's latest delivery, line count and total while staged rows arrive and get corrected."""
     out = open_output(spark, output)
     deliveries = InvoiceDeliveries(out.state)

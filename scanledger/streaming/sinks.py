@@ -169,7 +169,9 @@ class LineMatching:
             .groupBy("num_facture", F.col("loaded_at").alias("header_loaded_at"), "day", "fournisseur")
             .agg(F.min("batch").alias("batch"))
         )
-        found = self._match(lines.where(is_new), headers).union(self._match(lines.where(~is_new), headers.where(is_new)))
+        found = self._match(lines.where(is_new), headers).union(
+            self._match(lines.where(~is_new), headers.where(is_new))
+        )
         self.matched.append(found.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
         waiting = self.unmatched.read().unionByName(new_lines.select("id", "num_facture"))

@@ -6,7 +6,8 @@ from scanledger.plans.sql.scans import FOLDER, PDFS
 from scanledger.plans.sql.tables import LATEST_DELIVERIES
 
 STREAM_MINE_DUMPS = f"""
-SELECT source, block_no, doc_id, page_no, line_no, written_at, items.* EXCLUDE (source, block_no, doc_id, page_no, line_no)
+SELECT source, block_no, doc_id, page_no, line_no, written_at,
+    items.* EXCLUDE (source, block_no, doc_id, page_no, line_no)
 FROM ({MINE_SUPPLIER_INVOICES}) items JOIN ocr_dumps USING (source)
 """
 

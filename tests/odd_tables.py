@@ -13,11 +13,15 @@ NUMBERS = [f"24/{number:04d}" for number in range(30)] + ["F2400007", " 24/0001"
 REFS = ["KB-100", "KB-100", "KB-100", "MN-240", "CB-3", "HS-7", "PN-1", "É-1", "BG-9", "", None]
 DESIGNATIONS = ["Clavier", 'Écran 21,5"', " Câble ", "Sac\nà dos", "a,b;c\r\nd", "#1 \\ \"", "Divers", "", None]
 QUANTITIES = ["1", "2", "2", "3", " 4 ", "2.0", "2.5", "-1", "0", "1e1", "2147483647", "2147483648", "l", "", None]
-AMOUNTS = ["10", "10", "10.5", "20.000", "0.0005", "-7.25", "1.5E+2", ".5", "5.", "1000", "12,500", "1e30", "\t3", "", None]
+AMOUNTS = [
+    "10", "10", "10.5", "20.000", "0.0005", "-7.25", "1.5E+2", ".5", "5.", "1000", "12,500", "1e30", "\t3", "", None
+]
 RATES = ["19 %", "19%", "7 %", "0 %", "13%", "07 %", "119 %", "18 %", "exonéré", "", None]
 PHONES = ["70 000 111", "70.000.111", "70000112", "71 000 113", "7000", "", None]
 ISO_DATES = ["2024-01-31", "2024-01-31", "2024-02-29", "2023-01-05", "2022-11-30", "2023-02-29", "2024-1-5", "", None]
-FRENCH_DATES = ["5. février 2024", "05.FEVRIER2024", "31 janvier 2024", " 1\xa0août 2023 ", "31 avril 2024", "5 févr 2024"]
+FRENCH_DATES = [
+    "5. février 2024", "05.FEVRIER2024", "31 janvier 2024", " 1\xa0août 2023 ", "31 avril 2024", "5 févr 2024"
+]
 
 INVOICE_LINES = [
     " Fournisseur: Atlas Bureau",
@@ -114,7 +118,9 @@ def _pick(random: Random, **choices: list) -> dict:
 
 
 def _item(random: Random) -> dict:
-    return _pick(random, ref=REFS, designation=DESIGNATIONS, qte=QUANTITIES, prix_unit=AMOUNTS, montant=AMOUNTS, tva=RATES)
+    return _pick(
+        random, ref=REFS, designation=DESIGNATIONS, qte=QUANTITIES, prix_unit=AMOUNTS, montant=AMOUNTS, tva=RATES
+    )
 
 
 def _contacts(random: Random) -> dict:
@@ -139,7 +145,9 @@ def _ocr_dumps(random: Random) -> list[dict]:
         parts = [_text(random, INVOICE_LINES, 2)] if number % 2 else []
         for _ in range(random.randint(0, 8)):
             name = random.choice(["a.pdf - ", "a.pdf - ", "b - Page 2 - ", ""])
-            parts += [f"===== {name}Page {random.choice(['1', '2', '03', '4'])} =====", _text(random, INVOICE_LINES, 22)]
+            parts += [
+                f"===== {name}Page {random.choice(['1', '2', '03', '4'])} =====", _text(random, INVOICE_LINES, 22)
+            ]
         content = "\n".join(parts).replace("\n", random.choice(["\n", "\r\n"]))
         rows.append({"source": f"ocr/lot {number}.txt", "written_at": _moment(random), "content": content})
     return rows
@@ -149,7 +157,9 @@ def _ocr_texts(random: Random) -> list[dict]:
     rows = [
         {
             "filename": f"doc_{number}.pdf",
-            **_pick(random, extracted_text=[_text(random, INVOICE_LINES, 20, " ")] * 5 + [None], doc_type=["a", "", None]),
+            **_pick(
+                random, extracted_text=[_text(random, INVOICE_LINES, 20, " ")] * 5 + [None], doc_type=["a", "", None]
+            ),
         }
         for number in range(40)
     ]
@@ -175,7 +185,9 @@ def _cv_pages(random: Random) -> list[dict]:
     rows = []
     for number in range(70):
         count = random.choice([1, 1, 2, 3, 11, 0])
-        for page_no in [page for page in range(1, count + 1) if random.random() < 0.95] + random.choice([[], [], [0], [12]]):
+        for page_no in [page for page in range(1, count + 1) if random.random() < 0.95] + random.choice(
+            [[], [], [0], [12]]
+        ):
             rows.append(
                 {
                     "fichier": f"cv/{number}.pdf",
@@ -245,13 +257,17 @@ def _facture_temp(random: Random) -> list[dict]:
 
 
 def _achat(random: Random) -> list[dict]:
-    rows = [{"num_facture": random.choice(NUMBERS[3:]), "loaded_at": _moment(random), **_item(random)} for _ in range(500)]
+    rows = [
+        {"num_facture": random.choice(NUMBERS[3:]), "loaded_at": _moment(random), **_item(random)} for _ in range(500)
+    ]
     twice = [_item(random) for _ in range(3)]
     rows += [{"num_facture": number, **item} for number in ("D1", "D2") for item in random.sample(twice, 3)]
     rows += [{"num_facture": "D3", **item} for item in [*twice, twice[0]]]
     rows += [{"ref": ref, "designation": "Clavier"} for ref in ("KB-10", "KB-1000", "KB-1O0", "BK-100", "E-1")]
     rows += [{"ref": f"C{link + end}", "designation": f"chain {link}"} for link in range(9) for end in (0, 1)]
-    return rows + [{"qte": "1", "prix_unit": "119", "montant": amount, "tva": "19 %"} for amount in ("100.001", "100.002")]
+    return rows + [
+        {"qte": "1", "prix_unit": "119", "montant": amount, "tva": "19 %"} for amount in ("100.001", "100.002")
+    ]
 
 
 def _facture(random: Random) -> list[dict]:
@@ -269,8 +285,14 @@ def _facture(random: Random) -> list[dict]:
 
 def _fournisseur(random: Random) -> list[dict]:
     chain = [
-        {"fournisseur": f"Maillon {link * 7 % 12}", "tel_fournisseur": f"6000000{link}", "fax_fournisseur": f"6000000{link + 1}"}
+        {
+            "fournisseur": f"Maillon {link * 7 % 12}",
+            "tel_fournisseur": f"6000000{link}",
+            "fax_fournisseur": f"6000000{link + 1}",
+        }
         for link in range(12)
     ]
     alike = [{"fournisseur": name} for name in (" ", "\xa0", "Café\tNoir", "CAFÉ NOIR", "Sans facture")]
-    return _with_copies(random, chain + alike + [{"fournisseur": name, **_contacts(random)} for name in SUPPLIERS * 2][:12])
+    return _with_copies(
+        random, chain + alike + [{"fournisseur": name, **_contacts(random)} for name in SUPPLIERS * 2][:12]
+    )

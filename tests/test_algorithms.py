@@ -19,7 +19,11 @@ def skewed_rows(spark):
     random = Random(0)
     keys = ["hot"] * 6 + ["a", "b", "c", None]
     rows = [(random.choice(keys), at, Decimal(random.randrange(-50, 300)) / 8) for at in range(900)]
-    rows += [("single", 900, Decimal("999999999999999.999")), ("pair", 901, Decimal("0.001")), ("pair", 902, Decimal("0.002"))]
+    rows += [
+        ("single", 900, Decimal("999999999999999.999")),
+        ("pair", 901, Decimal("0.001")),
+        ("pair", 902, Decimal("0.002")),
+    ]
     groups = defaultdict(list)
     for row in rows:
         groups[row[0]].append(row)
@@ -33,7 +37,9 @@ def test_running_totals_cross_slices(spark, by):
     for group in groups.values() if by else [sum(groups.values(), [])]:
         ordered = sorted(group, key=lambda row: (-row[2], row[1]))
         sums = list(accumulate(row[2] for row in ordered))
-        expected += [(*row, place, so_far, len(sums), sums[-1]) for place, (row, so_far) in enumerate(zip(ordered, sums), 1)]
+        expected += [
+            (*row, place, so_far, len(sums), sums[-1]) for place, (row, so_far) in enumerate(zip(ordered, sums), 1)
+        ]
     totals = ranking.running_totals(frame, [F.desc("amount"), "at"], {"place": F.lit(1), "sum": F.col("amount")}, by)
     assert_same_rows(totals.collect(), expected)
 
@@ -41,7 +47,8 @@ def test_running_totals_cross_slices(spark, by):
 def test_medians_are_exact(spark):
     frame, groups = skewed_rows(spark)
     expected = [
-        (key, len(rows), statistics.median(row[2] for row in rows), sum(row[1] for row in rows)) for key, rows in groups.items()
+        (key, len(rows), statistics.median(row[2] for row in rows), sum(row[1] for row in rows))
+        for key, rows in groups.items()
     ]
     assert_same_rows(ranking.exact_medians(frame, ["key"], "amount", "at").collect(), expected)
 
@@ -61,19 +68,31 @@ def test_long_chains_hubs_and_tangles_are_grouped_in_few_passes(spark, monkeypat
     edges += [(2999, node) for node in range(2000, 2500)] + [(7000, 7000), (7001, 7002), (7002, 7001)]
     edges += [(random.randrange(3000, 3400), random.randrange(3000, 3400)) for _ in range(260)]
     passes = []
-    monkeypatch.setattr(components, "checkpoint", lambda rows, store=components.checkpoint: passes.append(1) or store(rows))
+    monkeypatch.setattr(
+        components, "checkpoint", lambda rows, store=components.checkpoint: passes.append(1) or store(rows)
+    )
     assert rows_of(components.connected_components(spark.createDataFrame(edges))) == smallest_of_groups(edges)
     assert len(passes) <= 12
 
 
 def test_a_key_with_too_many_holders_links_nothing(spark):
-    keys = spark.createDataFrame([*zip("abc", "xxx"), *zip("ccd", "yyy"), ("a", None), ("e", None)], "name string, key string")
+    keys = spark.createDataFrame(
+        [*zip("abc", "xxx"), *zip("ccd", "yyy"), ("a", None), ("e", None)], "name string, key string"
+    )
     groups = components.group_by_shared_keys(keys.select("name").distinct(), keys, "name", max_holders=2)
     assert rows_of(groups) == list(zip("abcde", "abcce"))
 
 
 def lines_of(spark, baskets: dict[str, set[str]]):
-    return table(spark, "achat", [{"num_facture": number, "ref": ref} for number, refs in baskets.items() for ref in [*refs, min(refs), "", None]])
+    return table(
+        spark,
+        "achat",
+        [
+            {"num_facture": number, "ref": ref}
+            for number, refs in baskets.items()
+            for ref in [*refs, min(refs), "", None]
+        ],
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5, 1.0])
@@ -94,7 +113,9 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
         if suppliers[a] and suppliers[a] == suppliers[b] and min(len(baskets[a]), len(baskets[b])) >= 5
         if (share := len(baskets[a] & baskets[b]) / len(baskets[a] | baskets[b])) >= threshold
     ]
-    facture = table(spark, "facture", [{"num_facture": number, "fournisseur": name} for number, name in suppliers.items()])
+    facture = table(
+        spark, "facture", [{"num_facture": number, "fournisseur": name} for number, name in suppliers.items()]
+    )
     assert_same_rows(similarity.similar_invoices(lines_of(spark, baskets), facture, threshold).collect(), expected)
 
 
@@ -105,8 +126,12 @@ def test_frequent_sets_are_exact_however_many_baskets_are_long(spark, long_baske
     baskets = {f"N{number}": set(random.choices(products, weights, k=random.randint(1, 7))) for number in range(400)}
     baskets |= {f"L{number}": set(random.sample(products, 22 - number // 2)) for number in range(long_baskets)}
 
-    counts = Counter(refs for basket in baskets.values() for size in (2, 3, 4) for refs in combinations(sorted(basket), size))
-    expected = [(*(*refs, None, None)[:4], count, count / len(baskets)) for refs, count in counts.items() if count >= 10]
+    counts = Counter(
+        refs for basket in baskets.values() for size in (2, 3, 4) for refs in combinations(sorted(basket), size)
+    )
+    expected = [
+        (*(*refs, None, None)[:4], count, count / len(baskets)) for refs, count in counts.items() if count >= 10
+    ]
     assert_same_rows(product_sets.frequent_product_sets(lines_of(spark, baskets), long_basket=8).collect(), expected)
 
 

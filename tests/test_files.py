@@ -73,10 +73,20 @@ def test_a_failed_delivery_leaves_the_old_one_and_no_litter(spark, tmp_path, wri
     assert visible(tmp_path) == ["target"]
 
 
-def test_a_byte_copy_is_refused_beyond_its_bound(spark, tmp_path):
-    (tmp_path / "part").write_text("x" * 11)
-    with pytest.raises(ValueError, match="folder of parts"):
-        Files(spark).concatenate([str(tmp_path / "part")], str(tmp_path / "whole"), max_copy_bytes=10)
+def test_an_export_too_large_to_copy_becomes_a_folder_of_parts(spark, tmp_path, monkeypatch):
+    path = tmp_path / "export.csv"
+    monkeypatch.setattr(csv_files, "MAX_COPY_BYTES", 100)
+    for count, parts in [(10, 0), (1000, 4), (20, 1)]:
+        csv_files.publish_csv(spark.range(count, numPartitions=4), str(path))
+        assert len(list(path.glob("*.csv"))) == parts
+        assert csv_files.read_csv(spark, str(path)).count() == count
+
+
+def test_parts_are_joined_by_the_store_where_it_can(spark, tmp_path, configure):
+    configure({"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"})
+    assert Files(spark).joins_in_place(str(tmp_path))
+    csv_files.publish_csv(spark.range(3, numPartitions=5), str(tmp_path / "ids.csv"))
+    assert (tmp_path / "ids.csv").read_text() == "id\n0\n1\n2\n"
 
 
 def test_snapshots_are_dated_and_never_replaced(spark, tmp_path):
@@ -89,14 +99,18 @@ def test_snapshots_are_dated_and_never_replaced(spark, tmp_path):
 
 
 def test_a_dump_holds_each_page_under_its_marker(spark, tmp_path):
-    pages = spark.createDataFrame([("é.pdf", 10, "b\n"), ("é.pdf", 2, ""), ("é.pdf", 1, " a")], "doc_id string, page_no int, text string")
+    pages = spark.createDataFrame(
+        [("é.pdf", 10, "b\n"), ("é.pdf", 2, ""), ("é.pdf", 1, " a")], "doc_id string, page_no int, text string"
+    )
     text_files.write_text_dump(pages, str(tmp_path))
     written = "".join(part.read_text("utf-8") for part in tmp_path.glob("part-*"))
     assert written == "\n\n===== é.pdf - Page 1 =====\n a\n\n===== é.pdf - Page 2 =====\n\n\n===== é.pdf - Page 10 =====\nb\n\n"
 
 
 @pytest.mark.parametrize("whole_bytes", [0, 1500, 10**9])
-def test_dump_files_give_the_same_pages_however_they_are_split(spark, odd, tmp_path, configure, like_a_cluster, whole_bytes):
+def test_dump_files_give_the_same_pages_however_they_are_split(
+    spark, odd, tmp_path, configure, like_a_cluster, whole_bytes
+):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     dumps = []
     for number, dump in enumerate(read_rows(odd, "ocr_dumps")[:16]):
@@ -116,7 +130,9 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, configure):
 
 
 def test_hidden_and_empty_scans_are_found_at_any_depth(spark, tmp_path):
-    objects = {"facture/_a é.pdf": b"a", "facture/2024/_old/b.PDF": b"", "facture/c.pdf.gz": b"c", "cv/d.pdf": b"d", ".e": b"e"}
+    objects = {
+        "facture/_a é.pdf": b"a", "facture/2024/_old/b.PDF": b"", "facture/c.pdf.gz": b"c", "cv/d.pdf": b"d", ".e": b"e"
+    }
     for key, content in objects.items():
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / key).write_bytes(content)

@@ -30,7 +30,9 @@ def assert_gives(spark, function, cases: dict) -> None:
 
 
 def test_money_is_rounded_half_up_and_must_fit(spark):
-    readable = {" 12.5 ": D("12.5"), "-0.0005": D("-0.001"), "5.": D(5), "+.5e1": D(5), "1e-999999999": D(0), "0e999": D(0)}
+    readable = {
+        " 12.5 ": D("12.5"), "-0.0005": D("-0.001"), "5.": D(5), "+.5e1": D(5), "1e-999999999": D(0), "0e999": D(0)
+    }
     unreadable = ["12,500", "\t1", "1\n", "NaN", "1d", "٣", ".", "", None, "999999999999999.9995", "1e999999999"]
     assert_gives(spark, numbers.read_money, readable | dict.fromkeys(unreadable))
 
@@ -90,7 +92,9 @@ def test_months_count_on_across_years(spark):
 
 
 def test_stripping_and_patterns_agree_on_white_space(spark):
-    (everything,) = evaluate(spark, lambda value: F.array_join(text.words(value), ""), ["".join(map(chr, range(0x3100)))])
+    (everything,) = evaluate(
+        spark, lambda value: F.array_join(text.words(value), ""), ["".join(map(chr, range(0x3100)))]
+    )
     assert set(map(chr, range(0x3100))) - set(everything) == set(text.WHITE_SPACE)
     assert_gives(spark, lambda value: text.normalize_text(value, lowercase=True), {f"{text.WHITE_SPACE}À b\t": "à b"})
 
@@ -98,7 +102,9 @@ def test_stripping_and_patterns_agree_on_white_space(spark):
 def test_folding_agrees_with_canonical_decomposition(spark):
     names = ["ÉQUIPE Çà Œuf", "İzmir", "Ἀθήνα", "Йод", "أَحمد", "Việt", "Ångström", "がぎ", "ß ø"]
     decomposed = [unicodedata.normalize("NFD", name.lower()) for name in names]
-    assert evaluate(spark, text.fold, names) == ["".join(c for c in name if not unicodedata.combining(c)) for name in decomposed]
+    assert evaluate(spark, text.fold, names) == [
+        "".join(c for c in name if not unicodedata.combining(c)) for name in decomposed
+    ]
 
 
 def test_line_captures_take_one_match_per_line_and_stay_on_it(spark):
@@ -112,7 +118,9 @@ def test_flattening_and_excerpts(spark):
 
 
 def test_contacts(spark):
-    assert_gives(spark, resume_fields.first_email, {RESUME: "lina.test@example.org", "é@boîte.example.": "é@boîte.example."})
+    assert_gives(
+        spark, resume_fields.first_email, {RESUME: "lina.test@example.org", "é@boîte.example.": "é@boîte.example."}
+    )
     assert_gives(spark, resume_fields.first_phone, {RESUME: "+216 20 000 000", "00216 20 000 000": None})
     links = ["https://www.linkedin.com/in/exemple", "https://github.com/exemple"]
     assert_gives(spark, lambda value: F.array(*resume_fields.profile_links(value)), {RESUME: links})
@@ -124,7 +132,9 @@ def test_an_address_is_found_after_a_very_long_word(spark):
 
 def test_skills_match_inside_words_unless_told_otherwise(spark):
     assert_gives(spark, resume_fields.match_skills, {RESUME: ["Python", "Java", "C", "C++", "R", "SQL", "MySQL"]})
-    assert_gives(spark, lambda value: resume_fields.match_skills(value, whole_word=True), {RESUME: ["Python", "C++", "MySQL"]})
+    assert_gives(
+        spark, lambda value: resume_fields.match_skills(value, whole_word=True), {RESUME: ["Python", "C++", "MySQL"]}
+    )
 
 
 def test_only_the_first_three_education_lines_count(spark):

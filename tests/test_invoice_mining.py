@@ -88,7 +88,9 @@ def test_the_first_or_the_last_value_can_be_carried(spark):
     lines = split_lines(pages_of(spark, "===== Page 1 =====\n-\nFournisseur A\nFournisseur B\nNom Client C"))
     stated = invoice_headers.supplier_header_fields(lines)
     assert rows_of(invoice_headers.carry_first(stated, ["fournisseur"]), "fournisseur") == [(None,), *[("A",)] * 3]
-    assert rows_of(invoice_headers.carry_last(stated, ["fournisseur"]), "fournisseur") == [(None,), ("A",), ("B",), ("B",)]
+    assert rows_of(invoice_headers.carry_last(stated, ["fournisseur"]), "fournisseur") == [
+        (None,), ("A",), ("B",), ("B",)
+    ]
     assert rows_of(invoice_headers.client_header_fields(lines).dropna(subset="nom_client"), "line_no") == [(4,)]
 
 
@@ -178,7 +180,9 @@ def test_printing_and_mining_gives_the_items_back(spark, printed):
 
 def test_a_warranty_ends_on_the_last_day_of_a_shorter_month(spark):
     page = "===== Page 1 =====\nDate 31 août 2023\nK-1 Clavier 1 2,0 2,0 7 %\nSN:A1**GARANTIE 6MOIS**"
-    assert rows_of(invoice_mining.warranty_serials(pages_of(spark, page)), "ref", "warranty_end") == [("K-1", date(2024, 2, 29))]
+    assert rows_of(invoice_mining.warranty_serials(pages_of(spark, page)), "ref", "warranty_end") == [
+        ("K-1", date(2024, 2, 29))
+    ]
 
 
 def test_totals_agree_to_within_ten_millimes(spark):

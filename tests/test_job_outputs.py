@@ -27,8 +27,12 @@ def as_text(rows):
 def test_mined_items_are_published_without_their_positions(spark, odd, tmp_path, out):
     items = invoices.mine_supplier_invoices(spark, odd, out)
     header = "num_facture;fournisseur;date;code_client;tel_fournisseur;adresse_F;fax_fournisseur;"
-    assert (tmp_path / "facture_csv/factures.csv").read_text().startswith(f"{header}ref;designation;qte;prix_unit;montant;tva\n")
-    assert rows_of(read_csv(spark, out.path("facture_csv/factures.csv"), ";")) == as_text(items.select(items.columns[5:]))
+    assert (tmp_path / "facture_csv/factures.csv").read_text().startswith(
+        f"{header}ref;designation;qte;prix_unit;montant;tva\n"
+    )
+    assert rows_of(read_csv(spark, out.path("facture_csv/factures.csv"), ";")) == as_text(
+        items.select(items.columns[5:])
+    )
 
 
 def test_client_items_and_summaries_are_exported_as_one_file_each(spark, odd, tmp_path, out):
@@ -42,7 +46,9 @@ def test_client_items_and_summaries_are_exported_as_one_file_each(spark, odd, tm
 
 
 @pytest.mark.parametrize(
-    ("job", "path"), [(resumes.mine_resumes, "cv_extraits_1/cv_extraits.csv"), (resumes.publish_resume_profiles, "cv_extraits_1.csv")]
+    ("job", "path"), [
+        (resumes.mine_resumes, "cv_extraits_1/cv_extraits.csv"), (resumes.publish_resume_profiles, "cv_extraits_1.csv")
+    ]
 )
 def test_profiles_are_delivered_and_counted(spark, odd, tmp_path, out, job, path):
     profiles = rows_of(job(spark, odd, out, run_id="1"))
@@ -67,7 +73,9 @@ def test_rejected_items_keep_their_raw_text(spark, odd, out):
 
 def test_dropped_students_are_accounted_for(spark, odd, out, capsys):
     report = students.student_cleaning_report(spark, odd, out)
-    assert rows_of(out.tables.read("students_dropped").groupBy("file_name", "outcome").count()) == rows_of(report.where("outcome != 'kept'"))
+    assert rows_of(out.tables.read("students_dropped").groupBy("file_name", "outcome").count()) == rows_of(
+        report.where("outcome != 'kept'")
+    )
     kept = report.where("outcome = 'kept'").agg(F.sum("record_count")).first()[0]
     assert students.clean_students(spark, odd, out).count() == kept
     assert out.tables.read("students_clean").columns[::4] == ["Student_ID", "Interested_Domain", "Java_Level"]
@@ -123,7 +131,9 @@ def test_jobs_chain_from_a_folder_of_scans_to_the_dashboard(spark, small, tmp_pa
     tables.export_purchase_tables(spark, work, exported)
 
     in_one_step = end_to_end.dumps_to_supplier_spend(spark, work)
-    assert rows_of(dashboard.spend_by_supplier(spark, exported)) == rows_of(in_one_step, "fournisseur", "montant", "rank") != []
+    assert rows_of(dashboard.spend_by_supplier(spark, exported)) == rows_of(
+        in_one_step, "fournisseur", "montant", "rank"
+    ) != []
 
 
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
@@ -141,7 +151,9 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", cli.JOBS)
 def test_empty_tables_are_no_error(spark, empty, name):
-    fixed_rows = {"purchase_kpis": 1, "purchase_dashboard": 3, "purchase_integrity_audit": 10, "export_purchase_tables": 16}
+    fixed_rows = {
+        "purchase_kpis": 1, "purchase_dashboard": 3, "purchase_integrity_audit": 10, "export_purchase_tables": 16
+    }
     assert len(cli.JOBS[name](spark, empty).collect()) == fixed_rows.get(name, 0)
 
 

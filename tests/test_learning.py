@@ -31,7 +31,9 @@ CLASSIFIERS = {
 @pytest.mark.parametrize("job", CLASSIFIERS)
 def test_held_out_accuracy_is_reached_and_reported(spark, medium, tmp_path, job):
     classifier, name, bar = CLASSIFIERS[job]
-    rows = rows_of(getattr(models, job)(spark, medium, str(tmp_path)), "held_out", classifier.label, classifier.prediction)
+    rows = rows_of(
+        getattr(models, job)(spark, medium, str(tmp_path)), "held_out", classifier.label, classifier.prediction
+    )
     labelled = [label == predicted for _, label, predicted in rows if label is not None]
     held_out = [label == predicted for is_held_out, label, predicted in rows if is_held_out]
 
@@ -54,28 +56,41 @@ def test_a_saved_model_scores_new_rows(spark, medium, tmp_path):
     models.classify_invoice_lines(spark, medium, str(tmp_path))
     # The misread lines are made up for the test.
     lines = {"Tirnbre Fiscal 1,O00": "total", "ZZ-1 Lampe LED 3 1O,000 30,000 19 %": "item", "Code Clicnt X9": "header"}
-    scored = tasks.LINE_TYPE.score(spark.createDataFrame(list(zip(lines)), ["line"]), PipelineModel.load(f"{tmp_path}/models/line_type"))
+    scored = tasks.LINE_TYPE.score(
+        spark.createDataFrame(list(zip(lines)), ["line"]), PipelineModel.load(f"{tmp_path}/models/line_type")
+    )
     assert dict(rows_of(scored, "line", "predicted_type")) == lines
     assert all(0 <= confidence <= 1 for (confidence,) in rows_of(scored, "confidence"))
 
 
 def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     lines = [{"line": "même ligne", "line_type": "seen"} for _ in range(50)]
-    held_out = {line_id for line_id, held in rows_of(hold_out(table(spark, "line_labels", lines), "line_id", "line_type"), "line_id", "held_out") if held}
+    held_out = {
+        line_id
+        for line_id, held in rows_of(
+            hold_out(table(spark, "line_labels", lines), "line_id", "line_type"), "line_id", "held_out"
+        ) if held
+    }
     marked = [{"line": "autre", "line_type": "secret"} if at in held_out else line for at, line in enumerate(lines, 1)]
     result = models.classify_invoice_lines(spark, write_tables(tmp_path, line_labels=marked))
-    assert set(rows_of(result, "held_out", "line_type", "predicted_type")) == {(False, "seen", "seen"), (True, "secret", "seen")}
+    assert set(rows_of(result, "held_out", "line_type", "predicted_type")) == {
+        (False, "seen", "seen"), (True, "secret", "seen")
+    }
 
 
 @pytest.mark.parametrize(("label", "expected"), [(None, (None, None)), ("cv", ("cv", 1.0))])
 def test_learning_from_no_label_or_a_single_one(spark, tmp_path, label, expected):
-    data = write_tables(tmp_path, ocr_texts=[{"filename": "a", "doc_type": label}, {"filename": "b", "extracted_text": "x"}])
+    data = write_tables(
+        tmp_path, ocr_texts=[{"filename": "a", "doc_type": label}, {"filename": "b", "extracted_text": "x"}]
+    )
     assert rows_of(models.classify_documents(spark, data), "predicted_type", "confidence") == [expected] * 2
 
 
 def test_the_usual_rate_is_the_commonest_then_the_lowest(spark):
     labels = {"tie": ["19 %", "19%", "7 %", "7 %", "0 %", "?"], "none": [None, ""], "": ["7 %"]}
-    achat = table(spark, "achat", [{"designation": name, "tva": tva} for name, rates in labels.items() for tva in rates])
+    achat = table(
+        spark, "achat", [{"designation": name, "tva": tva} for name, rates in labels.items() for tva in rates]
+    )
     assert rows_of(tasks.usual_rates(achat)) == [("none", None, 2), ("tie", 7, 1)]
 
 
@@ -86,7 +101,9 @@ def test_segments_are_tight_saved_and_independent_of_partitioning(spark, medium,
         FROM {HEADED_LINES} WHERE fournisseur IS NOT NULL GROUP BY ALL"""
     assert_same_rows([row[:4] for row in rows], run_sql(medium, activity)[1])
 
-    points, segments = np.log1p(np.array([row[1:4] for row in rows], float).clip(0)), np.array([row[4] for row in rows]) - 1
+    points, segments = np.log1p(np.array([row[1:4] for row in rows], float).clip(0)), np.array(
+        [row[4] for row in rows]
+    ) - 1
     points = (points - points.mean(0)) / points.std(0)
     assert set(segments) == {0, 1, 2, 3}
     distances = ((points[:, None] - [points[segments == segment].mean(0) for segment in range(4)]) ** 2).sum(2)
@@ -116,7 +133,9 @@ def test_flattened_pages_with_misread_labels_give_what_the_rules_find_in_the_ori
     for label, misread in {"Fournisseur": "Founnisseur", "Client": "Clicnt", "Date": "Dafe"}.items():
         garbled = F.replace(garbled, F.lit(label), F.lit(misread))
     name = F.concat_ws("#", "source", "block_no").alias("filename")
-    found = layouts.extract_invoices(unseen.select(name, garbled.alias("extracted_text")), layouts.LayoutModel.load(spark, str(tmp_path)))
+    found = layouts.extract_invoices(
+        unseen.select(name, garbled.alias("extracted_text")), layouts.LayoutModel.load(spark, str(tmp_path))
+    )
     wanted = with_real_dates(mine_supplier_invoices(unseen, recover=True)).select(name, "*")
 
     for columns in (ITEM_COLUMNS, ["fournisseur"], ["num_facture"], ["date"], ["code_client"]):
@@ -127,7 +146,9 @@ def test_flattened_pages_with_misread_labels_give_what_the_rules_find_in_the_ori
 
 def test_no_items_are_found_in_cvs_and_letters(spark, medium):
     found = models.extract_unseen_layouts(spark, medium).where("ref IS NOT NULL").select("filename").distinct()
-    labelled = read_table(spark, medium, "ocr_texts").distinct().join(found.withColumn("found", F.lit(1)), "filename", "left")
+    labelled = read_table(spark, medium, "ocr_texts").distinct().join(
+        found.withColumn("found", F.lit(1)), "filename", "left"
+    )
     shares = dict(labelled.groupBy("doc_type").agg(F.count("found") / F.count("*")).collect())
     assert shares["facture"] >= 0.8 and shares["cv"] <= 0.05 and shares["courrier"] <= 0.05
 
@@ -137,7 +158,9 @@ def test_correction_undoes_misreadings_and_feeds_the_miners(spark, tmp_path):
     random = Random(0)
     page = "Fournisseur:\t{}\nN° VF 24/{}\nDate 1 novembre 2024\n\nZ19 Clavier  B8 2 {},500 1 000,000 19 %"
     clean = [page.format(random.choice(["Tamofa", "Famota", "Tofama"]), number, number) for number in range(100, 180)]
-    errors = [("Fournisseur", "Founnisscur"), ("novembre", "novernbre"), ("Date", "Dàte"), (",500", ",SO0"), ("19 %", "l9 %")]
+    errors = [
+        ("Fournisseur", "Founnisscur"), ("novembre", "novernbre"), ("Date", "Dàte"), (",500", ",SO0"), ("19 %", "l9 %")
+    ]
     noisy = [text.replace(*errors[at]) if at < len(errors) else text for at, text in enumerate(clean)]
     dumps = [{"source": f"{at:03d}", "content": f"===== Page 1 =====\n{text}"} for at, text in enumerate(noisy)]
 
@@ -152,7 +175,13 @@ def test_correction_undoes_misreadings_and_feeds_the_miners(spark, tmp_path):
 def test_correction_makes_more_sample_invoices_reconcile_and_spoils_none(spark, medium, tmp_path):
     invoices.correct_ocr_text(spark, medium, str(tmp_path))
     before, after = (
-        set(rows_of(invoices.reconcile_invoice_totals(spark, data).where("totals_agree AND items_agree"), "source", "block_no"))
+        set(
+            rows_of(
+                invoices.reconcile_invoice_totals(spark, data).where("totals_agree AND items_agree"),
+                "source",
+                "block_no",
+            )
+        )
         for data in (medium, str(tmp_path))
     )
     assert before < after

@@ -82,7 +82,9 @@ def best_threshold(grey: list[int]) -> int:
         dark, light = values[values <= threshold], values[values > threshold]
         if not dark.size or not light.size:
             return Fraction(0)
-        return dark.size * light.size * (Fraction(int(dark.sum()), dark.size) - Fraction(int(light.sum()), light.size)) ** 2
+        return dark.size * light.size * (
+            Fraction(int(dark.sum()), dark.size) - Fraction(int(light.sum()), light.size)
+        ) ** 2
 
     return max(range(256), key=score)
 
@@ -145,7 +147,9 @@ def test_tesseract_is_asked_for_french_page_by_page(monkeypatch):
 
 def test_later_runs_take_only_new_changed_and_failed_scans(spark, tmp_path):
     log, output = tmp_path / "log", str(tmp_path / "out")
-    files = [{"object_key": f"{key}.pdf", "content": content} for key, content in zip("abc", (b"same", b"o\fld", b"\xff"))]
+    files = [
+        {"object_key": f"{key}.pdf", "content": content} for key, content in zip("abc", (b"same", b"o\fld", b"\xff"))
+    ]
     scans.incremental_ocr(spark, write_tables(tmp_path / "monday", scan_files=files), output, backlog_before=None)
 
     files[1] |= {"content": b"changed", "modified_at": NOON + timedelta(days=1)}
@@ -163,6 +167,16 @@ def test_later_runs_take_only_new_changed_and_failed_scans(spark, tmp_path):
     assert rows_of(pages) == [("a.pdf", 1, "same"), ("b.pdf", 1, "changed"), ("d.pdf", 1, "new")]
 
 
+def test_a_second_run_over_a_folder_recognizes_only_what_was_added(spark, tmp_path):
+    log, folder = tmp_path / "log", tmp_path / "scan_files"
+    folder.mkdir()
+    for name in ("a.pdf", "b.pdf"):
+        (folder / name).write_text(name)
+        record = scans.incremental_ocr(spark, str(tmp_path), str(tmp_path), logging_recognizer(log), None)
+        assert logged(log) == [name.encode()]
+    assert rows_of(record, "object_key", "first_run") == [("a.pdf", 1), ("b.pdf", 2)]
+
+
 def test_a_stopped_run_goes_on_after_its_last_stored_part(spark, tmp_path):
     log, output = tmp_path / "log", str(tmp_path / "out")
     contents = {f"{number}.pdf": bytes([number * 8]) for number in range(2, 30)}
@@ -185,7 +199,9 @@ def test_the_chain_from_scans_to_spend_does_not_redo_finished_steps(spark, odd,
     log, output = tmp_path / "log", tmp_path / "out"
     with pytest.raises(ConnectionError):
         end_to_end.scans_to_monthly_spend(spark, odd, Output(spark, str(output), SimpleNamespace(replace=refuse)))
-    written = {folder: set((output / folder).glob("part-*")) for folder in ("ocr_dumps", "failed_documents", "facture_csv")}
+    written = {
+        folder: set((output / folder).glob("part-*")) for folder in ("ocr_dumps", "failed_documents", "facture_csv")
+    }
 
     months = end_to_end.scans_to_monthly_spend(spark, odd, str(output), logging_recognizer(log))
     assert_matches_definition("scans_to_monthly_spend", months, odd)

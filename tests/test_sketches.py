@@ -18,9 +18,17 @@ def crowded(tmp_path_factory) -> str:
     refs = [f"P{random.randrange(2 ** random.randint(1, 22))}" for _ in range(150_000)]
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
-        achat=[{"num_facture": str(at // 3), "ref": ref, "montant": f"{random.expovariate(0.01):.3f}"} for at, ref in enumerate(refs)],
+        achat=[
+            {"num_facture": str(at // 3), "ref": ref, "montant": f"{random.expovariate(0.01):.3f}"}
+            for at, ref in enumerate(refs)
+        ],
         facture=[
-            {"num_facture": str(at), "date": f"202{at % 2}-0{at % 3 + 1}-01", "code_client": str(at // 2), "fournisseur": "A"}
+            {
+                "num_facture": str(at),
+                "date": f"202{at % 2}-0{at % 3 + 1}-01",
+                "code_client": str(at // 2),
+                "fournisseur": "A",
+            }
             for at in range(50_000)
         ],
     )
@@ -34,7 +42,8 @@ def data(request) -> str:
 def test_distinct_counts(spark, data):
     _, exact = run_sql(
         data,
-        f"""SELECT period, count(*), count(DISTINCT num_facture), count(DISTINCT nullif(ref, '')), count(DISTINCT code_client)
+        f"""SELECT period, count(*), count(DISTINCT num_facture),
+            count(DISTINCT nullif(ref, '')), count(DISTINCT code_client)
         FROM (SELECT *, unnest([{month('date')}, strftime(date, '%Y'), 'all']) AS period FROM {HEADED_LINES})
         WHERE date IS NOT NULL GROUP BY period ORDER BY period""",
     )

@@ -22,7 +22,9 @@ def database(spark, tmp_path) -> JdbcStore:
 
 @pytest.fixture(params=["parquet", "database"])
 def store(request, spark, tmp_path):
-    return ParquetStore(spark, str(tmp_path / "tables")) if request.param == "parquet" else request.getfixturevalue("database")
+    return ParquetStore(
+        spark, str(tmp_path / "tables")
+    ) if request.param == "parquet" else request.getfixturevalue("database")
 
 
 def test_replacing_and_appending(spark, store):
@@ -65,6 +67,16 @@ def test_a_database_table_is_read_by_several_tasks(spark, database):
     assert items.count() == 100
 
 
+def test_rows_that_a_retried_task_inserts_twice_are_not_published(spark, database, monkeypatch):
+    def write_with_a_repeat(rows, url, table):
+        monkeypatch.undo()
+        write_jdbc(rows.union(rows.limit(1)), url, table)
+
+    monkeypatch.setattr("scanledger.sources.jdbc.write_jdbc", write_with_a_repeat)
+    database.replace("items", spark.range(2))
+    assert rows_of(database.read("items")) == [(0,), (1,)]
+
+
 def test_the_catalog_shows_no_leftover_side_tables(spark, database):
     database.replace("items", spark.range(1))
     database.append("items", spark.range(1))
@@ -81,4 +93,6 @@ def test_jobs_store_their_tables_in_a_database(spark, odd, database, tmp_path, j
 def test_purchase_tables_are_exported_from_a_database(spark, odd, database, tmp_path):
     for name in tables.PURCHASE_TABLES:
         database.replace(name, spark.read.parquet(f"{odd}/{name}.parquet"))
-    assert_matches_definition("export_purchase_tables", tables.export_purchase_tables(spark, database, str(tmp_path)), odd)
+    assert_matches_definition(
+        "export_purchase_tables", tables.export_purchase_tables(spark, database, str(tmp_path)), odd
+    )

@@ -78,8 +78,13 @@ def test_a_stream_without_files_gives_an_empty_table(spark, odd, tmp_path, name)
 
 def test_only_unfinished_cvs_keep_pages_waiting(spark, tmp_path):
     assembly = ResumeAssembly(ParquetStore(spark, str(tmp_path)))
-    for batch, (page_no, waiting, released) in enumerate([(2, 1, []), (2, 1, []), (1, 0, [("1 2",)]), (1, 0, [("1 2",)])]):
-        assembly.apply(table(spark, "cv_pages", [{"fichier": "a", "page_no": page_no, "page_count": 2, "text": str(page_no)}]), batch)
+    for batch, (page_no, waiting, released) in enumerate(
+        [(2, 1, []), (2, 1, []), (1, 0, [("1 2",)]), (1, 0, [("1 2",)])]
+    ):
+        assembly.apply(
+            table(spark, "cv_pages", [{"fichier": "a", "page_no": page_no, "page_count": 2, "text": str(page_no)}]),
+            batch,
+        )
         assert (assembly.waiting.read().count(), rows_of(assembly.result(), "text")) == (waiting, released)
 
 
@@ -92,7 +97,9 @@ def test_compaction_drops_superseded_deliveries(spark, tmp_path):
 
 
 def test_dumps_and_scans_can_arrive_as_raw_files(spark, tmp_path):
-    for path, content in {"ocr_dumps/a.txt": "===== Page 1 =====\nK Clavier 1 2,0 2,0 7 %", "scan_files/cv/b c.pdf": "1\f2"}.items():
+    for path, content in {
+        "ocr_dumps/a.txt": "===== Page 1 =====\nK Clavier 1 2,0 2,0 7 %", "scan_files/cv/b c.pdf": "1\f2"
+    }.items():
         (tmp_path / path).parent.mkdir(parents=True)
         (tmp_path / path).write_text(content)
     assert rows_of(jobs.stream_mine_dumps(spark, str(tmp_path)), "designation") == [("Clavier",)]

@@ -36,7 +36,9 @@ def test_conforming_orders_casts_and_fills_optional_columns(spark):
 def test_purchase_ids_are_distinct_and_survive_new_batches(spark):
     batches = (0, 1, 2**31 - 1, 2**31, 2**32 + 1, -1, 2**63 - 1)
     rows = [{"batch_id": batch, "line_no": line_no} for batch in batches for line_no in (-1, 0, 1, 2**31 - 1)]
-    fewer, more = (rows_of(staging.build_purchases(table(spark, "facture_temp", part))) for part in (rows[::2], rows * 2))
+    fewer, more = (
+        rows_of(staging.build_purchases(table(spark, "facture_temp", part))) for part in (rows[::2], rows * 2)
+    )
     assert len({row[2] for row in more} - {None}) == len(more) == len(rows)
     assert set(fewer) < set(more)
 
@@ -64,7 +66,9 @@ def test_the_headline_figures_count_different_things(ledger):
 def test_repeated_invoices_multiply_spend_and_unknown_suppliers_count_only_in_shares(ledger):
     achat, facture, _ = ledger
     assert rows_of(dashboard.spend_by_supplier(*ledger)) == [("A", 20)]
-    assert rows_of(dashboard.supplier_spend_share(achat, facture), "fournisseur", "montant") == [("A", 20), ("B", D("5.005"))]
+    assert rows_of(dashboard.supplier_spend_share(achat, facture), "fournisseur", "montant") == [
+        ("A", 20), ("B", D("5.005"))
+    ]
     assert rows_of(dashboard.invoices_by_supplier(facture)) == [("A", 3), ("B", 1)]
 
 
@@ -78,5 +82,7 @@ def test_undated_lines_form_a_month_of_their_own(ledger):
 def test_outer_joins_keep_the_lines_that_inner_joins_lose(ledger):
     achat, facture, _ = ledger
     assert [line_id for (line_id,) in rows_of(purchases.join_invoices(achat, facture), "id")] == [1, 1, 2, 2, 3]
-    assert rows_of(purchases.attach_supplier(achat, facture), "id", "fournisseur")[4:] == [(3, "B"), (4, None), (5, None)]
+    assert rows_of(purchases.attach_supplier(achat, facture), "id", "fournisseur")[4:] == [
+        (3, "B"), (4, None), (5, None)
+    ]
     assert rows_of(purchases.attach_date(achat, facture), "id", "mois")[3:5] == [(2, "2024-01"), (3, None)]
