@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.functions.aggregates import total
+from scanledger.functions.aggregates import multiset_fingerprint, total
 from scanledger.functions.expressions import exact_column
 from scanledger.operators.joins import union_all
 

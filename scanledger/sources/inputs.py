@@ -18,7 +18,7 @@ from scanledger.operators.ocr import select_documents
 from scanledger.operators.pages import split_pages
 from scanledger.schemas import TABLES
 from scanledger.sources.csv_files import read_csv
-from scanledger.sources.documents import list_objects, read_documents
+from scanledger.sources.documents import fetch_objects, list_objects, read_documents
 from scanledger.sources.filesystem import Files
 from scanledger.sources.stores import ParquetStore, TableStore
 from scanledger.sources.text_files import read_lines, read_text_dump, read_whole_dumps

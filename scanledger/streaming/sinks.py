@@ -58,7 +58,9 @@ class ResumeAssembly:
     def __init__(self, store: ParquetStore):
         self.waiting = StreamTable(store, "waiting_cv_pages", ddl(TABLES["cv_pages"]))
         self.released = StreamTable(
-            store, "whole_cvs", "fichier string, page_count int, completed_at timestamp_ntz, failed boolean, text string"
+            store,
+            "whole_cvs",
+            "fichier string, page_count int, completed_at timestamp_ntz, failed boolean, text string",
         )
 
     def apply(self, pages: DataFrame, batch: int) -> None:

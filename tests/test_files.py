@@ -104,7 +104,8 @@ def test_a_dump_holds_each_page_under_its_marker(spark, tmp_path):
     )
     text_files.write_text_dump(pages, str(tmp_path))
     written = "".join(part.read_text("utf-8") for part in tmp_path.glob("part-*"))
-    assert written == "\n\n===== é.pdf - Page 1 =====\n a\n\n===== é.pdf - Page 2 =====\n\n\n===== é.pdf - Page 10 =====\nb\n\n"
+    blocks = [f"\n\n===== é.pdf - Page {number} =====\n{text}" for number, text in ((1, " a"), (2, ""), (10, "b\n"))]
+    assert written == "".join(blocks) + "\n"
 
 
 @pytest.mark.parametrize("whole_bytes", [0, 1500, 10**9])

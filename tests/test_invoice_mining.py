@@ -186,7 +186,8 @@ def test_a_warranty_ends_on_the_last_day_of_a_shorter_month(spark):
 
 
 def test_totals_agree_to_within_ten_millimes(spark):
-    page = "===== Page 1 =====\nK Clavier 1 1,0 {} 19 %\nTotal H. Taxes TND 100\nTotal TVA 19\nTimbre Fiscal 1\nNet à Payer {}"
+    page = "===== Page 1 =====\nK Clavier 1 1,0 {} 19 %\n"
+    page += "Total H. Taxes TND 100\nTotal TVA 19\nTimbre Fiscal 1\nNet à Payer {}"
     contents = [page.format(*amounts) for amounts in (("100,010", "120,010"), ("118,990", "120,011"), ("100,011", ""))]
     checked = invoice_checks.reconcile_totals(pages_of(spark, *contents))
     assert [row[1:] for row in rows_of(checked, "source", "items_agree", "totals_agree")] == [

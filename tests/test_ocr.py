@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from scanledger import engines
-from scanledger.operators import images, ocr, ocr_history
+from scanledger.operators import ocr, ocr_history
 from scanledger.plans import end_to_end, scans
 from scanledger.sources.outputs import Output, open_output
 from tests.support import NOON, assert_matches_definition, assert_same_rows, read_rows, rows_of, table, write_tables
