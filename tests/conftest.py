@@ -6,7 +6,7 @@ from hypothesis import Phase, settings
 
 from scanledger.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import LIKE_A_CLUSTER, write_tables
 
 # Every example is a Spark job, so shrinking a failure would take minutes.
 settings.register_profile("spark", deadline=None, derandomize=True, phases=[Phase.generate])
@@ -14,6 +14,7 @@ settings.load_profile("spark")
 
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
     # No test runs long enough to repay the optimizing compiler.
@@ -71,5 +72,4 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep small inputs spread over many partitions, with no broadcast to hide a shuffle."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(LIKE_A_CLUSTER)

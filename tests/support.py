@@ -17,6 +17,11 @@ from scanledger.schemas import TABLES
 
 NOON = datetime(2024, 3, 1, 12)
 
+# Keeps small inputs spread over many partitions, with no broadcast to hide a shuffle.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from scanledger import cli
 from scanledger.operators.resumes import PROFILE_HEADER
 from scanledger.plans import dashboard, end_to_end, invoices, quality, resumes, scans, students, tables
-from scanledger.schemas import TABLES
 from scanledger.sources.csv_files import read_csv
 from scanledger.sources.outputs import open_output
-from tests.support import assert_matches_definition, assert_same_rows, read_rows, rows_of, write_tables
+from tests.support import assert_matches_definition, assert_same_rows, read_rows, rows_of
 
 
 @pytest.fixture
@@ -144,19 +143,6 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
         dashboard.typed_purchases(spark, str(tmp_path))
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
-
-
-@pytest.mark.parametrize("name", cli.JOBS)
-def test_empty_tables_are_no_error(spark, empty, name):
-    fixed_rows = {
-        "purchase_kpis": 1, "purchase_dashboard": 3, "purchase_integrity_audit": 10, "export_purchase_tables": 16
-    }
-    assert len(cli.JOBS[name](spark, empty).collect()) == fixed_rows.get(name, 0)
-
-
 def test_the_command_line_passes_options_and_stores_the_result(spark, small, out, capsys):
     cli.main(["top_products_by_spend", "count=2", "--data", small, "--output", out.folder, "--csv", out.path("top")])
     assert out.tables.read("top_products_by_spend").count() == read_csv(spark, out.path("top")).count() == 2

@@ -122,10 +122,17 @@ def test_fewer_distinct_points_make_fewer_segments(spark, sizes):
     assert set(rows_of(rows.select("size", fit_segments(rows, rows.columns).segment()))) == set(zip(sizes, sizes))
 
 
-def test_flattened_pages_with_misread_labels_give_what_the_rules_find_in_the_originals(spark, small, medium, tmp_path):
-    model, held_out = layouts.train_layout_model(read_pages(spark, medium), read_table(spark, medium, "line_labels"))
-    assert held_out["accuracy"] >= 0.98
-    model.save(spark, str(tmp_path))
+@pytest.fixture(scope="module")
+def layout_run(spark, medium, tmp_path_factory):
+    """The output folder and the result of one run of the layout job."""
+    folder = tmp_path_factory.mktemp("layouts")
+    return folder, models.extract_unseen_layouts(spark, medium, str(folder))
+
+
+def test_flattened_pages_with_misread_labels_give_what_the_rules_find_in_the_originals(spark, small, layout_run):
+    folder, _ = layout_run
+    assert json.loads((folder / "reports/layouts_held_out.json").read_text())["accuracy"] >= 0.98
+    model = layouts.LayoutModel.load(spark, str(folder / "models/layouts"))
 
     # Other invoices than those trained on, flattened and with labels deliberately corrupted for the test.
     unseen = read_pages(spark, small).where(F.col("text").contains("\n"))
@@ -133,9 +140,7 @@ def test_flattened_pages_with_misread_labels_give_what_the_rules_find_in_the_ori
     for label, misread in {"Fournisseur": "Founnisseur", "Client": "Clicnt", "Date": "Dafe"}.items():
         garbled = F.replace(garbled, F.lit(label), F.lit(misread))
     name = F.concat_ws("#", "source", "block_no").alias("filename")
-    found = layouts.extract_invoices(
-        unseen.select(name, garbled.alias("extracted_text")), layouts.LayoutModel.load(spark, str(tmp_path))
-    )
+    found = layouts.extract_invoices(unseen.select(name, garbled.alias("extracted_text")), model)
     wanted = with_real_dates(mine_supplier_invoices(unseen, recover=True)).select(name, "*")
 
     for columns in (ITEM_COLUMNS, ["fournisseur"], ["num_facture"], ["date"], ["code_client"]):
@@ -144,8 +149,8 @@ def test_flattened_pages_with_misread_labels_give_what_the_rules_find_in_the_ori
     assert found.where("ref IS NOT NULL").count() <= 1.05 * wanted.count()
 
 
-def test_no_items_are_found_in_cvs_and_letters(spark, medium):
-    found = models.extract_unseen_layouts(spark, medium).where("ref IS NOT NULL").select("filename").distinct()
+def test_no_items_are_found_in_cvs_and_letters(spark, medium, layout_run):
+    found = layout_run[1].where("ref IS NOT NULL").select("filename").distinct()
     labelled = read_table(spark, medium, "ocr_texts").distinct().join(
         found.withColumn("found", F.lit(1)), "filename", "left"
     )
