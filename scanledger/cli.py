@@ -49,7 +49,7 @@ _IMPORTED_OPTIONS = ("recognizer", "renderer", "engine")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     parser = _parser()
-    given = parser.parse_args(arguments)
+    given = parser.parse_intermixed_args(arguments)
     job = JOBS[given.job]
     accepted = list(inspect.signature(job).parameters)[2:]
     options = dict(given.options)

@@ -23,7 +23,8 @@ _BETWEEN_TOKENS = r"[^\w$]+"
 def learn_corrections(pages: DataFrame, dominance: int = 10) -> DataFrame:
     """One row per ``misread`` token, with its ``corrected`` form and the ``page_count`` of pages that hold it.
 
-    A word is corrected only to one that is on at least ``dominance`` times as many pages.
+    A word is corrected only to one that is on at least ``dominance`` times as many pages,
+    and never just for its case.
     """
     token, page_count = F.col("misread"), F.col("page_count")
     is_word = (F.length(token) >= MIN_WORD_LENGTH) & token.rlike(r"\p{L}")
@@ -38,7 +39,7 @@ def learn_corrections(pages: DataFrame, dominance: int = 10) -> DataFrame:
     usual = vocabulary.groupBy("outline").agg(F.max(F.struct(page_count, token.alias("word"))).alias("usual"))
     wrong_words = (
         lookup(vocabulary, usual, "outline")
-        .where((F.col("usual.page_count") >= page_count * dominance) & (F.col("usual.word") != token))
+        .where((F.col("usual.page_count") >= page_count * dominance) & (F.lower("usual.word") != F.lower(token)))
         .select(token, F.col("usual.word").alias("corrected"), page_count)
     )
     return wrong_words.union(vocabulary.select(token, "digits", page_count).dropna())

@@ -42,19 +42,22 @@ def infer_columns(lines: DataFrame, sep: str) -> DataFrame:
         .when(matches(value, NUMBER), 3)
         .when(value.isNotNull(), 4)
     )
-    name = null_if_empty(F.replace(strip(field), F.lit(" "), F.lit("_")))
-    profile = (
+    name = F.when(in_header, null_if_empty(F.replace(strip(field), F.lit(" "), F.lit("_"))))
+    # With the name among the keys, all aggregates are numbers and the cells need no sorting.
+    counted = (
         lines.where(in_header | _is_record())
         .select("file_name", "line_no", F.posexplode(_raw_fields(F.col("line"), sep)).alias("place", "field"))
         .withColumn("field", _unquoted(field))
-        .groupBy("file_name", (F.col("place") + 1).alias("position"))
-        .agg(
-            F.bool_or(in_header).alias("in_header"),
-            F.max(F.when(in_header, name)).alias("column_name"),
-            F.coalesce(F.elt(F.max(narrowest), *map(F.lit, INFERRED_TYPES)), F.lit("string")).alias("inferred_type"),
-            F.count(value).alias("filled_count"),
-            F.count_if(~in_header).alias("records"),
-        )
+        .groupBy("file_name", "place", in_header.alias("in_header"), name.alias("column_name"))
+        .agg(F.max(narrowest).alias("type_no"), F.count(value).alias("filled"), F.count_if(~in_header).alias("records"))
+    )
+    inferred = F.coalesce(F.elt(F.max("type_no"), *map(F.lit, INFERRED_TYPES)), F.lit("string"))
+    profile = counted.groupBy("file_name", (F.col("place") + 1).alias("position")).agg(
+        F.bool_or("in_header").alias("in_header"),
+        F.max("column_name").alias("column_name"),
+        inferred.alias("inferred_type"),
+        F.sum("filled").alias("filled_count"),
+        F.sum("records").alias("records"),
     )
     # Every record has a first field, so the greatest count is the file's number of records.
     missing = F.max("records").over(Window.partitionBy("file_name")) - F.col("filled_count")

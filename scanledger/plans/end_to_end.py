@@ -63,10 +63,10 @@ def scans_to_monthly_spend(
         # The stored pages are mined rather than the dump, where a line that looks like a marker would cut a document.
         pages = recognized_page_table(ocr.handle_failures(out.state.read("recognized_pages"), "skip"))
         items = mine_supplier_invoices(pages, scope="document")
-        write_csv(conform_schema(items, SUPPLIER_ITEMS_FILE), out.path("facture_csv"), sep=";")
+        write_csv(conform_schema(items, SUPPLIER_ITEMS_FILE), out.path("mined_csv"), sep=";")
 
     def load_staging() -> None:
-        records = read_csv(spark, out.path("facture_csv"), ";", text_columns(*STAGING_COLUMNS))
+        records = read_csv(spark, out.path("mined_csv"), ";", text_columns(*STAGING_COLUMNS))
         out.tables.replace("mined_staging", records)
 
     def sum_months() -> None:

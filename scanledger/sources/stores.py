@@ -1,7 +1,8 @@
 """Named tables that jobs read and replace."""
 
 import uuid
-from typing import NamedTuple, Protocol
+from collections.abc import Iterator
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,12 +28,6 @@ class TableStore(Protocol):
         """Add rows to the table, creating it if need be. A failed call adds none."""
 
 
-class _Write(NamedTuple):
-    version: int
-    replaces: bool
-    folder: str
-
-
 class ParquetStore:
     """Tables as Parquet under a folder, with one writer per table at a time.
 
@@ -48,13 +43,13 @@ class ParquetStore:
 
     def version(self, name: str) -> int:
         """The number of the table's last finished write, 0 if there is none."""
-        return max((write.version for write in self._live_writes(name)), default=0)
+        return next((version for version, _ in self._live_writes(name)), 0)
 
     def exists(self, name: str) -> bool:
         return self.version(name) > 0
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        folders = [write.folder for write in self._live_writes(name)]
+        folders = [folder for _, folder in self._live_writes(name)]
         if not folders:
             raise LookupError(f"There is no table {name} in {self.root}")
         return self.spark.read.load(folders, "parquet", schema)
@@ -75,14 +70,12 @@ class ParquetStore:
             rows.write.parquet(folder)
             self._files.write_text(f"{folder}/{_COMMIT_MARKER}")
 
-    def _live_writes(self, name: str) -> list[_Write]:
-        """The finished writes back to the last one that replaced the table."""
-        writes = []
+    def _live_writes(self, name: str) -> Iterator[tuple[int, str]]:
+        """The version and folder of each finished write, from the newest back to the last that replaced the table."""
         for entry in reversed(self._files.sizes(f"{self.root}/{name}")):
             folder = f"{self.root}/{name}/{entry}"
             if self._files.exists(f"{folder}/{_COMMIT_MARKER}"):
                 version, kind, _ = entry.split("-")
-                writes.append(_Write(int(version), kind == "replace", folder))
-                if writes[-1].replaces:
-                    break
-        return writes
+                yield int(version), folder
+                if kind == "replace":
+                    return

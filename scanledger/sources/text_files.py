@@ -16,11 +16,14 @@ _ROW_NUMBER_BITS = 33
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under ``path`` as ``file_name``, ``line_no`` from 1 and ``line``."""
-    return _numbered(spark.read.text(path, recursiveFileLookup=True)).select(
+    """Every line of the files under ``path`` as ``file_name``, ``line_no`` from 1 and ``line``.
+
+    Lines end at LF or CRLF. A lone CR is part of its line.
+    """
+    return _numbered(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)).select(
         F.col("source").alias("file_name"),
         F.col("record_no").cast("int").alias("line_no"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 

@@ -24,7 +24,8 @@ SESSION_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("scanledger tests", "local[*]", SESSION_SETTINGS)
+    """A local session in which, as on a cluster, a failed task gets another attempt."""
+    session = build_session("scanledger tests", "local[*,2]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scanledger.operators import csv_lines
 from scanledger.operators.pages import split_pages
 from scanledger.schemas import text_columns
 from scanledger.sources import csv_files, documents, text_files
@@ -35,6 +36,22 @@ def test_any_text_survives_csv(spark, tmp_path_factory, rows, sep):
     assert rows_of(csv_files.read_csv(spark, folder, sep)) == in_order(rows)
 
 
+@settings(max_examples=4)
+@given(
+    st.lists(st.lists(st.tuples(st.text('a ;"\\\t\r', max_size=5), st.booleans()), min_size=2, max_size=5), min_size=80)
+)
+def test_well_quoted_lines_give_their_fields_back(spark, records):
+    def written(text: str, quoted: bool) -> str:
+        return '"' + text.replace('"', '""') + '"' if quoted or set(text) & set(';"') else text
+
+    lines = [";".join(written(*field) for field in record) for record in records]
+    frame = table(spark, "facture_csv", [{"file_name": "f", "line": line} for line in ["a;b;c", *lines]])
+    expected = [(*(text or None for text, _ in record), None)[:3] for record in records]
+    assert rows_of(csv_lines.csv_records(frame, "abc", ";"), *"abc") == in_order(expected)
+    filled = [(name, sum(value is not None for value in values)) for name, values in zip("abc", zip(*expected))]
+    assert rows_of(csv_lines.infer_columns(frame, ";"), "column_name", "filled_count") == filled
+
+
 def test_types_are_inferred_only_on_request(spark, tmp_path):
     path = tmp_path / "codes.csv"
     path.write_bytes(b'code,name\r\n007,"a ""b"""\r\n')
@@ -125,9 +142,9 @@ def test_dump_files_give_the_same_pages_however_they_are_split(
 def test_lines_keep_their_numbers_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     for name in ("a.csv", "b.csv"):
-        (tmp_path / name).write_bytes("".join(f"{number}\r\n" for number in range(1, 401)).encode())
+        (tmp_path / name).write_bytes("".join(f"\r{number}\r\n" for number in range(1, 401)).encode())
     lines = text_files.read_lines(spark, str(tmp_path))
-    assert rows_of(lines, "line_no", "line") == sorted([(number, str(number)) for number in range(1, 401)] * 2)
+    assert rows_of(lines, "line_no", "line") == sorted([(number, f"\r{number}") for number in range(1, 401)] * 2)
 
 
 def test_hidden_and_empty_scans_are_found_at_any_depth(spark, tmp_path):

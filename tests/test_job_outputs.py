@@ -157,5 +157,5 @@ def test_the_command_line_loads_a_recognizer_and_can_write_parts(spark, small, t
 
 def test_the_command_line_refuses_unknown_options(small, capsys):
     with pytest.raises(SystemExit):
-        cli.main(["price_outliers", "limit=2", "--data", small])
+        cli.main(["price_outliers", "--data", small, "limit=2"])
     assert "has no option limit; it takes: factor" in capsys.readouterr().err

@@ -163,6 +163,7 @@ def test_correction_undoes_misreadings_and_feeds_the_miners(spark, tmp_path):
     random = Random(0)
     page = "Fournisseur:\t{}\nN° VF 24/{}\nDate 1 novembre 2024\n\nZ19 Clavier  B8 2 {},500 1 000,000 19 %"
     clean = [page.format(random.choice(["Tamofa", "Famota", "Tofama"]), number, number) for number in range(100, 180)]
+    clean = [f"{text}\nOrdinateur" for text in clean[:-1]] + [f"{clean[-1]}\nordinateur"]
     errors = [
         ("Fournisseur", "Founnisscur"), ("novembre", "novernbre"), ("Date", "Dàte"), (",500", ",SO0"), ("19 %", "l9 %")
     ]

@@ -1,6 +1,7 @@
 """Recognition, page images, and OCR runs that stop and go on. The documents are made up for the tests."""
 
 import hashlib
+import os
 import statistics
 import sys
 from datetime import timedelta
@@ -9,6 +10,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from scanledger import engines
 from scanledger.operators import ocr, ocr_history
@@ -54,6 +56,15 @@ def test_a_document_that_fails_midway_loses_all_its_pages(spark):
         ocr.handle_failures(pages, "ignore")
 
 
+def test_losing_a_worker_mid_task_neither_fails_nor_doubles_documents(spark, odd):
+    def recognize(content: bytes) -> list[str]:
+        if not content and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return ocr.read_text_pages(content)
+
+    assert_matches_definition("incremental_ocr", scans.incremental_ocr(spark, odd, recognizer=recognize), odd)
+
+
 def test_verifying_a_dump_shows_the_documents_that_a_false_marker_cuts(spark, tmp_path):
     contents = {"facture/a.pdf": b" one\r\n\f\ftwo", "facture/b.pdf": b"top\n===== c.pdf - Page 1 =====\nrest"}
     data = write_tables(tmp_path, scan_files=[{"object_key": key, "content": value} for key, value in contents.items()])
@@ -200,7 +211,7 @@ def test_the_chain_from_scans_to_spend_does_not_redo_finished_steps(spark, odd,
     with pytest.raises(ConnectionError):
         end_to_end.scans_to_monthly_spend(spark, odd, Output(spark, str(output), SimpleNamespace(replace=refuse)))
     written = {
-        folder: set((output / folder).glob("part-*")) for folder in ("ocr_dumps", "failed_documents", "facture_csv")
+        folder: set((output / folder).glob("part-*")) for folder in ("ocr_dumps", "failed_documents", "mined_csv")
     }
 
     months = end_to_end.scans_to_monthly_spend(spark, odd, str(output), logging_recognizer(log))

@@ -1,6 +1,8 @@
 """Streams end in the same table whatever the order of arrival, the batching and the stops."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -32,7 +34,8 @@ def deliver(source: str, target: Path, name: str, thirds: list[int]) -> None:
     folder = target / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     for third in thirds:
-        pq.write_table(arrow_table(name, rows[third::3]), folder / f"{third}.parquet")
+        pq.write_table(arrow_table(name, rows[third::3]), folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"{third}.parquet")
 
 
 def stop_after_writes(patch: pytest.MonkeyPatch, count: int) -> None:
@@ -76,6 +79,24 @@ def test_a_stream_without_files_gives_an_empty_table(spark, odd, tmp_path, name)
     assert getattr(jobs, name)(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_running_stream_picks_up_new_files(spark, odd, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        deliver(odd, tmp_path, "cv_pages", [0])
+        job = pool.submit(jobs.stream_assemble_resumes, spark, str(tmp_path), None, Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(odd, tmp_path, "cv_pages", [1, 2])
+            # The first call may be answered by a look for files that began before these were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_matches_definition("stream_assemble_resumes", job.result(), odd)
+
+
 def test_only_unfinished_cvs_keep_pages_waiting(spark, tmp_path):
     assembly = ResumeAssembly(ParquetStore(spark, str(tmp_path)))
     for batch, (page_no, waiting, released) in enumerate(
