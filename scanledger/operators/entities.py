@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.aggregates import first_by, money_total
-from scanledger.functions.resume_fields import first_email, first_phone
 from scanledger.functions.text import collapse_spaces, fold, null_if_empty
 from scanledger.operators.components import group_by_shared_keys
 from scanledger.operators.joins import lookup
 from scanledger.operators.purchases import has_text, typed_lines
+from scanledger.operators.resumes import resume_contacts
 from scanledger.workspace import checkpoint
 
 MIN_PHONE_DIGITS = 8
@@ -46,11 +46,10 @@ def resolve_products(achat: DataFrame, max_refs_per_designation: int = 5) -> Dat
     return products.select("ref", "product_ref", "ref_count", "product_montant")
 
 
-def resolve_candidates(documents: DataFrame, max_resumes_per_contact: int = 20) -> DataFrame:
+def resolve_candidates(cv_pages: DataFrame, max_resumes_per_contact: int = 20) -> DataFrame:
     """Group CVs that share an e-mail address or phone number, unless so many do that it is an agency's."""
-    text = F.col("text")
-    email = F.rtrim(F.lower(first_email(text)), F.lit("."))
-    contacts = checkpoint(documents.select("fichier", F.array(email, _digits(first_phone(text))).alias("keys")))
+    normalized = F.array(F.rtrim(F.lower("email"), F.lit(".")), _digits(F.col("telephone")))
+    contacts = checkpoint(resume_contacts(cv_pages).select("fichier", normalized.alias("keys")))
     keys = contacts.withColumn("key", F.explode("keys"))
     people = group_by_shared_keys(contacts.select("fichier"), keys, "fichier", max_resumes_per_contact)
     sized = _with_group_figures(people, F.count("*").alias("cv_count"))

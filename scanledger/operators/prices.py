@@ -7,12 +7,14 @@ from scanledger.functions.numbers import percentage
 from scanledger.operators.joins import lookup
 from scanledger.operators.purchases import has_text, typed_lines, with_headers
 from scanledger.operators.ranking import exact_medians
+from scanledger.workspace import stage
 
 
 def price_outliers(achat: DataFrame, factor: int = 3, min_lines: int = 5) -> DataFrame:
     """The lines priced more than ``factor`` times above or below their product's median."""
     lines = _priced_lines(achat).select("id", "ref", "prix_unit")
-    usual = exact_medians(lines, ["ref"], "prix_unit").where(F.col("row_count") >= min_lines)
+    # Stored, the medians have a known size, so the lines are shuffled only if there are very many products.
+    usual = stage(exact_medians(lines, ["ref"], "prix_unit").where(F.col("row_count") >= min_lines))
     price, median = F.col("prix_unit"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (

@@ -3,9 +3,10 @@
 A table of *documents* has ``fichier`` (the file name), the whole ``text`` and, if it failed, an ``error``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.resume_fields import (
@@ -18,6 +19,7 @@ from scanledger.functions.resume_fields import (
 )
 from scanledger.functions.text import flatten_text, join_values, null_if_empty
 from scanledger.operators.ocr import assemble_documents, failure_text, joined_text
+from scanledger.operators.pages import SECTION_PAGES
 from scanledger.operators.ranking import top_rows
 from scanledger.workspace import checkpoint
 
@@ -31,15 +33,47 @@ VACANCIES = {
     "mobile": ("Android", "Flutter", "Java"),
 }
 
+_PHONE_WORDS = 4
+
 
 def resume_documents(cv_pages: DataFrame) -> DataFrame:
     """Each CV's pages joined by a space. Missing pages are no failure, but one failed page is."""
     return assemble_documents(cv_pages, " ", key="fichier")
 
 
-def readable_resumes(cv_pages: DataFrame) -> DataFrame:
-    """The `resume_documents` that have not failed."""
-    return resume_documents(cv_pages).where(F.col("error").isNull())
+def search_resumes(cv_pages: DataFrame, words: int, **finders: Callable[[Column], Column]) -> DataFrame:
+    """Per CV that has not failed, the distinct things that each finder finds in its text, earlier pages first.
+
+    A finder turns a text into an array of matches, none of more than ``words`` space-separated words.
+    No CV is gathered whole: it is searched a section of pages at a time, and across each seam between sections.
+    """
+    text, place = F.col("text"), F.floor(F.col("page_no") / SECTION_PAGES).alias("section")
+    sections = (
+        cv_pages.groupBy("fichier", place)
+        .agg(joined_text(" ").alias("text"), F.count("error").alias("errors"))
+        .withColumns({name: find(text) for name, find in finders.items()})
+        .withColumns({"head": F.substring_index(text, " ", words), "tail": F.substring_index(text, " ", -words)})
+    )
+    next_heads = F.collect_list("head").over(Window.partitionBy("fichier").orderBy("section").rowsBetween(1, words))
+    seam = F.concat_ws(" ", "tail", F.substring_index(F.array_join(next_heads, " "), " ", words))
+
+    def in_order(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.sort_array(F.collect_list(F.struct("section", name)))[name])).alias(name)
+
+    return (
+        sections.withColumn("seam", seam)
+        .withColumns({name: F.concat(name, find(F.col("seam"))) for name, find in finders.items()})
+        .groupBy("fichier")
+        .agg(F.sum("errors").alias("errors"), *map(in_order, finders))
+        .where("errors = 0")
+        .drop("errors")
+    )
+
+
+def resume_contacts(cv_pages: DataFrame) -> DataFrame:
+    """The first ``email`` and the first ``telephone`` of each CV that has not failed."""
+    found = search_resumes(cv_pages, _PHONE_WORDS, email=_listed(first_email), telephone=_listed(first_phone))
+    return found.withColumns({name: F.get(name, 0) for name in ("email", "telephone")})
 
 
 def resume_completeness(cv_pages: DataFrame) -> DataFrame:
@@ -80,24 +114,21 @@ def processed_count(documents: DataFrame) -> DataFrame:
     return documents.agg(F.count("*").alias("processed"), F.count("error").alias("failed"))
 
 
-def skill_mentions(documents: DataFrame, vocabulary: Sequence[str] = SKILLS) -> DataFrame:
+def skill_mentions(cv_pages: DataFrame, vocabulary: Sequence[str] = SKILLS) -> DataFrame:
     """One row per CV and skill found in it, with ``whole_word`` false if it only occurs inside other words."""
-    text = F.col("text")
-    return (
-        documents.withColumn("whole_words", match_skills(text, vocabulary, whole_word=True))
-        .select("fichier", "whole_words", F.explode(match_skills(text, vocabulary)).alias("skill"))
-        .select("fichier", "skill", F.array_contains("whole_words", F.col("skill")).alias("whole_word"))
-    )
+    found = _with_skills(cv_pages, vocabulary, mentioned=partial(match_skills, vocabulary=vocabulary))
+    whole_word = F.array_contains("skills", F.col("skill"))
+    return found.withColumn("skill", F.explode("mentioned")).select("fichier", "skill", whole_word.alias("whole_word"))
 
 
-def skill_pairs(documents: DataFrame, vocabulary: Sequence[str] = SKILLS) -> DataFrame:
+def skill_pairs(cv_pages: DataFrame, vocabulary: Sequence[str] = SKILLS) -> DataFrame:
     """How many CVs list each two skills together, and the ``lift`` of that count over chance.
 
     CVs with the same skills are counted first, so pairs are formed once per distinct skill set,
     and the vocabulary bounds the pairs of a set.
     """
-    skills = F.sort_array(match_skills(F.col("text"), vocabulary, whole_word=True))
-    skill_sets = checkpoint(documents.groupBy(skills.alias("skills")).agg(F.count("*").alias("resumes")))
+    by_skills = _with_skills(cv_pages, vocabulary).groupBy(F.sort_array("skills").alias("skills"))
+    skill_sets = checkpoint(by_skills.agg(F.count("*").alias("resumes")))
     listed = skill_sets.select("*", F.posexplode("skills").alias("place", "skill_b"))
     singles = listed.groupBy("skill_b").agg(F.sum("resumes").alias("b_count"))
     pairs = (
@@ -114,7 +145,7 @@ def skill_pairs(documents: DataFrame, vocabulary: Sequence[str] = SKILLS) -> Dat
     )
 
 
-def shortlist(documents: DataFrame, vacancies: Mapping[str, Sequence[str]] = VACANCIES, length: int = 20) -> DataFrame:
+def shortlist(cv_pages: DataFrame, vacancies: Mapping[str, Sequence[str]] = VACANCIES, length: int = 20) -> DataFrame:
     """The best CVs for each vacancy: most of its skills first, then most skills of any kind."""
     vocabulary = list(dict.fromkeys([*SKILLS, *(skill for wanted in vacancies.values() for skill in wanted)]))
     scores = [
@@ -123,13 +154,22 @@ def shortlist(documents: DataFrame, vacancies: Mapping[str, Sequence[str]] = VAC
         )
         for name, wanted in vacancies.items()
     ]
-    text = F.col("text")
+    email, skill_count = F.get("email", 0).alias("email"), F.size("skills").alias("skill_count")
     matches = (
-        documents.select(
-            "fichier", first_email(text).alias("email"), match_skills(text, vocabulary, True).alias("skills")
-        )
-        .select("fichier", "email", F.size("skills").alias("skill_count"), F.inline(F.array(*scores)))
+        _with_skills(cv_pages, vocabulary, email=_listed(first_email))
+        .select("fichier", email, skill_count, F.inline(F.array(*scores)))
         .where("matched > 0")
     )
     best = top_rows(matches, [F.desc("matched"), F.desc("skill_count"), "fichier"], length, by=["vacancy"])
     return best.select("vacancy", "rank", "fichier", "matched", "skill_count", "email")
+
+
+def _with_skills(cv_pages: DataFrame, vocabulary: Sequence[str], **finders: Callable[[Column], Column]) -> DataFrame:
+    """`search_resumes` that also finds the ``skills`` mentioned as whole words."""
+    words = 1 + max((term.count(" ") for term in vocabulary), default=0)
+    skills = partial(match_skills, vocabulary=vocabulary, whole_word=True)
+    return search_resumes(cv_pages, words, skills=skills, **finders)
+
+
+def _listed(find_first: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda text: F.array_compact(F.array(find_first(text)))

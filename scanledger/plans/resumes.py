@@ -46,28 +46,24 @@ def assemble_resumes(spark: SparkSession, data: Data) -> DataFrame:
 
 def resume_skill_mentions(spark: SparkSession, data: Data) -> DataFrame:
     """Index CVs by skill, telling real mentions from accidents such as Java inside JavaScript."""
-    return resumes.skill_mentions(_readable(spark, data))
+    return resumes.skill_mentions(read_table(spark, data, "cv_pages"))
 
 
 def skill_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """Show which skills candidates list together, and how much more often than chance would have it."""
-    return resumes.skill_pairs(_readable(spark, data))
+    return resumes.skill_pairs(read_table(spark, data, "cv_pages"))
 
 
 def shortlist_candidates(
     spark: SparkSession, data: Data, vacancies: Mapping[str, Sequence[str]] = resumes.VACANCIES, length: int = 20
 ) -> DataFrame:
     """Shortlist for each vacancy the CVs that have most of the skills it asks for."""
-    return resumes.shortlist(_readable(spark, data), vacancies, length)
+    return resumes.shortlist(read_table(spark, data, "cv_pages"), vacancies, length)
 
 
 def resolve_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Group the CVs that one person sent over time, through shared e-mail addresses and phone numbers."""
-    return entities.resolve_candidates(_readable(spark, data))
-
-
-def _readable(spark: SparkSession, data: Data) -> DataFrame:
-    return resumes.readable_resumes(read_table(spark, data, "cv_pages"))
+    return entities.resolve_candidates(read_table(spark, data, "cv_pages"))
 
 
 def _counted_profiles(pages: DataFrame, out: Output) -> DataFrame:
