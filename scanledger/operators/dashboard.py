@@ -12,9 +12,9 @@ from scanledger.functions.aggregates import money_total, total
 from scanledger.functions.dates import month_label
 from scanledger.functions.numbers import format_measure, percentage
 from scanledger.operators.joins import union_all
-from scanledger.operators.purchases import has_text, invoice_totals, typed_invoices, typed_lines
+from scanledger.operators.purchases import has_text, invoice_totals, line_measures, typed_invoices, typed_lines
 from scanledger.operators.ranking import top_rows
-from scanledger.workspace import checkpoint
+from scanledger.workspace import checkpoint, stage
 
 CURRENCY = " TND"
 
@@ -48,12 +48,7 @@ def purchase_kpis(achat: DataFrame, facture: DataFrame) -> DataFrame:
 
 def vat_distribution(achat: DataFrame) -> DataFrame:
     """The lines per VAT label, and their share of all labelled lines."""
-    counts = checkpoint(achat.where(has_text("tva")).groupBy("tva").agg(F.count("*").alias("line_count")))
-    lines, all_lines = F.col("line_count"), counts.agg(F.sum("line_count")).scalar()
-    exact_share = lines.cast("decimal(19,0)") * 100 / all_lines
-    return counts.select(
-        "*", percentage(lines, all_lines).alias("share_pct"), format_measure(exact_share, 1, "%").alias("share_label")
-    )
+    return _vat_shares(checkpoint(achat.groupBy("tva").agg(F.count("*").alias("line_count"))))
 
 
 def spend_by_supplier(achat: DataFrame, facture: DataFrame, fournisseur: DataFrame) -> DataFrame:
@@ -110,7 +105,11 @@ def top_products_by_spend(achat: DataFrame, count: int = 5) -> DataFrame:
 
 
 def dashboard_panels(achat: DataFrame, facture: DataFrame, fournisseur: DataFrame) -> DataFrame:
-    """All figures as rows of ``panel``, ``label`` and ``value``, ready for a charting tool."""
+    """All figures as rows of ``panel``, ``label`` and ``value``, ready for a charting tool.
+
+    Each table is read once, so the panels agree even if it changes meanwhile. That one pass sums the
+    lines by invoice, by product and by VAT label, and the sums then stand in for the lines.
+    """
 
     def cell(panel: str, label: Column, value: str) -> Column:
         return F.struct(F.lit(panel).alias("panel"), label.alias("label"), F.col(value).cast("double").alias("value"))
@@ -118,23 +117,38 @@ def dashboard_panels(achat: DataFrame, facture: DataFrame, fournisseur: DataFram
     def panels(figures: DataFrame, label: str, **values: str) -> DataFrame:
         return figures.select(F.inline(F.array(*(cell(panel, F.col(label), value) for panel, value in values.items()))))
 
+    keys = ("num_facture", "designation", "tva")
+    summed_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("summed_by")
+    sums = stage(typed_lines(achat).groupingSets([[key] for key in keys], *keys).agg(summed_by, *line_measures()))
+    by_invoice, by_product, by_vat_label = (sums.where(F.col("summed_by") == key) for key in keys)
+    invoices = stage(typed_invoices(facture).select("num_facture", "date", "fournisseur"))
+
     kpis = [cell("kpi", F.lit(name), name) for name in ("total_factures", "total_depense", "moyenne_facture")]
-    shares = supplier_spend_share(achat, facture)
-    months = monthly_purchases(achat, facture)
+    shares = supplier_spend_share(by_invoice, invoices)
+    months = monthly_purchases(by_invoice, invoices)
     return union_all(
         [
-            purchase_kpis(achat, facture).select(F.inline(F.array(*kpis))),
+            purchase_kpis(by_invoice, invoices).select(F.inline(F.array(*kpis))),
             panels(_known_suppliers(shares, fournisseur), "fournisseur", supplier_spend="montant"),
             panels(shares, "fournisseur", supplier_share="share_pct"),
-            panels(invoices_by_supplier(facture), "fournisseur", supplier_invoices="invoice_rows"),
-            panels(vat_distribution(achat), "tva", vat_share="share_pct"),
+            panels(invoices_by_supplier(invoices), "fournisseur", supplier_invoices="invoice_rows"),
+            panels(_vat_shares(by_vat_label), "tva", vat_share="share_pct"),
             panels(months, "mois", monthly_spend="montant", monthly_invoices="invoice_count", monthly_volume="qte"),
-            panels(top_products_by_volume(achat), "designation", top_volume="qte"),
-            panels(top_products_by_spend(achat), "designation", top_spend="montant"),
+            panels(top_products_by_volume(by_product), "designation", top_volume="qte"),
+            panels(top_products_by_spend(by_product), "designation", top_spend="montant"),
         ]
     )
 
 
+def _vat_shares(counts: DataFrame) -> DataFrame:
+    labelled = counts.where(has_text("tva")).select("tva", "line_count")
+    lines, all_lines = F.col("line_count"), labelled.agg(F.sum("line_count")).scalar()
+    exact_share = lines.cast("decimal(19,0)") * 100 / all_lines
+    return labelled.select(
+        "*", percentage(lines, all_lines).alias("share_pct"), format_measure(exact_share, 1, "%").alias("share_label")
+    )
+
+
 def _mean_invoice() -> Column:
     numbered = F.when(F.col("num_facture").isNotNull(), F.col("montant"))
     return F.try_divide(money_total(numbered), F.count("num_facture"))

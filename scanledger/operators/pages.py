@@ -18,7 +18,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.functions.text import java_pattern, null_if_empty, strip, unix_line_ends
+from scanledger.functions.expressions import bind
+from scanledger.functions.text import groups, java_pattern, null_if_empty, strip, unix_line_ends
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import running_totals
 
@@ -59,33 +60,36 @@ def split_pages(dumps: DataFrame) -> DataFrame:
         F.concat(F.lit("\n"), unix_line_ends(F.col("content"))), java_pattern(rf"\n(?={MARKER}(?:\n|\z))")
     )
     # Piece 0 is the text above the first marker, so a page's index is its block_no.
-    cut = dumps.select(*kept, pieces.alias("pieces")).withColumn("markers", F.transform("pieces", _marker))
+    parsed = dumps.select(*kept, F.transform(pieces, read_block).alias("pages"))
 
-    markers, starts = F.col("markers"), F.col("starts")
-    openings = F.transform(markers, lambda page, at: F.when((at > 0) & _opens(F.get(markers, at - 1), page), at))
+    pages, starts = F.col("pages"), F.col("starts")
+    openings = F.transform(pages, lambda page, at: F.when((at > 0) & _opens(F.get(pages, at - 1), page), at))
 
     def document(start: Column, at: Column) -> Column:
-        length = F.coalesce(F.get(starts, at + 1), F.size("pieces")) - start
-        blocks = F.slice("pieces", start + 1, length)
-        return F.struct(start.alias("doc_block"), length.alias("doc_pages"), blocks.alias("blocks"))
+        length = F.coalesce(F.get(starts, at + 1), F.size(pages)) - start
+        run = F.slice(pages, start + 1, length)
+        return F.struct(start.alias("doc_block"), length.alias("doc_pages"), run.alias("run"))
 
-    blocks = (
-        cut.withColumn("starts", F.array_compact(openings))
+    return _with_sections(
+        parsed.withColumn("starts", F.array_compact(openings))
         .select(*kept, F.inline(F.transform(starts, document)))
-        .select(*kept, "doc_block", "doc_pages", F.posexplode("blocks").alias("offset", "block"))
-        .withColumn("block_no", F.col("doc_block") + F.col("offset"))
+        .select(*kept, "doc_block", "doc_pages", F.posexplode("run").alias("offset", "page"))
+        .select(*kept, "doc_block", "doc_pages", (F.col("doc_block") + F.col("offset")).alias("block_no"), "page.*")
     )
-    return _with_sections(read_blocks(blocks.drop("offset")))
 
 
-def read_blocks(blocks: DataFrame) -> DataFrame:
-    """Replace ``block``, a marker line and what follows it, by ``doc_id``, ``page_no`` and ``text``."""
-    block = F.col("block")
-    below_marker = F.substr(block, F.length(F.substring_index(block, "\n", 1)) + 1)
-    marker = _marker(block)
-    return blocks.withColumns(
-        {"doc_id": marker["doc_id"], "page_no": marker["page_no"], "text": strip(below_marker)}
-    ).drop("block")
+def read_block(block: Column) -> Column:
+    """A marker line and what follows it, as a struct of ``doc_id``, ``page_no`` and ``text``."""
+
+    def page(marker: Column) -> Column:
+        return F.struct(
+            F.coalesce(null_if_empty(marker[0]), F.col("source")).alias("doc_id"),
+            null_if_empty(marker[1]).cast("int").alias("page_no"),
+            strip(F.substr(block, F.length(first_line) + 1)).alias("text"),
+        )
+
+    first_line = F.substring_index(block, "\n", 1)
+    return bind(groups(first_line, rf"{MARKER}\z"), page)
 
 
 def find_documents(pages: DataFrame) -> DataFrame:
@@ -137,14 +141,6 @@ def line_count(text: Column) -> Column:
     return F.when(text == "", 0).otherwise(F.size(F.split(text, "\n")))
 
 
-def _marker(block: Column) -> Column:
-    first_line = F.substring_index(block, "\n", 1)
-    name, number = (F.regexp_extract(first_line, java_pattern(rf"\A{MARKER}\z"), group) for group in (1, 2))
-    return F.struct(
-        F.coalesce(null_if_empty(name), F.col("source")).alias("doc_id"), number.try_cast("int").alias("page_no")
-    )
-
-
 def _opens(previous: Column, page: Column) -> Column:
     """Whether a page opens a document, given the page before it, if any."""
     continues = (page["doc_id"] == previous["doc_id"]) & (page["page_no"] > previous["page_no"])

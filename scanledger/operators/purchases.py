@@ -82,13 +82,17 @@ def with_headers(lines: DataFrame, facture: DataFrame, *required: str) -> DataFr
     return lookup(typed_lines(lines), headers, "num_facture")
 
 
+def line_measures() -> list[Column]:
+    """The aggregates ``line_count``, ``qte`` and ``montant`` over typed lines."""
+    return [F.count("*").alias("line_count"), total("qte").alias("qte"), money_total().alias("montant")]
+
+
 def invoice_totals(achat: DataFrame, *extras: Column) -> DataFrame:
-    """``line_count``, ``qte``, ``montant`` and any other aggregates per invoice number, null included.
+    """`line_measures` and any other aggregates per invoice number, null included.
 
     Reports that need nothing finer start here: an invoice of any length enters their joins as one row.
     """
-    measures = F.count("*").alias("line_count"), total("qte").alias("qte"), money_total().alias("montant")
-    return typed_lines(achat).groupBy("num_facture").agg(*measures, *extras)
+    return typed_lines(achat).groupBy("num_facture").agg(*line_measures(), *extras)
 
 
 def headed_totals(achat: DataFrame, facture: DataFrame, how: str = "inner") -> DataFrame:

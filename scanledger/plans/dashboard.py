@@ -6,20 +6,11 @@ from scanledger.operators import dashboard, purchases
 from scanledger.operators.ranking import sort_by_measure
 from scanledger.sources.inputs import Data, read_table, read_tables
 from scanledger.sources.outputs import Destination, open_output
-from scanledger.workspace import stage
 
 
 def purchase_dashboard(spark: SparkSession, data: Data, output: Destination = None) -> DataFrame:
-    """Compute every dashboard figure into the table ``dashboard``, one row per panel and label.
-
-    Each input is read and typed once, so all panels agree even if the source changes meanwhile.
-    """
-    achat, facture, fournisseur = read_tables(spark, data, "achat", "facture", "fournisseur")
-    panels = dashboard.dashboard_panels(
-        stage(purchases.typed_lines(achat).select("num_facture", "designation", "qte", "montant", "tva")),
-        stage(purchases.typed_invoices(facture).select("num_facture", "date", "fournisseur")),
-        fournisseur,
-    )
+    """Compute every dashboard figure from one reading of the inputs, into the table ``dashboard``."""
+    panels = dashboard.dashboard_panels(*read_tables(spark, data, "achat", "facture", "fournisseur"))
     return open_output(spark, output).save_table("dashboard", panels)
 
 

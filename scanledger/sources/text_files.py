@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.text import java_pattern, unix_line_ends
-from scanledger.operators.pages import MARKER, dump_block, find_documents, read_blocks, split_pages
+from scanledger.operators.pages import MARKER, dump_block, find_documents, read_block, split_pages
 from scanledger.operators.ranking import running_totals
 from scanledger.workspace import stage
 
@@ -95,5 +95,6 @@ def _pages_of_pieces(records: DataFrame) -> DataFrame:
         .where("block_no > 0")
         .groupBy("source", "written_at", F.col("block_no").cast("int").alias("block_no"))
         .agg(F.array_join(in_order["piece"], "").alias("block"))
+        .withColumn("page", read_block(F.col("block")))
     )
-    return find_documents(stage(read_blocks(blocks)))
+    return find_documents(stage(blocks.select("source", "written_at", "block_no", "page.*")))
