@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from scanledger.operators.ocr import blame_document
+
 PAGE_KEY = ("doc_id", "page_no")
 
 # The share of red, green and blue in grey, in thousandths (ITU-R BT.601).
@@ -88,11 +90,16 @@ def screen_pages(images: DataFrame) -> DataFrame:
 
 def recognize_images(images: DataFrame, engine: Engine) -> DataFrame:
     """Binarize pages that are rendered already and give each one's ``text``, or an ``error``."""
+
+    def read(grey: np.ndarray) -> dict:
+        try:
+            return {"text": engine(binarize(grey)[1])}
+        except Exception as error:
+            return {"error": blame_document(error)}
+
     # The engine costs far more than a shuffle, so copies are dropped before it runs.
-    pages = _map_pages(
-        images.dropDuplicates(list(PAGE_KEY)), lambda grey: {"text": engine(binarize(grey)[1])}, {"text": pa.string()}
-    )
-    return pages.withColumn("error", F.when(F.col("text").isNull(), "invalid image"))
+    pages = _map_pages(images.dropDuplicates(list(PAGE_KEY)), read, {"text": pa.string(), "error": pa.string()})
+    return pages.withColumn("error", F.coalesce("error", F.when(F.col("text").isNull(), "invalid image")))
 
 
 def _binarized(grey: np.ndarray) -> dict:

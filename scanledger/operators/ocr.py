@@ -23,6 +23,13 @@ class RecognizerUnavailable(RuntimeError):
     """The OCR software cannot run. This stops the job instead of failing every document in turn."""
 
 
+def blame_document(error: Exception) -> str:
+    """The message to record against a document. An error that is not the document's fault is raised again."""
+    if isinstance(error, RecognizerUnavailable | ImportError | MemoryError):
+        raise error
+    return str(error) or type(error).__name__
+
+
 def read_text_pages(content: bytes) -> list[str]:
     """The recognizer for documents that are text already: UTF-8 with a form feed between pages."""
     try:
@@ -144,8 +151,6 @@ def _page_rows(recognizer: Recognizer, content: bytes) -> list[dict]:
         texts = list(recognizer(content))
         if not texts:
             raise ValueError("no pages")
-    except (RecognizerUnavailable, ImportError, MemoryError):
-        raise
     except Exception as error:
-        return [{"page_no": 0, "page_count": 0, "error": str(error) or type(error).__name__}]
+        return [{"page_no": 0, "page_count": 0, "error": blame_document(error)}]
     return [{"page_no": number, "page_count": len(texts), "text": text} for number, text in enumerate(texts, start=1)]

@@ -62,10 +62,14 @@ def write_single_csv(rows: DataFrame, folder: str, sep: str = ",") -> None:
 
 def publish_csv(rows: DataFrame, file_path: str, sep: str = ",") -> None:
     """Deliver rows as one named file with one header, replacing any earlier file in a single step."""
-    if Files(rows.sparkSession).is_folder(file_path):
+    files = Files(rows.sparkSession)
+    if not files.is_folder(file_path):
+        _deliver(rows, file_path, sep, lambda _: file_path)
+    elif all(name.startswith(("part-", "_SUCCESS")) for name in files.sizes(file_path)):
+        # An earlier delivery was too large for one file.
         write_single_csv(rows, file_path, sep)
     else:
-        _deliver(rows, file_path, sep, lambda _: file_path)
+        raise IsADirectoryError(f"{file_path} is a folder with other files in it")
 
 
 def write_document_text(documents: DataFrame, folder: str) -> None:

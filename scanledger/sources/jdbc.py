@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from scanledger.workspace import stage
 
+# How many tasks talk to the database at once, unless the caller says otherwise.
+CONNECTIONS = 16
+
 _LOAD_ATTEMPTS = 3
 
 
 def read_jdbc(
-    spark: SparkSession, url: str, table: str, split_on: str | None = None, splits: int = 16, **options: str
+    spark: SparkSession, url: str, table: str, split_on: str | None = None, splits: int = CONNECTIONS, **options: str
 ) -> DataFrame:
     """Read a table or view. With ``split_on``, a numeric or date column, ``splits`` tasks read it at once."""
     ranges = {}
@@ -81,7 +84,7 @@ class JdbcStore:
         expected = rows.count()
         try:
             for _ in range(_LOAD_ATTEMPTS):
-                write_jdbc(rows, self.url, side, **self.options)
+                write_jdbc(rows, self.url, side, **{"numPartitions": CONNECTIONS, **self.options})
                 if _first_row(self.spark, self.url, f"SELECT COUNT(*) AS n FROM {side}", self.options)[0] == expected:
                     return self._transaction(then)
             raise RuntimeError(f"Tasks kept repeating their inserts into {side}")

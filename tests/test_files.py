@@ -99,6 +99,13 @@ def test_an_export_too_large_to_copy_becomes_a_folder_of_parts(spark, tmp_path,
         assert csv_files.read_csv(spark, str(path)).count() == count
 
 
+def test_publishing_never_replaces_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(IsADirectoryError):
+        csv_files.publish_csv(spark.range(1), str(tmp_path))
+    assert visible(tmp_path) == ["notes.txt"]
+
+
 def test_parts_are_joined_by_the_store_where_it_can(spark, tmp_path, configure):
     configure({"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"})
     assert Files(spark).joins_in_place(str(tmp_path))

@@ -1,6 +1,7 @@
 """Learned jobs are judged on rows that they never trained on."""
 
 import json
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -28,6 +29,11 @@ CLASSIFIERS = {
 }
 
 
+def saved_model(output: Path) -> Path:
+    (only,) = (output / "models").glob("[!.]*")
+    return only
+
+
 @pytest.mark.parametrize("job", CLASSIFIERS)
 def test_held_out_accuracy_is_reached_and_reported(spark, medium, tmp_path, job):
     classifier, name, bar = CLASSIFIERS[job]
@@ -57,7 +63,7 @@ def test_a_saved_model_scores_new_rows(spark, medium, tmp_path):
     # The misread lines are made up for the test.
     lines = {"Tirnbre Fiscal 1,O00": "total", "ZZ-1 Lampe LED 3 1O,000 30,000 19 %": "item", "Code Clicnt X9": "header"}
     scored = tasks.LINE_TYPE.score(
-        spark.createDataFrame(list(zip(lines)), ["line"]), PipelineModel.load(f"{tmp_path}/models/line_type")
+        spark.createDataFrame(list(zip(lines)), ["line"]), PipelineModel.load(str(saved_model(tmp_path)))
     )
     assert dict(rows_of(scored, "line", "predicted_type")) == lines
     assert all(0 <= confidence <= 1 for (confidence,) in rows_of(scored, "confidence"))
@@ -110,7 +116,7 @@ def test_segments_are_tight_saved_and_independent_of_partitioning(spark, medium,
     assert np.mean(distances.argmin(1) == segments) >= 0.98
     assert distances[range(len(rows)), segments].sum() <= 0.25 * (points**2).sum()
 
-    saved = Segmentation(**json.loads((tmp_path / "models/supplier_segments.json").read_text()))
+    saved = Segmentation(**json.loads(saved_model(tmp_path).read_text()))
     assert rows_of(result.withColumn("segment", saved.segment())) == rows
     request.getfixturevalue("like_a_cluster")
     assert rows_of(models.segment_suppliers(spark, medium)) == rows
@@ -132,7 +138,7 @@ def layout_run(spark, medium, tmp_path_factory):
 def test_flattened_pages_with_misread_labels_give_what_the_rules_find_in_the_originals(spark, small, layout_run):
     folder, _ = layout_run
     assert json.loads((folder / "reports/layouts_held_out.json").read_text())["accuracy"] >= 0.98
-    model = layouts.LayoutModel.load(spark, str(folder / "models/layouts"))
+    model = layouts.LayoutModel.load(spark, str(saved_model(folder)))
 
     # Other invoices than those trained on, flattened and with labels deliberately corrupted for the test.
     unseen = read_pages(spark, small).where(F.col("text").contains("\n"))

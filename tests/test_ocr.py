@@ -13,7 +13,7 @@ import pytest
 from pyspark import TaskContext
 
 from scanledger import engines
-from scanledger.operators import ocr, ocr_history
+from scanledger.operators import images, ocr, ocr_history
 from scanledger.plans import end_to_end, scans
 from scanledger.sources.outputs import Output, open_output
 from tests.support import NOON, assert_matches_definition, assert_same_rows, read_rows, rows_of, table, write_tables
@@ -145,6 +145,20 @@ def test_the_engine_sees_pdfs_and_images_in_black_and_white(spark, tmp_path):
     ]
 
 
+def test_an_engine_error_fails_the_page_but_missing_software_fails_the_job(spark):
+    def raising(error: Exception):
+        def engine(page: np.ndarray) -> str:
+            raise error
+
+        return engine
+
+    image = {"doc_id": "a.pdf", "page_no": 1, "width": 1, "height": 1, "channels": 1, "pixels": b"x"}
+    pages = table(spark, "page_images", [image])
+    assert rows_of(images.recognize_images(pages, raising(TimeoutError())), "error") == [("TimeoutError",)]
+    with pytest.raises(Exception, match="no engine"):
+        images.recognize_images(pages, raising(ImportError("no engine"))).collect()
+
+
 def test_tesseract_is_asked_for_french_page_by_page(monkeypatch):
     poppler = SimpleNamespace(
         pdfinfo_from_bytes=lambda content: {"Pages": 2},

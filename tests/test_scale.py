@@ -13,7 +13,7 @@ from scanledger.operators.joins import lookup
 from scanledger.operators.pages import SECTION_PAGES, split_pages
 from scanledger.plans import analysis, dashboard, quality, resumes, scans
 from scanledger.session import object_store_settings
-from scanledger.sources.inputs import read_pages
+from scanledger.sources.inputs import read_pages, read_pdfs
 from tests.support import table
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -75,7 +75,7 @@ def test_reports_read_only_their_columns_and_sum_before_joining(spark, small, pl
 
 
 def test_the_key_prefix_reaches_the_scan(spark, small, plan_of):
-    assert "StringStartsWith(object_key,cv/)" in plan_of(scans.read_pdfs(spark, small, "cv/"))
+    assert "StringStartsWith(object_key,cv/)" in plan_of(read_pdfs(spark, small, "cv/"))
 
 
 @pytest.mark.parametrize("job", [analysis.top_products_per_supplier, resumes.shortlist_candidates])

@@ -68,9 +68,9 @@ def test_a_database_table_is_read_by_several_tasks(spark, database):
 
 
 def test_rows_that_a_retried_task_inserts_twice_are_not_published(spark, database, monkeypatch):
-    def write_with_a_repeat(rows, url, table):
+    def write_with_a_repeat(rows, url, table, **options):
         monkeypatch.undo()
-        write_jdbc(rows.union(rows.limit(1)), url, table)
+        write_jdbc(rows.union(rows.limit(1)), url, table, **options)
 
     monkeypatch.setattr("scanledger.sources.jdbc.write_jdbc", write_with_a_repeat)
     database.replace("items", spark.range(2))
