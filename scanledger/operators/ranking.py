@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanledger.workspace import checkpoint
+from scanledger.workspace import stage
 
 Order = Sequence[Column | str]
 
@@ -28,9 +28,11 @@ def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column],
     sums = {name: F.sum(weight).over(so_far) for name, weight in weights.items()}
     sums |= {f"{name}_total": F.sum(weight).over(whole) for name, weight in weights.items()}
 
-    # Range bounds are sampled, so the slices are stored before they are read twice.
+    # Slices are placed by number, since hashing would put several in one task.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_ranges = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = checkpoint(in_ranges.withColumns(sums))
+    # Range bounds are sampled, so the slices are stored before they are read twice.
+    sliced = stage(in_ranges.repartitionById(partitions, _SLICE).withColumns(sums))
     shifts = _shifts_of_cut_groups(sliced, list(weights), by)
     if not shifts.num_rows:
         return sliced.drop(_SLICE)
