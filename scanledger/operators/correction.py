@@ -8,6 +8,7 @@ outline rather than compared in pairs, and no word list has to be supplied or ke
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanledger.functions.expressions import bind
 from scanledger.functions.misreadings import outline, restore_digits
 from scanledger.functions.text import java_pattern
 from scanledger.operators.joins import lookup
@@ -16,8 +17,7 @@ from scanledger.workspace import checkpoint
 
 MIN_WORD_LENGTH = 3
 
-_TOKEN = r"[\w$]++(?:[.,][\w$]++)*+"
-_BETWEEN_TOKENS = r"[^\w$]+"
+_TOKEN = java_pattern(r"[\w$]++(?:[.,][\w$]++)*+")
 
 
 def learn_corrections(pages: DataFrame, dominance: int = 10) -> DataFrame:
@@ -29,7 +29,7 @@ def learn_corrections(pages: DataFrame, dominance: int = 10) -> DataFrame:
     token, page_count = F.col("misread"), F.col("page_count")
     is_word = (F.length(token) >= MIN_WORD_LENGTH) & token.rlike(r"\p{L}")
     vocabulary = checkpoint(
-        _page_tokens(pages)
+        pages.select(F.explode(F.array_distinct(_tokens())).alias("misread"))
         .where(token.rlike(r"[^\d.,]"))
         .groupBy("misread")
         .agg(F.count("*").alias("page_count"))
@@ -47,24 +47,30 @@ def learn_corrections(pages: DataFrame, dominance: int = 10) -> DataFrame:
 
 def correct_pages(pages: DataFrame, corrections: DataFrame) -> DataFrame:
     """Apply corrections to each page's ``text``, leaving its layout alone, and add ``correction_count``."""
-    fixes = (
-        lookup(_page_tokens(pages), corrections, "misread")
+    found = (
+        lookup(pages.select(*PAGE, F.posexplode(_tokens()).alias("at", "misread")), corrections, "misread")
         .groupBy(*PAGE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("misread", "corrected"))).alias("fixes"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "corrected"))).alias("fixes"))
     )
+    fixes = F.col("fixes")
 
-    def fixed(piece: Column) -> Column:
-        return F.coalesce(F.try_element_at("fixes", piece), piece)
+    def fixed(tokens: Column) -> Column:
+        def up_to_next(fix: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(fixes, number + 1)["at"], F.size(tokens))
+            return F.array_prepend(F.slice(tokens, fix["at"] + 2, end - fix["at"] - 1), fix["corrected"])
 
-    pieces = F.regexp_extract_all("text", F.lit(java_pattern(f"{_TOKEN}|{_BETWEEN_TOKENS}")), 0)
-    text = F.when(F.col("fixes").isNull(), F.col("text")).otherwise(F.array_join(F.transform(pieces, fixed), ""))
+        return F.concat(F.slice(tokens, 1, fixes[0]["at"]), F.flatten(F.transform(fixes, up_to_next)))
+
+    rewritten = F.zip_with(
+        F.split("text", _TOKEN), bind(_tokens(), fixed), lambda gap, word: F.concat_ws("", gap, word)
+    )
+    text = F.when(fixes.isNull(), F.col("text")).otherwise(F.array_join(rewritten, ""))
     return (
-        pages.join(fixes, list(PAGE), "left")
-        .withColumns({"text": text, "correction_count": F.zeroifnull(F.array_size(F.map_keys("fixes")))})
+        pages.join(found, list(PAGE), "left")
+        .withColumns({"text": text, "correction_count": F.zeroifnull(F.array_size(fixes))})
         .drop("fixes")
     )
 
 
-def _page_tokens(pages: DataFrame) -> DataFrame:
-    tokens = F.array_distinct(F.regexp_extract_all("text", F.lit(java_pattern(_TOKEN)), 0))
-    return pages.select(*PAGE, F.explode(tokens).alias("misread"))
+def _tokens() -> Column:
+    return F.regexp_extract_all("text", F.lit(_TOKEN), 0)

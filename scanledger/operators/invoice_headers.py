@@ -34,8 +34,8 @@ CLIENT_CODE = HeaderRule("code_client", "Code Client", r"Code Client[:\s]+([A-Z0
 CLIENT_NAME = HeaderRule("nom_client", "Nom Client", r"Nom Client[:\s]+(.*)")
 CLIENT_ADDRESS = HeaderRule("adresse", "Adresse", r"Adresse[:\s]+(.*)")
 TAX_ID = HeaderRule("mat_fiscal", "Mat. Fiscal", r"Mat\. Fiscal[:\s]+(\S*)")
-PHONE = HeaderRule("tel_fournisseur", "N° téléphone", r"N° téléphone\s*[:-]?\s*(\d{2}[\s.]?\d{3}[\s.]?\d{3,4})")
-FAX = HeaderRule("fax_fournisseur", "Fax", r"Fax\s*[:-]?\s*(\d{2}[\s.]?\d{3}[\s.]?\d{3,4})")
+PHONE = HeaderRule("tel_fournisseur", "N° téléphone", r"N° téléphone\s*+[:-]?\s*(\d{2}[\s.]?\d{3}[\s.]?\d{3,4})")
+FAX = HeaderRule("fax_fournisseur", "Fax", r"Fax\s*+[:-]?\s*(\d{2}[\s.]?\d{3}[\s.]?\d{3,4})")
 SUPPLIER_ADDRESS = HeaderRule("adresse_f", "Adresse", r"Adresse\s*[:-]?\s*(.*)")
 
 # "Adresse" is the supplier's on some layouts and the client's on others, hence two profiles.

@@ -71,7 +71,7 @@ def _strict_item(line: Column) -> Column:
         figures = quantity.try_cast("int"), parse_amount(price), parse_amount(amount)
         return _item(F.lit(EXACT), ref, null_if_empty(strip(designation)), *figures, rate)
 
-    return F.when(line.rlike(java_pattern(_HAS_ITEM)), bind(groups(line, f".*?{ITEM}"), typed))
+    return F.when(line.rlike(java_pattern(_HAS_ITEM)), bind(groups(line, f".*?(?<![A-Z0-9-]){ITEM}"), typed))
 
 
 def _clean(line: Column) -> Column:

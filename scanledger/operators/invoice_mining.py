@@ -28,7 +28,7 @@ from scanledger.schemas import ITEM_COLUMNS
 SUMMARY_TEXTS = {
     "num_facture": r"(?:N°|Facture)[:\s]*(?:VF[:\s]*)?([A-Z]?\d+[-/]?\d*)",
     "fournisseur": r"Fournisseur[:\s]+(.*)",
-    "date": r"Date\s*[:-]?\s*(\d\d?\.?\s\w+\s\d{4}|\d\d[-/.]\d\d[-/.]\d{4})",
+    "date": r"Date\s*+[:-]?\s*(\d\d?\.?\s\w+\s\d{4}|\d\d[-/.]\d\d[-/.]\d{4})",
     "adresse_fournisseur": r"Adresse Fournisseur[:\s]+(.*)",
     "telephone": r"T[ée]l[éphone.: -]+([+\d\s()/]+)",
     "fax": r"Fax[: -]+([\d\s()]+)",
@@ -36,9 +36,9 @@ SUMMARY_TEXTS = {
     "produit": r"(?-i)((?:Honoraires|Débours|Produit|SAC A DOS|Assistance Comptable).+)",
 }
 SUMMARY_AMOUNT_LABELS = {
-    "montant": r"(?:Soit HT|Montant|Total TTC|Total)\s*:?\s*",
+    "montant": r"(?:Soit HT|Montant|Total TTC|Total)\s*+:?\s*",
     "tva": r"TVA[:\s]+(?:\d+ ?%[:\s]*)?",
-    "net_a_payer": r"(?:Net [àa] Payer|Total [àa] Payer(?!.*Net [àa] Payer\s*:?\s*\d))\s*:?\s*",
+    "net_a_payer": r"(?:Net [àa] Payer|Total [àa] Payer(?!.*Net [àa] Payer\s*+:?\s*\d))\s*+:?\s*",
 }
 
 # A row of the VAT table (base, rate, tax), and a serial number with its warranty.
@@ -131,10 +131,8 @@ def warranty_serials(pages: DataFrame) -> DataFrame:
     serial, length, unit = (F.regexp_extract(line, java_pattern(SERIAL), group) for group in (1, 2, 3))
     lines = split_lines(pages).where(any_of(line.contains(label) for label in ("%", "SN:", DATE.label)))
     above = Window.partitionBy(*PAGE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    with_product = (
-        lines.withColumn("ref", F.last(read_item(line, recover=True), True).over(above)["ref"])
-        .where(line.contains("SN:") | line.contains(DATE.label))
-    )
+    item_above = F.last(read_item(line, recover=True), ignorenulls=True).over(above)
+    with_product = lines.withColumn("ref", item_above["ref"]).where(line.contains("SN:") | line.contains(DATE.label))
     dated = carry_last(header_fields(with_product, [DATE]), ["date"], "document")
     return (
         dated.where(line.rlike(java_pattern(SERIAL)))

@@ -184,6 +184,14 @@ def test_correction_undoes_misreadings_and_feeds_the_miners(spark, tmp_path):
     assert rows_of(coverage.agg(F.sum("with_date"), F.sum("repaired_lines"))) == [(80, 80)]
 
 
+def test_a_huge_page_is_corrected_from_its_first_token_to_its_last(spark, tmp_path):
+    # The misread amounts are made up for the test.
+    noisy = " é |\n".join(f"{number},O00" for number in range(50_000))
+    data = write_tables(tmp_path, ocr_dumps=[{"source": "lot.txt", "content": f"===== Page 1 =====\n{noisy}"}])
+    (page,) = invoices.correct_ocr_text(spark, data).collect()
+    assert (page.correction_count, page.text) == (50_000, noisy.replace("O", "0"))
+
+
 def test_correction_makes_more_sample_invoices_reconcile_and_spoils_none(spark, medium, tmp_path):
     invoices.correct_ocr_text(spark, medium, str(tmp_path))
     before, after = (
