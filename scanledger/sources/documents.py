@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scanledger.operators.joins import union_all
 from scanledger.operators.ocr import select_documents
+from scanledger.sources.filesystem import store_for_tasks
 from scanledger.workspace import stage
 
 _LISTING_BATCH_ROWS = 10_000
@@ -25,7 +26,6 @@ _FETCH_TASK_BYTES = 128 << 20
 _ENTRIES = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "size": pa.int64()}
 )
-_S3_OPTIONS = {"endpoint": "endpoint_override", "access.key": "access_key", "secret.key": "secret_key"}
 
 
 def read_documents(
@@ -40,7 +40,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
     The folders of each level are listed in parallel.
     """
-    store, base = _open_store(spark, root)
+    store, base = store_for_tasks(spark, root)
     folders, levels = spark.range(1).select(F.lit(base).alias("path")), []
     while not folders.isEmpty():
         entries = folders.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
@@ -58,19 +58,10 @@ def fetch_objects(listing: DataFrame, root: str) -> DataFrame:
     total_bytes = listing.agg(F.sum("size")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _FETCH_TASK_BYTES)
     return listing.repartition(tasks, "object_key").mapInArrow(
-        partial(_fetch, *_open_store(spark, root)), "object_key string, modified_at timestamp_ntz, content binary"
+        partial(_fetch, *store_for_tasks(spark, root)), "object_key string, modified_at timestamp_ntz, content binary"
     )
 
 
-def _open_store(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds ``root``, and its path there. S3 takes the session's S3A settings."""
-    scheme, _, bucket_path = root.rstrip("/").partition("://")
-    if scheme not in ("s3", "s3a"):
-        return fs.FileSystem.from_uri(root.rstrip("/"))
-    options = {option: spark.conf.get(f"spark.hadoop.fs.s3a.{name}", None) for name, option in _S3_OPTIONS.items()}
-    return fs.S3FileSystem(**options), bucket_path
-
-
 def _list_folders(store: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries = (
         {"path": entry.path, "is_folder": not entry.is_file, "modified_at": entry.mtime, "size": entry.size}

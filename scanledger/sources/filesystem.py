@@ -4,12 +4,29 @@ import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 _COPY_BUFFER_BYTES = 1 << 20
+_S3_OPTIONS = {"endpoint": "endpoint_override", "access.key": "access_key", "secret.key": "secret_key"}
+
+
+def store_for_tasks(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which Python tasks reach ``path``, and the path there.
+
+    S3 takes the session's S3A settings.
+    """
+    scheme, _, location = Files(spark).qualified(path).partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), location
+    if scheme in ("s3", "s3a"):
+        options = {option: spark.conf.get(f"spark.hadoop.fs.s3a.{name}", None) for name, option in _S3_OPTIONS.items()}
+        return fs.S3FileSystem(**options), location.strip("/")
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
 
 
 class Files:
