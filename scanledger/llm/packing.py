@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm.frames import store
-from scanledger.llm.tasks import gathered, utf8
+from scanledger.llm.tasks import Shared, gathered, utf8
 from scanledger.llm.tokenizer import ID_TYPE, DocumentEncoder
 from scanledger.llm.words import ranges
 from scanledger.operators.joins import union_all
@@ -81,7 +81,7 @@ def pack_documents(documents: DataFrame, encoder: DocumentEncoder, packing: Pack
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     fields = f"doc_id long, piece int, start long, length long, ids binary, {_PLACE}"
-    pieces = store(texts.mapInArrow(partial(_pack_leaves, encoder, packing), fields))
+    pieces = store(texts.mapInArrow(partial(_pack_leaves, Shared(documents.sparkSession, encoder), packing), fields))
     underfull = pieces.where("is_open").withColumnsRenamed(dict(zip(("sequence_id", "offset"), _ORIGIN)))
     moved = underfull.join(_merge_underfull(underfull.select(*_ORIGIN, "length"), packing), _ORIGIN)
     return pieces.where("NOT is_open").select(*PIECE_COLUMNS).union(moved.select(*PIECE_COLUMNS))
@@ -109,11 +109,11 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int)
     return pa.record_batch(columns, list(PIECE_COLUMNS[: len(columns)]))
 
 
-def _pack_leaves(encoder: DocumentEncoder, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _pack_leaves(encoder: Shared[DocumentEncoder], packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator:
     cut = (
         _cut(batch["doc_id"][rows], ids, counts, packing.capacity)
         for batch in batches
-        for rows, ids, counts in encoder.encode(batch["text"])
+        for rows, ids, counts in encoder.value.encode(batch["text"])
     )
     next_id = TaskContext.get().partitionId() << 32
     for parts in gathered(cut, packing.leaf_bytes, lambda part: part.nbytes):

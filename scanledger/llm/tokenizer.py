@@ -1,10 +1,11 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
+import string
 from array import array
-from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, partial
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -23,13 +24,15 @@ ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 2 << 20
 _CACHE_BYTES = 64 << 20
 _SLOT_BITS = 23
-_BATCH = 256
-_BYTE_LEVEL_SPACE = "Ġ"
+
+# Latin, Greek and Cyrillic, whose letters are normalized each by itself.
+_ALPHABETS = range(0x530)
 
 # The UTF-8 bytes with which no white space begins.
 _STARTS_A_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_PROBE = "  It's one of the  12 345 ΟΔΟΣ (a) , été, etc...\n\n b \n\t c   d 'll 中 文 x.y  "
+_IS_VISIBLE = np.array([0x20 < byte < 0x7F for byte in range(256)])
+_PROBE = "  It's one of the  12 345 ΟΔΟΣ (a) , été, etc...\n\n b \n\t c   d 'll 中 文 x.y!\nÜber-all  "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -43,7 +46,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 class DocumentEncoder:
     """Gives the library's ids for whole texts, with no special tokens added but ``end_id`` after each text.
 
-    Most vocabularies never merge across the space before a word or into the stop after it. For those,
+    Most vocabularies never merge across the space before a word or into the mark after it. For those,
     texts are cut there and each distinct word is encoded only once, which is several times faster.
     Whether a vocabulary is of this kind is tried out on an awkward sentence; any other gets whole texts.
 
@@ -59,7 +62,7 @@ class DocumentEncoder:
         """For each chunk of UTF-8 texts: its rows, their ids one after another, and how many each has."""
         for rows in chunks(texts, _CHUNK_BYTES):
             some = texts[rows].to_pylist()
-            ids, ends = self._by_word(some) if self._cuts_at_words else self._whole([text.decode() for text in some])
+            ids, ends = self._by_word(some) if self._cuts_at_words else self._whole(some)
             yield rows, np.insert(ids, ends[1:], self.end_id).astype(ID_TYPE, copy=False), np.diff(ends) + 1
 
     @cached_property
@@ -78,86 +81,123 @@ class DocumentEncoder:
 
     @cached_property
     def _cuts_at_words(self) -> bool:
-        tokenizer = self._tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        is_cut_apart = any(set(token.content) & set(" .,") or token.lstrip or token.rstrip for token in added)
-        if tokenizer.pre_tokenizer is None or is_cut_apart:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        spans_a_space = any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added)
+        if self._tokenizer.pre_tokenizer is None or spans_a_space or len(self._model_words("one, of the.")) != 5:
             return False
-        splits_words = len(tokenizer.pre_tokenizer.pre_tokenize_str("one, of the.")) == 5
-        return splits_words and np.array_equal(self._by_word([_PROBE.encode()])[0], self._whole([_PROBE])[0])
+        return np.array_equal(self._by_word([_PROBE.encode()])[0], self._whole([_PROBE.encode()])[0])
+
+    @cached_property
+    def _ends_a_word(self) -> np.ndarray:
+        """The bytes before which a word is cut: a line break, and punctuation that no special token holds."""
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return np.array([mark in f"{string.punctuation}\n" and mark not in special for mark in map(chr, range(256))])
 
     @cached_property
-    def _word_marks(self) -> tuple[np.ndarray, bool]:
-        """Which ids stand at the edge of a word, and whether that is its end rather than its start."""
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab()
-        marked = np.zeros(max(vocabulary.values()) + 1, bool)
-        for token, token_id in vocabulary.items():
-            marked[token_id] = token.endswith(suffix) if suffix else token.startswith(_BYTE_LEVEL_SPACE)
-        return marked, bool(suffix)
-
-    def _whole(self, texts: Sequence[str]) -> Encoded:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        encoded = [array("I", one.ids) for batch in batched(texts, _BATCH) for one in encode(list(batch))]
-        return np.frombuffer(b"".join(encoded), np.uint32), np.cumsum([0, *map(len, encoded)])
-
-    def _plain_words(self, words: Sequence[str]) -> Encoded:
-        """Encode words of a space and letters as one text, which halves the cost, and part the ids at the marks."""
-        ids, _ = self._whole(["".join(words)])
-        marked, at_end = self._word_marks
-        marks = np.flatnonzero(marked[ids])
-        if len(marks) != len(words):
-            return self._whole(words)
-        return ids, np.append(0, marks + 1) if at_end else np.append(marks, len(ids))
+    def _plain_words(self) -> tuple[re.Pattern, dict[int, str]]:
+        """The words that reach the model letter by letter, and how it then sees each letter and a leading space."""
+        letters = {code: self._model_words(chr(code)) for code in _ALPHABETS if chr(code).isalpha()}
+        spelling = {code: seen[0] for code, seen in letters.items() if len(seen) == 1}
+        space = "".join(self._model_words(" a")).removesuffix(spelling[ord("a")])
+        return re.compile(f" ?[{''.join(map(chr, spelling))}]+"), {**spelling, ord(" "): space}
+
+    def _model_words(self, text: str) -> list[str]:
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _whole(self, texts: list[bytes]) -> Encoded:
+        return _flattened(_packed(self._ids(text.decode()) for text in texts))
 
     def _new_words(self, words: pa.Array) -> pa.Array:
-        spelled = np.array(words.cast(pa.large_string()))
-        is_plain = np.array([word[0] == " " and word[1:].isalpha() for word in spelled], bool)
-        encoded = [*map(self._plain_words, batched(spelled[is_plain], _BATCH)), self._whole(spelled[~is_plain])]
-        lists = pa.concat_arrays([pa.LargeListArray.from_arrays(ends, ids) for ids, ends in encoded])
-        return lists.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+        (plain, spelling), tokenize = self._plain_words, self._tokenizer.model.tokenize
+        return _packed(
+            [token.id for token in tokenize(word.translate(spelling))] if plain.fullmatch(word) else self._ids(word)
+            for word in np.array(words.cast(pa.large_string()))
+        )
 
     def _by_word(self, texts: list[bytes]) -> Encoded:
         joined = b"".join([*texts, bytes(8)])
         data = np.frombuffer(joined, np.uint8)
         text_ends = np.cumsum([0, *map(len, texts)])
+        # White space and the usual punctuation all come before the capitals.
+        marks = np.flatnonzero(data[: text_ends[-1]] < ord("A"))
+        before, mark, after = data[marks - 1], data[marks], data[marks + 1]
         is_cut = np.zeros(len(data), bool)
-        spaces = np.flatnonzero(data == ord(" "))
-        is_cut[spaces] = _STARTS_A_WORD[data[spaces + 1]]
-        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-        is_cut[stops] = _IS_LETTER[data[stops - 1]]
+        is_cut[marks] = (mark == ord(" ")) & _STARTS_A_WORD[after] | _IS_LETTER[before] & self._ends_a_word[mark]
+        is_cut[marks[(mark == ord("\n")) & _IS_VISIBLE[before] & _STARTS_A_WORD[after]] + 1] = True
         is_cut[text_ends - 1] = False
         is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
-        ids, ends = self._cache.ids(joined, cuts, self._new_words)
+        ids, ends = _flattened(self._cache.ids(joined, cuts, self._new_words))
         return ids, ends[np.searchsorted(cuts, text_ends)]
 
 
+class _Shelf:
+    """Byte strings in one buffer, which can grow without being copied each time."""
+
+    def __init__(self):
+        self._ends, self._data = array("q", [0, 0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._ends) - 1
+
+    def size(self) -> int:
+        return len(self._data) + len(self._ends) * self._ends.itemsize
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return _binary(self._ends, self._data).take(entries)
+
+    def extend(self, values: pa.Array) -> None:
+        ends = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1)
+        self._ends.frombytes((ends[1:] + len(self._data)).tobytes())
+        self._data += values.buffers()[2][: ends[-1]]
+
+    def keep_first(self, count: int) -> None:
+        del self._ends[count + 1 :], self._data[self._ends[-1] :]
+
+
 class _WordCache:
     """The ids of words met before. A hash suggests an entry, which counts only if its bytes are the word's."""
 
     def __init__(self):
         self._entry_of = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._words = pa.array([b""], pa.large_binary())
-        self._ids = pa.array([[]], pa.large_list(pa.uint32()))
+        self._words, self._ids = _Shelf(), _Shelf()
 
-    def ids(self, data: bytes, cuts: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> Encoded:
-        """The ids of the words between the cuts. Those not met before go to ``encode``, once each."""
+    def ids(self, data: bytes, cuts: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of the words between the cuts. Those not met before go to ``encode``, once each."""
         self._make_room()
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        words = _binary(cuts, data)
         slots = (word_hashes(data, cuts[:-1], cuts[1:]) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-        entries = self._entry_of[slots]
-        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
-        new = words.take(missing).dictionary_encode()
-        self._entry_of[slots[missing]] = entries[missing] = new.indices.to_numpy() + len(self._words)
-        self._words = pa.concat_arrays([self._words, new.dictionary])
-        self._ids = pa.concat_arrays([self._ids, encode(new.dictionary)])
-        found = self._ids.take(entries)
-        return found.values.to_numpy(), found.offsets.to_numpy()
+        entries = self._entry_of.take(slots)
+        missing = pc.indices_nonzero(pc.not_equal(self._words.take(entries), words)).to_numpy()
+        if len(missing):
+            new = words.take(missing).dictionary_encode()
+            self._ids.extend(encode(new.dictionary))
+            self._entry_of[slots[missing]] = entries[missing] = new.indices.to_numpy() + len(self._words)
+            self._words.extend(new.dictionary)
+        return self._ids.take(entries)
 
     def _make_room(self) -> None:
         """When full, keep the older half: a frequent word is met early."""
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+        if self._words.size() + self._ids.size() > _CACHE_BYTES:
             kept = len(self._words) // 2 + 1
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
             self._entry_of[self._entry_of >= kept] = 0
+            self._words.keep_first(kept)
+            self._ids.keep_first(kept)
+
+
+def _binary(ends: Sequence[int], data: bytes | bytearray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([array("I", ids).tobytes() for ids in id_lists], pa.large_binary())
+
+
+def _flattened(packed: pa.Array) -> Encoded:
+    ends = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1) // ID_TYPE.itemsize
+    return np.frombuffer(packed.buffers()[2], np.uint32, ends[-1]), ends
