@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from scanledger.llm import dac
 from scanledger.llm.frames import DOCUMENT_KEY, keyed_texts, store
 from scanledger.llm.shards import ShardFolder, dealt_files, new_shard_folder, read_manifest, write_manifest
-from scanledger.llm.tasks import gathered, utf8
+from scanledger.llm.tasks import Shared, gathered, utf8
 from scanledger.llm.tokenizer import ID_TYPE, DocumentEncoder
 from scanledger.operators.ranking import running_totals
 
@@ -74,7 +74,7 @@ def write_tokens(
     shards = new_shard_folder(documents.sparkSession, folder)
     ordered = keyed_texts(documents).repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
     written = ordered.select("doc_id", utf8().alias("text")).mapInArrow(
-        partial(_write_shards, shards, encoder, shard_tokens),
+        partial(_write_shards, shards, Shared(documents.sparkSession, encoder), shard_tokens),
         "file string, place long, n_tokens long, n_documents long",
     )
     summed = running_totals(store(written), ["place"], {"end": F.col("n_tokens")})
@@ -100,11 +100,11 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return located.sortWithinPartitions("position").mapInArrow(fetch, "position long, token long")
 
 
-def _write_shards(shards: ShardFolder, encoder: DocumentEncoder, limit: int, batches: Iterator) -> Iterator:
+def _write_shards(shards: ShardFolder, encoder: Shared[DocumentEncoder], limit: int, batches: Iterator) -> Iterator:
     encoded = (
         (batch["doc_id"][rows].to_pylist(), ids, counts)
         for batch in batches
-        for rows, ids, counts in encoder.encode(batch["text"])
+        for rows, ids, counts in encoder.value.encode(batch["text"])
     )
     first_place = TaskContext.get().partitionId() << 32
     for place, parts in enumerate(gathered(encoded, limit, lambda part: len(part[1])), first_place):
