@@ -14,9 +14,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scanledger.llm import jobs
+from scanledger.llm.__main__ import main
 from scanledger.llm.capture_index import build_capture_index, merge_runs
 from scanledger.llm.urls import url_key
 from scanledger.llm.warc import gzip_members, parse_record, read_archives, restore_pages, write_archives
+from scanledger.sources.stores import ParquetStore
 from tests.llm.support import prose, with_clashes
 from tests.support import evaluate, in_order, read_rows, rows_of
 
@@ -110,3 +112,9 @@ def test_the_sample(spark, medium):
 def test_no_pages(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path))
     assert read_archives(spark, str(tmp_path)).collect() == build_capture_index(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_keeps_the_archives_beside_the_result(spark, small, tmp_path):
+    main(["archived_pages", "--data", small, "--output", str(tmp_path)])
+    index = ParquetStore(spark, str(tmp_path / "tables")).read("archived_pages")
+    assert index.count() == restore_pages(spark, str(tmp_path / "archived_pages")).count() > 0
