@@ -15,6 +15,9 @@ type Store = Callable[[DataFrame], DataFrame]
 # Tells documents apart even where an id was used for several texts.
 DOCUMENT_KEY = ("doc_id", "version")
 
+# A prime, so that ids of any regular pattern spread over all lots.
+_ID_LOTS = 4_194_301
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,6 +79,16 @@ def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column], how:
     return (joined.withColumns(added) if added else joined).drop(*hidden.values())
 
 
+def narrowed(texts: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """The texts whose id is in the one column of ``doc_ids``, and few others, so that a join shuffles less.
+
+    Only the ids' lots are broadcast, and there is a fixed number of those. Once millions of ids are
+    wanted they fill all lots, and the join that follows does the whole work.
+    """
+    wanted = F.broadcast(doc_ids.select(F.pmod(doc_ids.columns[0], _ID_LOTS).alias("wanted_lot")).distinct())
+    return texts.join(wanted, F.pmod("doc_id", _ID_LOTS) == F.col("wanted_lot"), "left_semi")
+
+
 def lowest(rows: DataFrame, priority: str, count: int) -> DataFrame:
     """The ``count`` rows of lowest priority, and any that tie with the last, left in their partitions."""
     cutoff = rows.select(priority).orderBy(priority).limit(count).agg(F.max(priority)).first()[0]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from scanledger.llm.clusters import clusters, spanning_stars
-from scanledger.llm.frames import DOCUMENT_KEY, Store
+from scanledger.llm.frames import DOCUMENT_KEY, Store, narrowed
 from scanledger.llm.minhash import Banding
 from scanledger.llm.tasks import Columns, map_texts
 from scanledger.llm.words import LOWER_CASE, Words
@@ -62,10 +62,11 @@ def repeated_paragraphs(
 
     keyed = distinct.select(F.explode("keys").alias("key"), "node", "copies", "n_words")
     members = keep(lookup(keyed, keyed.groupBy("key").count().where("count > 1").select("key"), "key"))
-    wanted = distinct.join(members.select("node").distinct(), "node").select("digest", "source_id", "node")
+    wanted = keep(distinct.join(members.select("node").distinct(), "node").select("digest", "source_id", "node"))
     # The texts are read again rather than stored, since few paragraphs collide with any other.
-    spelled = map_texts(texts, partial(_spell, likeness), "digest binary, source_id long, text string")
-    spelled = spelled.join(keep(wanted), ["digest", "source_id"]).select("node", "text").distinct()
+    holders = narrowed(texts, wanted.select("source_id"))
+    spelled = map_texts(holders, partial(_spell, likeness), "digest binary, source_id long, text string")
+    spelled = spelled.join(wanted, ["digest", "source_id"]).select("node", "text").distinct()
     shingles = keep(map_texts(spelled, partial(_shingle_sets, likeness), "node long, shingles array<long>"))
 
     roots = clusters(keep(similar_members(members, shingles, likeness.similarity, keep, block_weight)))

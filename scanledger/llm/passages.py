@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.frames import DOCUMENT_KEY, Store
+from scanledger.llm.frames import DOCUMENT_KEY, Store, narrowed
 from scanledger.llm.minhash import sliding_minima
 from scanledger.llm.tasks import Columns, map_texts
 from scanledger.llm.words import LOWER_CASE, Words, ranges
@@ -39,8 +39,9 @@ def repeated_passages(texts: DataFrame, min_words: int, keep: Store) -> DataFram
     is_later = F.coalesce(F.col("doc_id") > F.col("source_id"), F.lit(False))
 
     doubtful = placed.where(F.col("is_varied") & ~is_later).groupBy(*DOCUMENT_KEY)
-    doubtful = doubtful.agg(F.collect_set(F.struct("first_word", "n_words", "anchor")).alias("runs"))
-    windows = keep(map_texts(lookup(texts, doubtful, DOCUMENT_KEY), partial(_windows, min_words), _STRETCH))
+    doubtful = keep(doubtful.agg(F.collect_set(F.struct("first_word", "n_words", "anchor")).alias("runs")))
+    suspects = narrowed(texts, doubtful.select("doc_id")).join(doubtful, list(DOCUMENT_KEY))
+    windows = keep(map_texts(suspects, partial(_windows, min_words), _STRETCH))
     single = lookup(windows, _in_several_documents(windows, _CONTENT), _CONTENT)
     columns = [*DOCUMENT_KEY, "first_word", "n_words", "source_id"]
     return placed.select(columns).union(single.select(columns)).where(is_later)
