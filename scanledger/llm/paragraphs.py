@@ -115,7 +115,8 @@ def _tiles(judged: DataFrame, block_weight: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.col("open") + F.when(settled, 0).otherwise(F.col("closed")) - 1)
     dealt = lookup(judged, buckets.where("open > 0 AND size > 1"), "key")
     dealt = dealt.select("key", "node", block.alias("block"), F.explode(partners).alias("partner"))
-    tiles = dealt.groupBy("key", F.least("block", "partner"), F.greatest("block", "partner"))
+    # As one value the tile gets a shuffle of its own; Spark would otherwise keep a whole bucket in one task.
+    tiles = dealt.groupBy(F.array("key", F.least("block", "partner"), F.greatest("block", "partner")))
     tiles = tiles.agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
     named = tiles.withColumn("tile", F.unhex(F.md5(F.col("nodes").cast("string"))))
     return named.select("tile", F.explode("nodes").alias("node"))
