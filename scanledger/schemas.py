@@ -13,6 +13,7 @@ MONEY = "decimal(18,3)"
 MONEY_TOTAL = "decimal(28,3)"
 
 ITEM_COLUMNS = ("ref", "designation", "qte", "prix_unit", "montant", "tva")
+KEYED_FIELDS = ("num_facture", "fournisseur", "date", "code_client", "net_a_payer")
 CONTACT_COLUMNS = ("adresse_f", "tel_fournisseur", "fax_fournisseur")
 
 
@@ -46,6 +47,7 @@ _LOAD_TIME = {"loaded_at": "timestamp_ntz"}
 
 TABLES: Mapping[str, Schema] = {
     "scan_files": {"object_key": "string", "modified_at": "timestamp_ntz", "content": "binary"},
+    "raster_scans": {"object_key": "string", "content": "binary"},
     "page_images": {
         "doc_id": "string",
         "page_no": "int",
@@ -57,6 +59,11 @@ TABLES: Mapping[str, Schema] = {
     "ocr_dumps": {"source": "string", "written_at": "timestamp_ntz", "content": "string"},
     "ocr_texts": text_columns("filename", "extracted_text", "doc_type"),
     "line_labels": {"line_id": "bigint", **text_columns("line", "line_type")},
+    "proof_pages": {"page_id": "bigint", **text_columns("text", "proofread")},
+    "keyed_invoices": {
+        **text_columns("filename", "layout", "extracted_text", *KEYED_FIELDS),
+        "items": f"array<struct<{','.join(f'{name}:string' for name in ITEM_COLUMNS)}>>",
+    },
     "cv_pages": {
         "fichier": "string",
         "page_no": "int",
@@ -72,5 +79,5 @@ TABLES: Mapping[str, Schema] = {
     "fournisseur": text_columns("fournisseur", *CONTACT_COLUMNS),
 }
 
-# The numeric columns by which the large tables are divided among tasks when read from a database.
-SPLIT_COLUMNS = {"achat": "id", "facture_temp": "batch_id", "line_labels": "line_id"}
+# The columns by which the large tables are divided among tasks when read from a database.
+SPLIT_COLUMNS = {"achat": "id", "facture": "num_facture", "facture_temp": "batch_id", "line_labels": "line_id"}

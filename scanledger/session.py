@@ -1,7 +1,9 @@
 """Spark sessions with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -17,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STEPS_AT_ONCE = 8
+
 
 def build_session(
     app_name: str = "scanledger", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,6 +30,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that each fills the cores that the others' last tasks leave idle."""
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def object_store_settings(
     endpoint: str, access_key: str | None = None, secret_key: str | None = None
 ) -> dict[str, str]:

@@ -5,22 +5,22 @@ The one thing that CSV cannot keep is the difference between null and empty text
 
 import csv
 import io
-import logging
-from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanledger.functions.text import flatten_text
 from scanledger.operators.csv_lines import QUOTING
 from scanledger.schemas import Schema, ddl, text_columns
+from scanledger.sources.assembly import assembler
 from scanledger.sources.filesystem import Files
 
-log = logging.getLogger(__name__)
+# The name of the one file in a folder that `write_single_csv` wrote.
+SINGLE_FILE = "part-00000.csv"
 
-# Where the store cannot join files in place, making one file of many means copying them through one stream.
-# Above this size, what was asked for as one file is delivered as a folder of parts under the same name.
-MAX_COPY_BYTES = 8 << 30
+# A file above this size is worth a look at whether it can be read in splits.
+SPLIT_BYTES = 128 << 20
 
 _DIALECT = {**QUOTING, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_DIALECT = {**_DIALECT, "lineSep": "\n"}
@@ -32,10 +32,12 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV with every column as text, or with ``schema``, whose names must then match the header.
 
-    Values may hold line breaks, which makes each file the work of one task. Pass ``multiLine=False``
-    for a large file that has none.
+    Large files are read in splits, unless a value holds a line break: then only a file's start is
+    known to begin a record. Passing ``multiLine`` spares the pass that finds this out.
     """
-    reader = spark.read.options(**{**_DIALECT, "multiLine": True, **options})
+    if "multiLine" not in options:
+        options["multiLine"] = not _gains_from_splitting(spark, path)
+    reader = spark.read.options(**{**_DIALECT, **options})
     return reader.csv(path, schema=ddl(schema) if schema else None, sep=sep, header=True, enforceSchema=False)
 
 
@@ -51,25 +53,23 @@ def write_csv(rows: DataFrame, folder: str, sep: str = ",") -> None:
 
 def write_single_csv(rows: DataFrame, folder: str, sep: str = ",") -> None:
     """Overwrite a folder with exactly one CSV file. The old content stays until the new is complete."""
-
-    def emptied_folder(files: Files) -> str:
-        write_csv(rows.limit(0), folder, sep)
-        (header_only,) = _parts(files, folder)
-        return header_only
-
-    _deliver(rows, folder, sep, emptied_folder)
+    files = Files(rows.sparkSession)
+    with files.scratch_beside(folder) as scratch:
+        if list(files.sizes(folder)) == [SINGLE_FILE]:
+            _deliver(rows, sep, f"{scratch}/parts", f"{folder}/{SINGLE_FILE}")
+        else:
+            files.make_folder(f"{scratch}/folder")
+            _deliver(rows, sep, f"{scratch}/parts", f"{scratch}/folder/{SINGLE_FILE}")
+            files.exchange_folder(f"{scratch}/folder", folder)
 
 
 def publish_csv(rows: DataFrame, file_path: str, sep: str = ",") -> None:
-    """Deliver rows as one named file with one header, replacing any earlier file in a single step."""
+    """Deliver any number of rows as one named file with one header, replacing any earlier file in a single step."""
     files = Files(rows.sparkSession)
-    if not files.is_folder(file_path):
-        _deliver(rows, file_path, sep, lambda _: file_path)
-    elif all(name.startswith(("part-", "_SUCCESS")) for name in files.sizes(file_path)):
-        # An earlier delivery was too large for one file.
-        write_single_csv(rows, file_path, sep)
-    else:
-        raise IsADirectoryError(f"{file_path} is a folder with other files in it")
+    if files.is_folder(file_path):
+        raise IsADirectoryError(f"{file_path} is a folder")
+    with files.scratch_beside(file_path) as scratch:
+        _deliver(rows, sep, scratch, file_path)
 
 
 def write_document_text(documents: DataFrame, folder: str) -> None:
@@ -99,23 +99,21 @@ def write_snapshot(rows: DataFrame, base: str, name: str, run_id: str | None = N
     return folder
 
 
-def _deliver(rows: DataFrame, path: str, sep: str, make_target: Callable[[Files], str]) -> None:
+def _gains_from_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large, and no line ends inside quotes."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > SPLIT_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
+def _deliver(rows: DataFrame, sep: str, scratch: str, target: str) -> None:
     """All tasks write their rows at once, and the finished parts are joined behind a header."""
-    files = Files(rows.sparkSession)
-    with files.scratch_beside(path) as scratch:
-        rows.write.csv(scratch, sep=sep, header=False, **_WRITE_DIALECT)
-        parts = _parts(files, scratch)
-        if sum(parts.values()) > MAX_COPY_BYTES and not files.joins_in_place(scratch):
-            log.warning("%s is too large for one file on this store, and becomes a folder of parts", path)
-            write_csv(rows, path, sep)
-            return
-        header = io.StringIO()
-        csv.writer(header, delimiter=sep, lineterminator="\n").writerow(rows.columns)
-        files.write_text(f"{scratch}/header", header.getvalue())
-        files.concatenate([f"{scratch}/header", *parts], f"{scratch}/whole")
-        files.replace(f"{scratch}/whole", make_target(files))
-
-
-def _parts(files: Files, folder: str) -> dict[str, int]:
-    """The paths and sizes of the non-empty files that tasks wrote."""
-    return {f"{folder}/{name}": size for name, size in files.sizes(folder).items() if name.startswith("part-") and size}
+    files, assemble = Files(rows.sparkSession), assembler(rows.sparkSession, target)
+    rows.write.csv(scratch, sep=sep, header=False, **_WRITE_DIALECT)
+    header = io.StringIO()
+    csv.writer(header, delimiter=sep, lineterminator="\n").writerow(rows.columns)
+    files.write_text(f"{scratch}/header", header.getvalue())
+    written = {name: size for name, size in files.sizes(scratch).items() if name.startswith(("header", "part-"))}
+    assemble({f"{scratch}/{name}": size for name, size in written.items() if size}, target)

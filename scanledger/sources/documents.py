@@ -1,13 +1,16 @@
-"""Scanned files in a folder or bucket, as rows of ``object_key``, ``modified_at`` and ``content``.
+"""Files in a folder or bucket, as rows of ``object_key``, ``modified_at`` and ``content``.
 
-Spark's ``binaryFile`` source silently skips empty files and names that start with an underscore,
-and holds the whole listing in one process. A document store has both kinds and hundreds of millions
-of objects, so here the executors list and fetch them, through pyarrow's file systems.
+Spark's file sources silently skip empty files and names that start with an underscore, and hold the
+whole listing in one process. A document store has both kinds and hundreds of millions of objects, so
+here the executors list and fetch them.
 """
 
-from collections.abc import Iterator
+import os
+import posixpath
+from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 from functools import partial
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,9 +19,12 @@ from pyspark.sql import functions as F
 
 from scanledger.operators.joins import union_all
 from scanledger.operators.ocr import select_documents
-from scanledger.sources.filesystem import store_for_tasks
+from scanledger.sources.filesystem import S3_SCHEMES, Files, store_for_tasks
+from scanledger.sources.s3 import S3
 from scanledger.workspace import stage
 
+LISTING = "object_key string, modified_at timestamp_ntz, size bigint"
+
 _LISTING_BATCH_ROWS = 10_000
 _FETCH_BATCH_BYTES = 32 << 20
 _FETCH_TASK_BYTES = 128 << 20
@@ -27,58 +33,89 @@ _ENTRIES = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "size": pa.int64()}
 )
 
+# The markers, checksums and work folders that Spark, Hadoop and this library keep beside data files.
+_NOT_DATA = (
+    r"(?:\A|/)(?:(?:_SUCCESS|\.[^/]*\.crc|[^/]*\._COPYING_)\z"
+    r"|(?:_temporary|_spark_metadata|_(?:unfinished|replaced)-[0-9a-f]{32})/)"
+)
+
 
 def read_documents(
     spark: SparkSession, root: str, prefix: str = "", suffix: str = ".pdf", ignore_case: bool = True
 ) -> DataFrame:
     """The objects under ``root`` with this key prefix and suffix. Only they are downloaded."""
-    return fetch_objects(select_documents(list_objects(spark, root), prefix, suffix, ignore_case), root)
+    return fetch_objects(select_documents(list_objects(spark, root, prefix), prefix, suffix, ignore_case), root)
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """``object_key`` (relative to ``root``), ``modified_at`` and ``size`` of every file at any depth.
+def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The `LISTING` of the files at any depth whose key, their path below ``root``, starts with ``prefix``.
 
-    The folders of each level are listed in parallel.
+    No folder outside the prefix is entered. The folders of each level are listed in parallel, and
+    on a file system or S3 their entries stream out, so that one flat folder may hold them all.
     """
     store, base = store_for_tasks(spark, root)
-    folders, levels = spark.range(1).select(F.lit(base).alias("path")), []
-    while not folders.isEmpty():
-        entries = folders.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
-            partial(_list_folders, store), "path string, is_folder boolean, modified_at timestamp_ntz, size bigint"
-        )
-        levels.append(stage(entries))
-        folders = levels[-1].where("is_folder").select("path")
+    scheme = Files(spark).scheme(root)
+    listers = {"file": _scan_folder, **dict.fromkeys(S3_SCHEMES, S3.of(spark).entries)}
+    entries_of = listers.get(scheme, partial(_ask_store, store))
+
+    top, stem = posixpath.split(f"{base}/{prefix}")
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit(top).alias("path")), []
+    while not levels or not folders.isEmpty():
+        fields = "path string, is_folder boolean, modified_at timestamp_ntz, size bigint"
+        levels.append(stage(folders.mapInArrow(partial(_list_folders, entries_of, stem), fields)))
+        folders = levels[-1].where("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism)
+        stem = ""
     object_key = F.substr("path", F.lit(len(base) + 2)).alias("object_key")
     return union_all(levels).where("NOT is_folder").select(object_key, "modified_at", "size")
 
 
-def fetch_objects(listing: DataFrame, root: str) -> DataFrame:
-    """Download the objects of a listing, with as many tasks as their total size calls for."""
+def data_files(listing: DataFrame) -> DataFrame:
+    """A listing without the markers and unfinished work of writers. No other name is left out."""
+    return listing.where(~F.col("object_key").rlike(_NOT_DATA))
+
+
+def fetch_objects(listing: DataFrame, root: str, compression: str | None = None) -> DataFrame:
+    """Download the objects of a listing, or of a stream of such rows, with as many tasks as their size calls for.
+
+    Their bytes come as they are, or unpacked by their suffix if ``compression`` is "detect".
+    """
     spark = listing.sparkSession
-    total_bytes = listing.agg(F.sum("size")).first()[0] or 0
+    total_bytes = 0 if listing.isStreaming else listing.agg(F.sum("size")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _FETCH_TASK_BYTES)
     return listing.repartition(tasks, "object_key").mapInArrow(
-        partial(_fetch, *store_for_tasks(spark, root)), "object_key string, modified_at timestamp_ntz, content binary"
+        partial(_fetch, *store_for_tasks(spark, root), compression),
+        "object_key string, modified_at timestamp_ntz, content binary",
     )
 
 
-def _list_folders(store: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (
-        {"path": entry.path, "is_folder": not entry.is_file, "modified_at": entry.mtime, "size": entry.size}
-        for batch in batches
-        for folder in batch["path"].to_pylist()
-        for entry in store.get_file_info(fs.FileSelector(folder))
-        if entry.type in (fs.FileType.File, fs.FileType.Directory)
-    )
-    while some := list(islice(entries, _LISTING_BATCH_ROWS)):
+def _scan_folder(folder: str, stem: str) -> Iterator[dict]:
+    if not os.path.isdir(folder):
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.name.startswith(stem) and (entry.is_file() or entry.is_dir()):
+                status = entry.stat()
+                modified = datetime.fromtimestamp(status.st_mtime, timezone.utc)
+                yield {"path": entry.path, "is_folder": entry.is_dir(), "modified_at": modified, "size": status.st_size}
+
+
+def _ask_store(store: fs.FileSystem, folder: str, stem: str) -> Iterator[dict]:
+    for entry in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+        if entry.base_name.startswith(stem) and entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield {"path": entry.path, "is_folder": not entry.is_file, "modified_at": entry.mtime, "size": entry.size}
+
+
+def _list_folders(entries_of: Callable, stem: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for folder in batch["path"].to_pylist() for entry in entries_of(folder, stem))
+    for some in batched(entries, _LISTING_BATCH_ROWS):
         yield pa.RecordBatch.from_pylist(some, _ENTRIES)
 
 
-def _fetch(store: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(store: fs.FileSystem, base: str, compression: str | None, batches: Iterator) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents, held = [], 0
         for done, key in enumerate(batch["object_key"].to_pylist(), start=1):
-            with store.open_input_stream(f"{base}/{key}", compression=None) as stream:
+            with store.open_input_stream(f"{base}/{key}", compression) as stream:
                 contents.append(stream.read())
             held += len(contents[-1])
             if held >= _FETCH_BATCH_BYTES or done == len(batch):

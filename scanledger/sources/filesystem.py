@@ -10,9 +10,11 @@ from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from scanledger.sources.s3 import S3
+
+S3_SCHEMES = ("s3", "s3a")
+
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
-_COPY_BUFFER_BYTES = 1 << 20
-_S3_OPTIONS = {"endpoint": "endpoint_override", "access.key": "access_key", "secret.key": "secret_key"}
 
 
 def store_for_tasks(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
@@ -23,9 +25,8 @@ def store_for_tasks(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]
     scheme, _, location = Files(spark).qualified(path).partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), location
-    if scheme in ("s3", "s3a"):
-        options = {option: spark.conf.get(f"spark.hadoop.fs.s3a.{name}", None) for name, option in _S3_OPTIONS.items()}
-        return fs.S3FileSystem(**options), location.strip("/")
+    if scheme in S3_SCHEMES:
+        return S3.of(spark).file_system(), location.strip("/")
     return fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
 
 
@@ -53,12 +54,30 @@ class Files:
         store, location = self._locate(path)
         return store.makeQualified(location).toString()
 
+    def scheme(self, path: str) -> str:
+        """The kind of store that holds a path, such as ``file`` or ``s3a``."""
+        return self.qualified(path).partition(":")[0]
+
     def sizes(self, folder: str) -> dict[str, int]:
         """The length in bytes of each entry of a folder, by name. A missing folder is empty."""
         store, location = self._locate(folder)
         entries = store.listStatus(location) if store.exists(location) else []
         return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder, and those above it."""
+        store, location = self._locate(path)
+        store.mkdirs(location)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        store, location = self._locate(path)
+        stream = store.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str = "") -> None:
         """Write a small UTF-8 file, such as a marker or a header."""
         store, location = self._locate(path)
@@ -74,23 +93,10 @@ class Files:
         return store.hasPathCapability(location, _CONCAT_CAPABILITY)
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Join non-empty files into a new one in the same folder: in place if possible, else by copying bytes."""
+        """Have the store join non-empty files into a new one in the same folder."""
         store, location = self._locate(target)
-        sources = [self._path(part) for part in parts]
-        if self.joins_in_place(target):
-            store.create(location).close()
-            store.concat(location, self._java_array(self._path, sources))
-            return
-        joined = store.create(location)
-        try:
-            for source in sources:
-                part = store.open(source)
-                try:
-                    self._hadoop.io.IOUtils.copyBytes(part, joined, _COPY_BUFFER_BYTES)
-                finally:
-                    part.close()
-        finally:
-            joined.close()
+        store.create(location).close()
+        store.concat(location, self._java_array(self._path, [self._path(part) for part in parts]))
 
     def replace(self, source: str, target: str) -> None:
         """Rename a finished file over ``target``, so that nobody sees it half written."""
@@ -106,10 +112,21 @@ class Files:
         context = self._hadoop.fs.FileContext.getFileContext(store.getUri(), self._settings)
         context.rename(self._path(source), location, self._java_array(option, [option.OVERWRITE]))
 
+    def exchange_folder(self, source: str, target: str) -> None:
+        """Put a finished folder in the place of ``target``. What was there stays beside it as ``_replaced-<id>``."""
+        aside = _beside(target, "replaced")
+        if self.exists(target):
+            self.replace(target, aside)
+        try:
+            self.replace(source, target)
+        finally:
+            if self.exists(aside) and not self.exists(target):
+                self.replace(aside, target)
+
     @contextmanager
     def scratch_beside(self, path: str) -> Iterator[str]:
         """A new folder next to ``path``, hidden from Spark's readers and removed afterwards."""
-        folder = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_unfinished-{uuid.uuid4().hex}")
+        folder = _beside(path, "unfinished")
         store, location = self._locate(folder)
         try:
             yield folder
@@ -125,3 +142,7 @@ class Files:
         for at, value in enumerate(values):
             array[at] = value
         return array
+
+
+def _beside(path: str, label: str) -> str:
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_{label}-{uuid.uuid4().hex}")

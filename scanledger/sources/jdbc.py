@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -17,15 +18,28 @@ _LOAD_ATTEMPTS = 3
 def read_jdbc(
     spark: SparkSession, url: str, table: str, split_on: str | None = None, splits: int = CONNECTIONS, **options: str
 ) -> DataFrame:
-    """Read a table or view. With ``split_on``, a numeric or date column, ``splits`` tasks read it at once."""
-    ranges = {}
-    if split_on:
-        column = _dialect(spark, url).quoteIdentifier(split_on)
-        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-        low, high = _first_row(spark, url, bounds, options)
-        if low is not None:
-            ranges = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high, "numPartitions": splits}
-    return spark.read.load(format="jdbc", url=url, dbtable=table, **{"fetchsize": 10_000, **options, **ranges})
+    """Read a table or view. With ``split_on``, a number, date or text column, ``splits`` tasks read it at once."""
+    options = {"fetchsize": "10000", **options}
+    whole = spark.read.jdbc(url, table, properties=options)
+    if not split_on:
+        return whole
+    dialect = _dialect(spark, url)
+    column = dialect.quoteIdentifier(split_on)
+    bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS n FROM {table}"
+    low, high, filled = _first_row(spark, url, bounds, options)
+    if not filled or splits < 2:
+        return whole
+    if not isinstance(low, str):
+        ranges = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high, "numPartitions": splits}
+        return spark.read.load(format="jdbc", url=url, dbtable=table, **{**options, **ranges})
+
+    # Texts cannot be divided by arithmetic, so the database names the values at even steps in its own order.
+    ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+    steps = (f"{ordered} OFFSET {filled * at // splits} ROWS FETCH FIRST 1 ROWS ONLY" for at in range(1, splits))
+    cuts = [dialect.compileValue(_first_row(spark, url, step, options)[0]) for step in steps]
+    between = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+    predicates = [f"{column} IS NULL OR {column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
+    return spark.read.jdbc(url, table, predicates=predicates, properties=options)
 
 
 def write_jdbc(rows: DataFrame, url: str, table: str, mode: str = "overwrite", **options: str) -> None:

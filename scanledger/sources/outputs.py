@@ -40,6 +40,11 @@ class Output:
         self.tables.replace(name, rows)
         return self.tables.read(name)
 
+    def earlier_table(self, name: str, *columns: str) -> DataFrame | None:
+        """What an earlier run stored under this name, if that has these columns."""
+        earlier = self.tables.read(name) if self.tables.exists(name) else None
+        return earlier if earlier is not None and set(columns) <= set(earlier.columns) else None
+
     def export_csv(self, name: str, rows: DataFrame, sep: str = ",") -> None:
         """Overwrite the folder ``name`` with the rows as CSV."""
         (write_single_csv if self.single_files else write_csv)(rows, self.path(name), sep)

@@ -1,20 +1,25 @@
 """Named tables that jobs read and replace."""
 
+import json
 import uuid
-from collections.abc import Iterator
-from typing import Protocol
+from bisect import bisect_left
+from collections.abc import Callable, Collection
+from itertools import count
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scanledger.sources.filesystem import Files
 
-_COMMIT_MARKER = "_COMMITTED"
+_PART = "table_part"
 
 
 class TableStore(Protocol):
     """A place that holds tables by name: `ParquetStore` or `scanledger.sources.jdbc.JdbcStore`."""
 
+    spark: SparkSession
+
     def exists(self, name: str) -> bool:
         """Whether the table has been written."""
 
@@ -28,54 +33,127 @@ class TableStore(Protocol):
         """Add rows to the table, creating it if need be. A failed call adds none."""
 
 
+class Manifest(NamedTuple):
+    """A state of a table: its columns, and for each of its parts the generation and name of each folder."""
+
+    number: int
+    version: int
+    schema: str | None
+    parts: dict[str, list[tuple[int, str]]]
+
+
 class ParquetStore:
     """Tables as Parquet under a folder, with one writer per table at a time.
 
-    Each write goes to a new numbered folder and counts once a marker file is put in it. That needs
-    no rename, so it is as safe on an object store as on HDFS, and readers are never disturbed.
-    Superseded folders are left for the store's own retention rules.
+    Each write goes to a new folder and counts once a numbered manifest lists it, so readers are never
+    disturbed and opening a table reads one small file. Appending merges every ``merge_every`` folders of
+    one generation into one of the next, which keeps a table at a few folders while each row is
+    rewritten only a few times. Superseded folders are left for the store's own retention rules.
+
+    A table may be divided into numbered parts, so that a reader or writer can leave the others alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.merge_every = merge_every
         self._files = Files(spark)
 
     def version(self, name: str) -> int:
         """The number of the table's last finished write, 0 if there is none."""
-        return next((version for version, _ in self._live_writes(name)), 0)
+        return self._manifest(name).version
 
     def exists(self, name: str) -> bool:
-        return self.version(name) > 0
+        return self._files.exists(self._manifest_path(name, 1))
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        folders = [folder for _, folder in self._live_writes(name)]
-        if not folders:
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some of its parts."""
+        manifest = self._manifest(name)
+        if not manifest.version:
             raise LookupError(f"There is no table {name} in {self.root}")
-        return self.spark.read.load(folders, "parquet", schema)
-
-    def replace(self, name: str, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the table. Nothing happens if the table has already reached ``version``."""
-        self._write(name, rows, "replace", version)
-
-    def append(self, name: str, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to the table. Nothing happens if the table has already reached ``version``."""
-        self._write(name, rows, "append", version)
-
-    def _write(self, name: str, rows: DataFrame, kind: str, version: int | None) -> None:
-        current = self.version(name)
-        version = current + 1 if version is None else version
-        if version > current:
-            folder = f"{self.root}/{name}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-            rows.write.parquet(folder)
-            self._files.write_text(f"{folder}/{_COMMIT_MARKER}")
-
-    def _live_writes(self, name: str) -> Iterator[tuple[int, str]]:
-        """The version and folder of each finished write, from the newest back to the last that replaced the table."""
-        for entry in reversed(self._files.sizes(f"{self.root}/{name}")):
-            folder = f"{self.root}/{name}/{entry}"
-            if self._files.exists(f"{folder}/{_COMMIT_MARKER}"):
-                version, kind, _ = entry.split("-")
-                yield int(version), folder
-                if kind == "replace":
-                    return
+        wanted = manifest.parts if parts is None else manifest.parts.keys() & set(map(str, parts))
+        return self._open(name, manifest, [folder for part in wanted for _, folder in manifest.parts[part]])
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        version: int | None = None,
+        part_of: Column | None = None,
+        parts: Collection[int] | None = None,
+    ) -> None:
+        """Make ``rows`` the table, or only its ``parts``, to which ``part_of`` must assign them.
+
+        Nothing happens if the table has already reached ``version``.
+        """
+        old = self._manifest(name)
+        if version is None or version > old.version:
+            kept = {} if parts is None else {part: own for part, own in old.parts.items() if int(part) not in parts}
+            written = {part: [(0, folder)] for part, folder in self._write(name, rows, part_of).items()}
+            self._commit(name, Manifest(old.number + 1, version or old.version + 1, rows.schema.json(), kept | written))
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        version: int | None = None,
+        part_of: Column | None = None,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Add ``rows`` to the table. Nothing happens if it has already reached ``version``.
+
+        ``reduce`` may drop the superseded ones among rows that are merged.
+        """
+        old = self._manifest(name)
+        if version is not None and version <= old.version:
+            return
+        new = Manifest(old.number + 1, version or old.version + 1, old.schema or rows.schema.json(), old.parts)
+        merging, generations = [], {}
+        for part, folder in self._write(name, rows, part_of).items():
+            own, generation, due = new.parts.setdefault(part, []), 0, [folder]
+            while [age for age, _ in own[1 - self.merge_every :]] == [generation] * (self.merge_every - 1):
+                due += [own.pop()[1] for _ in range(self.merge_every - 1)]
+                generation += 1
+            if generation:
+                merging, generations[part] = merging + due, generation
+            else:
+                own.append((0, folder))
+        if merging:
+            merged = self._open(name, new, merging)
+            for part, folder in self._write(name, reduce(merged) if reduce else merged, part_of, balanced=True).items():
+                new.parts[part].append((generations[part], folder))
+        self._commit(name, new)
+
+    def _open(self, name: str, manifest: Manifest, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(manifest.schema)))
+        return reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
+
+    def _write(self, name: str, rows: DataFrame, part_of: Column | None, balanced: bool = False) -> dict[str, str]:
+        """Write to a new folder, and give the folder of each part that got rows."""
+        folder = uuid.uuid4().hex
+        path = f"{self.root}/{name}/{folder}"
+        if part_of is None:
+            (rows.hint("rebalance") if balanced else rows).write.parquet(path)
+            return {"0": folder}
+        rows.withColumn(_PART, part_of).hint("rebalance", _PART).write.parquet(path, partitionBy=_PART)
+        return {entry.split("=")[1]: f"{folder}/{entry}" for entry in self._files.sizes(path) if "=" in entry}
+
+    def _commit(self, name: str, manifest: Manifest) -> None:
+        path = self._manifest_path(name, manifest.number)
+        self._files.write_text(f"{path}.unfinished", json.dumps(manifest._asdict()))
+        self._files.replace(f"{path}.unfinished", path)
+
+    def _manifest(self, name: str) -> Manifest:
+        """The latest manifest. Their numbers have no gaps, so it is found by bisection instead of a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._manifest_path(name, number))
+
+        beyond = next(1 << bits for bits in count() if is_missing(1 << bits))
+        latest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        if not latest:
+            return Manifest(0, 0, None, {})
+        return Manifest(**json.loads(self._files.read_text(self._manifest_path(name, latest))))
+
+    def _manifest_path(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/manifests/{number:010d}.json"

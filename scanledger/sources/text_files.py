@@ -1,18 +1,36 @@
-"""OCR dumps and other text files, read in parallel without losing the order of their content."""
+"""OCR dumps and other text files, read in parallel without losing the order of their content.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+A ``path`` is a file, or a folder whose files count at any depth and whatever their names, except for
+the markers and unfinished work of writers. A compressed file is known by its suffix and read by one task.
+"""
+
+import posixpath
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.text import java_pattern, unix_line_ends
 from scanledger.operators.pages import MARKER, dump_block, find_documents, read_block, split_pages
 from scanledger.operators.ranking import running_totals
+from scanledger.sources.documents import data_files, fetch_objects, list_objects
+from scanledger.sources.filesystem import Files, store_for_tasks
 from scanledger.workspace import stage
 
 # Dumps up to this size are read as one value, which needs no shuffle to number their pages.
 WHOLE_DUMP_BYTES = 32 << 20
+# Other files are cut into splits of this size.
+SPLIT_BYTES = 32 << 20
 
 _MARKER_START = "===== "
 _ROW_NUMBER_BITS = 33
+_READ_BYTES = 4 << 20
+_COMPRESSED = r"\.(?:gz|bz2|zst|lz4)\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +38,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Lines end at LF or CRLF. A lone CR is part of its line.
     """
-    return _numbered(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)).select(
+    return _numbered_records(*_listed(spark, path), "\n").select(
         F.col("source").alias("file_name"),
         F.col("record_no").cast("int").alias("line_no"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -29,59 +47,111 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_whole_dumps(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: ``source``, ``written_at`` and ``content``."""
-    return whole_dumps(spark.read.text(path, wholetext=True, recursiveFileLookup=True))
+    return fetch_dumps(*_listed(spark, path))
 
 
-def whole_dumps(scan: DataFrame) -> DataFrame:
-    """Name the columns of a whole-file text scan, batch or streaming, as a table of dumps."""
-    return scan.select(*_file_columns(), F.col("value").alias("content"))
+def fetch_dumps(listing: DataFrame, root: str) -> DataFrame:
+    """The files of a listing as a table of dumps."""
+    return _with_source(fetch_objects(listing, root, compression="detect"), root).select(
+        "source", "written_at", F.col("content").cast("string")
+    )
 
 
 def read_text_dump(spark: SparkSession, path: str, whole_bytes: int = WHOLE_DUMP_BYTES) -> DataFrame:
     """The page table of the dumps under ``path``. A dump above ``whole_bytes`` is read by many tasks."""
-    is_large = F.col("_metadata.file_size") > whole_bytes
-    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    large = spark.read.text(path, lineSep=f"\n{_MARKER_START}", recursiveFileLookup=True).where(is_large)
-    pages = split_pages(whole_dumps(small))
-    return pages if large.isEmpty() else pages.unionByName(_pages_of_pieces(_numbered(large)))
+    return fetch_pages(*_listed(spark, path), whole_bytes)
+
+
+def fetch_pages(listing: DataFrame, root: str, whole_bytes: int = WHOLE_DUMP_BYTES) -> DataFrame:
+    """The page table of the dumps in a listing."""
+    is_large = F.col("size") > whole_bytes
+    pages = split_pages(fetch_dumps(listing.where(~is_large), root))
+    if listing.where(is_large).isEmpty():
+        return pages
+    return pages.unionByName(_pages_of_pieces(_numbered_records(listing.where(is_large), root, f"\n{_MARKER_START}")))
+
 
+def write_text_dump(pages: DataFrame, folder: str, in_order: bool = False) -> None:
+    """Overwrite a folder with dump files, each document's pages together and in order.
 
-def write_text_dump(pages: DataFrame, folder: str) -> None:
-    """Overwrite a folder with dump files, each document's pages together and in order."""
+    ``in_order`` says that they come so already, as they do straight from whole documents, and spares the shuffle.
+    """
     block = dump_block(F.col("doc_id"), F.col("page_no"), F.col("text"))
     # The LF that Spark puts after each row serves as the first LF of the next block.
     opens_file = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1) == 0
-    ordered = pages.repartition("doc_id").sortWithinPartitions("doc_id", "page_no")
+    ordered = pages if in_order else pages.repartition("doc_id").sortWithinPartitions("doc_id", "page_no")
     ordered.select(F.when(opens_file, block).otherwise(F.substr(block, F.lit(2)))).write.mode("overwrite").text(folder)
 
 
-def _file_columns() -> list[Column]:
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    written_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
-    return [path.alias("source"), written_at.alias("written_at")]
+def _listed(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """The listing of a file or folder, and the folder in which its keys lie."""
+    files = Files(spark)
+    if files.is_folder(path):
+        return data_files(list_objects(spark, path)), path
+    if not files.exists(path):
+        raise FileNotFoundError(path)
+    root, name = posixpath.split(files.qualified(path))
+    return list_objects(spark, root, name).where(F.col("object_key") == name), root
+
+
+def _with_source(rows: DataFrame, root: str) -> DataFrame:
+    source = F.concat(F.lit(f"{Files(rows.sparkSession).qualified(root)}/"), "object_key")
+    return rows.withColumns({"source": source, "written_at": F.col("modified_at")})
 
 
-def _numbered(scan: DataFrame) -> DataFrame:
-    """Add ``record_no``, a record's place in its file, from its place in its split and the splits' sizes."""
+def _numbered_records(listing: DataFrame, root: str, separator: str) -> DataFrame:
+    """Each ``value`` between separators with its ``record_no``, from its place in its split and the splits' sizes."""
+    spark, is_compressed = listing.sparkSession, F.col("object_key").rlike(_COMPRESSED)
+    starts = F.sequence(F.lit(0), F.when(is_compressed, 0).otherwise(F.col("size") - 1), F.lit(SPLIT_BYTES))
+    splits = listing.where("size > 0").withColumn("split", F.explode(starts))
+    splits = splits.withColumn("length", F.when(~is_compressed, SPLIT_BYTES))
+    tasks = max(spark.sparkContext.defaultParallelism, (listing.agg(F.sum("size")).first()[0] or 0) // SPLIT_BYTES)
     records = stage(
-        scan.select(
-            *_file_columns(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
-            "value",
+        splits.repartition(tasks).mapInArrow(
+            partial(_read_splits, *store_for_tasks(spark, root), separator.encode()),
+            "object_key string, modified_at timestamp_ntz, split bigint, place bigint, value binary",
         )
     )
-    so_far = Window.partitionBy("source").orderBy("split")
-    splits = (
-        records.groupBy("source", "split")
-        .agg(F.count("*").alias("records"), F.max("read_order").alias("last_read"))
-        .select("source", "split", (F.sum("records").over(so_far) - F.col("last_read")).alias("shift"))
-    )
-    return records.join(splits, ["source", "split"]).select(
-        "source", "written_at", (F.col("read_order") + F.col("shift")).alias("record_no"), "value"
+    earlier = F.sum("count").over(Window.partitionBy("object_key").orderBy("split")) - F.col("count")
+    shifts = records.groupBy("object_key", "split").count().withColumn("earlier", earlier)
+    return _with_source(records.join(shifts, ["object_key", "split"]), root).select(
+        "source", "written_at", (F.col("earlier") + F.col("place")).alias("record_no"), F.col("value").cast("string")
     )
 
 
+def _read_splits(store: fs.FileSystem, base: str, separator: bytes, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, split in enumerate(batch.to_pylist()):
+            path, start, done = f"{base}/{split['object_key']}", split["split"], 0
+            with store.open_input_file(path) if start else store.open_input_stream(path) as stream:
+                if start:
+                    stream.seek(start)
+                for values in _records_of_split(stream, separator, start == 0, split["length"]):
+                    rows = batch.select(["object_key", "modified_at", "split"]).take(np.full(len(values), at))
+                    rows = rows.append_column("place", pa.array(np.arange(len(values)) + done + 1))
+                    yield rows.append_column("value", pa.array(values, pa.binary()))
+                    done += len(values)
+
+
+def _records_of_split(stream: pa.NativeFile, separator: bytes, is_first: bool, length: int | None) -> Iterator[list]:
+    """The records whose leading separator starts within ``length`` bytes, and the one that opens a file."""
+    held, position = b"", 0
+    while length is None or position - len(separator) < length:
+        more = stream.read(max(_READ_BYTES, len(held)))
+        *records, held = (held + more).split(separator) if more else (held, b"") if held else (b"",)
+        owned = []
+        for record in records:
+            if position == 0:
+                owned += [record.removeprefix(BOM_UTF8)] if is_first else []
+            elif length is None or position - len(separator) < length:
+                owned.append(record)
+            position += len(record) + len(separator)
+        yield owned
+        is_inside_another = position == 0 and not is_first and len(held) >= length + len(separator)
+        if not more or is_inside_another:
+            return
+
+
 def _pages_of_pieces(records: DataFrame) -> DataFrame:
     """Pages from a dump that was cut at every line that starts like a marker, whether or not it is one."""
     restored = F.when(F.col("record_no") == 1, F.col("value")).otherwise(F.concat(F.lit(_MARKER_START), "value"))

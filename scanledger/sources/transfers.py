@@ -1,17 +1,29 @@
 """Moving whole tables between CSV files and a table store."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from scanledger.schemas import text_columns
+from scanledger.session import side_by_side
 from scanledger.sources.csv_files import read_csv, write_csv
 from scanledger.sources.stores import TableStore
 
 
 def export_tables(store: TableStore, tables: Sequence[str], base: str) -> None:
-    """Copy each table to the CSV folder ``<base>/<table>_export``."""
-    for table in tables:
-        write_csv(store.read(table), f"{base}/{table}_export")
+    """Copy each table of a store to the CSV folder ``<base>/<table>_export``."""
+    export_frames(store.spark, {table: store.read(table) for table in tables}, base)
+
+
+def export_frames(spark: SparkSession, tables: Mapping[str, DataFrame], base: str) -> dict[str, DataFrame]:
+    """Write all tables at once to the CSV folders ``<base>/<name>_export``, and give them as read back."""
+
+    def export(name: str) -> DataFrame:
+        write_csv(tables[name], f"{base}/{name}_export")
+        return read_csv(spark, f"{base}/{name}_export", schema=text_columns(*tables[name].columns))
+
+    return dict(zip(tables, side_by_side(spark, *(partial(export, name) for name in tables))))
 
 
 def import_csv(

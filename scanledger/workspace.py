@@ -32,8 +32,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, as Parquet: for large results whose readers each need only some columns."""
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `checkpoint`, as Parquet: for large results whose readers each need only some columns or partitions."""
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

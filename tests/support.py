@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.cli import JOBS
-from scanledger.schemas import TABLES
+from scanledger.schemas import ITEM_COLUMNS, TABLES
 
 NOON = datetime(2024, 3, 1, 12)
 
@@ -28,6 +28,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
+    TABLES["keyed_invoices"]["items"]: pa.list_(pa.struct(dict.fromkeys(ITEM_COLUMNS, pa.string()))),
 }
 
 

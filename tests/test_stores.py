@@ -96,3 +96,28 @@ def test_purchase_tables_are_exported_from_a_database(spark, odd, database, tmp_
     assert_matches_definition(
         "export_purchase_tables", tables.export_purchase_tables(spark, database, str(tmp_path)), odd
     )
+
+
+def test_a_table_is_split_on_a_text_column_too(spark, database):
+    numbers = spark.range(100).selectExpr("if(id < 30, \"l'an\", concat('F', id)) AS num_facture")
+    write_jdbc(numbers, database.url, "facture", createTableColumnTypes="num_facture VARCHAR(20)")
+    invoices = read_jdbc(spark, database.url, "facture", split_on="num_facture", splits=8)
+    assert rows_of(invoices) == rows_of(numbers)
+    assert invoices.select(F.spark_partition_id()).distinct().count() >= 6
+
+
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path):
+    store, folders = ParquetStore(spark, str(tmp_path), merge_every=3), []
+    for number in range(10):
+        store.append("items", spark.range(number, number + 1, numPartitions=1))
+        folders.append(len({path.rpartition("/")[0] for path in store.read("items").inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert (store.version("items"), rows_of(store.read("items"))) == (10, list(zip(range(10))))
+
+
+def test_parts_are_read_and_replaced_by_themselves(spark, tmp_path):
+    store, tens = ParquetStore(spark, str(tmp_path)), F.floor(F.col("id") / 10)
+    store.append("items", spark.range(9, 21), part_of=tens)
+    store.replace("items", spark.range(15, 16), part_of=tens, parts={1, 2})
+    assert rows_of(store.read("items")) == [(9,), (15,)]
+    assert (rows_of(store.read("items", {0, 7})), rows_of(store.read("items", {2}), "id")) == ([(9,)], [])
