@@ -1,9 +1,10 @@
-"""Poppler and Tesseract as a renderer and an OCR engine.
+"""Renderers for PDF and Netpbm scans, and Tesseract as an OCR engine.
 
-Executors need the ``pdf2image`` and ``pytesseract`` packages and the programs behind them. Both are
+Poppler and Tesseract need the ``pdf2image`` and ``pytesseract`` packages on the executors. Both are
 imported on first use, so the rest of the library works without them.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,23 @@ import numpy as np
 from scanledger.operators.images import ScanRecognizer
 from scanledger.operators.ocr import RecognizerUnavailable
 
+# The header of a binary grey (P5) or RGB (P6) Netpbm image with one byte per channel.
+_NETPBM_HEADER = re.compile(rb"P([56])\n([1-9]\d{0,8}) ([1-9]\d{0,8})\n255\n")
+
+
+def render_netpbm(content: bytes, dpi: int) -> Iterator[np.ndarray]:
+    """Each page of a file in which a scanner put Netpbm images back to back. It has fixed the ``dpi`` already."""
+    at = 0
+    while at < len(content):
+        header = _NETPBM_HEADER.match(content, at)
+        if not header:
+            raise ValueError(f"no image at byte {at}")
+        shape = int(header[3]), int(header[2]), 1 if header[1] == b"5" else 3
+        at = header.end() + shape[0] * shape[1] * shape[2]
+        if at > len(content):
+            raise ValueError("image cut short")
+        yield np.frombuffer(content[header.end() : at], np.uint8).reshape(shape)
+
 
 def render_with_poppler(content: bytes, dpi: int) -> Iterator[np.ndarray]:
     """Each page of a PDF as an RGB array, one at a time so that a long document fits in memory."""

@@ -21,10 +21,13 @@ DARK_BELOW_MEAN = 128
 
 _LEVELS = 256
 
+# Keys are hashed to this many lots, which bounds what is broadcast however many pages repeat.
+_KEY_LOTS = 1 << 23
+
 # Takes a PDF's bytes and a resolution, and gives each page as a grey or RGB array.
 Renderer = Callable[[bytes, int], Iterable[np.ndarray]]
 # Takes a page as a grey array and gives its text.
-Engine = Callable[[np.ndarray], str]
+Engine = Callable[..., str]
 
 
 def to_grey(page: np.ndarray) -> np.ndarray:
@@ -60,20 +63,29 @@ def binarize(grey: np.ndarray) -> tuple[int, np.ndarray]:
 
 @dataclass(frozen=True)
 class ScanRecognizer:
-    """A recognizer for real scans: render each page, binarize it and hand it to an OCR engine."""
+    """A recognizer for real scans: render each page, binarize it and hand it to an OCR engine with its settings."""
 
     renderer: Renderer
     engine: Engine
 
-    def __call__(self, content: bytes, dpi: int = 300, binarized: bool = True) -> Iterator[str]:
+    def __call__(self, content: bytes, dpi: int = 300, binarized: bool = True, **settings: object) -> Iterator[str]:
         for page in map(to_grey, self.renderer(content, dpi)):
-            yield self.engine(binarize(page)[1] if binarized else page)
+            yield self.engine(binarize(page)[1] if binarized else page, **settings)
+
+
+def distinct_pages(images: DataFrame) -> DataFrame:
+    """Each page once. Repeats are found from the keys alone, and only pages in their lots are shuffled."""
+    lot = F.pmod(F.xxhash64(*PAGE_KEY), _KEY_LOTS)
+    repeated = images.groupBy(*PAGE_KEY).count().where("count > 1").select(lot.alias("repeated_lot")).distinct()
+    lots, is_suspect = F.broadcast(repeated), lot == F.col("repeated_lot")
+    suspects = images.join(lots, is_suspect, "left_semi").dropDuplicates(list(PAGE_KEY))
+    return images.join(lots, is_suspect, "left_anti").union(suspects)
 
 
 def binarize_pages(images: DataFrame) -> DataFrame:
     """Each page in black and white with its ``threshold`` and ``white_pixels``, all null if it is invalid."""
     fields = {"width": pa.int32(), "height": pa.int32(), "threshold": pa.int32(), "white_pixels": pa.int64()}
-    return _per_page(images, _binarized, {**fields, "pixels": pa.binary()})
+    return _map_pages(distinct_pages(images), _binarized, {**fields, "pixels": pa.binary()})
 
 
 def screen_pages(images: DataFrame) -> DataFrame:
@@ -84,8 +96,8 @@ def screen_pages(images: DataFrame) -> DataFrame:
         .when(F.col("mean_grey") < DARK_BELOW_MEAN, "dark")
         .otherwise("ok")
     )
-    tones = _per_page(images, _tone, {"mean_grey": pa.float64(), "contrast": pa.float64()})
-    return tones.withColumn("verdict", verdict)
+    tones = _map_pages(images, _tone, {"mean_grey": pa.float64(), "contrast": pa.float64()})
+    return tones.dropDuplicates(list(PAGE_KEY)).withColumn("verdict", verdict)
 
 
 def recognize_images(images: DataFrame, engine: Engine) -> DataFrame:
@@ -97,8 +109,7 @@ def recognize_images(images: DataFrame, engine: Engine) -> DataFrame:
         except Exception as error:
             return {"error": blame_document(error)}
 
-    # The engine costs far more than a shuffle, so copies are dropped before it runs.
-    pages = _map_pages(images.dropDuplicates(list(PAGE_KEY)), read, {"text": pa.string(), "error": pa.string()})
+    pages = _map_pages(distinct_pages(images), read, {"text": pa.string(), "error": pa.string()})
     return pages.withColumn("error", F.coalesce("error", F.when(F.col("text").isNull(), "invalid image")))
 
 
@@ -115,11 +126,6 @@ def _tone(grey: np.ndarray) -> dict:
     return {"mean_grey": total / grey.size, "contrast": ((squares * grey.size - total**2) / grey.size**2) ** 0.5}
 
 
-def _per_page(images: DataFrame, describe: Callable[[np.ndarray], dict], fields: dict[str, pa.DataType]) -> DataFrame:
-    """One row per page. Copies are dropped last, when there is less to shuffle than the source pixels."""
-    return _map_pages(images, describe, fields).dropDuplicates(list(PAGE_KEY))
-
-
 def _map_pages(images: DataFrame, describe: Callable[[np.ndarray], dict], fields: dict[str, pa.DataType]) -> DataFrame:
     schema = pa.schema({"doc_id": pa.string(), "page_no": pa.int32(), **fields})
 

@@ -1,6 +1,6 @@
 """Running the caller's OCR over scanned documents, and putting pages back together."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Literal
 
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 # Takes a document's bytes and gives the text of each page. Any exception fails the whole document.
 Recognizer = Callable[..., Iterable[str]]
+# Keyword arguments for a recognizer, such as its language.
+Settings = Mapping[str, object] | None
 FailurePolicy = Literal["skip", "keep", "fail"]
 
 # What stands in place of a failed document's text, before the recognizer's message.
 FAILURE_PREFIX = "Erreur: "
 
-_PAGE_COLUMNS = "page_no int, page_count int, text string, error string"
-_PAGE_FIELDS = pa.schema({"page_no": pa.int32(), "page_count": pa.int32(), "text": pa.string(), "error": pa.string()})
+OUTCOME_COLUMNS = "pages array<string>, error string"
 
 
 class RecognizerUnavailable(RuntimeError):
@@ -48,20 +49,48 @@ def select_documents(files: DataFrame, prefix: str = "", suffix: str = ".pdf", i
     return files.where(key.startswith(prefix) & has_suffix)
 
 
-def recognize_pages(
-    files: DataFrame, recognizer: Recognizer = read_text_pages, settings: Mapping[str, object] | None = None
+def recognize_documents(
+    files: DataFrame, recognizer: Recognizer = read_text_pages, settings: Settings = None
 ) -> DataFrame:
-    """Fan documents out into rows of ``doc_id``, ``page_no`` from 1, ``page_count``, ``text`` and ``error``.
+    """One row per document: its ``doc_id``, and the texts of all its ``pages`` or else its ``error``.
 
-    A failed document gives one row with ``page_no`` 0 and its ``error``, and none of its pages.
     ``settings`` reach the recognizer as keyword arguments. Columns other than ``content`` are kept.
     Documents are recognized in the tasks that read them, so their bytes are never shuffled.
     """
     documents = files.withColumnRenamed("object_key", "doc_id")
-    kept = documents.drop("content").schema.toDDL()
-    return documents.mapInArrow(
-        partial(_recognize, partial(recognizer, **(settings or {}))), f"{kept}, {_PAGE_COLUMNS}"
-    )
+    recognize = partial(recognize_batch, partial(recognizer, **(settings or {})))
+    fields = f"{documents.drop('content').schema.toDDL()}, {OUTCOME_COLUMNS}"
+    return documents.mapInArrow(lambda batches: map(recognize, batches), fields)
+
+
+def recognize_batch(recognizer: Recognizer, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows with the `OUTCOME_COLUMNS` in place of their ``content``."""
+    outcomes = [_outcome(recognizer, content.as_py()) for content in batch["content"]]
+    pages = pa.array([texts for texts, _ in outcomes], pa.list_(pa.string()))
+    errors = pa.array([error for _, error in outcomes], pa.string())
+    return batch.drop_columns("content").append_column("pages", pages).append_column("error", errors)
+
+
+def pages_of(documents: DataFrame) -> DataFrame:
+    """Fan recognized documents out, in order, into rows of ``page_no`` from 1, ``page_count`` and ``text``.
+
+    A failed document gives one row with ``page_no`` 0 and its ``error``, and none of its pages.
+    """
+    count = F.zeroifnull(F.array_size("pages")).alias("page_count")
+    kept = documents.drop("pages", "error").columns
+    pages = documents.select(*kept, "error", count, "pages")
+    pages = pages.select(*kept, "error", "page_count", F.posexplode_outer("pages").alias("at", "text"))
+    return pages.select(*kept, F.zeroifnull(F.col("at") + 1).alias("page_no"), "page_count", "text", "error")
+
+
+def texts_of(documents: DataFrame, separator: str) -> DataFrame:
+    """What `assemble_documents` gives, straight from recognized documents and so without a shuffle."""
+    return documents.select("doc_id", F.array_join("pages", separator, null_replacement="").alias("text"), "error")
+
+
+def recognize_pages(files: DataFrame, recognizer: Recognizer = read_text_pages, settings: Settings = None) -> DataFrame:
+    """The `pages_of` what `recognize_documents` gives."""
+    return pages_of(recognize_documents(files, recognizer, settings))
 
 
 def handle_failures(pages: DataFrame, policy: FailurePolicy) -> DataFrame:
@@ -134,23 +163,9 @@ def daily_counts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _recognize(recognizer: Recognizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        owners, pages = [], []
-        for at, content in enumerate(batch["content"]):
-            rows = _page_rows(recognizer, content.as_py())
-            owners += [at] * len(rows)
-            pages += rows
-        documents = batch.drop_columns("content").take(pa.array(owners, pa.int64()))
-        texts = pa.RecordBatch.from_pylist(pages, _PAGE_FIELDS)
-        yield pa.RecordBatch.from_arrays(documents.columns + texts.columns, documents.schema.names + texts.schema.names)
-
-
-def _page_rows(recognizer: Recognizer, content: bytes) -> list[dict]:
+def _outcome(recognizer: Recognizer, content: bytes) -> tuple[list[str] | None, str | None]:
     try:
         texts = list(recognizer(content))
-        if not texts:
-            raise ValueError("no pages")
     except Exception as error:
-        return [{"page_no": 0, "page_count": 0, "error": blame_document(error)}]
-    return [{"page_no": number, "page_count": len(texts), "text": text} for number, text in enumerate(texts, start=1)]
+        return None, blame_document(error)
+    return (texts, None) if texts else (None, "no pages")

@@ -27,10 +27,9 @@ def processing_record(attempts: DataFrame) -> DataFrame:
     )
 
 
-def pending_documents(listing: DataFrame, attempts: DataFrame, run: int) -> DataFrame:
-    """The objects that are new, have changed, or failed in a run before this one."""
-    settled = processing_record(attempts).where((F.col("status") == "done") | (F.col("last_run") == run))
-    return listing.join(settled, ["object_key", "modified_at"], "left_anti")
+def pending_documents(listing: DataFrame, record: DataFrame) -> DataFrame:
+    """The objects that are new, have changed, or failed, by a `processing_record`."""
+    return listing.join(record.where("status = 'done'"), ["object_key", "modified_at"], "left_anti")
 
 
 def current_pages(attempts: DataFrame) -> DataFrame:

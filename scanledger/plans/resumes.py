@@ -20,11 +20,13 @@ def mine_resumes(
     recognizer: ocr.Recognizer = ocr.read_text_pages,
     prefix: str = "cv/",
     run_id: str | None = None,
+    settings: ocr.Settings = None,
 ) -> DataFrame:
     """Recognize scanned CVs, extract contacts, skills and education, and save the run as a dated CSV snapshot."""
     out = open_output(spark, output)
-    pages = ocr.recognize_pages(read_pdfs(spark, data, prefix, ignore_case=False).drop("modified_at"), recognizer)
-    profiles = _counted_profiles(pages.withColumnRenamed("doc_id", "fichier"), out)
+    pdfs = read_pdfs(spark, data, prefix, ignore_case=False).drop("modified_at")
+    documents = ocr.texts_of(ocr.recognize_documents(pdfs, recognizer, settings), " ")
+    profiles = _counted_profiles(documents.withColumnRenamed("doc_id", "fichier"), out)
     write_snapshot(profiles.toDF(*resumes.PROFILE_HEADER), out.folder, PROFILE_FILE, run_id, out.single_files)
     return profiles
 
@@ -34,7 +36,7 @@ def publish_resume_profiles(
 ) -> DataFrame:
     """Turn recognized CV pages into profiles, delivered as the single file ``cv_extraits_<run id>.csv``."""
     out = open_output(spark, output)
-    profiles = _counted_profiles(read_table(spark, data, "cv_pages"), out)
+    profiles = _counted_profiles(resumes.resume_documents(read_table(spark, data, "cv_pages")), out)
     out.publish_csv(f"{snapshot_name(PROFILE_FILE, run_id)}.csv", profiles.toDF(*resumes.PROFILE_HEADER))
     return profiles
 
@@ -66,7 +68,7 @@ def resolve_candidates(spark: SparkSession, data: Data) -> DataFrame:
     return entities.resolve_candidates(read_table(spark, data, "cv_pages"))
 
 
-def _counted_profiles(pages: DataFrame, out: Output) -> DataFrame:
-    profiles = stage(resumes.mine_resumes(resumes.resume_documents(pages), keep=["error"]))
+def _counted_profiles(documents: DataFrame, out: Output) -> DataFrame:
+    profiles = stage(resumes.mine_resumes(documents, keep=["error"]))
     out.report("resumes", **resumes.processed_count(profiles).first().asDict())
     return profiles.drop("error")

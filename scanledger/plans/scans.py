@@ -1,10 +1,11 @@
 """Jobs on scanned files and page images.
 
 ``recognizer`` turns a document's bytes into page texts. The default reads documents that are text
-already; pass `scanledger.engines.tesseract` or a function of your own for real scans.
+already; pass `scanledger.engines.tesseract` or a function of your own for real scans. ``settings`` reach
+it as keyword arguments, such as ``{"binarized": False, "language": "eng"}``.
 """
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from scanledger.operators.joins import union_all
 from scanledger.operators.pages import dump_block, recognized_page_table
 from scanledger.operators.profiling import compare_pages
 from scanledger.sources.csv_files import read_document_text, write_csv, write_document_text
+from scanledger.sources.documents import read_documents
 from scanledger.sources.inputs import Data, fetch_scans, find_table, read_pdfs, read_scan_listing, read_table
+from scanledger.sources.ocr_journal import OcrJournal
 from scanledger.sources.outputs import Destination, Output, open_output
 from scanledger.sources.text_files import read_text_dump, write_text_dump
 from scanledger.workspace import stage
@@ -29,11 +32,20 @@ def scan_folder_inventory(spark: SparkSession, data: Data) -> DataFrame:
     return ocr.folder_inventory(read_scan_listing(spark, data))
 
 
+def load_scans_by_prefix(spark: SparkSession, data: str, prefix: str = INVOICE_PREFIX) -> DataFrame:
+    """Load every PDF under one prefix of the document store ``data``, and give its size and SHA-256.
+
+    The rest of the store is neither listed nor read.
+    """
+    size, digest = F.length("content").cast("long"), F.sha2("content", 256)
+    return read_documents(spark, data, prefix).select("object_key", size.alias("byte_count"), digest.alias("digest"))
+
+
 def recognize_pages(
     spark: SparkSession,
     data: Data,
     recognizer: ocr.Recognizer = ocr.read_text_pages,
-    settings: Mapping[str, object] | None = None,
+    settings: ocr.Settings = None,
     on_failure: ocr.FailurePolicy = "keep",
 ) -> DataFrame:
     """Give the text of every page of every PDF, with a short excerpt for checking by eye."""
@@ -48,27 +60,33 @@ def ocr_scans_to_dump(
     output: Destination = None,
     recognizer: ocr.Recognizer = ocr.read_text_pages,
     prefix: str = INVOICE_PREFIX,
+    settings: ocr.Settings = None,
 ) -> DataFrame:
     """Recognize the scanned invoices and write the marked text dump that the invoice miners read.
 
     Returns what the dump holds for each page. Failed documents are listed in ``failed_documents``.
     """
     out = open_output(spark, output)
-    pages = _recognize_and_list_failures(read_pdfs(spark, data, prefix), recognizer, out)
-    write_text_dump(pages, out.path("ocr_dumps"))
+    pages = ocr.pages_of(_recognize_and_list_failures(read_pdfs(spark, data, prefix), recognizer, settings, out))
+    write_text_dump(pages, out.path("ocr_dumps"), in_order=True)
     return pages.select("doc_id", "page_no", dump_block(*map(F.col, ("doc_id", "page_no", "text"))).alias("block"))
 
 
 def verify_text_dump(
-    spark: SparkSession, data: Data, output: Destination = None, recognizer: ocr.Recognizer = ocr.read_text_pages
+    spark: SparkSession,
+    data: Data,
+    output: Destination = None,
+    recognizer: ocr.Recognizer = ocr.read_text_pages,
+    prefix: str = INVOICE_PREFIX,
+    settings: ocr.Settings = None,
 ) -> DataFrame:
     """Write the text dump, read the files back as the miners will, and show per document whether it survived.
 
     The format has no escapes, so a recognized line that looks like a marker cuts its page in two.
     """
     out = open_output(spark, output)
-    pages = _recognize_and_list_failures(read_pdfs(spark, data, INVOICE_PREFIX), recognizer, out)
-    write_text_dump(pages, out.path("ocr_dumps"))
+    pages = ocr.pages_of(_recognize_and_list_failures(read_pdfs(spark, data, prefix), recognizer, settings, out))
+    write_text_dump(pages, out.path("ocr_dumps"), in_order=True)
     return compare_pages(recognized_page_table(pages), read_text_dump(spark, out.path("ocr_dumps")))
 
 
@@ -78,14 +96,15 @@ def ocr_scans_to_csv(
     output: Destination = None,
     recognizer: ocr.Recognizer = ocr.read_text_pages,
     prefix: str = INVOICE_PREFIX,
+    settings: ocr.Settings = None,
 ) -> DataFrame:
     """Recognize the scanned invoices and export each one's text on a single CSV line, for searching.
 
     Returns the export as read back. Failed documents are listed in ``failed_documents``.
     """
     out = open_output(spark, output)
-    pages = _recognize_and_list_failures(read_pdfs(spark, data, prefix), recognizer, out)
-    write_document_text(ocr.assemble_documents(pages, ""), out.path("ocr_texts_export"))
+    documents = _recognize_and_list_failures(read_pdfs(spark, data, prefix), recognizer, settings, out)
+    write_document_text(ocr.texts_of(documents, ""), out.path("ocr_texts_export"))
     return read_document_text(spark, out.path("ocr_texts_export"))
 
 
@@ -96,13 +115,16 @@ def ocr_scanned_pdfs(
     renderer: images.Renderer = engines.render_with_poppler,
     engine: images.Engine = engines.read_with_tesseract,
     dpi: int = 300,
+    table: str = "scan_files",
+    settings: ocr.Settings = None,
 ) -> DataFrame:
     """Render every PDF, binarize its pages and read them with an OCR engine, into the table ``scanned_pages``.
 
     Pages in ``page_images``, which a scanner has rendered already, join in at the second step.
     ``origin`` tells the two apart, and whatever cannot be read keeps a row with its ``error``.
+    ``settings`` reach the engine as keyword arguments.
     """
-    pdfs = read_pdfs(spark, data).drop("modified_at")
+    pdfs, engine = read_pdfs(spark, data, table=table).drop("modified_at"), partial(engine, **(settings or {}))
     origins = {"pdf": ocr.recognize_pages(pdfs, images.ScanRecognizer(renderer, engine), {"dpi": dpi})}
     if (rendered := find_table(spark, data, "page_images")) is not None:
         origins["image"] = images.recognize_images(rendered, engine)
@@ -119,25 +141,29 @@ def incremental_ocr(
     output: Destination = None,
     recognizer: ocr.Recognizer = ocr.read_text_pages,
     backlog_before: str | None = "2024-01-01 00:00:00",
-    instalments: int = 1,
+    settings: ocr.Settings = None,
+    save_every_seconds: float = 120,
 ) -> DataFrame:
     """Recognize only the PDFs that are new, changed or failed since the last run, and return the record.
 
     On an empty record, the objects modified before ``backlog_before`` first get a run of their own,
-    so that the archive is in the page table before current uploads are started on. A run stores its
-    work in ``instalments`` parts, and one that is stopped goes on after the last stored part.
+    so that the archive is in the page table before current uploads are started on. Tasks save what
+    they have recognized every ``save_every_seconds`` and when they fail, and a stopped run goes on from there.
     """
-    store = open_output(spark, output).state
+    out = open_output(spark, output)
+    store = out.state
 
     def run_over(listing: DataFrame) -> None:
         run = store.version("ocr_record") + 1
-        if store.exists("ocr_pages"):
-            listing = ocr_history.pending_documents(listing, store.read("ocr_pages"), run)
-        pending = stage(listing.withColumn("instalment", F.pmod(F.xxhash64("object_key"), F.lit(instalments))))
-        for instalment in range(instalments):
-            due = fetch_scans(spark, data, pending.where(F.col("instalment") == instalment))
+        if store.version("ocr_pages") < run:
+            journal = OcrJournal(spark, out.path(f"ocr_journal/{run}"), save_every_seconds)
+            if run > 1:
+                listing = ocr_history.pending_documents(listing, store.read("ocr_record"))
+            pending = stage(listing.join(journal.versions(), ["object_key", "modified_at"], "left_anti"))
+            for portion in fetch_scans(spark, data, pending):
+                journal.recognize(portion, partial(recognizer, **(settings or {})))
             # Pages and outcomes are stored by one write, so they cannot disagree after a stop.
-            store.append("ocr_pages", ocr.recognize_pages(due, recognizer).withColumn("run", F.lit(run)))
+            store.append("ocr_pages", ocr.pages_of(journal.documents()).withColumn("run", F.lit(run)), version=run)
         store.replace("ocr_record", ocr_history.processing_record(store.read("ocr_pages")))
 
     pdfs = ocr.select_documents(read_scan_listing(spark, data, sizes=False))
@@ -159,8 +185,10 @@ def screen_page_images(spark: SparkSession, data: Data) -> DataFrame:
     return images.screen_pages(read_table(spark, data, "page_images"))
 
 
-def _recognize_and_list_failures(files: DataFrame, recognizer: ocr.Recognizer, out: Output) -> DataFrame:
-    """The good pages. They are stored first, so that no document is recognized twice."""
-    pages = stage(ocr.recognize_pages(files.drop("modified_at"), recognizer))
-    write_csv(ocr.failed_documents(pages), out.path("failed_documents"))
-    return ocr.handle_failures(pages, "skip")
+def _recognize_and_list_failures(
+    files: DataFrame, recognizer: ocr.Recognizer, settings: ocr.Settings, out: Output
+) -> DataFrame:
+    """The good documents. They are stored first, so that none is recognized twice."""
+    documents = stage(ocr.recognize_documents(files.drop("modified_at"), recognizer, settings))
+    write_csv(ocr.failed_documents(documents), out.path("failed_documents"))
+    return ocr.handle_failures(documents, "skip")

@@ -10,7 +10,10 @@ that exists, so one job's output folder can be the next job's ``data``:
    or ``<name>_export/``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.operators.cleaning import conform_schema
@@ -27,11 +30,15 @@ Data = str | TableStore
 
 PAGE_TABLE = "dump_pages"
 
+# About so many object keys are broadcast at a time.
+KEYS_PER_BROADCAST = 1_000_000
+
 # Exports carry no load time, and raw OCR has no hand-given label.
 _OPTIONAL_COLUMNS = ("loaded_at", "doc_type")
 
 _FOLDER_READERS = {
-    "scan_files": lambda spark, folder: read_documents(spark, folder, suffix=""),
+    "scan_files": partial(read_documents, suffix=""),
+    "raster_scans": partial(read_documents, suffix=""),
     "ocr_dumps": read_whole_dumps,
     "facture_csv": read_lines,
     "student_csv": read_lines,
@@ -68,11 +75,13 @@ def read_pages(spark: SparkSession, data: Data) -> DataFrame:
     return pages
 
 
-def read_pdfs(spark: SparkSession, data: Data, prefix: str = "", ignore_case: bool = True) -> DataFrame:
+def read_pdfs(
+    spark: SparkSession, data: Data, prefix: str = "", ignore_case: bool = True, table: str = "scan_files"
+) -> DataFrame:
     """The scanned PDFs whose key starts with ``prefix``."""
-    if folder := raw_folder(spark, data, "scan_files"):
+    if folder := raw_folder(spark, data, table):
         return read_documents(spark, folder, prefix, ignore_case=ignore_case)
-    return select_documents(read_table(spark, data, "scan_files"), prefix, ignore_case=ignore_case)
+    return select_documents(read_table(spark, data, table), prefix, ignore_case=ignore_case)
 
 
 def read_scan_listing(spark: SparkSession, data: Data, sizes: bool = True) -> DataFrame:
@@ -83,14 +92,23 @@ def read_scan_listing(spark: SparkSession, data: Data, sizes: bool = True) -> Da
     if folder := raw_folder(spark, data, "scan_files"):
         return list_objects(spark, folder)
     scans = read_table(spark, data, "scan_files")
+    scans = scans.withColumn("place", _place(scans))
     return (scans.withColumn("size", F.length("content")) if sizes else scans).drop("content")
 
 
-def fetch_scans(spark: SparkSession, data: Data, listing: DataFrame) -> DataFrame:
-    """The objects in a part of `read_scan_listing`, with their content."""
+def fetch_scans(spark: SparkSession, data: Data, listing: DataFrame) -> Iterator[DataFrame]:
+    """The objects in a stored part of `read_scan_listing`, in portions whose content needs no shuffle.
+
+    From a table they are picked by broadcast keys. Where those are too many, the table's files are
+    dealt into portions, so that each file is still read only once.
+    """
     if folder := raw_folder(spark, data, "scan_files"):
-        return fetch_objects(listing, folder)
-    return read_table(spark, data, "scan_files").join(listing, "object_key", "left_semi")
+        yield fetch_objects(listing, folder)
+        return
+    scans, portions = read_table(spark, data, "scan_files"), -(-listing.count() // KEYS_PER_BROADCAST)
+    for portion in range(portions):
+        keys = listing.where(F.pmod("place", portions) == portion).select("object_key")
+        yield scans.where(F.pmod(_place(scans), portions) == portion).join(F.broadcast(keys), "object_key", "left_semi")
 
 
 def raw_folder(spark: SparkSession, data: Data, name: str) -> str | None:
@@ -102,6 +120,10 @@ def raw_folder(spark: SparkSession, data: Data, name: str) -> str | None:
     return f"{data}/{name}" if is_raw and not ParquetStore(spark, f"{data}/tables").exists(name) else None
 
 
+def _place(scans: DataFrame) -> Column:
+    return F.xxhash64("_metadata.file_name" if scans.inputFiles() else "object_key")
+
+
 def _in_store(store: TableStore, name: str) -> DataFrame | None:
     return store.read(name) if store.exists(name) else None
 

@@ -8,22 +8,29 @@ from scanledger.operators import ocr
 from scanledger.operators.invoice_mining import mine_supplier_invoices
 from scanledger.operators.joins import union_all
 from scanledger.operators.pages import split_pages
+from scanledger.schemas import TABLES, ddl
+from scanledger.sources.documents import fetch_objects
 from scanledger.sources.inputs import read_table
 from scanledger.sources.outputs import Destination, open_output
-from scanledger.streaming.runner import Pace, StreamTable, read_stream, run_stream
+from scanledger.sources.text_files import fetch_pages
+from scanledger.streaming.runner import Feed, Pace, StreamTable
 from scanledger.streaming.sinks import InvoiceDeliveries, LineMatching, MonthlySpend, ResumeAssembly
 
 
 def stream_mine_dumps(spark: SparkSession, data: str, output: Destination = None, pace: Pace = Pace()) -> DataFrame:
     """Mine each OCR dump as it arrives, and append its items to the table ``mined_items``."""
 
-    def mine(dumps: DataFrame) -> DataFrame:
-        return mine_supplier_invoices(split_pages(dumps), keep=["written_at"])
+    def mine(pages: DataFrame) -> DataFrame:
+        return mine_supplier_invoices(pages, keep=["written_at"])
+
+    def append_items(arrived: DataFrame, batch: int) -> None:
+        items.append(mine(fetch_pages(arrived, folder) if folder else split_pages(arrived)), batch)
 
     out = open_output(spark, output)
-    dumps = read_stream(spark, data, "ocr_dumps", pace)
-    items = StreamTable(out.state, "mined_items", mine(dumps).schema)
-    run_stream(dumps, out.path("progress/mine_dumps"), lambda rows, batch: items.append(mine(rows), batch), pace)
+    feed, no_dumps = Feed(data, out, "mine_dumps", pace), spark.createDataFrame([], ddl(TABLES["ocr_dumps"]))
+    items = StreamTable(out.state, "mined_items", mine(split_pages(no_dumps)).schema)
+    folder = feed.raw_folder("ocr_dumps")
+    feed.run(feed.files(folder) if folder else feed.table("ocr_dumps"), append_items)
     return items.read()
 
 
@@ -33,11 +40,16 @@ def stream_ocr_daily_counts(
     output: Destination = None,
     pace: Pace = Pace(),
     recognizer: ocr.Recognizer = ocr.read_text_pages,
+    settings: ocr.Settings = None,
 ) -> DataFrame:
     """Recognize PDFs as they are uploaded, and count documents, failures and pages per day and folder."""
     out = open_output(spark, output)
-    scans = ocr.select_documents(read_stream(spark, data, "scan_files", pace))
-    counts = ocr.daily_counts(ocr.recognize_pages(scans, recognizer))
+    feed = Feed(data, out, "ocr_daily_counts", pace)
+    if folder := feed.raw_folder("scan_files"):
+        scans = fetch_objects(ocr.select_documents(feed.files(folder)), folder)
+    else:
+        scans = ocr.select_documents(feed.table("scan_files"))
+    counts = ocr.daily_counts(ocr.recognize_pages(scans, recognizer, settings))
     table = StreamTable(out.state, "ocr_daily_counts", counts.schema)
 
     def store_all(rows: DataFrame, _batch: int) -> None:
@@ -45,7 +57,7 @@ def stream_ocr_daily_counts(
         out.state.replace(table.name, rows)
 
     # Days times folders is small enough for Spark's own state and for rewriting in full.
-    run_stream(counts, out.path("progress/ocr_daily_counts"), store_all, pace, mode="complete")
+    feed.run(counts, store_all, mode="complete")
     return table.read()
 
 
@@ -54,8 +66,8 @@ def stream_assemble_resumes(
 ) -> DataFrame:
     """Gather CV pages that come late, twice or out of order, and release each CV once, when it is whole."""
     out = open_output(spark, output)
-    assembly = ResumeAssembly(out.state)
-    run_stream(read_stream(spark, data, "cv_pages", pace), out.path("progress/assemble_resumes"), assembly.apply, pace)
+    feed, assembly = Feed(data, out, "assemble_resumes", pace), ResumeAssembly(out.state)
+    feed.run(feed.table("cv_pages"), assembly.apply)
     return assembly.result()
 
 
@@ -64,17 +76,16 @@ def stream_upsert_invoices(
 ) -> DataFrame:
     """Keep each invoice's latest delivery, line count and total while staged rows arrive and get corrected."""
     out = open_output(spark, output)
-    deliveries = InvoiceDeliveries(out.state)
-    staged = read_stream(spark, data, "facture_temp", pace)
-    run_stream(staged, out.path("progress/upsert_invoices"), deliveries.apply, pace)
+    feed, deliveries = Feed(data, out, "upsert_invoices", pace), InvoiceDeliveries(out.state)
+    feed.run(feed.table("facture_temp"), deliveries.apply)
     return deliveries.result()
 
 
 def stream_monthly_spend(spark: SparkSession, data: str, output: Destination = None, pace: Pace = Pace()) -> DataFrame:
     """Keep lines, quantity and spend per supplier and month up to date as purchase lines arrive."""
     out = open_output(spark, output)
-    spend = MonthlySpend(out.state, read_table(spark, data, "facture"))
-    run_stream(read_stream(spark, data, "achat", pace), out.path("progress/monthly_spend"), spend.apply, pace)
+    feed, spend = Feed(data, out, "monthly_spend", pace), MonthlySpend(out.state, read_table(spark, data, "facture"))
+    feed.run(feed.table("achat"), spend.apply)
     return spend.result()
 
 
@@ -83,8 +94,8 @@ def stream_match_lines_to_invoices(
 ) -> DataFrame:
     """Pair arriving lines with the headers loaded within 24 hours of them, and expose the lines that have none."""
     out = open_output(spark, output)
-    matching = LineMatching(out.state)
-    lines = read_stream(spark, data, "achat", pace).select("id", "num_facture", "loaded_at")
-    headers = read_stream(spark, data, "facture", pace).select("num_facture", "loaded_at", "fournisseur")
-    run_stream(union_all([lines, headers]), out.path("progress/match_lines"), matching.apply, pace)
+    feed, matching = Feed(data, out, "match_lines", pace), LineMatching(out.state)
+    lines = feed.table("achat").select("id", "num_facture", "loaded_at")
+    headers = feed.table("facture").select("num_facture", "loaded_at", "fournisseur")
+    feed.run(union_all([lines, headers]), matching.apply)
     return matching.result()

@@ -1,17 +1,17 @@
 """File streams in, and tables out that take each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from scanledger.schemas import TABLES, ddl
+from scanledger.sources.documents import LISTING, data_files, list_objects
 from scanledger.sources.filesystem import Files
 from scanledger.sources.inputs import raw_folder
+from scanledger.sources.outputs import Output
 from scanledger.sources.stores import ParquetStore
-from scanledger.sources.text_files import whole_dumps
 
 
 @dataclass(frozen=True)
@@ -25,60 +25,93 @@ class Pace:
     interval: str | None = None
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
-    """An input table as a stream with its declared schema. Dumps and scans may also arrive as raw files."""
-    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
-    raw = raw_folder(spark, folder, name)
-    if raw is None:
-        if not Files(spark).exists(f"{folder}/{name}.parquet"):
-            raise LookupError(f"There is no {name}.parquet in {folder}")
-        # As a glob, the path may name a single file as well as a folder.
-        return reader.schema(ddl(TABLES[name])).parquet(f"{folder}/{{{name}.parquet}}")
-    reader = reader.option("recursiveFileLookup", True)
-    if name == "ocr_dumps":
-        return whole_dumps(reader.text(raw, wholetext=True))
-    scans = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return scans.load(raw, "binaryFile").select(
-        F.substr("path", F.lit(len(Files(spark).qualified(raw)) + 2)).alias("object_key"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("modified_at"),
-        "content",
-    )
-
-
-def run_stream(
-    stream: DataFrame, progress: str, apply_batch: Callable[[DataFrame, int], None], pace: Pace, mode: str = "append"
-) -> None:
-    """Hand each micro-batch and its number to ``apply_batch``, going on from where ``progress`` left off.
-
-    After a stop, the last batch may be handed over again, with the same rows and number.
-    """
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**trigger)
-    query = writer.start(checkpointLocation=progress)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class Feed:
+    """The inputs of one streaming job in the folder ``data``, and its progress under ``out``."""
 
+    def __init__(self, data: str, out: Output, job: str, pace: Pace):
+        self._spark, self._data, self._pace = out.spark, data, pace
+        self._progress, self._arrivals = out.path(f"progress/{job}"), out.path(f"arrivals/{job}")
+        self._watched: str | None = None
 
-@dataclass(frozen=True)
+    def table(self, name: str) -> DataFrame:
+        """An input table as a stream with its declared schema."""
+        if not Files(self._spark).exists(f"{self._data}/{name}.parquet"):
+            raise LookupError(f"There is no {name}.parquet in {self._data}")
+        reader = self._spark.readStream.option("maxFilesPerTrigger", self._pace.files_per_batch)
+        # As a glob, the path may name a single file as well as a folder.
+        return reader.schema(ddl(TABLES[name])).parquet(f"{self._data}/{{{name}.parquet}}")
+
+    def raw_folder(self, name: str) -> str | None:
+        """The folder in which an input arrives as raw files, if it does."""
+        return raw_folder(self._spark, self._data, name)
+
+    def files(self, folder: str) -> DataFrame:
+        """The listing of a folder as a stream, each file once.
+
+        Spark's own file stream skips empty files and names with a leading underscore. So the executors
+        list the folder, what is new goes to a log of arrivals, and Spark streams that log.
+        """
+        self._watched = folder
+        Files(self._spark).make_folder(self._arrivals)
+        return self._spark.readStream.option("maxFilesPerTrigger", 1).schema(LISTING).parquet(self._arrivals)
+
+    def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+        """Hand each micro-batch and its number to ``apply_batch``, going on from where the job left off.
+
+        After a stop, the last batch may be handed over again, with the same rows and number.
+        """
+        interval = self._pace.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._log_arrivals()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**trigger)
+        query = writer.start(checkpointLocation=self._progress)
+        try:
+            if interval and self._watched:
+                pause = self._spark.range(1).selectExpr(f"INTERVAL {interval}").first()[0]
+                while not query.awaitTermination(pause.total_seconds()):
+                    self._log_arrivals()
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _log_arrivals(self) -> None:
+        if self._watched:
+            logged = self._spark.read.schema(LISTING).parquet(self._arrivals)
+            new = data_files(list_objects(self._spark, self._watched)).join(logged, "object_key", "left_anti")
+            if batches := -(-new.count() // self._pace.files_per_batch):
+                new.repartition(batches).write.parquet(self._arrivals, mode="append")
+
+
+@dataclass(frozen=True, eq=False)
 class StreamTable:
-    """A table whose version follows the batch number, so a batch that comes again is not written again."""
+    """A table whose version follows the batch number, so a batch that comes again is not written again.
+
+    ``part_of`` divides it into a bounded number of parts, such as months or hash buckets. A batch then
+    reads and rewrites only those that it touches.
+    """
 
     store: ParquetStore
     name: str
     schema: StructType | str
+    part_of: Column | None = None
 
-    def read(self) -> DataFrame:
-        """The rows so far, none before the first batch."""
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts to which some rows belong."""
+        return {part for (part,) in rows.select(self.part_of).distinct().collect()}
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows so far, or those of some parts. None before the first batch."""
         if self.store.exists(self.name):
-            return self.store.read(self.name, self.schema)
-        return self.store.spark.createDataFrame([], self.schema).limit(0)
+            return self.store.read(self.name, parts)
+        return self.store.spark.read.schema(self.schema).parquet().limit(0)
+
+    def append(self, rows: DataFrame, batch: int, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add a batch's rows. ``reduce`` may drop superseded rows whenever files are merged."""
+        self.store.append(self.name, self._declared(rows), batch + 1, self.part_of, reduce)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch's rows."""
-        self.store.append(self.name, rows, version=batch + 1)
+    def replace(self, rows: DataFrame, batch: int, parts: Collection[int]) -> None:
+        """Make these rows the content of some parts as of a batch."""
+        self.store.replace(self.name, self._declared(rows), batch + 1, self.part_of, parts)
 
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make these rows the table as of a batch."""
-        self.store.replace(self.name, rows, version=batch + 1)
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select((StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema).names)

@@ -1,12 +1,15 @@
-"""Stateful steps whose state is a stored table. Each takes micro-batches in any order and shows a result."""
+"""Stateful steps whose state is a stored table. Each takes micro-batches in any order and shows a result.
+
+The state is divided by month or by hash bucket, and a batch opens only the parts that its rows fall in.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.aggregates import first_by, money_total, total
-from scanledger.functions.dates import month_label
+from scanledger.functions.dates import month_label, month_number
 from scanledger.operators.joins import lookup, union_all
 from scanledger.operators.ocr import joined_text
 from scanledger.operators.purchases import invoice_headers, invoice_totals, typed_lines
@@ -15,9 +18,16 @@ from scanledger.sources.stores import ParquetStore
 from scanledger.streaming.runner import StreamTable
 from scanledger.workspace import checkpoint
 
+# State that is looked up by key is divided into this many parts.
+BUCKETS = 64
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), BUCKETS)
+
 
 def _touched_by(stored: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows whose key is in a batch. For a small batch, the large table is scanned but not shuffled."""
+    """The stored rows whose key is in a batch. For a small batch, they are scanned but not shuffled."""
     return lookup(stored, arrived.select(*keys).distinct(), keys, "left_semi")
 
 
@@ -31,20 +41,22 @@ class MonthlySpend:
             "supplier_monthly_spend",
             "fournisseur string, mois string, line_count bigint, qte bigint,"
             f" montant {MONEY_TOTAL}, last_loaded_at timestamp_ntz",
+            part_of=F.zeroifnull(F.replace("mois", F.lit("-")).cast("int")),
         )
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         invoices = checkpoint(invoice_totals(lines, F.max("loaded_at").alias("last_loaded_at")))
         headers = invoice_headers(_touched_by(self.facture, invoices, ["num_facture"]))
-        added = invoices.join(headers, "num_facture", "left").withColumn("mois", month_label(F.col("date")))
-        both = union_all([self.totals.read(), added])
+        added = checkpoint(invoices.join(headers, "num_facture", "left").withColumn("mois", month_label(F.col("date"))))
+        months = self.totals.parts_of(added)
+        both = union_all([self.totals.read(months), added])
         totals = both.groupBy("fournisseur", "mois").agg(
             total("line_count").alias("line_count"),
             total("qte").alias("qte"),
             money_total().alias("montant"),
             F.max("last_loaded_at").alias("last_loaded_at"),
         )
-        self.totals.replace(totals, batch)
+        self.totals.replace(totals, batch, months)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -56,15 +68,20 @@ class ResumeAssembly:
     KEY = ["fichier", "page_count"]
 
     def __init__(self, store: ParquetStore):
-        self.waiting = StreamTable(store, "waiting_cv_pages", ddl(TABLES["cv_pages"]))
+        self.waiting = StreamTable(store, "waiting_cv_pages", ddl(TABLES["cv_pages"]), _bucket("fichier"))
         self.released = StreamTable(
             store,
             "whole_cvs",
             "fichier string, page_count int, completed_at timestamp_ntz, failed boolean, text string",
+            part_of=_bucket("fichier"),
         )
 
     def apply(self, pages: DataFrame, batch: int) -> None:
-        in_hand = pages.where(F.col("page_no").between(1, F.col("page_count"))).unionByName(self.waiting.read())
+        arrived = pages.where(F.col("page_no").between(1, F.col("page_count")))
+        buckets = self.waiting.parts_of(arrived)
+        in_hand = arrived.unionByName(self.waiting.read(buckets))
+        released = _touched_by(self.released.read(buckets).select(*self.KEY), arrived, self.KEY)
+        in_hand = checkpoint(in_hand.distinct().join(released, self.KEY, "left_anti"))
         failed = F.count("error") > 0
         whole = (
             in_hand.groupBy(*self.KEY)
@@ -77,40 +94,32 @@ class ResumeAssembly:
             .where("arrived = page_count")
             .drop("arrived")
         )
-        self.released.append(whole.join(self._released_among(in_hand), self.KEY, "left_anti"), batch)
-        self.waiting.replace(in_hand.distinct().join(self._released_among(in_hand), self.KEY, "left_anti"), batch)
+        self.released.append(whole, batch)
+        self.waiting.replace(lookup(in_hand, whole.select(*self.KEY), self.KEY, "left_anti"), batch, buckets)
 
     def result(self) -> DataFrame:
         return self.released.read()
 
-    def _released_among(self, pages: DataFrame) -> DataFrame:
-        return _touched_by(self.released.read(), pages, self.KEY)
-
 
 class InvoiceDeliveries:
     """Each invoice's latest delivery, a delivery being its distinct rows within one ``batch_id``.
 
     A micro-batch recounts only the deliveries that it touches and appends them as changes. Reading
-    picks each invoice's newest, and the table is rewritten without the others every ``compact_every`` batches.
+    picks each invoice's newest, and the others are dropped whenever the table's files are merged.
     """
 
     DELIVERY = ["num_facture", "batch_id"]
 
-    def __init__(self, store: ParquetStore, compact_every: int = 50):
+    def __init__(self, store: ParquetStore):
         shared = "num_facture string, batch_id bigint, loaded_at timestamp_ntz, fournisseur string"
-        self.seen = StreamTable(store, "delivered_rows", f"{shared}, line_no int, montant {MONEY}")
+        self.seen = StreamTable(store, "delivered_rows", f"{shared}, line_no int, montant {MONEY}", _bucket("batch_id"))
         self.changes = StreamTable(store, "live_invoices", f"{shared}, line_count bigint, montant {MONEY_TOTAL}")
-        self.compact_every = compact_every
 
     def apply(self, staged: DataFrame, batch: int) -> None:
         rows = typed_lines(staged.where(F.col("num_facture").isNotNull()))
-        self.seen.append(rows.select(*self.DELIVERY, "loaded_at", "fournisseur", "line_no", "montant"), batch)
-
-        # The range lets Parquet statistics skip the files that hold only other loads.
-        lowest, highest = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
-        nearby = self.seen.read().where(F.col("batch_id").between(F.lit(lowest), F.lit(highest)))
+        self.seen.append(rows, batch)
         deliveries = (
-            _touched_by(nearby, rows, self.DELIVERY)
+            _touched_by(self.seen.read(self.seen.parts_of(rows)), rows, self.DELIVERY)
             .distinct()
             .groupBy(*self.DELIVERY)
             .agg(
@@ -120,10 +129,7 @@ class InvoiceDeliveries:
                 money_total().alias("montant"),
             )
         )
-        if batch % self.compact_every:
-            self.changes.append(self._newest(deliveries), batch)
-        else:
-            self.changes.replace(self._newest(deliveries.unionByName(self.changes.read())), batch)
+        self.changes.append(self._newest(deliveries), batch, reduce=self._newest)
 
     def result(self) -> DataFrame:
         return self._newest(self.changes.read())
@@ -145,49 +151,46 @@ class LineMatching:
     REACH = timedelta(days=1)
 
     def __init__(self, store: ParquetStore):
-        arrival = "num_facture string, loaded_at timestamp_ntz, day int, batch bigint"
-        match = "id bigint, header_loaded_at timestamp_ntz, fournisseur string, num_facture string, batch bigint"
-        self.lines = StreamTable(store, "arrived_lines", f"id bigint, {arrival}")
-        self.headers = StreamTable(store, "arrived_headers", f"fournisseur string, {arrival}")
+        month = month_number(F.col("day"))
+        arrival = "num_facture string, loaded_at timestamp_ntz, day date, batch bigint"
+        match = "id bigint, header_loaded_at timestamp_ntz, fournisseur string, num_facture string"
+        self.lines = StreamTable(store, "arrived_lines", f"id bigint, {arrival}", month)
+        self.headers = StreamTable(store, "arrived_headers", f"fournisseur string, {arrival}", month)
         self.matched = StreamTable(store, "matched_lines", match)
-        self.unmatched = StreamTable(store, "unmatched_lines", "id bigint, num_facture string")
+        self.unmatched = StreamTable(store, "unmatched_lines", "id bigint, num_facture string, day date", month)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
-        day = F.unix_date(F.col("loaded_at").cast("date"))
-        stamped = arrivals.withColumns({"day": day, "batch": F.lit(batch).cast("bigint")})
-        first_day, last_day = stamped.agg(F.min("day"), F.max("day")).first()
-        in_reach = F.col("day").between(F.lit(first_day) - self.REACH.days, F.lit(last_day) + self.REACH.days)
-        is_new = F.col("batch") == batch
-
-        new_lines = stamped.where(F.col("id").isNotNull()).drop("fournisseur")
+        stamped = arrivals.withColumns({"day": F.col("loaded_at").cast("date"), "batch": F.lit(batch).cast("bigint")})
+        new_lines, is_new = stamped.where(F.col("id").isNotNull()).drop("fournisseur"), F.col("batch") == batch
         self.lines.append(new_lines, batch)
-        self.headers.append(stamped.where(F.col("id").isNull() & F.col("num_facture").isNotNull()).drop("id"), batch)
+        self.headers.append(stamped.where(F.col("id").isNull() & F.col("num_facture").isNotNull()), batch)
 
-        lines = self.lines.read().where(in_reach)
+        months = self.lines.parts_of(self._with_days_in_reach(stamped))
         # A header that came before counts as of its first arrival, so it is never matched twice.
         headers = (
-            self.headers.read()
-            .where(in_reach)
+            _touched_by(self.headers.read(months), stamped, ["num_facture"])
             .groupBy("num_facture", F.col("loaded_at").alias("header_loaded_at"), "day", "fournisseur")
             .agg(F.min("batch").alias("batch"))
         )
-        found = self._match(lines.where(is_new), headers).union(
-            self._match(lines.where(~is_new), headers.where(is_new))
-        )
-        self.matched.append(found.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+        old_lines = self.lines.read(months).where(~is_new)
+        found = checkpoint(self._match(new_lines, headers).union(self._match(old_lines, headers.where(is_new))))
+        self.matched.append(found, batch)
 
-        waiting = self.unmatched.read().unionByName(new_lines.select("id", "num_facture"))
-        self.unmatched.replace(waiting.join(self.matched.read().where(is_new), "id", "left_anti"), batch)
+        waiting = self.unmatched.read(months).union(new_lines.select("id", "num_facture", "day"))
+        self.unmatched.replace(waiting.join(found.select("id"), "id", "left_anti"), batch, months)
 
     def result(self) -> DataFrame:
-        return union_all([self.matched.read().drop("batch"), self.unmatched.read()])
+        return union_all([self.matched.read(), self.unmatched.read().drop("day")])
+
+    def _with_days_in_reach(self, rows: DataFrame) -> DataFrame:
+        days = F.sequence(F.date_sub("day", self.REACH.days), F.date_add("day", self.REACH.days))
+        return rows.withColumn("day", F.explode(days))
 
     def _match(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         """Join on the day too, so that a much reused number meets only the headers near in time."""
-        days = F.sequence(F.col("day") - self.REACH.days, F.col("day") + self.REACH.days)
         header_time = F.col("header_loaded_at")
         return (
-            lines.join(headers.withColumn("day", F.explode(days)), ["num_facture", "day"])
+            lines.join(self._with_days_in_reach(headers), ["num_facture", "day"])
             .where(F.col("loaded_at").between(header_time - F.lit(self.REACH), header_time + F.lit(self.REACH)))
             .select("id", "header_loaded_at", "fournisseur", "num_facture")
         )

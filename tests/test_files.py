@@ -1,20 +1,28 @@
 """Round trips through CSV, text dumps and folders of scans, and what a failed write leaves behind."""
 
 import csv
+import gzip
+import hashlib
+import io
+import os
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from scanledger.operators import csv_lines
 from scanledger.operators.pages import split_pages
+from scanledger.plans import scans
 from scanledger.schemas import text_columns
-from scanledger.sources import csv_files, documents, text_files
+from scanledger.sources import assembly, csv_files, documents, text_files
 from scanledger.sources.filesystem import Files
-from tests.support import failing, in_order, read_rows, rows_of, table
+from scanledger.sources.s3 import S3
+from tests.support import NOON, failing, in_order, read_rows, rows_of, table
 
 AWKWARD_TEXT = st.text('a0 ,;"\'\\#\t\n\r\x00\ufeffé😀', min_size=1, max_size=8)
 
@@ -90,13 +98,80 @@ def test_a_failed_delivery_leaves_the_old_one_and_no_litter(spark, tmp_path, wri
     assert visible(tmp_path) == ["target"]
 
 
-def test_an_export_too_large_to_copy_becomes_a_folder_of_parts(spark, tmp_path, monkeypatch):
-    path = tmp_path / "export.csv"
-    monkeypatch.setattr(csv_files, "MAX_COPY_BYTES", 100)
-    for count, parts in [(10, 0), (1000, 4), (20, 1)]:
-        csv_files.publish_csv(spark.range(count, numPartitions=4), str(path))
-        assert len(list(path.glob("*.csv"))) == parts
-        assert csv_files.read_csv(spark, str(path)).count() == count
+@pytest.mark.parametrize("write", [csv_files.publish_csv, csv_files.write_single_csv])
+@pytest.mark.parametrize("step", [(Files, "write_text"), (assembly, "_copy_blocks"), (Files, "replace")])
+def test_a_stop_around_any_step_leaves_the_whole_old_or_new_export(spark, tmp_path, monkeypatch, write, step):
+    target, run = str(tmp_path / "target"), getattr(*step)
+    write(spark.range(2), target)
+    for has_run in (False, True):
+
+        def stop(*arguments, has_run=has_run):
+            if has_run:
+                run(*arguments)
+            raise ConnectionError("stopped")
+
+        monkeypatch.setattr(*step, stop)
+        with pytest.raises(ConnectionError):
+            write(spark.range(50), target)
+        (only,) = (path for path in tmp_path.rglob("[!.]*") if path.is_file())
+        assert len(csv_rows(only)) == (51 if has_run and step[1] == "replace" else 3)
+
+
+def test_many_tasks_assemble_one_file_even_if_a_worker_is_lost(spark, tmp_path, monkeypatch):
+    def copy_then_die(*arguments, copy=assembly._copy_range):
+        copy(*arguments)
+        task = TaskContext.get()
+        (tmp_path / f"task-{task.partitionId()}").touch()
+        if (task.partitionId(), task.attemptNumber()) == (1, 0):
+            os._exit(1)
+
+    monkeypatch.setattr(assembly, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(assembly, "_copy_range", copy_then_die)
+    csv_files.publish_csv(spark.range(1000, numPartitions=4), str(tmp_path / "ids.csv"))
+    assert (tmp_path / "ids.csv").read_text().split() == ["id", *map(str, range(1000))]
+    assert len(list(tmp_path.glob("task-*"))) == 6
+
+
+def test_s3_joins_even_blocks_itself_and_a_failed_upload_is_dropped(spark, tmp_path, monkeypatch):
+    # The client is a stand-in that answers with the bytes of the local files.
+    client = Mock(**{"create_multipart_upload.return_value": {"UploadId": "1"}})
+    client.upload_part_copy = lambda **call: {
+        "CopyPartResult": {"ETag": Path("/", call["CopySource"]["Key"]).read_text()}
+    }
+    monkeypatch.setattr(S3, "_client", lambda self: client)
+    monkeypatch.setattr(assembly, "BLOCK_BYTES", 4)
+    parts = {str(tmp_path / text): (tmp_path / text).write_text(text) for text in ("a", "bcdefgh", "ij")}
+    assembly.join_in_s3(spark, parts, str(tmp_path / "whole"))
+    uploaded = client.complete_multipart_upload.call_args.kwargs["MultipartUpload"]["Parts"]
+    assert [tuple(part.values()) for part in uploaded] == [(1, "abcd"), (2, "efgh"), (3, "ij")]
+
+    client.complete_multipart_upload.side_effect = ConnectionError
+    with pytest.raises(ConnectionError):
+        assembly.join_in_s3(spark, parts, str(tmp_path / "whole"))
+    client.abort_multipart_upload.assert_called_once()
+
+
+def test_s3_is_listed_page_by_page_under_the_prefix(monkeypatch):
+    # The client is a stand-in with made-up answers.
+    client, found = Mock(), {"LastModified": NOON, "Size": 3}
+    client.get_paginator().paginate.return_value = [
+        {"Contents": [{"Key": "scans/f/", **found}, {"Key": "scans/f.pdf", **found}]},
+        {"CommonPrefixes": [{"Prefix": "scans/facture/"}]},
+    ]
+    monkeypatch.setattr(S3, "_client", lambda self: client)
+    entries = [(entry["path"], entry["is_folder"]) for entry in S3(None, None, None).entries("bucket/scans", "f")]
+    assert entries == [("bucket/scans/f.pdf", False), ("bucket/scans/facture", True)]
+    client.get_paginator().paginate.assert_called_once_with(Bucket="bucket", Prefix="scans/f", Delimiter="/")
+
+
+@pytest.mark.parametrize(("value", "is_split"), [('a ""b"", c', True), ("a\nb", False)])
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, configure, value, is_split):
+    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "big.csv").write_text("id,text\n" + "".join(f'{number},"{value}"\n' for number in range(500)))
+    rows = csv_files.read_csv(spark, str(tmp_path))
+    assert rows_of(rows) == sorted((str(number), value.replace('""', '"')) for number in range(500))
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
 def test_publishing_never_replaces_a_folder_of_other_files(spark, tmp_path):
@@ -109,8 +184,9 @@ def test_publishing_never_replaces_a_folder_of_other_files(spark, tmp_path):
 def test_parts_are_joined_by_the_store_where_it_can(spark, tmp_path, configure):
     configure({"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"})
     assert Files(spark).joins_in_place(str(tmp_path))
-    csv_files.publish_csv(spark.range(3, numPartitions=5), str(tmp_path / "ids.csv"))
-    assert (tmp_path / "ids.csv").read_text() == "id\n0\n1\n2\n"
+    parts = {str(tmp_path / text): (tmp_path / text).write_text(text) for text in ("bc", "a")}
+    assembly.relink(Files(spark), parts, str(tmp_path / "ids.csv"))
+    assert (tmp_path / "ids.csv").read_text() == "bca"
 
 
 def test_snapshots_are_dated_and_never_replaced(spark, tmp_path):
@@ -134,9 +210,9 @@ def test_a_dump_holds_each_page_under_its_marker(spark, tmp_path):
 
 @pytest.mark.parametrize("whole_bytes", [0, 1500, 10**9])
 def test_dump_files_give_the_same_pages_however_they_are_split(
-    spark, odd, tmp_path, configure, like_a_cluster, whole_bytes
+    spark, odd, tmp_path, monkeypatch, like_a_cluster, whole_bytes
 ):
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    monkeypatch.setattr(text_files, "SPLIT_BYTES", 700)
     dumps = []
     for number, dump in enumerate(read_rows(odd, "ocr_dumps")[:16]):
         path = tmp_path / f"lot é+{number}.txt"
@@ -146,14 +222,25 @@ def test_dump_files_give_the_same_pages_however_they_are_split(
     assert rows_of(text_files.read_text_dump(spark, str(tmp_path), whole_bytes), *expected.columns) == rows_of(expected)
 
 
-def test_lines_keep_their_numbers_across_splits(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
-    for name in ("a.csv", "b.csv"):
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "SPLIT_BYTES", 300)
+    for name in ("a.csv", "_b.csv"):
         (tmp_path / name).write_bytes("".join(f"\r{number}\r\n" for number in range(1, 401)).encode())
     lines = text_files.read_lines(spark, str(tmp_path))
     assert rows_of(lines, "line_no", "line") == sorted([(number, f"\r{number}") for number in range(1, 401)] * 2)
 
 
+@settings(max_examples=300)
+@given(st.text("a=\n", max_size=40), st.sampled_from([b"\n", b"\n=="]), st.integers(1, 9), st.integers(1, 9))
+def test_every_record_belongs_to_exactly_one_split(text, separator, split_bytes, read_bytes):
+    data, found = text.encode(), []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(text_files, "_READ_BYTES", read_bytes)
+        for start in range(0, len(data), split_bytes):
+            found += sum(text_files._records_of_split(io.BytesIO(data[start:]), separator, start == 0, split_bytes), [])
+    assert found == (data.removesuffix(separator).split(separator) if data else [])
+
+
 def test_hidden_and_empty_scans_are_found_at_any_depth(spark, tmp_path):
     objects = {
         "facture/_a é.pdf": b"a", "facture/2024/_old/b.PDF": b"", "facture/c.pdf.gz": b"c", "cv/d.pdf": b"d", ".e": b"e"
@@ -165,3 +252,27 @@ def test_hidden_and_empty_scans_are_found_at_any_depth(spark, tmp_path):
     assert dict(rows_of(listing, "object_key", "size")) == {key: len(content) for key, content in objects.items()}
     invoices = documents.read_documents(spark, f"file://{tmp_path}/", "facture/")
     assert rows_of(invoices, "object_key", "content") == [("facture/2024/_old/b.PDF", b""), ("facture/_a é.pdf", b"a")]
+
+
+def test_only_the_markers_of_writers_are_skipped_among_text_files(spark, tmp_path):
+    dump, read = b"===== Page 1 =====\ntext", ["_b.txt", "_old/.c", "a.txt", "z.txt.gz"]
+    for name in (*read, "_SUCCESS", ".a.txt.crc", "_temporary/0/part-0", f"_unfinished-{'0' * 32}/header"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(dump) if name.endswith(".gz") else dump)
+    expected = [(f"file:{tmp_path}/{name}", "text") for name in read]
+    assert rows_of(text_files.read_text_dump(spark, str(tmp_path)), "source", "text") == expected
+    assert rows_of(text_files.read_lines(spark, str(tmp_path)).where("line_no = 2"), "file_name", "line") == expected
+    assert rows_of(text_files.read_text_dump(spark, str(tmp_path / "_b.txt")), "source", "text") == expected[:1]
+
+
+def test_loading_by_prefix_enters_no_other_folder(spark, tmp_path):
+    loaded = {"facture/_a é.pdf": b"a", "facture/2024/b.Pdf": b"", "facture/copy.pdf": b"a"}
+    for key, content in {**loaded, "facture/c.txt": b"c", "Facture/d.pdf": b"d", "factures/e.pdf": b"e"}.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(content)
+    # Listing either of these made-up names, which are not valid UTF-8, would fail the job.
+    for folder in (tmp_path, tmp_path / "factures"):
+        (folder / os.fsdecode(b"\xff.pdf")).touch()
+    expected = [(key, len(content), hashlib.sha256(content).hexdigest()) for key, content in sorted(loaded.items())]
+    assert rows_of(scans.load_scans_by_prefix(spark, str(tmp_path))) == expected
+    assert rows_of(scans.load_scans_by_prefix(spark, str(tmp_path), "facture/20")) == expected[:1]

@@ -1,8 +1,10 @@
 """Streams end in the same table whatever the order of arrival, the batching and the stops."""
 
 import itertools
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -13,8 +15,8 @@ from pyspark.errors import StreamingQueryException
 from scanledger.sources.stores import ParquetStore
 from scanledger.streaming import jobs
 from scanledger.streaming.runner import Pace
-from scanledger.streaming.sinks import InvoiceDeliveries, ResumeAssembly
-from tests.support import arrow_table, assert_matches_definition, read_rows, rows_of, table
+from scanledger.streaming.sinks import InvoiceDeliveries, LineMatching, MonthlySpend, ResumeAssembly
+from tests.support import NOON, arrow_table, assert_matches_definition, read_rows, rows_of, table
 
 # Each job's inputs, and the number of tables that it writes per batch.
 STREAMS = {
@@ -110,18 +112,77 @@ def test_only_unfinished_cvs_keep_pages_waiting(spark, tmp_path):
 
 
 def test_compaction_drops_superseded_deliveries(spark, tmp_path):
-    deliveries = InvoiceDeliveries(ParquetStore(spark, str(tmp_path)), compact_every=2)
+    deliveries = InvoiceDeliveries(ParquetStore(spark, str(tmp_path), merge_every=3))
     for batch, (batch_id, stored) in enumerate([(5, 1), (7, 2), (6, 1)]):
         deliveries.apply(table(spark, "facture_temp", [{"batch_id": batch_id, "num_facture": "A"}]), batch)
         assert deliveries.changes.read().count() == stored
     assert rows_of(deliveries.result(), "batch_id") == [(7,)]
 
 
-def test_dumps_and_scans_can_arrive_as_raw_files(spark, tmp_path):
-    for path, content in {
-        "ocr_dumps/a.txt": "===== Page 1 =====\nK Clavier 1 2,0 2,0 7 %", "scan_files/cv/b c.pdf": "1\f2"
-    }.items():
-        (tmp_path / path).parent.mkdir(parents=True)
-        (tmp_path / path).write_text(content)
-    assert rows_of(jobs.stream_mine_dumps(spark, str(tmp_path)), "designation") == [("Clavier",)]
-    assert rows_of(jobs.stream_ocr_daily_counts(spark, str(tmp_path)), "folder", "page_count") == [("cv", 2)]
+def arrival(number: int) -> dict:
+    """A row that suits every sink, in a quarter, load, invoice and CV of its own."""
+    moment = NOON - timedelta(days=91 * number - 14)
+    cv = {"fichier": str(number), "page_no": 1, "page_count": 1 + number % 2}
+    invoice = {"num_facture": str(number), "loaded_at": moment, "date": f"{moment:%F}"}
+    return {"id": number, "batch_id": number, **invoice, **cv}
+
+
+@pytest.mark.parametrize("sink", [MonthlySpend, ResumeAssembly, InvoiceDeliveries, LineMatching])
+def test_a_small_batch_with_a_late_row_opens_no_more_files_after_a_longer_history(spark, tmp_path, sink):
+    def rows(numbers):
+        name = {ResumeAssembly: "cv_pages", InvoiceDeliveries: "facture_temp"}.get(sink, "achat")
+        arrived = table(spark, name, map(arrival, numbers))
+        as_arrivals = ("id", "num_facture", "loaded_at", "ref AS fournisseur")
+        return arrived.selectExpr(*as_arrivals) if sink is LineMatching else arrived
+
+    def files_opened(history: list[int]) -> int:
+        store, opened = ParquetStore(spark, str(tmp_path / str(len(history)))), set()
+        state = sink(store, table(spark, "facture", map(arrival, range(9)))) if sink is MonthlySpend else sink(store)
+        state.apply(rows(history), 0)
+
+        def read_and_note(*arguments, read=store.read):
+            opened.update((found := read(*arguments)).inputFiles())
+            return found
+
+        store.read = read_and_note
+        state.apply(rows([0, 8]), 1)
+        return len(opened)
+
+    assert files_opened(list(range(1, 9))) == files_opened([8]) > 0
+
+
+def test_dumps_and_scans_of_any_name_and_size_can_arrive_as_raw_files(spark, tmp_path):
+    data, dump = str(tmp_path), "===== Page 1 =====\nK {} 1 2,0 2,0 7 %"
+    for arrivals in (
+        {"ocr_dumps/a.txt": dump.format("Clavier"), "scan_files/cv/b c.pdf": "1\f2"},
+        {"ocr_dumps/_b.txt": dump.format("Souris"), "scan_files/cv/_d.pdf": "3", "scan_files/cv/empty.pdf": ""},
+    ):
+        for path, content in arrivals.items():
+            (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / path).write_text(content)
+            os.utime(tmp_path / path, (0, 0))
+        items, counts = jobs.stream_mine_dumps(spark, data, data), jobs.stream_ocr_daily_counts(spark, data, data)
+    assert rows_of(items, "designation") == [("Clavier",), ("Souris",)]
+    assert rows_of(counts.drop("day")) == [("cv", 3, 1, 3)]
+
+
+def test_a_running_stream_keeps_listing_a_raw_folder(spark, tmp_path):
+    def wait_for(documents: int) -> None:
+        while not job.done() and not (
+            store.exists("ocr_daily_counts")
+            and store.read("ocr_daily_counts").groupBy().sum("document_count").first()[0] == documents
+        ):
+            time.sleep(0.2)
+
+    (tmp_path / "scan_files").mkdir()
+    store = ParquetStore(spark, str(tmp_path / "tables"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.stream_ocr_daily_counts, spark, str(tmp_path), str(tmp_path), Pace(interval="1 second"))
+        try:
+            for number in (1, 2):
+                (tmp_path / f"scan_files/{number}.pdf").touch()
+                wait_for(number)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert job.result().groupBy().sum("failed_count").first()[0] == 2
