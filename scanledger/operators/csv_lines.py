@@ -29,6 +29,11 @@ def csv_records(lines: DataFrame, fields: Sequence[str], sep: str) -> DataFrame:
     return lines.where(_is_record()).select("*", F.inline(F.array(record)))
 
 
+def split_records(lines: DataFrame, sep: str) -> DataFrame:
+    """Like `csv_records`, with however many fields a record has in the array ``fields``."""
+    return lines.where(_is_record()).withColumn("fields", F.transform(_raw_fields(F.col("line"), sep), _unquoted))
+
+
 def infer_columns(lines: DataFrame, sep: str) -> DataFrame:
     """For each header field of each file: its tidy name, its narrowest type and how often it is filled.
 

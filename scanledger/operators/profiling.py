@@ -12,12 +12,20 @@ from scanledger.operators.joins import union_all
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its rows, and the number, distinct number and total length of its non-empty values."""
-    value, rows = F.col("value"), F.col("rows")
-    cells = union_all(_cells(table).withColumn("table_name", F.lit(name)) for name, table in tables.items())
+    value, rows, column_no = F.col("value"), F.col("rows"), F.col("column_no")
+    # Every distinct cell is shuffled, so it travels with a number for its column instead of two names.
+    table_names, column_names = zip(*((name, column) for name, table in tables.items() for column in table.columns))
+    cells = [_cells(table, table_names.index(name)) for name, table in tables.items()]
+    # A row of no weight for each column lets an empty table be profiled too.
+    columns = cells[0].sparkSession.range(len(column_names), numPartitions=1)
     return (
-        cells.groupBy("table_name", "column_name", "value")
+        union_all([*cells, columns.selectExpr("int(id) AS column_no", "0 AS rows")])
+        .groupBy(column_no, value)
         .agg(F.sum(rows).alias("rows"))
-        .groupBy("table_name", "column_name")
+        .groupBy(
+            F.get(F.lit(list(table_names)), column_no).alias("table_name"),
+            F.get(F.lit(list(column_names)), column_no).alias("column_name"),
+        )
         .agg(
             total(rows).alias("row_count"),
             total(F.when(value != "", rows)).alias("filled_count"),
@@ -38,9 +46,8 @@ def compare_pages(written: DataFrame, read: DataFrame) -> DataFrame:
     return both.select("doc_id", "pages_written", "pages_read", F.equal_null("written", "read").alias("intact"))
 
 
-def _cells(table: DataFrame) -> DataFrame:
-    """One row per cell, and one of no weight per column so that an empty table is profiled too."""
-    texts = table.select(*(exact_column(name).cast("string").alias(name) for name in table.columns))
-    names = table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(table.columns)).alias("column_name"))
-    cells = texts.unpivot([], None, "column_name", "value")
-    return union_all([cells.withColumn("rows", F.lit(1)), names.withColumn("rows", F.lit(0))])
+def _cells(table: DataFrame, first_column: int) -> DataFrame:
+    """One row per cell, with the columns numbered from ``first_column``."""
+    texts = F.array(*(exact_column(name).cast("string") for name in table.columns))
+    cells = table.select(F.posexplode(texts).alias("place", "value"))
+    return cells.select((F.col("place") + first_column).alias("column_no"), "value", F.lit(1).alias("rows"))

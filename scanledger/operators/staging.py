@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scanledger.functions.aggregates import first_by, last_by, money_total, total
 from scanledger.functions.dates import month_label, parse_french_date
+from scanledger.operators.identifiers import with_position_ids
 from scanledger.operators.joins import lookup
 from scanledger.operators.purchases import typed_lines
 from scanledger.operators.ranking import Order, number_rows
@@ -74,22 +75,19 @@ def purchase_lines(flat: DataFrame, *position: str) -> DataFrame:
     return lines.withColumn("tva", F.regexp_replace("tva", r"\A(\d+) ?%\z", "$1 %"))
 
 
-def build_purchases(staging: DataFrame) -> DataFrame:
-    """One typed row per staged line, with an ``id`` that depends only on its batch and line number.
+def build_purchases(staging: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One typed row per staged line, with an ``id`` that follows from its batch and line number.
 
-    A 64-bit hash would collide among billions of lines, so the two numbers are packed side by side.
-    Only batches whose number does not fit get hashes, which are negative and checked for collisions.
+    The two numbers are packed side by side. A batch whose number is too long for that, such as a
+    timestamp, gets negative ids from `with_position_ids`, which the ``earlier`` table keeps in place.
     """
     batch, line = F.col("batch_id"), F.col("line_no")
     fits = batch.between(0, _MAX_PACKED_BATCH)
     packed = F.shiftleft(batch, 32).bitwiseOR(line.cast("bigint").bitwiseAND(0xFFFFFFFF))
-    line_id = F.when(fits, packed).otherwise(F.xxhash64(batch, line).bitwiseOR(-(2**63)))
-
-    hashed = staging.where(~fits).select(batch, line).distinct()
-    if not hashed.groupBy(line_id).count().where("count > 1").isEmpty():
-        raise ValueError(f"Two lines would share an id; number the batches from 0 to {_MAX_PACKED_BATCH}")
-    lines = purchase_lines(staging, "batch_id", "line_no").distinct()
-    return lines.select(batch, line, line_id.alias("id"), "num_facture", *ITEM_COLUMNS)
+    lines = purchase_lines(staging, "batch_id", "line_no")
+    others = with_position_ids(lines.where(~fits), ["batch_id"], "line_no", earlier)
+    numbered = lines.where(fits).withColumn("id", packed).unionByName(others)
+    return numbered.select(batch, line, "id", "num_facture", *ITEM_COLUMNS).distinct()
 
 
 def address_history(staging: DataFrame) -> DataFrame:

@@ -4,16 +4,17 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scanledger.operators import ocr, staging
 from scanledger.operators.cleaning import conform_schema
+from scanledger.operators.identifiers import with_position_ids
 from scanledger.operators.invoice_mining import mine_supplier_invoices
-from scanledger.operators.pages import LINE, Scope, recognized_page_table
+from scanledger.operators.pages import LINE, PAGE, Scope, recognized_page_table
 from scanledger.operators.ranking import sort_by_measure
 from scanledger.operators.spend import supplier_totals
 from scanledger.plans.scans import INVOICE_PREFIX
 from scanledger.schemas import STAGING_COLUMNS, SUPPLIER_ITEMS_FILE, text_columns
+from scanledger.session import side_by_side
 from scanledger.sources.csv_files import read_csv, write_csv
 from scanledger.sources.filesystem import Files
 from scanledger.sources.inputs import Data, read_pages, read_pdfs
@@ -30,10 +31,19 @@ def dumps_to_supplier_spend(
     """Mine the OCR dumps, write the supplier, invoice and purchase tables, and rank suppliers by spend."""
     out = open_output(spark, output)
     flat = stage(mine_supplier_invoices(read_pages(spark, data), scope, recover))
-    out.tables.replace("fournisseur", staging.build_suppliers(flat, LINE))
-    invoices = out.save_table("facture", staging.build_invoices(flat, LINE))
-    lines = staging.purchase_lines(flat, *LINE).withColumn("id", F.monotonically_increasing_id())
-    return sort_by_measure(supplier_totals(out.save_table("achat", lines), invoices), "montant", "fournisseur")
+    lines = staging.purchase_lines(flat, *LINE)
+
+    def rank_suppliers() -> DataFrame:
+        invoices = out.save_table("facture", staging.build_invoices(flat, LINE))
+        return sort_by_measure(supplier_totals(lines, invoices), "montant", "fournisseur")
+
+    def store_lines() -> None:
+        out.tables.replace("achat", with_position_ids(lines, PAGE, "line_no", out.earlier_table("achat", "id", *LINE)))
+
+    def store_suppliers() -> None:
+        out.tables.replace("fournisseur", staging.build_suppliers(flat, LINE))
+
+    return side_by_side(spark, rank_suppliers, store_lines, store_suppliers)[0]
 
 
 def scans_to_monthly_spend(
@@ -42,6 +52,7 @@ def scans_to_monthly_spend(
     output: Destination = None,
     recognizer: ocr.Recognizer = ocr.read_text_pages,
     prefix: str = INVOICE_PREFIX,
+    settings: ocr.Settings = None,
 ) -> DataFrame:
     """Take scanned invoices through OCR, the text dump, the mined CSV and staging to monthly spend.
 
@@ -52,17 +63,18 @@ def scans_to_monthly_spend(
 
     def recognize() -> None:
         pdfs = read_pdfs(spark, data, prefix).drop("modified_at")
-        out.state.replace("recognized_pages", ocr.recognize_pages(pdfs, recognizer))
+        out.state.replace("recognized_documents", ocr.recognize_documents(pdfs, recognizer, settings))
+
+    def good_pages() -> DataFrame:
+        return ocr.pages_of(ocr.handle_failures(out.state.read("recognized_documents"), "skip"))
 
     def write_dump() -> None:
-        pages = out.state.read("recognized_pages")
-        write_csv(ocr.failed_documents(pages), out.path("failed_documents"))
-        write_text_dump(ocr.handle_failures(pages, "skip"), out.path("ocr_dumps"))
+        write_csv(ocr.failed_documents(out.state.read("recognized_documents")), out.path("failed_documents"))
+        write_text_dump(good_pages(), out.path("ocr_dumps"), in_order=True)
 
     def mine() -> None:
         # The stored pages are mined rather than the dump, where a line that looks like a marker would cut a document.
-        pages = recognized_page_table(ocr.handle_failures(out.state.read("recognized_pages"), "skip"))
-        items = mine_supplier_invoices(pages, scope="document")
+        items = mine_supplier_invoices(recognized_page_table(good_pages()), scope="document")
         write_csv(conform_schema(items, SUPPLIER_ITEMS_FILE), out.path("mined_csv"), sep=";")
 
     def load_staging() -> None:

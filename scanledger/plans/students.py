@@ -1,10 +1,13 @@
 """Jobs on the student files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.operators import students
-from scanledger.operators.cleaning import preview
+from scanledger.operators.cleaning import clean_table, preview
+from scanledger.sources.csv_files import read_csv_inferred
 from scanledger.sources.inputs import Data, read_table
 from scanledger.sources.outputs import Destination, open_output
 from scanledger.workspace import stage
@@ -22,6 +25,19 @@ def clean_students(spark: SparkSession, data: Data, output: Destination = None)
     return stored.toDF(*map(str.lower, stored.columns))
 
 
+def clean_inferred_csv(
+    spark: SparkSession,
+    data: str,
+    output: Destination = None,
+    level_columns: Sequence[str] = students.SKILL_FIELDS,
+    table: str = "students_clean",
+    sep: str = ",",
+) -> DataFrame:
+    """Clean the CSV file ``data``, or a folder of like ones, by its header and inferred types into one table."""
+    clean = clean_table(read_csv_inferred(spark, data, sep), level_columns)
+    return open_output(spark, output).save_table(table, clean)
+
+
 def student_cleaning_report(spark: SparkSession, data: Data, output: Destination = None) -> DataFrame:
     """Count what cleaning keeps and drops per file and reason. Dropped lines go to ``students_dropped``."""
     outcomes = stage(students.cleaning_outcomes(read_table(spark, data, "student_csv")))

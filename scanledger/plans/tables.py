@@ -1,18 +1,22 @@
 """Jobs that load, build, update and export the purchase tables."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.operators import csv_lines, merges, purchases, staging
+from scanledger.operators import csv_cleaning, csv_lines, merges, purchases, staging
 from scanledger.operators.joins import union_all
 from scanledger.operators.profiling import column_profile
-from scanledger.schemas import ITEM_COLUMNS, STAGING_COLUMNS, text_columns
-from scanledger.sources.csv_files import read_csv, write_csv
+from scanledger.operators.students import SKILL_FIELDS
+from scanledger.schemas import ITEM_COLUMNS, STAGING_COLUMNS
+from scanledger.session import side_by_side
 from scanledger.sources.inputs import Data, read_table
 from scanledger.sources.outputs import Destination, Output, open_output
-from scanledger.workspace import checkpoint
+from scanledger.sources.transfers import export_frames
+from scanledger.workspace import checkpoint, stage
 
 PURCHASE_TABLES = ("facture", "fournisseur", "achat")
 CSV_SEPARATORS = {"student_csv": ",", "facture_csv": ";"}
@@ -48,6 +52,42 @@ def infer_csv_columns(spark: SparkSession, data: Data, output: Destination = Non
     return columns
 
 
+def clean_csv_by_header(
+    spark: SparkSession, data: Data, output: Destination = None, level_columns: Sequence[str] = SKILL_FIELDS
+) -> DataFrame:
+    """Clean every incoming CSV file by its own header and inferred types, and give one row per kept value.
+
+    Levels are encoded, and incomplete and repeated records dropped. Files that come out with the same
+    columns share a stored table with those columns. ``cleaned_csv_files`` names each file's table, or
+    the fault of the header for which it was left out.
+    """
+    file_key, layouts, records = ["table_name", "file_name"], [], []
+    for table, sep in CSV_SEPARATORS.items():
+        lines, name = read_table(spark, data, table), F.lit(table)
+        layouts.append(stage(csv_cleaning.file_layouts(lines, sep, level_columns).withColumn("table_name", name)))
+        records.append(csv_cleaning.clean_records(lines, layouts[-1], sep).withColumn("table_name", name))
+    columns = F.transform("columns", lambda column: column.dropFields("level", "field_no"))
+    stored_in = F.when(F.isnull("fault"), F.concat(F.lit("cleaned_csv_"), F.md5(F.to_json(columns))))
+    files = union_all(layouts).withColumns({"columns": columns, "stored_in": stored_in})
+    cleaned = stage(union_all(records).join(files.drop("fault"), file_key), partition_by="stored_in")
+
+    out = open_output(spark, output)
+
+    def store(name: str, own_columns: list) -> None:
+        rows = cleaned.where(F.col("stored_in") == name)
+        out.tables.replace(name, rows.select(F.inline(F.array(csv_cleaning.as_columns(own_columns)))))
+
+    tables = dict(files.select("stored_in", "columns").dropna().distinct().collect())
+    side_by_side(spark, *(partial(store, *table) for table in tables.items()))
+    if (earlier := out.earlier_table("cleaned_csv_files")) is not None:
+        for name in {name for (name,) in earlier.select("stored_in").dropna().distinct().collect()} - tables.keys():
+            out.tables.replace(name, out.tables.read(name).limit(0))
+    out.tables.replace("cleaned_csv_files", files.select(*file_key, "stored_in", "fault"))
+
+    cells = cleaned.select(*file_key, "line_no", F.posexplode(F.arrays_zip("columns", "cells")).alias("at", "one"))
+    return cells.select(*file_key, "line_no", (F.col("at") + 1).alias("position"), "one.columns.*", "one.cells.*")
+
+
 def parse_french_dates(spark: SparkSession, data: Data) -> DataFrame:
     """Show how each distinct date text in staging reads, so that the unreadable ones can be fixed."""
     return staging.date_readings(read_table(spark, data, "facture_temp"))
@@ -67,8 +107,9 @@ def build_invoices(spark: SparkSession, data: Data, output: Destination = None)
 
 def build_purchases(spark: SparkSession, data: Data, output: Destination = None) -> DataFrame:
     """Rebuild the table ``achat`` from staging, typed, with ids that stay the same from run to run."""
-    lines = staging.build_purchases(read_table(spark, data, "facture_temp"))
-    return open_output(spark, output).save_table("achat", lines)
+    out = open_output(spark, output)
+    earlier = out.earlier_table("achat", "id", "batch_id", "line_no")
+    return out.save_table("achat", staging.build_purchases(read_table(spark, data, "facture_temp"), earlier))
 
 
 def supplier_address_history(spark: SparkSession, data: Data, output: Destination = None) -> DataFrame:
@@ -126,12 +167,8 @@ def export_purchase_tables(spark: SparkSession, data: Data, output: Destination
 
     The figures come from reading the export back, so they show whether anything was lost.
     """
-    out, exports = open_output(spark, output), {}
-    for name in PURCHASE_TABLES:
-        table, folder = read_table(spark, data, name).drop("loaded_at"), out.path(f"{name}_export")
-        write_csv(table, folder)
-        exports[name] = read_csv(spark, folder, schema=text_columns(*table.columns))
-    return column_profile(exports)
+    tables = {name: read_table(spark, data, name).drop("loaded_at") for name in PURCHASE_TABLES}
+    return column_profile(export_frames(spark, tables, open_output(spark, output).folder))
 
 
 def _set_aside_unnumbered(rows: DataFrame, out: Output, name: str) -> DataFrame:

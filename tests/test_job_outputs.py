@@ -11,7 +11,7 @@ from scanledger.operators.resumes import PROFILE_HEADER
 from scanledger.plans import dashboard, end_to_end, invoices, quality, resumes, scans, students, tables
 from scanledger.sources.csv_files import read_csv
 from scanledger.sources.outputs import open_output
-from tests.support import assert_matches_definition, assert_same_rows, read_rows, rows_of
+from tests.support import assert_matches_definition, assert_same_rows, read_rows, rows_of, write_tables
 
 
 @pytest.fixture
@@ -114,6 +114,16 @@ def test_the_three_tables_keep_every_item_and_have_unique_keys(spark, odd, out):
         assert len(set(keys) - {(None,)}) == len(keys) > 0
 
 
+def test_purchase_ids_survive_an_added_dump(spark, odd, tmp_path):
+    def ids(dumps: list[dict]) -> set[tuple]:
+        folder = write_tables(tmp_path / str(len(dumps)), ocr_dumps=dumps)
+        end_to_end.dumps_to_supplier_spend(spark, folder, folder)
+        return set(rows_of(open_output(spark, folder).tables.read("achat"), "source", "block_no", "line_no", "id"))
+
+    dumps = read_rows(odd, "ocr_dumps")
+    assert set() < ids(dumps[1::2]) < ids(dumps)
+
+
 def test_jobs_chain_from_a_folder_of_scans_to_the_dashboard(spark, small, tmp_path):
     for scan in read_rows(small, "scan_files"):
         path = tmp_path / "scan_files" / scan["object_key"]

@@ -14,8 +14,9 @@ from pyspark import TaskContext
 
 from scanledger import engines
 from scanledger.operators import images, ocr, ocr_history
-from scanledger.plans import end_to_end, scans
+from scanledger.plans import end_to_end, resumes, scans
 from scanledger.sources.outputs import Output, open_output
+from scanledger.streaming import jobs as streams
 from tests.support import NOON, assert_matches_definition, assert_same_rows, read_rows, rows_of, table, write_tables
 
 
@@ -168,6 +169,7 @@ def test_tesseract_is_asked_for_french_page_by_page(monkeypatch):
     monkeypatch.setitem(sys.modules, "pdf2image", poppler)
     monkeypatch.setitem(sys.modules, "pytesseract", tesseract)
     assert list(engines.tesseract(b"")) == ["(300, 1) fra --oem 3 --psm 6", "(300, 2) fra --oem 3 --psm 6"]
+    assert next(engines.tesseract(b"", dpi=200, binarized=False, language="eng", options="")) == "(200, 1) eng "
 
 
 def test_later_runs_take_only_new_changed_and_failed_scans(spark, tmp_path):
@@ -202,19 +204,60 @@ def test_a_second_run_over_a_folder_recognizes_only_what_was_added(spark, tmp_pa
     assert rows_of(record, "object_key", "first_run") == [("a.pdf", 1), ("b.pdf", 2)]
 
 
-def test_a_stopped_run_goes_on_after_its_last_stored_part(spark, tmp_path):
+def test_a_stopped_run_recognizes_only_what_it_had_not_reached(spark, tmp_path):
     log, output = tmp_path / "log", str(tmp_path / "out")
-    contents = {f"{number}.pdf": bytes([number * 8]) for number in range(2, 30)}
-    data = write_tables(tmp_path, scan_files=[{"object_key": key, "content": value} for key, value in contents.items()])
-    last = next(key for key in contents if spark.sql(f"SELECT pmod(xxhash64('{key}'), 3)").first()[0] == 2)
+    contents = [bytes([number * 8]) for number in range(10, 30)]
+    data = write_tables(tmp_path, scan_files=[{"object_key": f"{one.hex()}.pdf", "content": one} for one in contents])
 
     with pytest.raises(Exception, match="stopped"):
-        scans.incremental_ocr(spark, data, output, logging_recognizer(log, contents[last]), None, instalments=3)
-    stored = {key for (key,) in rows_of(open_output(spark, output).state.read("ocr_pages"), "doc_id")}
-    record = scans.incremental_ocr(spark, data, output, logging_recognizer(log), None, instalments=3)
+        scans.incremental_ocr(spark, data, output, logging_recognizer(log, stop_at=contents[-1]))
+    record = scans.incremental_ocr(spark, data, output, logging_recognizer(log))
+
+    assert logged(log) == contents[-1:]
+    assert rows_of(record, "first_run", "attempts") == [(2, 1)] * len(contents)
+    assert open_output(spark, output).state.read("ocr_pages").count() == len(contents)
+
 
-    assert stored and logged(log) == [value for key, value in contents.items() if key not in stored]
-    assert rows_of(record, "first_run", "attempts") == [(1, 1)] * len(contents)
+def test_a_killed_worker_keeps_what_it_saved_in_time(spark, tmp_path):
+    def recognize(content: bytes) -> list[str]:
+        return ocr.read_text_pages(content) if content != b"c" else os._exit(1)
+
+    log, output = tmp_path / "log", str(tmp_path / "out")
+    data = write_tables(tmp_path, scan_files=[{"object_key": f"{key}.pdf", "content": key.encode()} for key in "abc"])
+    with pytest.raises(Exception, match="crashed"):
+        scans.incremental_ocr(spark, data, output, recognize, None, save_every_seconds=0)
+    scans.incremental_ocr(spark, data, output, logging_recognizer(log), None)
+    assert logged(log) == [b"c"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        scans.ocr_scans_to_dump,
+        scans.ocr_scans_to_csv,
+        scans.verify_text_dump,
+        scans.incremental_ocr,
+        resumes.mine_resumes,
+        end_to_end.scans_to_monthly_spend,
+        streams.stream_ocr_daily_counts,
+    ],
+)
+def test_every_ocr_job_hands_its_settings_to_the_recognizer(spark, tmp_path, job):
+    def recognize(content: bytes, language: str = "fra") -> list[str]:
+        (tmp_path / language).touch()
+        return [""]
+
+    files = [{"object_key": key, "content": b"x"} for key in ("cv/a.pdf", "facture/b.pdf")]
+    job(spark, write_tables(tmp_path, scan_files=files), recognizer=recognize, settings={"language": "eng"})
+    assert (tmp_path / "eng").exists() and not (tmp_path / "fra").exists()
+
+
+def test_netpbm_images_back_to_back_are_pages_and_anything_else_is_refused():
+    grey, colour = b"P5\n2 1\n255\nab", b"P6\n1 1\n255\nabc"
+    assert [page.tolist() for page in engines.render_netpbm(grey + colour, 300)] == [[[[97], [98]]], [[[97, 98, 99]]]]
+    for malformed in (grey[:-1], grey + b"x", b"P5\n0 1\n255\n"):
+        with pytest.raises(ValueError, match="image"):
+            list(engines.render_netpbm(malformed, 300))
 
 
 def test_the_chain_from_scans_to_spend_does_not_redo_finished_steps(spark, odd, tmp_path):

@@ -4,7 +4,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from scanledger.operators import cleaning, dashboard, purchases, staging
+from scanledger.operators import cleaning, dashboard, identifiers, purchases, staging
 from tests.support import rows_of, table
 
 
@@ -43,6 +43,14 @@ def test_purchase_ids_are_distinct_and_survive_new_batches(spark):
     assert set(fewer) < set(more)
 
 
+def test_timestamp_batches_that_want_one_slot_get_distinct_ids_and_keep_them(spark, monkeypatch):
+    monkeypatch.setattr(identifiers, "SLOT_BITS", 6)
+    rows = [{"batch_id": 20240301120000 - batch, "line_no": line_no} for batch in range(24) for line_no in (1, 2)]
+    earlier = staging.build_purchases(table(spark, "facture_temp", rows[:24]))
+    later = rows_of(staging.build_purchases(table(spark, "facture_temp", rows), earlier))
+    assert len({row[2] for row in later}) == len(rows) and set(rows_of(earlier)) < set(later)
+
+
 @pytest.fixture
 def ledger(spark):
     """A line without invoice, an invoice without lines, a repeated invoice, an unknown supplier and bad values."""
