@@ -17,6 +17,9 @@ from scanledger.operators.ranking import top_rows
 from scanledger.workspace import checkpoint, stage
 
 CURRENCY = " TND"
+TOP_PRODUCTS = 5
+
+_VIEWS = _WHOLE, _SUPPLIER, _MONTH = range(3)
 
 
 def invoice_count(facture: DataFrame) -> DataFrame:
@@ -94,12 +97,12 @@ def monthly_volume(achat: DataFrame, facture: DataFrame) -> DataFrame:
     return monthly_purchases(achat, facture).select("mois", "qte")
 
 
-def top_products_by_volume(achat: DataFrame, count: int = 5) -> DataFrame:
+def top_products_by_volume(achat: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The descriptions with the greatest total quantity."""
     return _top_products(achat, "qte", total("qte"), count)
 
 
-def top_products_by_spend(achat: DataFrame, count: int = 5) -> DataFrame:
+def top_products_by_spend(achat: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The descriptions with the greatest total amount."""
     return _top_products(achat, "montant", money_total(), count)
 
@@ -108,38 +111,71 @@ def dashboard_panels(achat: DataFrame, facture: DataFrame, fournisseur: DataFram
     """All figures as rows of ``panel``, ``label`` and ``value``, ready for a charting tool.
 
     Each table is read once, so the panels agree even if it changes meanwhile. That one pass sums the
-    lines by invoice, by product and by VAT label, and the sums then stand in for the lines.
+    lines by invoice, by product and by VAT label. The invoice sums meet the invoice rows in a single
+    join, which leaves one row for each supplier, for each month and for the whole.
     """
 
-    def cell(panel: str, label: Column, value: str) -> Column:
-        return F.struct(F.lit(panel).alias("panel"), label.alias("label"), F.col(value).cast("double").alias("value"))
+    def cell(panel: str, label: Column, value: Column) -> Column:
+        return F.struct(F.lit(panel).alias("panel"), label.alias("label"), value.cast("double").alias("value"))
+
+    def panels(figures: DataFrame, **values: Column) -> DataFrame:
+        cells = (cell(panel, F.col("label"), value) for panel, value in values.items())
+        return figures.select(F.inline(F.array(*cells)))
 
-    def panels(figures: DataFrame, label: str, **values: str) -> DataFrame:
-        return figures.select(F.inline(F.array(*(cell(panel, F.col(label), value) for panel, value in values.items()))))
+    def top_products(measure: str) -> DataFrame:
+        return by_product.where(has_text("label")).orderBy(F.desc(measure), "label").limit(TOP_PRODUCTS)
 
     keys = ("num_facture", "designation", "tva")
-    summed_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("summed_by")
-    sums = stage(typed_lines(achat).groupingSets([[key] for key in keys], *keys).agg(summed_by, *line_measures()))
-    by_invoice, by_product, by_vat_label = (sums.where(F.col("summed_by") == key) for key in keys)
-    invoices = stage(typed_invoices(facture).select("num_facture", "date", "fournisseur"))
-
-    kpis = [cell("kpi", F.lit(name), name) for name in ("total_factures", "total_depense", "moyenne_facture")]
-    shares = supplier_spend_share(by_invoice, invoices)
-    months = monthly_purchases(by_invoice, invoices)
+    sums = typed_lines(achat).select("qte", "montant", F.posexplode(F.array(*keys)).alias("key_no", "label"))
+    sums = stage(sums.groupBy("key_no", "label").agg(*line_measures()), partition_by="key_no")
+    by_invoice, by_product, by_vat_label = (sums.where(F.col("key_no") == at) for at in range(len(keys)))
+    rolled_up = checkpoint(_rolled_up(by_invoice.withColumnRenamed("label", "num_facture"), facture))
+    whole, suppliers, months = (rolled_up.where(F.col("view") == view) for view in _VIEWS)
+
+    amount, invoices, lines = F.col("montant"), F.col("invoice_count"), F.col("line_count")
+    kpis = {
+        "total_factures": total("known_invoices"),
+        "total_depense": money_total(),
+        "moyenne_facture": F.try_divide(money_total("numbered_amount"), total(invoices)),
+    }
+    suppliers, labelled = suppliers.where("label IS NOT NULL"), by_vat_label.where(has_text("label"))
+    invoiced, months = suppliers.where("has_lines"), months.where("has_lines")
+    known = _known_suppliers(invoiced.withColumnRenamed("label", "fournisseur"), fournisseur).toDF("label", "montant")
     return union_all(
         [
-            purchase_kpis(by_invoice, invoices).select(F.inline(F.array(*kpis))),
-            panels(_known_suppliers(shares, fournisseur), "fournisseur", supplier_spend="montant"),
-            panels(shares, "fournisseur", supplier_share="share_pct"),
-            panels(invoices_by_supplier(invoices), "fournisseur", supplier_invoices="invoice_rows"),
-            panels(_vat_shares(by_vat_label), "tva", vat_share="share_pct"),
-            panels(months, "mois", monthly_spend="montant", monthly_invoices="invoice_count", monthly_volume="qte"),
-            panels(top_products_by_volume(by_product), "designation", top_volume="qte"),
-            panels(top_products_by_spend(by_product), "designation", top_spend="montant"),
+            whole.select(F.inline(F.array(*(cell("kpi", F.lit(name), value) for name, value in kpis.items())))),
+            panels(known, supplier_spend=amount),
+            panels(invoiced, supplier_share=percentage(amount, invoiced.agg(F.sum(amount)).scalar())),
+            panels(suppliers, supplier_invoices=F.col("invoice_rows")),
+            panels(labelled, vat_share=percentage(lines, labelled.agg(F.sum(lines)).scalar())),
+            panels(months, monthly_spend=amount, monthly_invoices=invoices, monthly_volume=F.col("qte")),
+            panels(top_products("qte"), top_volume=F.col("qte")),
+            panels(top_products("montant"), top_spend=amount),
         ]
     )
 
 
+def _rolled_up(by_invoice: DataFrame, facture: DataFrame) -> DataFrame:
+    """The measures for each ``label`` of each of the `_VIEWS`. In the whole, a repeated invoice multiplies nothing."""
+    labels = F.array(F.lit(None), "fournisseur", month_label(F.col("date")))
+    viewed = typed_invoices(facture).select("num_facture", F.posexplode(labels).alias("view", "label"))
+    headers = viewed.groupBy("num_facture", "view", "label").agg(F.count("*").alias("invoice_rows"))
+    # Lines without an invoice count in the whole, and in the month that has no label.
+    views = F.when(F.isnull("view"), F.lit([_WHOLE, _MONTH])).otherwise(F.array("view"))
+    both = by_invoice.join(headers, "num_facture", "full").withColumn("view", F.explode(views))
+    both = both.withColumn("copies", F.coalesce(F.when(F.col("view") != _WHOLE, F.col("invoice_rows")), F.lit(1)))
+    has_lines, is_numbered = F.isnotnull("line_count"), F.isnotnull("num_facture")
+    return both.groupBy("view", "label").agg(
+        F.bool_or(has_lines).alias("has_lines"),
+        money_total(_repeated_amount()).alias("montant"),
+        money_total(F.when(is_numbered, F.col("montant"))).alias("numbered_amount"),
+        total(F.col("qte") * F.col("copies")).alias("qte"),
+        F.count_if(is_numbered & has_lines).alias("invoice_count"),
+        F.count_if(is_numbered & F.isnotnull("invoice_rows")).alias("known_invoices"),
+        total("invoice_rows").alias("invoice_rows"),
+    )
+
+
 def _vat_shares(counts: DataFrame) -> DataFrame:
     labelled = counts.where(has_text("tva")).select("tva", "line_count")
     lines, all_lines = F.col("line_count"), labelled.agg(F.sum("line_count")).scalar()

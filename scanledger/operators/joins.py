@@ -19,6 +19,26 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int) -> DataFrame:
+    """An inner join of two stored tables in which one key may be hot on both sides.
+
+    Such a key has little input and a vast output, so adaptive execution does not see it coming. Its
+    rows are dealt into bands of about ``rows_per_tile`` on each side, and each pair of bands is joined apart.
+    """
+
+    def bands(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup(rows, grid, keys).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(tasks, *tile)
+
+    grid, tile = bands(left, "_across").join(bands(right, "_down"), list(keys)), [*keys, "_across", "_down"]
+    # A stated number of tasks keeps Spark from merging tiles because their input is small.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt(left, "_across", "_down").join(dealt(right, "_down", "_across"), tile).drop("_across", "_down")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -14,79 +14,49 @@ from scanledger.operators.joins import lookup, union_all
 from scanledger.operators.purchases import has_text
 from scanledger.workspace import checkpoint, stage
 
-# Baskets with more frequent products than this are too costly to take apart.
-LONG_BASKET = 48
-
 
 def basket_items(achat: DataFrame) -> DataFrame:
     """The distinct products of each invoice, as rows of ``num_facture`` and ``ref``."""
     return achat.where(has_text("ref") & F.col("num_facture").isNotNull()).select("num_facture", "ref").distinct()
 
 
-def frequent_product_sets(
-    achat: DataFrame, min_invoices: int = 10, one_in: int = 5000, max_size: int = 4, long_basket: int = LONG_BASKET
-) -> DataFrame:
+def frequent_product_sets(achat: DataFrame, min_invoices: int = 10, one_in: int = 5000, max_size: int = 4) -> DataFrame:
     """Every set of 2 to ``max_size`` products on at least ``min_invoices`` invoices and on ``one_in`` of all.
 
     Counts are exact. At most ``one_in`` x the mean basket size products can be frequent, whatever the
     number of invoices, and only those are gathered per invoice.
 
-    The longest baskets are not taken apart. A frequent set must also be common enough among the others,
-    so sets are grown there with a lower bar, and the long baskets are merely searched for the survivors.
+    Each row holds a set within one basket and, as its ``tail``, the later products that make a frequent
+    set with it. Rows are dealt out anew before every step, so a long basket is the work of many tasks.
     """
     items = checkpoint(basket_items(achat))
     basket_count = items.select("num_facture").distinct().count()
     needed = max(min_invoices, ceil(basket_count / one_in))
 
     frequent = items.groupBy("ref").count().where(F.col("count") >= needed)
-    baskets = checkpoint(
+    growing = (
         lookup(items, frequent, "ref", "left_semi")
         .groupBy("num_facture")
-        .agg(F.sort_array(F.collect_list("ref")).alias("basket"))
-        .where(F.size("basket") > 1)
-        .groupBy("basket")
-        .agg(F.count("*").alias("copies"), F.min("num_facture").alias("basket_id"))
+        .agg(F.sort_array(F.collect_list("ref")).alias("tail"))
+        .groupBy("tail")
+        .agg(F.count("*").alias("copies"), F.min("num_facture").alias("basket"))
     )
-    longest_grown, set_aside = _long_baskets(baskets, long_basket, allowance=needed // 2)
-    is_long = F.size("basket") > longest_grown
-    places = [f"ref_{place}" for place in range(1, max_size + 1)]
-    sets = _grow_sets(baskets.where(~is_long), needed - set_aside, places)
-    if set_aside:
-        both = union_all([sets, _search(sets, baskets.where(is_long), places)])
-        sets = both.groupBy(*places).agg(F.sum("invoice_count").alias("invoice_count"))
+    places, levels = [f"ref_{place}" for place in range(1, max_size + 1)], []
+    for size in range(2, max_size + 1):
+        *chosen, last = places[:size]
+        candidates = extended_sets(growing, chosen[-1], last)
+        counts = candidates.groupBy(*chosen, last).agg(F.sum("copies").alias("invoice_count"))
+        # Stored, the level has a known size, so Spark broadcasts it while it is small.
+        levels.append(stage(counts.where(F.col("invoice_count") >= needed)))
+        survivors = candidates.join(levels[-1], [*chosen, last], "left_semi")
+        growing = survivors.groupBy("basket", "copies", *chosen).agg(F.sort_array(F.collect_list(last)).alias("tail"))
     support = F.try_divide("invoice_count", F.lit(basket_count))
-    return sets.where(F.col("invoice_count") >= needed).select(*places, "invoice_count", support.alias("support"))
-
-
-def _long_baskets(baskets: DataFrame, long_basket: int, allowance: int) -> tuple[int, int]:
-    """The size above which baskets are set aside, and how many invoices that is, at most ``allowance``."""
-    sizes = baskets.groupBy(F.size("basket").alias("size")).agg(F.sum("copies")).where(F.col("size") > long_basket)
-    set_aside = 0
-    for size, invoices in sorted(sizes.collect(), reverse=True):
-        if set_aside + invoices > allowance:
-            return size, set_aside
-        set_aside += invoices
-    return long_basket, set_aside
-
-
-def _grow_sets(baskets: DataFrame, needed: int, places: list[str]) -> DataFrame:
-    """The sets in at least ``needed`` of these baskets, their products in order in the columns ``places``."""
-    occurrences, levels = baskets.select("basket", "copies"), []
-    for size, place in enumerate(places, start=1):
-        occurrences = occurrences.select("*", F.posexplode("basket").alias("at", place))
-        if size > 1:
-            counts = occurrences.groupBy(*places[:size]).agg(F.sum("copies").alias("invoice_count"))
-            # Stored, the level has a known size, so Spark broadcasts it while it is small.
-            levels.append(stage(counts.where(F.col("invoice_count") >= needed)))
-            occurrences = occurrences.join(levels[-1], places[:size], "left_semi")
-        occurrences = occurrences.withColumn("basket", F.slice("basket", F.col("at") + 2, F.size("basket"))).drop("at")
-    return union_all(levels)
+    return union_all(levels).select(*places, "invoice_count", support.alias("support"))
 
 
-def _search(sets: DataFrame, baskets: DataFrame, places: list[str]) -> DataFrame:
-    """One row per set and basket that contains it, with the basket's copies as ``invoice_count``."""
-    members = F.array_compact(F.array(*places))
-    stock = baskets.select("basket_id", "copies", F.explode("basket").alias("ref"))
-    hits = sets.select(*places, F.explode(members).alias("ref")).join(stock, "ref")
-    contained = hits.groupBy(*places, "basket_id", "copies").count().where(F.col("count") == F.size(members))
-    return contained.select(*places, F.col("copies").alias("invoice_count"))
+def extended_sets(growing: DataFrame, first: str, second: str) -> DataFrame:
+    """Each row with every two products of its ``tail`` in order. The first decides which task adds the second."""
+    tasks = int(growing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    started = growing.select("*", F.posexplode("tail").alias("at", first)).where(F.col("at") + 1 < F.size("tail"))
+    started = started.withColumn("tail", F.slice("tail", F.col("at") + 2, F.size("tail"))).drop("at")
+    return checkpoint(started.repartition(tasks, "basket", first)).withColumn(second, F.explode("tail")).drop("tail")

@@ -4,15 +4,17 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanledger.workspace import stage
+from scanledger.workspace import checkpoint, stage
 
 Order = Sequence[Column | str]
 
 _SLICE, _PART = "_slice", "_part"
+_ROW_NUMBER_BITS = 33
 
 
 def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
@@ -72,13 +74,17 @@ def _shifts_of_cut_groups(sliced: DataFrame, names: Sequence[str], by: Sequence[
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 in the given order."""
-    return running_totals(rows, order, {name: F.lit(1)}).drop(f"{name}_total")
+    """Sort all rows and number them from 1. After the one shuffle, each slice only needs the sizes of those before."""
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1) + 1
+    sliced = checkpoint(rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), name: place}))
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    before = np.cumsum([0, *(sizes.get(at, 0) for at in range(max(sizes, default=0)))])
+    return sliced.withColumn(name, F.col(name) + F.get(F.lit(before), F.col(_SLICE))).drop(_SLICE)
 
 
 def sort_by_measure(rows: DataFrame, measure: str, key: str) -> DataFrame:
     """Rank and sort rows by a measure, largest first, ties by ``key``."""
-    return number_rows(rows, [F.desc(measure), key], "rank").orderBy("rank")
+    return number_rows(rows, [F.desc(measure), key], "rank")
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.aggregates import multiset_fingerprint
-from scanledger.operators.joins import lookup, union_all
+from scanledger.operators.joins import lookup, tiled_join, union_all
 from scanledger.operators.product_sets import basket_items
 from scanledger.operators.purchases import invoice_headers
 from scanledger.operators.ranking import running_totals
@@ -24,7 +24,8 @@ from scanledger.workspace import checkpoint
 SIGNATURE_PRODUCTS = 3
 MAX_COMBINED_PREFIX = 8
 
-COPIES_PER_TILE = 256
+# One task pairs about so many baskets, or copies of a basket, with as many others.
+ROWS_PER_TILE = 256
 
 
 def similar_invoices(achat: DataFrame, facture: DataFrame, threshold: float = 0.8, min_products: int = 5) -> DataFrame:
@@ -86,7 +87,7 @@ def _candidates(contents: DataFrame, bar: Fraction, min_products: int) -> DataFr
     left_size, right_size = F.col("left_size"), F.col("right_size")
     in_order = (left_size < right_size) | ((left_size == right_size) & (F.col("left") < F.col("right")))
     return (
-        left.join(right, ["signature", "fournisseur"])
+        tiled_join(left, right, ["signature", "fournisseur"], ROWS_PER_TILE)
         .where(in_order & (left_size * bar.denominator >= right_size * bar.numerator))
         .select("left", "right", (left_size + right_size).alias("sizes"))
         .distinct()
@@ -137,21 +138,21 @@ def _verified(candidates: DataFrame, contents: DataFrame, bar: Fraction) -> Data
 
 
 def _invoice_pairs(basket_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Spell out pairs of baskets as pairs of invoices. A basket with many copies is cut into tiles for this."""
-    tiles = F.ceil(F.col("copies") / COPIES_PER_TILE)
-    right_tiles = members.where(F.col("num_facture") == F.col("basket")).select(
-        F.col("basket").alias("right"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    )
-    lefts = members.select(F.col("basket").alias("left"), F.col("num_facture").alias("one"), "fournisseur")
-    rights = members.select(
-        F.col("basket").alias("right"),
-        F.pmod(F.xxhash64("num_facture"), tiles).alias("tile"),
-        F.col("num_facture").alias("other"),
+    """Spell out pairs of baskets as pairs of invoices. Both baskets' copies are cut into bands before any is joined."""
+    bands = F.ceil(F.col("copies") / ROWS_PER_TILE)
+    all_bands = members.where(F.col("num_facture") == F.col("basket")).select(
+        "basket", F.explode(F.sequence(F.lit(0), bands - 1))
     )
+    invoices = members.select("basket", F.pmod(F.xxhash64("num_facture"), bands), "num_facture", "fournisseur")
+    left, right = ["left", "left_band"], ["right", "right_band"]
+    tiles = basket_pairs.join(all_bands.toDF(*left), "left").join(all_bands.toDF(*right), "right")
+    # A stated number of tasks keeps Spark from merging bands because their input is small.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        basket_pairs.join(lefts, "left")
-        .join(right_tiles, "right")
-        .join(rights, ["right", "tile"])
+        tiles.repartition(tasks, *left)
+        .join(invoices.toDF(*left, "one", "fournisseur"), left)
+        .repartition(tasks, *right)
+        .join(invoices.drop("fournisseur").toDF(*right, "other"), right)
         .where((F.col("left") != F.col("right")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("num_a"),

@@ -1,13 +1,14 @@
 """Estimates from fixed-size sketches, which each task builds from its own rows and Spark then merges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.dates import month_label
 from scanledger.functions.text import null_if_empty
+from scanledger.operators.joins import lookup
 from scanledger.operators.purchases import has_text, headed_totals, with_headers
-from scanledger.operators.ranking import running_totals
-from scanledger.workspace import checkpoint
+from scanledger.schemas import MONEY_TOTAL
+from scanledger.workspace import stage
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -18,7 +19,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 TRACKED_PRODUCTS = 10_000
 
 _MERGE_FAN_IN = 512
-_EXACT_AS_DOUBLE = 10**12
+_DISTANCE = "decimal(30,3)"
 
 
 def monthly_distincts(achat: DataFrame, facture: DataFrame) -> DataFrame:
@@ -53,22 +54,25 @@ def monthly_distincts(achat: DataFrame, facture: DataFrame) -> DataFrame:
 
 
 def invoice_quantiles(achat: DataFrame, facture: DataFrame) -> DataFrame:
-    """Each supplier's number of invoices and the estimated `QUANTILES` of their totals, each one of those totals."""
-    totals = headed_totals(achat, facture).dropna(subset="fournisseur").select("fournisseur", "num_facture", "montant")
-    count, total = F.count("*").alias("invoice_count"), F.col("montant")
-    estimates = F.percentile_approx(total, list(QUANTILES.values()), QUANTILE_ACCURACY)
-    estimated = checkpoint(
-        totals.groupBy("fournisseur").agg(count, *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)))
+    """Each supplier's number of invoices and the estimated `QUANTILES` of their totals, each one of those totals.
+
+    The sketch holds doubles, to which several long totals may round. A second sketch, of the distances
+    from the estimate, chooses among them: small distances are exact.
+    """
+    totals = stage(headed_totals(achat, facture).dropna(subset="fournisseur").select("fournisseur", "montant"))
+    total, rounded = F.col("montant"), F.col("montant").cast("double")
+    sketch = F.percentile_approx(rounded, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = totals.groupBy("fournisseur").agg(sketch.alias("estimates"))
+
+    def true_total(estimate: Column, share: float) -> Column:
+        origin, alike = estimate.cast(_DISTANCE), F.when(rounded == estimate, total)
+        distance = F.percentile_approx((total - origin).cast("double"), share, QUANTILE_ACCURACY).cast(_DISTANCE)
+        return F.greatest(F.min(alike), F.least(F.max(alike), F.max(origin) + distance)).cast(MONEY_TOTAL)
+
+    return lookup(totals, estimates, "fournisseur").groupBy("fournisseur").agg(
+        F.count("*").alias("invoice_count"),
+        *(true_total(F.col("estimates")[at], share).alias(name) for at, (name, share) in enumerate(QUANTILES.items())),
     )
-    # The sketch holds doubles. Where a misread total has more digits than they keep, totals are ranked instead.
-    blurred = F.greatest(*map(F.abs, QUANTILES)) >= _EXACT_AS_DOUBLE
-    if estimated.where(blurred).isEmpty():
-        return estimated
-    affected = totals.join(estimated.where(blurred), "fournisseur", "left_semi")
-    ranked = running_totals(affected, [total, "num_facture"], {"rank": F.lit(1)}, by=["fournisseur"])
-    reached = F.col("rank") / F.col("rank_total")
-    exact = [F.min(F.when(reached >= share, total)).alias(name) for name, share in QUANTILES.items()]
-    return estimated.where(~blurred).union(ranked.groupBy("fournisseur").agg(count, *exact))
 
 
 def frequent_products(achat: DataFrame, min_share: float = 0.00175) -> DataFrame:

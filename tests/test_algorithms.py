@@ -44,6 +44,12 @@ def test_running_totals_cross_slices(spark, by):
     assert_same_rows(totals.collect(), expected)
 
 
+def test_rows_come_back_sorted_and_numbered_across_slices(spark):
+    ranked = ranking.sort_by_measure(skewed_rows(spark)[0], "amount", "at").collect()
+    assert ranked == sorted(ranked, key=lambda row: (-row.amount, row.at))
+    assert [row.rank for row in ranked] == list(range(1, 904))
+
+
 def test_medians_are_exact(spark):
     frame, groups = skewed_rows(spark)
     expected = [
@@ -97,7 +103,7 @@ def lines_of(spark, baskets: dict[str, set[str]]):
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5, 1.0])
 def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
-    monkeypatch.setattr(similarity, "COPIES_PER_TILE", 4)
+    monkeypatch.setattr(similarity, "ROWS_PER_TILE", 4)
     random, products, baskets = Random(0), [f"P{number}" for number in range(150)], {}
     for size in [*range(4, 46), 90]:
         base = random.sample(products, size - 1)
@@ -132,7 +138,7 @@ def test_frequent_sets_are_exact_however_many_baskets_are_long(spark, long_baske
     expected = [
         (*(*refs, None, None)[:4], count, count / len(baskets)) for refs, count in counts.items() if count >= 10
     ]
-    assert_same_rows(product_sets.frequent_product_sets(lines_of(spark, baskets), long_basket=8).collect(), expected)
+    assert_same_rows(product_sets.frequent_product_sets(lines_of(spark, baskets)).collect(), expected)
 
 
 def test_the_bar_for_frequent_sets_rises_with_the_number_of_invoices(spark):

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger import workspace
-from scanledger.operators import invoice_mining, ranking
-from scanledger.operators.joins import lookup
+from scanledger.operators import images, invoice_mining, product_sets, ranking, similarity
+from scanledger.operators.joins import lookup, tiled_join
 from scanledger.operators.pages import SECTION_PAGES, split_pages
 from scanledger.plans import analysis, dashboard, quality, resumes, scans
 from scanledger.session import object_store_settings
-from scanledger.sources.inputs import read_pages, read_pdfs
-from tests.support import table
+from scanledger.sources.inputs import fetch_scans, read_pages, read_pdfs, read_scan_listing, read_table
+from tests.support import rows_of, table
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -57,6 +57,42 @@ def test_one_huge_document_is_mined_by_many_tasks(spark, scope):
     assert largest_share(invoice_mining.mine_supplier_invoices(pages, scope)) < 0.3
 
 
+def test_pending_scans_are_picked_in_portions_without_shuffling_any_content(spark, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr("scanledger.sources.inputs.KEYS_PER_BROADCAST", 4)
+    files = table(spark, "scan_files", [{"object_key": str(at), "content": b"x"} for at in range(40)])
+    files.repartition(6).write.parquet(str(tmp_path / "scan_files.parquet"))
+    pending = workspace.stage(read_scan_listing(spark, str(tmp_path), sizes=False).where("object_key LIKE '1%'"))
+    portions = list(fetch_scans(spark, str(tmp_path), pending))
+    assert len(portions) == 3 and not any("+- Exchange" in plan_of(portion) for portion in portions)
+    fetched = sorted(key for portion in portions for key in rows_of(portion, "object_key"))
+    assert fetched == rows_of(pending, "object_key")
+
+
+def test_only_pages_that_may_be_repeats_are_shuffled(spark, small, plan_of):
+    passing, suspects = plan_of(images.distinct_pages(read_table(spark, small, "page_images"))).split("\n   +- ")[-2:]
+    assert re.search(r"LeftAnti.*\n.*:- FileScan .*pixels", passing) and "LeftSemi" in suspects
+    assert "Exchange" not in passing.partition("LeftAnti")[0]
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    left, right = (spark.range(200).selectExpr("id DIV 1000 AS key", f"id AS {name}") for name in ("one", "other"))
+    pairs = tiled_join(left, right, ["key"], rows_per_tile=20)
+    assert pairs.distinct().count() == pairs.count() == 40_000 and largest_share(pairs) < 0.3
+
+
+def test_a_large_group_of_equal_baskets_is_paired_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ROWS_PER_TILE", 2)
+    achat = table(spark, "achat", [{"num_facture": str(at), "ref": ref} for at in range(200) for ref in "abcde"])
+    facture = table(spark, "facture", [{"num_facture": str(at), "fournisseur": "A"} for at in range(200)])
+    assert largest_share(similarity.similar_invoices(achat, facture)) < 0.3
+
+
+def test_one_long_basket_is_taken_apart_by_many_tasks(spark):
+    basket = spark.range(1, numPartitions=1).selectExpr("id AS basket", "sequence(1, 300) AS tail")
+    assert largest_share(product_sets.extended_sets(basket, "first", "second")) < 0.3
+
+
 def test_mining_takes_one_shuffle_and_one_window_and_stays_in_the_jvm(spark, small, plan_of):
     plan = plan_of(invoice_mining.mine_supplier_invoices(read_pages(spark, small), recover=True))
     assert (plan.count("+- Exchange"), plan.count("+- Window")) == (1, 1)
