@@ -3,17 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanledger.functions.text import matches
-
 # Groups of characters that look alike in print. Besides these, "m" is often read as "rn".
 LOOKALIKES = ("il1I", "nru", "ec", "oO0", "tf", "aà", "S5$", "NM", "EF", "Z2", "B8")
 # The letters that turn up in place of digits, and those digits.
 DIGIT_FOR = {"O": "0", "C": "0", "l": "1", "Z": "2", "S": "5", "B": "8"}
 
-_FIGURE = rf"[\d{''.join(DIGIT_FOR)}]"
-# Product codes mix capitals and digits, so only O and l are taken for digits outside an amount.
-_MISREAD_NUMBER = rf"(?=.*\d)(?:{_FIGURE}+(?:[.,]{_FIGURE}{{3}})+|[\dOl]+)"
-
 
 def outline(word: Column) -> Column:
     """A word with all look-alikes made the same, so that "Tirnbre" and "Timbre" are equal."""
@@ -21,7 +15,6 @@ def outline(word: Column) -> Column:
     return F.translate(F.replace(word, F.lit("m"), F.lit("rn")), "".join(LOOKALIKES), stand_ins)
 
 
-def restore_digits(token: Column) -> Column:
-    """Turn letters back into digits in a token that can only be a number, such as "l42,2O0"."""
-    digits = F.translate(token, "".join(DIGIT_FOR), "".join(DIGIT_FOR.values()))
-    return F.when(matches(token, _MISREAD_NUMBER), digits).otherwise(token)
+def as_digits(figure: Column) -> Column:
+    """Turn letters back into digits in what is known to be a figure, such as "l42,2O0"."""
+    return F.translate(figure, "".join(DIGIT_FOR), "".join(DIGIT_FOR.values()))

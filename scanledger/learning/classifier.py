@@ -1,6 +1,6 @@
 """One way to train, apply and judge a classifier over hashed clues."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from scanledger.workspace import checkpoint
 
-MAX_LABELS = 1000
-
 _LOTS = 1000
 
 
@@ -34,7 +32,9 @@ def logistic_regression(penalty: float = 0.003, passes: int = 25) -> Estimator:
 class Classifier:
     """Predicts the column ``label`` as ``prediction`` from ``clues``.
 
-    Clues are hashed into ``buckets`` features, so a model's size does not depend on the data's.
+    Clues are hashed into ``buckets`` features, and only the ``max_labels`` commonest labels are learned,
+    so a model's size does not depend on the data's. Rows with a rarer label teach nothing, but get a
+    prediction like all others.
     """
 
     label: str
@@ -43,6 +43,7 @@ class Classifier:
     estimator: Callable[[], Estimator]
     label_type: str = "string"
     buckets: int = 1 << 14
+    max_labels: int = 200
 
     def fit(self, rows: DataFrame, weight: str | None = None) -> PipelineModel | None:
         """Train on the labelled rows, or give None if there are none. Equal examples become one weighted one."""
@@ -52,25 +53,31 @@ class Classifier:
             .groupBy(self._clues().alias("clues"), label.alias("name"))
             .agg(F.sum(weight or F.lit(1)).alias("weight"))
         )
-        names = sorted(row.name for row in examples.select("name").distinct().take(MAX_LABELS + 1))
-        if len(names) > MAX_LABELS:
-            raise ValueError(f"{self.label} has more than {MAX_LABELS} values, which is too many to learn as classes")
+        commonest = examples.groupBy("name").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "name")
+        names = sorted(row.name for row in commonest.take(self.max_labels))
         if not names:
             return None
         hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=self.buckets, binary=True)
         numbered = examples.withColumn("label", F.array_position(F.lit(names), F.col("name")) - 1)
-        fitted = self.estimator().fit(hasher.transform(numbered))
+        fitted = self.estimator().fit(hasher.transform(numbered.where("label >= 0")))
         return PipelineModel([hasher, fitted, IndexToString(inputCol="prediction", outputCol="name", labels=names)])
 
-    def score(self, rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-        """Add the prediction and its ``confidence`` from 0 to 1. Both are null without a model."""
+    def score(self, rows: DataFrame, model: PipelineModel | None, chances_of: Sequence[str] = ()) -> DataFrame:
+        """Add the prediction and its ``confidence`` from 0 to 1. Both are null without a model.
+
+        For each label in ``chances_of``, ``chance_of_<label>`` is its probability, null if it was not learned.
+        """
         if model is None:
-            scored, name, confidence = rows, F.lit(None), F.lit(None).cast("double")
+            scored, labels, name, chances = rows, [], F.lit(None), F.lit(None).cast("array<double>")
         else:
-            scored = model.transform(rows.withColumn("clues", self._clues()))
-            name, confidence = F.col("name"), F.array_max(vector_to_array(F.col("probability")))
+            scored, labels = model.transform(rows.withColumn("clues", self._clues())), model.stages[-1].getLabels()
+            name, chances = F.col("name"), vector_to_array(F.col("probability"))
+        places = {label: labels.index(label) if label in labels else -1 for label in chances_of}
         return scored.select(
-            *rows.columns, name.cast(self.label_type).alias(self.prediction), confidence.alias("confidence")
+            *rows.columns,
+            name.cast(self.label_type).alias(self.prediction),
+            F.array_max(chances).alias("confidence"),
+            *(F.get(chances, place).alias(f"chance_of_{label}") for label, place in places.items()),
         )
 
     def accuracy(self, rows: DataFrame, model: PipelineModel | None, weight: str | None = None) -> dict:

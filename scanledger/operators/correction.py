@@ -9,46 +9,86 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.functions.expressions import bind
-from scanledger.functions.misreadings import outline, restore_digits
-from scanledger.functions.text import java_pattern
+from scanledger.functions.misreadings import DIGIT_FOR, as_digits, outline
+from scanledger.functions.text import java_pattern, matches, words
 from scanledger.operators.joins import lookup
 from scanledger.operators.pages import PAGE
 from scanledger.workspace import checkpoint
 
-MIN_WORD_LENGTH = 3
+MIN_WORD_LENGTH = 2
 
-_TOKEN = java_pattern(r"[\w$]++(?:[.,][\w$]++)*+")
+_TOKEN = java_pattern(r"[\w$]++(?:[.,][\w$]++)*+°?|%")
+_UNIT = ["misread", "context"]
+_FIGURE_PLACE = "<figure>"
+
+_DIGIT = rf"[\d{''.join(DIGIT_FOR)}]"
+_AMOUNT = rf"(?=.*\d){_DIGIT}+(?:[.,]{_DIGIT}{{3}})+"
+_NUMBER = rf"(?=.*\d){_DIGIT}+|[Ol]"
+# What may be a quantity: nobody writes a leading zero there, and a final l after digits may mean litres.
+_QUANTITY = rf"(?![O0].|\d+l\z)(?:{_NUMBER})"
+# A number this long is known by itself, and a shorter one by the token before it.
+_TELLING_LENGTH = 4
 
 
 def learn_corrections(pages: DataFrame, dominance: int = 10) -> DataFrame:
-    """One row per ``misread`` token, with its ``corrected`` form and the ``page_count`` of pages that hold it.
+    """One row per ``misread`` token and ``context``, with its ``corrected`` form and the ``page_count`` that has it.
 
-    A word is corrected only to one that is on at least ``dominance`` times as many pages,
-    and never just for its case.
+    A word is corrected only to one that is on at least ``dominance`` times as many pages, and never
+    just for its case. Letters become digits where only a figure can stand, and elsewhere only if the
+    corpus has that figure more often in the same context, so "5l" and "O2" are left alone.
     """
-    token, page_count = F.col("misread"), F.col("page_count")
-    is_word = (F.length(token) >= MIN_WORD_LENGTH) & token.rlike(r"\p{L}")
+    token, context, page_count = F.col("misread"), F.col("context"), F.col("page_count")
     vocabulary = checkpoint(
-        pages.select(F.explode(F.array_distinct(_tokens())).alias("misread"))
-        .where(token.rlike(r"[^\d.,]"))
-        .groupBy("misread")
+        pages.select(F.explode(F.array_distinct(_tokens_in_context())).alias("unit"))
+        .select(*_unit_columns())
+        .where((context != _FIGURE_PLACE) | (as_digits(token) != token))
+        .groupBy(*_UNIT)
         .agg(F.count("*").alias("page_count"))
-        .withColumn("digits", F.nullif(restore_digits(token), token))
-        .withColumn("outline", F.when(F.col("digits").isNull() & is_word, outline(token)))
     )
-    usual = vocabulary.groupBy("outline").agg(F.max(F.struct(page_count, token.alias("word"))).alias("usual"))
+    doubtful = vocabulary.where((as_digits(token) != token) & ((context == _FIGURE_PLACE) | matches(token, _NUMBER)))
+    as_figures = vocabulary.toDF("corrected", "context", "figure_count")
+    wrong_figures = (
+        doubtful.withColumn("corrected", as_digits(token))
+        .join(as_figures, ["corrected", "context"], "left")
+        .where((context == _FIGURE_PLACE) | (F.col("figure_count") > page_count))
+        .select(*_UNIT, "corrected", page_count)
+    )
+    is_word = (context == "") & (F.length(token) >= MIN_WORD_LENGTH) & token.rlike(r"\p{L}") & ~matches(token, _NUMBER)
+    spelled = vocabulary.where(is_word).withColumn("outline", outline(token))
+    usual = spelled.groupBy("outline").agg(F.max(F.struct(page_count, token.alias("word"))).alias("usual"))
     wrong_words = (
-        lookup(vocabulary, usual, "outline")
+        lookup(spelled, usual, "outline")
         .where((F.col("usual.page_count") >= page_count * dominance) & (F.lower("usual.word") != F.lower(token)))
-        .select(token, F.col("usual.word").alias("corrected"), page_count)
+        .select(*_UNIT, F.col("usual.word").alias("corrected"), page_count)
+    )
+    return wrong_words.union(wrong_figures)
+
+
+def proofreading_scores(corrected: DataFrame) -> DataFrame:
+    """Per page, from ``recognized``, corrected ``text`` and ``proofread``: what correction mended and spoiled.
+
+    ``misread`` counts the proofread words that recognition lacked and ``restored`` those of them that
+    correction supplied. ``spoiled`` counts the right ones that it changed. Words are matched by their
+    number of occurrences, so a speck that shifts them does no harm.
+    """
+    versions = ("proofread", "recognized", "text")
+    texts = corrected.dropna(subset="proofread").select("page_id", F.posexplode(F.array(*versions)).alias("at", "text"))
+    counts = (F.count(F.when(F.col("at") == at, F.col("word"))).alias(name) for at, name in enumerate(versions))
+    counted = texts.withColumn("word", F.explode_outer(words(F.col("text")))).groupBy("page_id", "word").agg(*counts)
+    before, after = F.least("proofread", "recognized"), F.least("proofread", "text")
+    return counted.groupBy("page_id").agg(
+        F.sum("proofread").alias("word_count"),
+        F.sum(F.col("proofread") - before).alias("misread"),
+        F.sum(F.greatest(after - before, F.lit(0))).alias("restored"),
+        F.sum(F.greatest(before - after, F.lit(0))).alias("spoiled"),
     )
-    return wrong_words.union(vocabulary.select(token, "digits", page_count).dropna())
 
 
 def correct_pages(pages: DataFrame, corrections: DataFrame) -> DataFrame:
     """Apply corrections to each page's ``text``, leaving its layout alone, and add ``correction_count``."""
+    units = pages.select(*PAGE, F.posexplode(_tokens_in_context()).alias("at", "unit"))
     found = (
-        lookup(pages.select(*PAGE, F.posexplode(_tokens()).alias("at", "misread")), corrections, "misread")
+        lookup(units.select(*PAGE, "at", *_unit_columns()), corrections, _UNIT)
         .groupBy(*PAGE)
         .agg(F.sort_array(F.collect_list(F.struct("at", "corrected"))).alias("fixes"))
     )
@@ -74,3 +114,26 @@ def correct_pages(pages: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def _tokens() -> Column:
     return F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+
+
+def _tokens_in_context() -> Column:
+    """Each token with what decides how it reads: a figure's place, the token before a short number, or nothing.
+
+    The two come as one text, because Spark takes quadratic time to find the distinct ones among structs.
+    """
+
+    def units(tokens: Column) -> Column:
+        def unit(token: Column, at: Column) -> Column:
+            preceding, following = F.get(tokens, at - 1), F.get(tokens, at + 1)
+            is_in_place = (following == "%") | (matches(token, _QUANTITY) & matches(following, _AMOUNT))
+            of_number = F.when(is_in_place, _FIGURE_PLACE).when(F.length(token) < _TELLING_LENGTH, preceding)
+            context = F.when(matches(token, _NUMBER), of_number).when(matches(token, _AMOUNT), _FIGURE_PLACE)
+            return F.concat_ws(" ", token, context)
+
+        return F.transform(tokens, unit)
+
+    return bind(_tokens(), units)
+
+
+def _unit_columns() -> list[Column]:
+    return [F.split_part("unit", F.lit(" "), F.lit(place)).alias(name) for place, name in enumerate(_UNIT, start=1)]

@@ -40,11 +40,6 @@ def repaired_item(line: Column) -> Column:
     return F.when(line.rlike(java_pattern(_MAY_BE_REPAIRED)), bind(_clean(line), _read_cleaned))
 
 
-def looks_like_item(line: Column) -> Column:
-    """A quick test that every line passes in which `read_item` would find or reject an item."""
-    return line.contains("%") & (line.rlike(java_pattern(_MAY_BE_REPAIRED)) | line.rlike(java_pattern(_HAS_ITEM)))
-
-
 def line_items(lines: DataFrame, recover: bool = False) -> DataFrame:
     """Keep the item lines, and add ``status`` and the six item columns."""
     # Filtering on a plain column would make Spark evaluate the patterns a second time.

@@ -31,6 +31,18 @@ def correct_ocr_text(spark: SparkSession, data: Data, output: Destination = None
     return stored.select("source", "block_no", "doc_id", "page_no", "text", "correction_count")
 
 
+def score_ocr_correction(spark: SparkSession, data: Data) -> DataFrame:
+    """Correct the pages set aside for proofreading, and count per page the words restored and spoiled.
+
+    Corrections are learned from the dumps and these pages as recognized, never from the proofreader.
+    """
+    proofs = read_table(spark, data, "proof_pages").withColumns(
+        {"source": F.lit("proof"), "block_no": F.col("page_id"), "recognized": F.col("text")}
+    )
+    texts = spread(read_pages(spark, data)).select("text").union(proofs.select("text"))
+    return correction.proofreading_scores(correction.correct_pages(proofs, correction.learn_corrections(texts)))
+
+
 def mine_supplier_invoices(
     spark: SparkSession, data: Data, output: Destination = None, scope: Scope = "page", recover: bool = False
 ) -> DataFrame:

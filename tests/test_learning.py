@@ -1,6 +1,8 @@
 """Learned jobs are judged on rows that they never trained on."""
 
 import json
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
@@ -12,12 +14,10 @@ from pyspark.sql import functions as F
 from scanledger.learning import layouts, tasks
 from scanledger.learning.classifier import hold_out
 from scanledger.learning.segments import Segmentation, fit_segments
-from scanledger.operators.invoice_mining import mine_supplier_invoices
-from scanledger.operators.staging import with_real_dates
 from scanledger.plans import invoices, models
 from scanledger.plans.sql.common import HEADED_LINES, money_sum
-from scanledger.schemas import ITEM_COLUMNS
-from scanledger.sources.inputs import read_pages, read_table
+from scanledger.schemas import ITEM_COLUMNS, KEYED_FIELDS
+from scanledger.sources.inputs import read_table
 from tests.support import assert_same_rows, rows_of, run_sql, table, write_tables
 
 # Each job's classifier, the name of its model, and the accuracy that it must reach.
@@ -135,35 +135,64 @@ def layout_run(spark, medium, tmp_path_factory):
     return folder, models.extract_unseen_layouts(spark, medium, str(folder))
 
 
-def test_flattened_pages_with_misread_labels_give_what_the_rules_find_in_the_originals(spark, small, layout_run):
-    folder, _ = layout_run
-    assert json.loads((folder / "reports/layouts_held_out.json").read_text())["accuracy"] >= 0.98
-    model = layouts.LayoutModel.load(spark, str(saved_model(folder)))
+def test_every_field_is_read_on_layouts_that_were_held_out_whole(layout_run):
+    scores = json.loads((layout_run[0] / "reports/layouts_held_out.json").read_text())
+    assert scores.keys() == {*KEYED_FIELDS, *ITEM_COLUMNS}
+    assert {field: score for field, score in scores.items() if min(score.values()) < 0.85} == {}
 
-    # Other invoices than those trained on, flattened and with labels deliberately corrupted for the test.
-    unseen = read_pages(spark, small).where(F.col("text").contains("\n"))
-    garbled = F.translate("text", "\n", " ")
-    for label, misread in {"Fournisseur": "Founnisseur", "Client": "Clicnt", "Date": "Dafe"}.items():
-        garbled = F.replace(garbled, F.lit(label), F.lit(misread))
-    name = F.concat_ws("#", "source", "block_no").alias("filename")
-    found = layouts.extract_invoices(unseen.select(name, garbled.alias("extracted_text")), model)
-    wanted = with_real_dates(mine_supplier_invoices(unseen, recover=True)).select(name, "*")
 
-    for columns in (ITEM_COLUMNS, ["fournisseur"], ["num_facture"], ["date"], ["code_client"]):
-        truth = set(rows_of(wanted.dropna(subset=list(columns)), "filename", *columns))
-        assert len(truth & set(rows_of(found, "filename", *columns))) >= 0.9 * len(truth) > 0, columns
-    assert found.where("ref IS NOT NULL").count() <= 1.05 * wanted.count()
+def test_a_saved_model_reads_other_labels_date_forms_and_column_orders(spark, layout_run):
+    # The invoices and their misreadings are made up for the test.
+    texts = {
+        "no rate": "Vendeur : Kavelo Mobilier Facture n° 24/860001 Date : 05/02/2024 Échéance : 06/03/2024 "
+        "Code Produit Qté Prix Montant CH-1234567 Chaise de bureau KAVELO X12 gris 2 10,500 21,O00 "
+        "Timbre : 0,600 Montant dû : 21,600",
+        "rate first": "Founnisseur: Kavelo Mobilier N° VF 24/860001 Dafe 2024-02-05 Article Libellé Taux Qté P.U. "
+        "Montant CH-1234567 Chaise de bureau KAVELO X12 gris 19 % 2 10.500 21.000 Total TVA 3.353 Net à Payer 21.600",
+        "letter": "Madame, Monsieur, nous vous remercions de votre courrier.",
+        "none": None,
+    }
+    model = PipelineModel.load(str(saved_model(layout_run[0])))
+    found = layouts.extract_invoices(spark.createDataFrame([*texts.items()] * 2, "filename string, text string"), model)
+    header = ("complete", "24/860001", "Kavelo Mobilier", date(2024, 2, 5), None, Decimal("21.6"))
+    item = ("CH-1234567", "Chaise de bureau KAVELO X12 gris", 2, 10.5, 21)
+    assert rows_of(found) == [
+        ("letter", "no_invoice", *[None] * 5, []),
+        ("no rate", *header, [(*item, None)]),
+        ("none", "no_text", *[None] * 5, []),
+        ("rate first", *header, [(*item, "19 %")]),
+    ]
 
 
-def test_no_items_are_found_in_cvs_and_letters(spark, medium, layout_run):
-    found = layout_run[1].where("ref IS NOT NULL").select("filename").distinct()
-    labelled = read_table(spark, medium, "ocr_texts").distinct().join(
-        found.withColumn("found", F.lit(1)), "filename", "left"
-    )
-    shares = dict(labelled.groupBy("doc_type").agg(F.count("found") / F.count("*")).collect())
+def test_every_document_gets_a_row_and_cvs_and_letters_get_no_items(spark, medium, layout_run):
+    documents = read_table(spark, medium, "ocr_texts").distinct()
+    found = layout_run[1].where("origin = 'ocr_texts'")
+    assert rows_of(found, "filename") == rows_of(documents, "filename")
+    with_items = F.avg((F.size("items") > 0).cast("int"))
+    shares = dict(documents.join(found, "filename").groupBy("doc_type").agg(with_items).collect())
     assert shares["facture"] >= 0.8 and shares["cv"] <= 0.05 and shares["courrier"] <= 0.05
 
 
+def test_every_student_gets_a_prediction_however_many_careers_there_are(spark, tmp_path):
+    lines = ["header", *(f"{at},Name,20,3.0,Data,career {at},Weak,Weak,Weak" for at in range(1300))]
+    data = write_tables(tmp_path, student_csv=[{"file_name": "a.csv", "line": line} for line in lines])
+    assert models.predict_student_career(spark, data).dropna().count() == 1300
+
+
+def test_correction_restores_most_misreadings_and_spoils_hardly_anything(spark, medium):
+    scores = invoices.score_ocr_correction(spark, medium).drop("page_id")
+    word_count, misread, restored, spoiled = scores.groupBy().sum().first()
+    assert restored >= 0.7 * misread > 0
+    assert spoiled <= 0.001 * (word_count - misread)
+
+
+def test_right_tokens_that_look_misread_survive(spark, tmp_path):
+    pages = ["H1 Huile 5l bidon O2 2 1,500 3,000 7 %", "H2 Cuve 100l 9,000\nGaz O2 9,000", *["rue 51 lot 02 100"] * 30]
+    dumps = [{"source": f"{at:02d}", "content": f"===== Page 1 =====\n{text}"} for at, text in enumerate(pages)]
+    corrected = invoices.correct_ocr_text(spark, write_tables(tmp_path, ocr_dumps=dumps))
+    assert [text for _, text in rows_of(corrected, "source", "text")] == pages
+
+
 def test_correction_undoes_misreadings_and_feeds_the_miners(spark, tmp_path):
     # The invoices and their misreadings are made up for the test.
     random = Random(0)
