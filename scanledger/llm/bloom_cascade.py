@@ -64,7 +64,7 @@ class Cascade:
 def build_cascade(listed: DataFrame, universe: DataFrame, min_probes: int = 8) -> Cascade:
     """Build from two tables with a `key_hash` in the column ``key``. Repeats do not matter.
 
-    Tasks set the bits, and only the finished filters reach the driver. The universe is scanned but not
+    Tasks set the bits, and only the finished filters are collected. The universe is scanned but not
     shuffled: just the few keys that pass the first level are held against the list.
     """
     spark, levels = listed.sparkSession, []

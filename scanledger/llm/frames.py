@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,21 @@ def narrowed(texts: DataFrame, doc_ids: DataFrame) -> DataFrame:
     return texts.join(wanted, F.pmod("doc_id", _ID_LOTS) == F.col("wanted_lot"), "left_semi")
 
 
+def random_share(lot: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1."""
+    return lot / 2.0**64 + 0.5
+
+
 def lowest(rows: DataFrame, priority: str, count: int) -> DataFrame:
-    """The ``count`` rows of lowest priority, and any that tie with the last, left in their partitions."""
-    cutoff = rows.select(priority).orderBy(priority).limit(count).agg(F.max(priority)).first()[0]
-    return rows.where(F.col(priority) <= F.lit(cutoff))
+    """The ``count`` rows of lowest positive priority, and any that tie with the last, left in their partitions.
+
+    A count per order of magnitude first rules out nearly all, so that not every task sends its own lowest.
+    """
+    magnitude = F.ceil(F.log2(F.greatest(priority, F.lit(2.0**-64))))
+    counts = sorted(rows.groupBy(magnitude).count().collect())
+    reached = accumulate(size for _, size in counts)
+    enough = next((level for (level, _), total in zip(counts, reached) if total > count), None)
+    if enough is None:
+        return rows
+    contenders = rows.where(magnitude <= enough).select(priority)
+    return rows.where(F.col(priority) <= contenders.orderBy(priority).limit(count).agg(F.max(priority)).first()[0])

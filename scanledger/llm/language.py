@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.frames import lowest, scratch_tables, with_fields
+from scanledger.llm.frames import lowest, random_share, scratch_tables, with_fields
 from scanledger.llm.tasks import Columns, Shared, chunks, per_text, utf8
 from scanledger.operators.joins import lookup
 from scanledger.operators.ranking import top_rows
@@ -25,6 +25,7 @@ LONGEST_GRAM = 4
 # N-grams are hashed to this many bits, which bounds every table below whatever the texts hold.
 _GRAM_BITS = 20
 _TEXTS_PER_PRODUCT = 32
+_LEAST_LANDMARKS = 4
 
 
 def spectrum(text: str) -> np.ndarray:
@@ -84,7 +85,9 @@ class Landmarks:
 class LanguageModel:
     """One regression per language on the kernel values at the landmarks. Without languages it knows nothing."""
 
-    def __init__(self, languages: Sequence[str] = (), landmarks: Landmarks | None = None, coefficients=None):
+    def __init__(
+        self, languages: Sequence[str] = (), landmarks: Landmarks | None = None, coefficients: np.ndarray | None = None
+    ):
         self.languages = list(languages)
         self._landmarks = landmarks
         self._weights = landmarks.gram_weights(coefficients) if landmarks else None
@@ -102,23 +105,25 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, max_training_rows: int = 20_000, landmarks_per_language: int = 64, ridge: float = 0.01
+    labelled: DataFrame, max_training_rows: int = 20_000, landmark_count: int = 256, ridge: float = 0.01
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null label or no letter teach nothing; copies count once.
 
     At most ``max_training_rows`` whole texts are used, drawn so that rare languages get as many as
-    common ones. The first ``landmarks_per_language`` drawn of each language are the landmarks.
+    common ones. The first drawn of each language are the landmarks: an equal share of
+    ``landmark_count``, but at least four.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("lot", F.xxhash64("text", "lang"))
     with scratch_tables(labelled.sparkSession) as keep:
         lots = keep(usable.select("lot", "lang").distinct())
-        priority = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
+        priority = random_share(F.col("lot")) * F.col("count")
         ranked = lookup(lots, lots.groupBy("lang").count(), "lang").withColumn("priority", priority)
         drawn = lowest(ranked, "priority", max_training_rows).select("lot")
         sample = keep(usable.join(F.broadcast(drawn), "lot", "left_semi").distinct())
 
-        chosen = top_rows(sample.drop("text"), ["lot"], landmarks_per_language, by=["lang"]).select("lot")
+        per_language = max(landmark_count // (sample.select("lang").distinct().count() or 1), _LEAST_LANDMARKS)
+        chosen = top_rows(sample.drop("text"), ["lot"], per_language, by=["lang"]).select("lot")
         grams = per_text(lambda texts: {"grams": [spectrum(text.decode()) for text in texts]}, "grams array<int>")
         found = sample.join(F.broadcast(chosen), "lot").select("lang", "lot", grams["grams"].alias("grams")).toArrow()
         if not found.num_rows:

@@ -2,7 +2,7 @@
 
 Each task packs the pieces it has just tokenized by best fit, longest first (Ding et al., 2024), and
 its nearly full sequences are final at once, so their ids are never shuffled. The underfull ones climb
-a tree of further best-fit rounds as items, without their ids, until they too are nearly full.
+a tree of further best-fit passes as items, without their ids, until they too are nearly full.
 """
 
 from bisect import bisect_left, insort

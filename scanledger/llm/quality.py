@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanledger.llm.frames import lowest, scratch_tables, store, with_fields
+from scanledger.llm.frames import lowest, random_share, scratch_tables, store, with_fields
 from scanledger.llm.isolation_forest import IsolationForest
 from scanledger.llm.tasks import Columns, Shared, per_text
 from scanledger.llm.words import AS_WRITTEN, WHITE_SPACE, Words, mix
@@ -102,7 +102,7 @@ def fit_quality_model(
     good thresholds it takes the most lenient, so without labelled junk the forest rejects nothing.
     """
     passing = statistics.where(~F.col("base_failed"))
-    draw = passing.select(F.xxhash64("doc_id", *STATISTICS).alias("lot"), _features().alias("features"))
+    draw = passing.select(random_share(F.xxhash64("doc_id", *STATISTICS)).alias("lot"), _features().alias("features"))
     sample = lowest(draw, "lot", trees * tree_rows).distinct().toArrow().sort_by("lot")["features"]
     forest = IsolationForest(_as_matrix(sample.combine_chunks()), trees, tree_rows, height)
     shared = Shared(statistics.sparkSession, forest)

@@ -46,7 +46,7 @@ def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark):
 def test_odd_rows_a_hot_language_and_a_small_sample(spark):
     hot = [(prose(at, 30, ALPHABETS["aa"]), "aa") for at in range(300)]
     odd = [(None, "xx"), ("123", "xx"), (prose(0, 30), None), *LESSONS[:1] * 50]
-    model = fit_language_model(labelled(spark, LESSONS + hot + odd), max_training_rows=24, landmarks_per_language=3)
+    model = fit_language_model(labelled(spark, LESSONS + hot + odd), max_training_rows=24, landmark_count=12)
     assert model.languages == list(ALPHABETS)
 
     mostly_greek = f"{prose(1, 100, ALPHABETS['aa'][:3])} {prose(2, 50_000, ALPHABETS['el'])}"
