@@ -15,7 +15,7 @@ from scanledger.schemas import ITEM_COLUMNS, STAGING_COLUMNS
 from scanledger.session import side_by_side
 from scanledger.sources.inputs import Data, read_table
 from scanledger.sources.outputs import Destination, Output, open_output
-from scanledger.sources.transfers import export_frames
+from scanledger.sources.transfers import export_tables
 from scanledger.workspace import checkpoint, stage
 
 PURCHASE_TABLES = ("facture", "fournisseur", "achat")
@@ -168,7 +168,7 @@ def export_purchase_tables(spark: SparkSession, data: Data, output: Destination
     The figures come from reading the export back, so they show whether anything was lost.
     """
     tables = {name: read_table(spark, data, name).drop("loaded_at") for name in PURCHASE_TABLES}
-    return column_profile(export_frames(spark, tables, open_output(spark, output).folder))
+    return column_profile(export_tables(spark, tables, open_output(spark, output).folder))
 
 
 def _set_aside_unnumbered(rows: DataFrame, out: Output, name: str) -> DataFrame:

@@ -18,8 +18,6 @@ _PART = "table_part"
 class TableStore(Protocol):
     """A place that holds tables by name: `ParquetStore` or `scanledger.sources.jdbc.JdbcStore`."""
 
-    spark: SparkSession
-
     def exists(self, name: str) -> bool:
         """Whether the table has been written."""
 

@@ -1,6 +1,6 @@
-"""Moving whole tables between CSV files and a table store."""
+"""Exporting whole tables as CSV."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scanledger.schemas import text_columns
 from scanledger.session import side_by_side
 from scanledger.sources.csv_files import read_csv, write_csv
-from scanledger.sources.stores import TableStore
 
 
-def export_tables(store: TableStore, tables: Sequence[str], base: str) -> None:
-    """Copy each table of a store to the CSV folder ``<base>/<table>_export``."""
-    export_frames(store.spark, {table: store.read(table) for table in tables}, base)
-
-
-def export_frames(spark: SparkSession, tables: Mapping[str, DataFrame], base: str) -> dict[str, DataFrame]:
+def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base: str) -> dict[str, DataFrame]:
     """Write all tables at once to the CSV folders ``<base>/<name>_export``, and give them as read back."""
 
     def export(name: str) -> DataFrame:
@@ -24,10 +18,3 @@ def export_frames(spark: SparkSession, tables: Mapping[str, DataFrame], base: st
         return read_csv(spark, f"{base}/{name}_export", schema=text_columns(*tables[name].columns))
 
     return dict(zip(tables, side_by_side(spark, *(partial(export, name) for name in tables))))
-
-
-def import_csv(
-    spark: SparkSession, path: str, store: TableStore, table: str, sep: str = ";", append: bool = False
-) -> None:
-    """Load CSV into a table of text columns, replacing it unless ``append`` is set."""
-    (store.append if append else store.replace)(table, read_csv(spark, path, sep))

@@ -151,7 +151,7 @@ class LineMatching:
     REACH = timedelta(days=1)
 
     def __init__(self, store: ParquetStore):
-        month = month_number(F.col("day"))
+        month = F.zeroifnull(month_number(F.col("day")))
         arrival = "num_facture string, loaded_at timestamp_ntz, day date, batch bigint"
         match = "id bigint, header_loaded_at timestamp_ntz, fournisseur string, num_facture string"
         self.lines = StreamTable(store, "arrived_lines", f"id bigint, {arrival}", month)
@@ -184,7 +184,7 @@ class LineMatching:
 
     def _with_days_in_reach(self, rows: DataFrame) -> DataFrame:
         days = F.sequence(F.date_sub("day", self.REACH.days), F.date_add("day", self.REACH.days))
-        return rows.withColumn("day", F.explode(days))
+        return rows.withColumn("day", F.explode_outer(days))
 
     def _match(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         """Join on the day too, so that a much reused number meets only the headers near in time."""

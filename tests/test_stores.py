@@ -10,7 +10,7 @@ from scanledger.sources.csv_files import read_csv
 from scanledger.sources.jdbc import JdbcStore, read_jdbc, write_jdbc
 from scanledger.sources.outputs import Output
 from scanledger.sources.stores import ParquetStore
-from scanledger.sources.transfers import export_tables, import_csv
+from scanledger.sources.transfers import export_tables
 from tests.support import assert_matches_definition, failing, rows_of
 
 
@@ -54,9 +54,9 @@ def test_a_version_is_written_once(spark, tmp_path):
 
 def test_csv_goes_into_a_store_and_out_again(spark, store, tmp_path):
     (tmp_path / "in.csv").write_text('code;adresse_F\n007;"é; B"\n;\n', "utf-8")
-    for append in (False, False, True):
-        import_csv(spark, str(tmp_path / "in.csv"), store, "staged", append=append)
-    export_tables(store, ["staged"], str(tmp_path))
+    for load in (store.replace, store.replace, store.append):
+        load("staged", read_csv(spark, str(tmp_path / "in.csv"), ";"))
+    export_tables(spark, {"staged": store.read("staged")}, str(tmp_path))
     assert rows_of(read_csv(spark, str(tmp_path / "staged_export"))) == [(None, None)] * 2 + [("007", "é; B")] * 2
 
 
