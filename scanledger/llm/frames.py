@@ -20,6 +20,16 @@ DOCUMENT_KEY = ("doc_id", "version")
 _ID_LOTS = 4_194_301
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MiB at a time, unless the session says otherwise.
+
+    A batch is held several times over outside the JVM's heap, where an executor has little room.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def document_key() -> dict[str, Column]:
@@ -40,6 +50,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "corpus")
+    use_small_batches(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -63,6 +74,7 @@ def unused_name() -> str:
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add a struct's fields as columns, replacing columns of the same names."""
+    use_small_batches(rows.sparkSession)
     name = unused_name()
     rows = rows.withColumn(name, struct)
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)

@@ -39,7 +39,7 @@ class Packing:
 
     capacity: int = 1024
     min_fill: float = 0.995
-    leaf_bytes: int = 64 << 20
+    leaf_bytes: int = 16 << 20
     node_pieces: int = 200_000
     fan_in: int = 8
 

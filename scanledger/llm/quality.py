@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.llm.frames import lowest, random_share, scratch_tables, store, with_fields
@@ -50,6 +50,7 @@ _SHARES = {
 
 # Scores are rounded, so that calibration needs at most 10,001 sums however many labels there are.
 _SCORE_DIGITS = 4
+_VERDICT = "anomaly_score double, kept boolean"
 
 _BYTE_CLASSES = {
     b"s": b"#*$%&|<>",
@@ -71,10 +72,18 @@ class QualityModel:
     forest: Shared[IsolationForest]
     threshold: float
 
-    def judge(self, statistics: DataFrame) -> DataFrame:
-        """Add ``anomaly_score`` and ``kept`` to rows that have the `rule_statistics`."""
-        scored = statistics.withColumn("anomaly_score", _anomaly_score(self.forest))
-        return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))
+    def judge(self, statistics: Columns) -> Columns:
+        """``anomaly_score`` and ``kept`` for some documents' `rule_statistics`."""
+        scores = self.forest.value.scores(_features(statistics)).round(_SCORE_DIGITS)
+        return {"anomaly_score": scores, "kept": ~np.asarray(statistics["base_failed"]) & (scores <= self.threshold)}
+
+    def add_verdicts(self, statistics: DataFrame) -> DataFrame:
+        """The same as columns beside stored statistics."""
+
+        def judge(rows: pa.Array) -> pa.Array:
+            return pa.record_batch(self.judge(pa.RecordBatch.from_struct_array(rows))).to_struct_array()
+
+        return with_fields(statistics, F.arrow_udf(judge, _VERDICT)(F.struct(*STATISTICS, "base_failed")))
 
 
 def rule_statistics(documents: DataFrame) -> DataFrame:
@@ -85,10 +94,8 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
     line, and ``n_dup_line_words`` their words. ``n_repeat_words`` stand in eight consecutive words that
     the text has twice or more. ``n_non_words`` start with punctuation; ``n_stutters`` equal the next word.
     """
-    measured = with_fields(documents, per_text(_measure, ", ".join(f"{name} long" for name in STATISTICS)))
-    words = F.col("n_words")
-    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words
-    return measured.withColumn("base_failed", (words < MIN_WORDS) | is_repetitive)
+    fields = ", ".join([*(f"{name} long" for name in STATISTICS), "base_failed boolean"])
+    return with_fields(documents, per_text(_measure, fields))
 
 
 def fit_quality_model(
@@ -102,16 +109,14 @@ def fit_quality_model(
     good thresholds it takes the most lenient, so without labelled junk the forest rejects nothing.
     """
     passing = statistics.where(~F.col("base_failed"))
-    draw = passing.select(random_share(F.xxhash64("doc_id", *STATISTICS)).alias("lot"), _features().alias("features"))
-    sample = lowest(draw, "lot", trees * tree_rows).distinct().toArrow().sort_by("lot")["features"]
-    forest = IsolationForest(_as_matrix(sample.combine_chunks()), trees, tree_rows, height)
-    shared = Shared(statistics.sparkSession, forest)
+    draw = passing.select(random_share(F.xxhash64("doc_id", *STATISTICS)).alias("lot"), *STATISTICS)
+    sample = lowest(draw, "lot", trees * tree_rows).distinct().toArrow().sort_by("lot")
+    forest = Shared(statistics.sparkSession, IsolationForest(_features(sample), trees, tree_rows, height))
 
-    verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good"))
-    labelled = lookup(passing.select("doc_id", *STATISTICS), verdicts, "doc_id")
-    gain = F.when(F.col("is_good"), 1).otherwise(-1)
-    scored = labelled.select(_anomaly_score(shared).alias("score"), gain.alias("gain"))
-    return QualityModel(shared, best_threshold(dict(scored.groupBy("score").sum("gain").collect())))
+    gain = F.when(F.max("quality") > 0, 1).otherwise(-1).alias("gain")
+    labelled = lookup(passing, labels.where("quality IS NOT NULL").groupBy("doc_id").agg(gain), "doc_id")
+    gains = QualityModel(forest, threshold=1.0).add_verdicts(labelled).groupBy("anomaly_score").sum("gain")
+    return QualityModel(forest, best_threshold(dict(gains.collect())))
 
 
 def best_threshold(gains: dict[float, int]) -> float:
@@ -125,32 +130,20 @@ def best_threshold(gains: dict[float, int]) -> float:
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, `rule_statistics`, ``anomaly_score`` and ``kept``. The texts are read once."""
     statistics = store(rule_statistics(documents.select("doc_id", "text")).drop("text"))
-    return fit_quality_model(statistics, labels).judge(statistics)
+    return fit_quality_model(statistics, labels).add_verdicts(statistics)
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged. They are measured again, which spares shuffling the texts."""
     with scratch_tables(documents.sparkSession) as keep:
         model = fit_quality_model(keep(rule_statistics(documents.select("doc_id", "text")).drop("text")), labels)
-    judged = model.judge(rule_statistics(documents.select(F.struct("*").alias("row"), "text")))
-    return judged.where("kept").select("row.*")
+    return documents.where(per_text(lambda texts: model.judge(_measure(texts)), _VERDICT)["kept"])
 
 
-def _features() -> Column:
+def _features(statistics: Columns) -> np.ndarray:
     """The shares, squared: a little of any trait is usual, and only a text that is full of it is junk."""
-    shares = (F.least(F.col(part) / F.greatest(whole, F.lit(1)), F.lit(1.0)) for part, whole in _SHARES.items())
-    return F.array(*(share**2 for share in shares))
-
-
-def _as_matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, len(_SHARES))
-
-
-def _anomaly_score(forest: Shared[IsolationForest]) -> Column:
-    def score(features: pa.Array) -> pa.Array:
-        return pa.array(forest.value.scores(_as_matrix(features)).round(_SCORE_DIGITS))
-
-    return F.arrow_udf(score, "double")(_features())
+    shares = [np.asarray(statistics[part]) / np.maximum(statistics[whole], 1) for part, whole in _SHARES.items()]
+    return np.minimum(np.column_stack(shares), 1) ** 2
 
 
 def _measure(texts: list[bytes]) -> Columns:
@@ -160,7 +153,7 @@ def _measure(texts: list[bytes]) -> Columns:
     order = np.argsort(hashes)
     twice = np.flatnonzero(np.diff(hashes[order]) == 0)
     repeated = firsts[order[np.concatenate([twice, twice + 1])]]
-    pairs = words.window_starts(2)
+    repeats, pairs = words.count(words.covered(repeated, repeated + REPEAT_WINDOW)), words.window_starts(2)
 
     classes = [text.translate(_CLASS_OF) for text in texts]
     lines = [Counter(line for line in text.split(b"\n") if line.strip()) for text in texts]
@@ -169,10 +162,11 @@ def _measure(texts: list[bytes]) -> Columns:
         "word_chars": [len(text) - text.count(b" ") for text in classes],
         "n_symbols": [text.count(b"s") for text in classes],
         "n_dup_lines": [own.total() - len(own) for own in lines],
-        "n_repeat_words": words.count(words.covered(repeated, repeated + REPEAT_WINDOW)),
+        "n_repeat_words": repeats,
         "n_dup_line_words": [sum((n - 1) * len(line.split()) for line, n in own.items() if n > 1) for own in lines],
         "n_non_words": words.count(~_IN_A_WORD[np.frombuffer(words.raw, np.uint8)[words.starts]]),
         "n_capitals": [text.count(b"c") for text in classes],
         "n_marks": [text.count(b"m") for text in classes],
         "n_stutters": words.count(pairs[words.hashes[pairs] == words.hashes[pairs + 1]]),
+        "base_failed": (words.counts < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words.counts),
     }

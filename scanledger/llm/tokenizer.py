@@ -21,9 +21,8 @@ type Encoded = tuple[np.ndarray, np.ndarray]
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 2 << 20
-_CACHE_BYTES = 64 << 20
-_SLOT_BITS = 23
+_CACHE_BYTES = 56 << 20
+_SLOT_BITS = 22
 
 # Latin, Greek and Cyrillic, whose letters are normalized each by itself.
 _ALPHABETS = range(0x530)
@@ -60,7 +59,7 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each chunk of UTF-8 texts: its rows, their ids one after another, and how many each has."""
-        for rows in chunks(texts, _CHUNK_BYTES):
+        for rows in chunks(texts):
             some = texts[rows].to_pylist()
             ids, ends = self._by_word(some) if self._cuts_at_words else self._whole(some)
             yield rows, np.insert(ids, ends[1:], self.end_id).astype(ID_TYPE, copy=False), np.diff(ends) + 1
