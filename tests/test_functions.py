@@ -142,8 +142,6 @@ def test_only_the_first_three_education_lines_count(spark):
     assert_gives(spark, resume_fields.keyword_lines, {RESUME: lines, "Universite": []})
 
 
-def test_digits_are_restored_in_numbers_only(spark):
+def test_look_alike_letters_in_a_figure_become_digits(spark):
     # The misreadings are made up for the test.
-    restored = {"l42,2O0": "142,200", "3S,C00": "35,000", "2O21": "2021", "l9": "19"}
-    untouched = ["Z19", "B2", "CL0O1", "Oslo", "l", "S.BOS"]
-    assert_gives(spark, misreadings.restore_digits, restored | {token: token for token in untouched})
+    assert_gives(spark, misreadings.as_digits, {"l42,2O0": "142,200", "3S,C00": "35,000", "2O21": "2021", "l9": "19"})

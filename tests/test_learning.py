@@ -188,6 +188,7 @@ def test_correction_restores_most_misreadings_and_spoils_hardly_anything(spark,
 
 def test_right_tokens_that_look_misread_survive(spark, tmp_path):
     pages = ["H1 Huile 5l bidon O2 2 1,500 3,000 7 %", "H2 Cuve 100l 9,000\nGaz O2 9,000", *["rue 51 lot 02 100"] * 30]
+    pages.append("Z19 B2 CL0O1 Oslo l S.BOS")
     dumps = [{"source": f"{at:02d}", "content": f"===== Page 1 =====\n{text}"} for at, text in enumerate(pages)]
     corrected = invoices.correct_ocr_text(spark, write_tables(tmp_path, ocr_dumps=dumps))
     assert [text for _, text in rows_of(corrected, "source", "text")] == pages
