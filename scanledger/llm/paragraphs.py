@@ -3,8 +3,9 @@
 Equal paragraphs count as one. The distinct ones meet in buckets by their band keys, and link if the
 exact Jaccard similarity of their shingles is high enough. A bucket of any size is first compared with
 one hub, which settles most of it in linear time. Only members that are unlike the hub are then
-compared with the others, in tiles of bounded size that return a spanning forest instead of pairs. The
-components are thus those of all colliding pairs that are similar.
+compared with the others, in tiles of bounded size that return a spanning forest instead of pairs. Where
+those members are many, `scanledger.llm.crowds` first divides the bucket by rare shingles. Every link
+is verified, and no colliding pair that is similar ends up in different components.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from scanledger.llm.clusters import clusters, spanning_stars
+from scanledger.llm.crowds import find_twins, rare_shingle_buckets, twin_links
 from scanledger.llm.frames import DOCUMENT_KEY, Store, narrowed
 from scanledger.llm.minhash import Banding
 from scanledger.llm.tasks import Columns, map_texts
@@ -27,6 +29,9 @@ from scanledger.operators.joins import lookup
 # A tile compares two blocks. A block weighs about this much, and a paragraph its words or `_LEAST_WEIGHT`.
 BLOCK_WEIGHT = 1 << 18
 
+# Each block of unsettled members costs a pass over its bucket. A bucket with more of them is a crowd.
+CROWDED_BLOCKS = 4
+
 _LEAST_WEIGHT = 256
 _SHINGLES_PER_PRODUCT = 2048
 
@@ -60,7 +65,7 @@ def repeated_paragraphs(
     )
     distinct = keep(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    keyed = distinct.select(F.explode("keys").alias("key"), "node", "copies", "n_words")
+    keyed = distinct.select(F.explode("keys"), "node", "n_words", "copies").toDF("key", "node", "weight", "centrality")
     members = keep(lookup(keyed, keyed.groupBy("key").count().where("count > 1").select("key"), "key"))
     wanted = keep(distinct.join(members.select("node").distinct(), "node").select("digest", "source_id", "node"))
     # The texts are read again rather than stored, since few paragraphs collide with any other.
@@ -81,8 +86,29 @@ def repeated_paragraphs(
 def similar_members(
     members: DataFrame, shingles: DataFrame, similarity: float, keep: Store, block_weight: int
 ) -> DataFrame:
-    """Links of ``node`` and ``other`` that connect whatever the similar pairs within the buckets connect."""
-    hubs = members.groupBy("key").agg(F.max(F.struct("copies", "node"))["node"].alias("other"))
+    """Links of ``node`` and ``other`` that connect whatever the similar pairs within the buckets connect.
+
+    A member has its bucket's ``key``, its ``node``, a ``weight`` and a ``centrality``; the most central is the hub.
+    """
+    links, judged = _compare_with_hubs(members, shingles, similarity, keep)
+    buckets, is_crowd = keep(_open_buckets(judged, block_weight)), F.col("open") > CROWDED_BLOCKS
+    links = links.union(_compare_in_tiles(_tiles(judged, buckets.where(~is_crowd)), shingles, similarity))
+    if buckets.where(is_crowd).isEmpty():
+        return links
+
+    crowd = judged.join(buckets.where(is_crowd), "key").select("node").distinct()
+    twins = find_twins(shingles.join(crowd, "node"), keep)
+    to_hubs, judged = _compare_with_hubs(rare_shingle_buckets(twins, similarity, keep), shingles, similarity, keep)
+    tiles = _tiles(judged, _open_buckets(judged, block_weight))
+    in_crowd = keep(to_hubs.union(_compare_in_tiles(tiles, shingles, similarity)))
+    return links.union(in_crowd).union(twin_links(twins, in_crowd, similarity))
+
+
+def _compare_with_hubs(
+    members: DataFrame, shingles: DataFrame, similarity: float, keep: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The links to the hubs, and the other members, which are ``settled`` if they have one."""
+    hubs = members.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("other"))
     spokes = keep(lookup(members, hubs, "key").where("node != other"))
     compared = spokes.select("node", "other").distinct().join(shingles, "node")
     compared = compared.join(shingles.toDF("other", "other_shingles"), "other")
@@ -91,29 +117,37 @@ def similar_members(
     to_hubs = keep(compared.where(is_similar).select("node", "other"))
 
     judged = spokes.join(to_hubs.withColumn("settled", F.lit(True)), ["node", "other"], "left")
-    tiles = _tiles(keep(judged.select("key", "node", "n_words", F.isnotnull("settled").alias("settled"))), block_weight)
+    return to_hubs, keep(judged.select("key", "node", "weight", F.isnotnull("settled").alias("settled")))
+
+
+def _compare_in_tiles(tiles: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     gathered = F.collect_list(F.struct("node", "shingles")).alias("members")
     filled = tiles.join(shingles, "node").groupBy("tile").agg(gathered).drop("tile")
-    return to_hubs.union(filled.mapInArrow(partial(_link_tiles, similarity), "node long, other long"))
+    return filled.mapInArrow(partial(_link_tiles, similarity), "node long, other long")
 
 
-def _tiles(judged: DataFrame, block_weight: int) -> DataFrame:
-    """Deal each bucket into tiles in which every unsettled member meets every other member.
-
-    Blocks of unsettled members are numbered first, and a tile is a pair of blocks whose lower one is
-    unsettled. Buckets of different bands often have the same members; such tiles are kept once.
-    """
-    weight, settled = F.greatest("n_words", F.lit(_LEAST_WEIGHT)), F.col("settled")
+def _open_buckets(judged: DataFrame, block_weight: int) -> DataFrame:
+    """The buckets with something left to compare, and their blocks of unsettled (``open``) and settled members."""
+    weight, settled = F.greatest("weight", F.lit(_LEAST_WEIGHT)), F.col("settled")
     open_blocks, settled_blocks = (
         F.ceil(F.zeroifnull(F.sum(F.when(chosen, weight))) / block_weight) for chosen in (~settled, settled)
     )
     buckets = judged.groupBy("key").agg(
         open_blocks.alias("open"), settled_blocks.alias("closed"), F.count("*").alias("size")
     )
-    lot = F.xxhash64("node")
+    return buckets.where("open > 0 AND size > 1")
+
+
+def _tiles(judged: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Deal each bucket into tiles in which every unsettled member meets every other member.
+
+    Blocks of unsettled members are numbered first, and a tile is a pair of blocks whose lower one is
+    unsettled. Buckets of different bands often have the same members; such tiles are kept once.
+    """
+    lot, settled = F.xxhash64("node"), F.col("settled")
     block = F.when(settled, F.col("open") + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open"))
     partners = F.sequence(F.lit(0), F.col("open") + F.when(settled, 0).otherwise(F.col("closed")) - 1)
-    dealt = lookup(judged, buckets.where("open > 0 AND size > 1"), "key")
+    dealt = lookup(judged, buckets, "key")
     dealt = dealt.select("key", "node", block.alias("block"), F.explode(partners).alias("partner"))
     # As one value the tile gets a shuffle of its own; Spark would otherwise keep a whole bucket in one task.
     tiles = dealt.groupBy(F.array("key", F.least("block", "partner"), F.greatest("block", "partner")))

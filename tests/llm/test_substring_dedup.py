@@ -101,6 +101,20 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     assert 5 < len(set(sources)) < 120
 
 
+def test_no_link_is_lost_or_added_among_twins(spark):
+    def filled_in(copies: int, *places: int) -> list[str]:
+        return [edited(PARAGRAPH, *places, word=f"own{copy}at{places[0]}") for copy in range(copies)]
+
+    alike, unlike = filled_in(30, 20, 60), filled_in(120, 10, 40, 70)
+    # These are too far from each other, but all close enough to the bare paragraph.
+    extended = [f"{PARAGRAPH} {prose(('tail', at), 20)}" for at in range(60)]
+    rows = list(enumerate([*unlike, *unlike[:12], *alike, *extended, PARAGRAPH]))
+    sources = plain_sources([(key, text.encode().split()) for key, text in rows])
+    found = repeated_paragraphs(keyed_texts(documents(spark, rows)), Likeness(), store, block_weight=512)
+    assert rows_of(found, "doc_id", "source_id") == [pair for pair in enumerate(sources) if pair[0] != pair[1]]
+    assert len(set(sources)) == len(unlike) + 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short"), (3, "short")]])
 def test_tables_without_a_paragraph(spark, rows):
     assert rows_of(remove_repeated_text(documents(spark, rows)), "doc_id", "text") == rows
