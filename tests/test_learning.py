@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from scanledger.learning import layouts, tasks
 from scanledger.learning.classifier import hold_out
+from scanledger.learning.invoice_tokens import tokens
 from scanledger.learning.segments import Segmentation, fit_segments
+from scanledger.learning.token_scores import CHUNK_TOKENS
 from scanledger.plans import invoices, models
 from scanledger.plans.sql.common import HEADED_LINES, money_sum
 from scanledger.schemas import ITEM_COLUMNS, KEYED_FIELDS
 from scanledger.sources.inputs import read_table
+from scanledger.workspace import stage
 from tests.support import assert_same_rows, rows_of, run_sql, table, write_tables
 
 # Each job's classifier, the name of its model, and the accuracy that it must reach.
@@ -173,6 +176,46 @@ def test_every_document_gets_a_row_and_cvs_and_letters_get_no_items(spark, mediu
     assert shares["facture"] >= 0.8 and shares["cv"] <= 0.05 and shares["courrier"] <= 0.05
 
 
+def test_documents_are_tagged_without_a_row_or_a_sort_per_token(spark, layout_run, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(layouts, "stage", explained)
+    texts = spark.createDataFrame([("a", "some words")], "filename string, text string")
+    layouts.extract_invoices(texts, PipelineModel.load(str(saved_model(layout_run[0]))))
+    plan = capsys.readouterr().out
+    assert [step for step in ("Generate", "Sort", "Window") if f"- {step} " in plan] == []
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_tokens_get_the_scores_that_the_model_gives_them_row_by_row(spark, small, layout_run):
+    samples = [text for (text,) in rows_of(read_table(spark, small, "keyed_invoices"), "extracted_text") if text]
+    longer_than_a_chunk = " ".join(Random(0).choices(" ".join(samples).split(), k=CHUNK_TOKENS * 5 // 4))
+    # The odd texts are made up for the test.
+    texts = [*samples, None, "", "seul", "é 請求書 😀 a\0b 0 0,000 0,000 " + "x" * 999, longer_than_a_chunk, "fin 1,000"]
+    documents = spark.createDataFrame(enumerate(texts), "document int, text string").coalesce(1)
+    documents = documents.select("document", tokens(F.col("text")).alias("tokens"))
+    assert documents.agg(F.max(F.size("tokens"))).first()[0] > CHUNK_TOKENS
+    model = PipelineModel.load(str(saved_model(layout_run[0])))
+
+    rows = layouts._in_context(documents.select("document", F.posexplode("tokens").alias("at", "token")), "document")
+    expected = layouts.TOKEN_TAG.score(rows, model, chances_of=["num_facture", "net_a_payer"])
+    scores = stage(layouts._with_spans(documents, model)).select("document", F.posexplode("scores"))
+    assert_same_rows(
+        rows_of(scores, "document", "pos", "col.*"),
+        rows_of(expected, "document", "at", "field", "confidence", "chance_of_num_facture", "chance_of_net_a_payer"),
+    )
+
+
+@pytest.mark.parametrize("lines", [[], ["nothing but words"]])
+def test_no_invoice_is_found_if_no_field_was_taught(spark, lines):
+    lessons = layouts.keyed_lessons(table(spark, "keyed_invoices", []))
+    model = layouts.train_layout_model(lessons, spark.createDataFrame(zip(lines), "text string"))
+    texts = spark.createDataFrame([("a", "Total 21,600"), ("b", None)], "filename string, text string")
+    assert rows_of(layouts.extract_invoices(texts, model), "status", "items") == [("no_invoice", []), ("no_text", [])]
+
+
 def test_every_student_gets_a_prediction_however_many_careers_there_are(spark, tmp_path):
     lines = ["header", *(f"{at},Name,20,3.0,Data,career {at},Weak,Weak,Weak" for at in range(1300))]
     data = write_tables(tmp_path, student_csv=[{"file_name": "a.csv", "line": line} for line in lines])
