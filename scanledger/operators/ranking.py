Shuffle prices once for the medians in cheapest_supplier_savings

Symptom: cheapest_supplier_savings wrote 271 MB of shuffle and read 322 MB for 48 MB of input.
Evidence: Every product, year and supplier took the slicing meant for huge groups, so 1.2 million price counts were shuffled four more times on their way to the result, and sampling the range bounds read a 52 MB shuffle twice.
Fix: exact_medians stores the price counts, slices only groups with very many different prices down to their two middle values, and finds all medians after one range shuffle, which also keeps a product's offers together for the final sum. price_outliers uses the same helper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 683 s, shuffle 2.79 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.97 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 2926 -> 2171 s, shuffle 17.05 -> 10.84 GB, spill 1.56 -> 0.00 GB, read 3.06 -> 6.07 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 906 -> 478 MB; with hot keys, at 1 GB of input CPU 746 -> 746 s, shuffle 2.58 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.40 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -1,4 +1,4 @@
-"""Ranks, running totals and medians that never sort a whole table or a whole group in one task."""
+"""Ranks, running totals and medians that never sort a whole table or a large group in one task."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 
 _SLICE, _PART = "_slice", "_part"
 _ROW_NUMBER_BITS = 33
+# Group sizes are judged from this share of the rows. A group of fewer rows than this is never worth slicing.
+_SIZING_SHARE, _LARGE_GROUP_ROWS = 0.01, 1_000
 
 
 def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
@@ -102,12 +104,53 @@ def exact_medians(rows: DataFrame, by: Sequence[str], amount: str, *extras: str)
 
     Spark's ``median`` holds all of a group's values in one task and answers in floating point.
     Here equal values are counted first, and the two middle ones are found from running counts.
+    A group with many different values is first reduced to two by many tasks, so the window sees only small ones.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sums = [F.sum(extra).alias(extra) for extra in extras]
-    counted = rows.groupBy(*by, amount).agg(F.count("*").alias("repeats"), *sums)
+    # Stored, the counts can be sized up and cut into ranges without reading a shuffle again.
+    counted = stage(rows.groupBy(*by, amount).agg(F.count("*").alias("repeats"), *sums))
+    is_large = _in_large_group(counted, by, partitions)
+    small = counted.where(~is_large).unionByName(_merged_halves(counted.where(is_large), by, amount, sums))
+
+    in_order = Window.partitionBy(*by).orderBy(amount)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Ranges keep groups with the same leading keys together, so that little is left to shuffle if those are summed.
+    placed = small.repartitionByRange(partitions, *by).withColumns(
+        {
+            "reached": F.sum("repeats").over(so_far),
+            "row_count": F.sum("repeats").over(whole),
+            "following": F.lead(amount).over(in_order),
+            **{extra: F.sum(extra).over(whole) for extra in extras},
+        }
+    )
+    excess = F.col("reached") * 2 - F.col("row_count")
+    lower, upper = F.col(amount), F.when(excess > 0, F.col(amount)).otherwise(F.col("following"))
+    return placed.where((excess >= 0) & (excess < F.col("repeats") * 2)).select(
+        *by, "row_count", ((lower + upper) / 2).cast("decimal(19,4)").alias("median"), *extras
+    )
+
+
+def _in_large_group(rows: DataFrame, by: Sequence[str], partitions: int) -> Column:
+    """Whether a row is in one of the largest groups. The estimate decides only where a group is worked on.
+
+    At most ten groups per partition are named, so any other fills about a tenth of a partition at most.
+    """
+    group = F.xxhash64(*by)
+    sizes = rows.sample(_SIZING_SHARE, seed=0).groupBy(group.alias("group")).count()
+    large = sizes.where(F.col("count") > _LARGE_GROUP_ROWS * _SIZING_SHARE).orderBy(F.desc("count"))
+    return group.isin([row.group for row in large.limit(10 * partitions).collect()])
+
+
+def _merged_halves(counted: DataFrame, by: Sequence[str], amount: str, sums: Sequence[Column]) -> DataFrame:
+    """Each half of a group as one row with the amount nearest the middle, which keeps its median, count and sums."""
     placed = running_totals(counted, [amount], {"reached": F.col("repeats")}, by)
-    excess = F.col("reached") * 2 - F.col("reached_total")
-    lower, upper = (F.min(F.when(in_upper_half, F.col(amount))) for in_upper_half in (excess >= 0, excess > 0))
-    return placed.groupBy(*by).agg(
-        F.sum("repeats").alias("row_count"), ((lower + upper) / 2).cast("decimal(19,4)").alias("median"), *sums
+    is_lower = (F.col("reached") - F.col("repeats")) * 2 < F.col("reached_total")
+    innermost = F.when(F.col("is_lower"), F.max(amount)).otherwise(F.min(amount))
+    return (
+        placed.withColumn("is_lower", is_lower)
+        .groupBy(*by, "is_lower")
+        .agg(innermost.alias(amount), F.sum("repeats").alias("repeats"), *sums)
+        .drop("is_lower")
     )

@@ -59,6 +59,29 @@ def test_medians_are_exact(spark):
     assert_same_rows(ranking.exact_medians(frame, ["key"], "amount", "at").collect(), expected)
 
 
+def test_medians_of_large_and_small_groups_are_exact(spark):
+    many = list(range(3_000))
+    groups = {
+        "even": many,
+        "odd": [*many, 7],
+        "mostly lowest": many + [0] * 4_000,
+        "mostly highest": many + [2_999] * 4_000,
+        "half highest": many + [5_000] * 3_000,
+        None: many[1:],
+        "": [1, 1, 2, 2],
+        "repeated middle": [1, 2, 2, 9],
+        "single": [4],
+    }
+    rows = [(key, None, Decimal(value) / 1_000, value or None) for key, values in groups.items() for value in values]
+    frame = spark.createDataFrame([*rows, ("blank", 1, Decimal(1), None)], "a string, b int, x decimal(18,3), n int")
+    expected = [
+        (key, None, len(values), statistics.median(map(Decimal, values)) / 1_000, sum(values))
+        for key, values in groups.items()
+    ]
+    medians = ranking.exact_medians(frame, ["a", "b"], "x", "n")
+    assert_same_rows(medians.collect(), [*expected, ("blank", 1, 1, 1, None)])
+
+
 def smallest_of_groups(edges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     groups = {}
     for edge in edges:

@@ -2,6 +2,7 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -50,6 +51,19 @@ def test_one_group_is_ranked_by_many_tasks(spark):
     assert largest_share(ranking.running_totals(rows, ["id"], {"rank": F.lit(1)}, by=["key"])) < 0.5
 
 
+def test_only_large_groups_are_sliced_for_their_median(spark, monkeypatch):
+    slicing = Mock(wraps=ranking.running_totals)
+    monkeypatch.setattr(ranking, "running_totals", slicing)
+    rows = spark.range(25_000).selectExpr("if(id < 5000, 0, id DIV 4) AS key", "id AS amount")
+    assert ranking.exact_medians(rows, ["key"], "amount").count() == 5_001
+    assert rows_of(slicing.call_args.args[0].groupBy("key").count()) == [(0, 5_000)]
+
+
+def test_offers_are_compared_where_their_medians_were_found(spark, small, plan_of):
+    after_medians, found, _ = plan_of(analysis.cheapest_supplier_savings(spark, small)).partition("+- Window")
+    assert found and after_medians.count("+- Exchange") == 1
+
+
 @pytest.mark.parametrize("scope", ["page", "document"])
 def test_one_huge_document_is_mined_by_many_tasks(spark, scope):
     content = "".join(f"===== Page {number} =====\nK Clavier 1 2,0 2,0 7 %\n" for number in range(40 * SECTION_PAGES))

@@ -223,3 +223,16 @@ def test_savings_compare_median_prices(check):
         achat=rows("num_facture ref qte prix_unit", *lines),
         facture=rows("num_facture date fournisseur", *((name, "2024-01-01", name) for name in "AB")),
     )
+
+
+def test_savings_count_repeated_lines_and_skip_incomplete_ones(check):
+    usable = [("A", "r", "1", "1"), ("A", "r", "1", "1"), ("A", "r", "1", "4"), ("B", "r", "2", "3")]
+    no_ref = [(number, ref, "1", "1") for number in "AB" for ref in ("", None)]
+    incomplete = [(None, "r", "1", "1"), ("C", "r", "1", "1"), ("B", "r", None, "1"), ("B", "r", "1", None)]
+    headers = [(number, "2024-01-01", name) for number, name in zip(["A", "A", "B", "C", None], [*"AAB", None, "D"])]
+    check(
+        "cheapest_supplier_savings",
+        [("r", 2024, 2, "A", 1, 4)],
+        achat=[{**line, "id": 1} for line in rows("num_facture ref qte prix_unit", *usable, *no_ref, *incomplete)],
+        facture=rows("num_facture date fournisseur", *headers),
+    )
