Read the CSV export back only once in export_purchase_tables

Symptom: export_purchase_tables ran 9 scans for three tables and their three exports, and read an export twice once one of its files passed 128 MiB.
Evidence: Before each read-back, a text scan looked for large files; where it found one, a second went through every line to learn whether a value holds a line break.
Fix: Exports are written in files of at most 500,000 rows, which can be read whole, and their sizes come from a folder listing. A file that is still large is examined as before.
Effect: at 1 GB of input CPU 589 -> 541 s, shuffle 0.53 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.37 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2430 -> 2029 s, shuffle 3.26 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 25.23 -> 14.48 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 604 -> 519 s, shuffle 0.52 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.32 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -21,6 +21,8 @@ SINGLE_FILE = "part-00000.csv"
 
 # A file above this size is worth a look at whether it can be read in splits.
 SPLIT_BYTES = 128 << 20
+# A file of so many rows stays under that size unless they average more than about 260 bytes.
+PART_ROWS = 500_000
 
 _DIALECT = {**QUOTING, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_DIALECT = {**_DIALECT, "lineSep": "\n"}
@@ -46,9 +48,20 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     return read_csv(spark, path, sep, inferSchema=True)
 
 
-def write_csv(rows: DataFrame, folder: str, sep: str = ",") -> None:
-    """Overwrite a folder with one headered CSV file per task."""
-    rows.write.csv(folder, mode="overwrite", sep=sep, header=True, **_WRITE_DIALECT)
+def write_csv(rows: DataFrame, folder: str, sep: str = ",", **options: object) -> None:
+    """Overwrite a folder with headered CSV files, by default one per task."""
+    rows.write.options(**options).csv(folder, mode="overwrite", sep=sep, header=True, **_WRITE_DIALECT)
+
+
+def write_and_read_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """`write_csv`, and the folder as read back, with every column as text.
+
+    The files are kept small enough to be read whole, which spares the pass that looks for line breaks in large ones.
+    """
+    spark = rows.sparkSession
+    write_csv(rows, folder, maxRecordsPerFile=PART_ROWS)
+    in_splits = _gains_from_splitting(spark, folder, largest=max(Files(spark).sizes(folder).values(), default=0))
+    return read_csv(spark, folder, schema=text_columns(*rows.columns), multiLine=not in_splits)
 
 
 def write_single_csv(rows: DataFrame, folder: str, sep: str = ",") -> None:
@@ -99,8 +112,10 @@ def write_snapshot(rows: DataFrame, base: str, name: str, run_id: str | None = N
     return folder
 
 
-def _gains_from_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large, and no line ends inside quotes."""
+def _gains_from_splitting(spark: SparkSession, path: str, largest: int | None = None) -> bool:
+    """Whether some file is large, and no line ends inside quotes. The ``largest`` size, if known, may spare a scan."""
+    if largest is not None and largest <= SPLIT_BYTES:
+        return False
     lines = spark.read.text(path)
     if lines.where(F.col("_metadata.file_size") > SPLIT_BYTES).isEmpty():
         return False

@@ -5,16 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanledger.schemas import text_columns
 from scanledger.session import side_by_side
-from scanledger.sources.csv_files import read_csv, write_csv
+from scanledger.sources.csv_files import write_and_read_csv
 
 
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base: str) -> dict[str, DataFrame]:
     """Write all tables at once to the CSV folders ``<base>/<name>_export``, and give them as read back."""
 
     def export(name: str) -> DataFrame:
-        write_csv(tables[name], f"{base}/{name}_export")
-        return read_csv(spark, f"{base}/{name}_export", schema=text_columns(*tables[name].columns))
+        return write_and_read_csv(tables[name], f"{base}/{name}_export")
 
     return dict(zip(tables, side_by_side(spark, *(partial(export, name) for name in tables))))

@@ -22,6 +22,7 @@ from scanledger.schemas import text_columns
 from scanledger.sources import assembly, csv_files, documents, text_files
 from scanledger.sources.filesystem import Files
 from scanledger.sources.s3 import S3
+from scanledger.sources.transfers import export_tables
 from tests.support import NOON, failing, in_order, read_rows, rows_of, table
 
 AWKWARD_TEXT = st.text('a0 ,;"\'\\#\t\n\r\x00\ufeffé😀', min_size=1, max_size=8)
@@ -174,6 +175,30 @@ def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, m
     assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
+def test_a_large_export_is_read_back_in_one_pass_by_many_tasks(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 1000)
+    monkeypatch.setattr(csv_files, "PART_ROWS", 50)
+    monkeypatch.setattr(type(spark.read), "text", Mock(side_effect=AssertionError("a pass over the lines")))
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    awkward = [(7, ' "é", 007 '), (7, "a\nb"), (7, "a\nb"), (8, "a\rb"), (9, ""), (None, None)]
+    rows = [(number, "plain") for number in range(500)] + awkward
+    written = spark.createDataFrame(rows, "id int, text string").coalesce(1)
+    read = export_tables(spark, {"notes": written, "none": written.limit(0)}, str(tmp_path))
+    assert rows_of(read["notes"]) == in_order((None if key is None else str(key), text or None) for key, text in rows)
+    assert read["notes"].rdd.getNumPartitions() > 1 and read["none"].isEmpty()
+
+
+@pytest.mark.parametrize(("value", "is_split"), [('a "b", c', True), ("a\nb", False)])
+def test_an_export_of_long_rows_is_split_unless_they_span_lines(
+    spark, tmp_path, monkeypatch, configure, value, is_split
+):
+    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    rows = [(str(number), value * 50) for number in range(30)]
+    read = csv_files.write_and_read_csv(spark.createDataFrame(rows, ["id", "text"]).coalesce(1), str(tmp_path))
+    assert rows_of(read) == sorted(rows) and (read.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_publishing_never_replaces_a_folder_of_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(IsADirectoryError):
